@@ -1,0 +1,24 @@
+"""Ready-made analyses, one package per subject.
+
+A job is a function of a session and a data folder, with optional settings. It returns a DataFrame, or a dictionary of
+them when one fit yields several tables. Where plain SQL can say what a job computes, that SQL lies beside it, written
+for DuckDB, as an independent check.
+"""
+
+from __future__ import annotations
+
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every job by name, subject after subject."""
+    subjects = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {name: getattr(subject, name) for subject in subjects for name in subject.__all__}
+
+
+def check_sql(job: Callable) -> str | None:
+    """The SQL that gives the same result as a job with its default settings, if there is any."""
+    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -1,0 +1,25 @@
+"""A city's electricity and gas use."""
+
+from statloom.jobs.energy.usage import (
+    energy_area_bootstrap,
+    energy_area_ranking,
+    energy_block_totals,
+    energy_by_building_type,
+    energy_median_bootstrap,
+    energy_missing_by_building_type,
+    energy_modal_range,
+    energy_monthly_means,
+    table_profile,
+)
+
+__all__ = [
+    "energy_area_bootstrap",
+    "energy_area_ranking",
+    "energy_block_totals",
+    "energy_by_building_type",
+    "energy_median_bootstrap",
+    "energy_missing_by_building_type",
+    "energy_modal_range",
+    "energy_monthly_means",
+    "table_profile",
+]

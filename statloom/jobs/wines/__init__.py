@@ -1,0 +1,25 @@
+"""Wine chemistry: components, maps and clusters."""
+
+from statloom.jobs.wines.chemistry import (
+    wine_kmeans_select_k,
+    wine_mds_map,
+    wine_pairwise_distances,
+    wine_pca_scores,
+    wine_pca_spectrum,
+    wine_tsne_cluster_report,
+    wine_tsne_clusters,
+    wine_tsne_map,
+    wine_tsne_perplexity_sweep,
+)
+
+__all__ = [
+    "wine_kmeans_select_k",
+    "wine_mds_map",
+    "wine_pairwise_distances",
+    "wine_pca_scores",
+    "wine_pca_spectrum",
+    "wine_tsne_cluster_report",
+    "wine_tsne_clusters",
+    "wine_tsne_map",
+    "wine_tsne_perplexity_sweep",
+]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.plans.passes import summarise_rows
+from statloom.plans.passes import Merge, RowBlocks, Summarise, summarise_rows
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,8 @@ class Moments:
         return np.where(deviations > 0, deviations, 1.0)
 
 
-def moments_by_part(df: DataFrame, columns: Sequence[str], part: Column, parts: int) -> list[Moments]:
-    """The moments of complete columns for each value of ``part`` from 0 to ``parts`` - 1, in one pass."""
-    names = tuple(columns)
+def _over_parts(names: tuple[str, ...], parts: int, run_pass: Callable[[Summarise, Merge], Any]) -> list[Moments]:
+    """Moments per part from a pass over matrices whose first column is the part."""
 
     def figures(found: Moments) -> tuple:
         return found.n, found.mean, found.scatter
@@ -64,8 +65,12 @@ def moments_by_part(df: DataFrame, columns: Sequence[str], part: Column, parts:
     def merge(left: list[tuple], right: list[tuple]) -> list[tuple]:
         return [figures(Moments(names, *a) + Moments(names, *b)) for a, b in zip(left, right)]
 
-    found = summarise_rows(df.select(part, *names), summarise, merge) or summarise(np.empty((0, len(names) + 1)))
-    return [Moments(names, *entry) for entry in found]
+    return [Moments(names, *entry) for entry in run_pass(summarise, merge) or summarise(np.empty((0, len(names) + 1)))]
+
+
+def moments_by_part(df: DataFrame, columns: Sequence[str], part: Column, parts: int) -> list[Moments]:
+    """The moments of complete columns for each value of ``part`` from 0 to ``parts`` - 1, in one pass."""
+    return _over_parts(tuple(columns), parts, partial(summarise_rows, df.select(part, *columns)))
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
@@ -73,6 +78,15 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     return moments_by_part(df, columns, F.lit(0), 1)[0]
 
 
+def reproducible_moments(df: DataFrame, key: str, columns: Sequence[str]) -> Moments:
+    """:func:`moments` that agree to the last bit on any input layout, at the price of a shuffle.
+
+    For scaling the input of methods that would blow up a difference in the last digit, such as t-SNE.
+    """
+    with RowBlocks(df, key, [F.lit(0), *columns]) as blocks:
+        return _over_parts(tuple(columns), 1, blocks.summarise)[0]
+
+
 def pseudo_inverse(matrix: np.ndarray, tolerance: float = 1e-11) -> tuple[np.ndarray, int]:
     """A generalised inverse and the rank of a positive semi-definite matrix, whatever the units of its columns."""
     diagonal = np.diag(matrix)

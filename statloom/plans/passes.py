@@ -67,6 +67,14 @@ def summarise_rows(df: DataFrame, summarise: Summarise, merge: Merge = add) -> A
     return _collect(_merge_groups(partials, F.col("slot") % MERGE_FAN_IN, merge), merge)
 
 
+def merge_partials(partials: DataFrame, slots: int, merge: Merge = add) -> Any:
+    """Merge one packed ``summary`` per numbered ``slot`` along a tree, in a fixed order, and collect the result."""
+    while slots > MERGE_FAN_IN:
+        slots = math.ceil(slots / MERGE_FAN_IN)
+        partials = _merge_groups(partials, F.col("slot") % slots, merge)
+    return _collect(partials, merge)
+
+
 class RowBlocks:
     """Numeric rows cached as one matrix per partition, for models that pass over them many times.
 
@@ -97,11 +105,7 @@ class RowBlocks:
     def summarise(self, summarise: Summarise, merge: Merge = add) -> Any:
         """One pass over the blocks. Gives ``None`` when there are no rows."""
         partials = _partials(self._blocks, lambda batch: unpack(batch.column(0)), summarise, merge)
-        slots = self.n_blocks
-        while slots > MERGE_FAN_IN:
-            slots = math.ceil(slots / MERGE_FAN_IN)
-            partials = _merge_groups(partials, F.col("slot") % slots, merge)
-        return _collect(partials, merge)
+        return merge_partials(partials, self.n_blocks, merge)
 
     def transform(self, emit: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that a function makes of each block."""

@@ -23,17 +23,17 @@ SOURCE_FILE = "source_file"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Read files that share one header. Names are tidied to snake_case and matched to ``schema``, if given.
 
-    Set ``multiline`` if quoted fields may hold line breaks; a file is then read by a single task.
+    If no quoted field holds a line break, turn ``multiline`` off, so that several tasks can share a large file.
     """
     return apply_types(read_csv_text(spark, path, multiline), schema)
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, multiline: bool = False, missing: Sequence[str] = MISSING_TEXTS
+    spark: SparkSession, path: str, multiline: bool = True, missing: Sequence[str] = MISSING_TEXTS
 ) -> DataFrame:
     """:func:`read_csv` with every column left as text, in which the ``missing`` texts become null."""
     first_line = spark.read.text(path, lineSep="\n").first()
@@ -52,7 +52,7 @@ def read_csv_by_position(
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, schema: StructType | str | None = None, multiline: bool = False
+    spark: SparkSession, folder: str, schema: StructType | str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Stack all CSV files below a folder, whatever their headers, and tell each row's ``source_file``.
 
@@ -81,7 +81,7 @@ def _literal_path(uri: str) -> str:
 def _read_layout(
     spark: SparkSession, paths: list[str], header_line: str, multiline: bool, missing: Sequence[str] = MISSING_TEXTS
 ) -> DataFrame:
-    names = tidy_names([SOURCE_FILE, *next(csv.reader([header_line.lstrip("﻿").rstrip("\r")]))])[1:]
+    names = tidy_names([SOURCE_FILE, *next(csv.reader([header_line.lstrip("\ufeff").rstrip("\r")]))])[1:]
     options = {"header": True, "multiLine": multiline}
     if multiline and not header_line.endswith("\r"):
         # Left to guess the line ending, the parser would rewrite line breaks inside quoted fields.
