@@ -36,22 +36,22 @@ _FAR_TAIL = (
 )
 
 
-def _rational(x: str, coefficients: Sequence[Sequence[float]]) -> str:
-    def horner(terms: Sequence[float]) -> str:
-        return f"{terms[0]!r}D" + (f" + {x} * ({horner(terms[1:])})" if terms[1:] else "")
-
-    return f"({horner(coefficients[0])}) / ({horner(coefficients[1])})"
-
-
 def normal_quantile(probability: str) -> Column:
     """The standard normal quantile of a column of probabilities strictly between 0 and 1."""
     p = quoted(probability)
     offset, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1 - {p})))"
-    return F.expr(
-        f"""CASE WHEN abs({offset}) <= 0.425D THEN {offset} * {_rational(f"(0.180625D - {offset} * {offset})", _CENTRE)}
-                 WHEN {depth} <= 5 THEN sign({offset}) * {_rational(f"({depth} - 1.6D)", _NEAR_TAIL)}
-                 ELSE sign({offset}) * {_rational(f"({depth} - 5)", _FAR_TAIL)} END"""
+    region = f"CASE WHEN abs({offset}) <= 0.425D THEN 0 WHEN {depth} <= 5 THEN 1 ELSE 2 END"
+    x = f"coalesce(CASE {region} WHEN 0 THEN 0.180625D - {offset} * {offset} WHEN 1 THEN {depth} - 1.6D END, {depth} - 5, 0)"
+
+    def horner(terms: Sequence[float]) -> str:
+        return f"{terms[0]!r}D" + (f" + {x} * ({horner(terms[1:])})" if terms[1:] else "")
+
+    # Outside any branch Spark computes x once. Inside branches it would repeat it until the JVM gives up compiling.
+    numerator, denominator = (
+        " + ".join(f"double({region} = {number}) * ({horner(terms)})" for number, terms in enumerate(polynomials))
+        for polynomials in zip(_CENTRE, _NEAR_TAIL, _FAR_TAIL)
     )
+    return F.expr(f"if({region} = 0, {offset}, sign({offset})) * ({numerator}) / ({denominator})")
 
 
 def t_multiplier(degrees: ColumnLike, level: float = 0.95) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statloom.functions.aggregates import best
 from statloom.functions.dates import date_from_parts
 from statloom.functions.values import nan_to_null
-from statloom.operators.apply import apply_to_groups
+from statloom.operators.apply import TableFunction, apply_to_groups
 from statloom.operators.distributions import histogram
 from statloom.operators.joins import join_back
 from statloom.operators.ordering import first_rows, report_rank
@@ -25,6 +25,7 @@ from statloom.streaming.maintained import Feed
 
 DELAYS = ("dep_delay", "arr_delay")
 NOON = 1200
+MOMENTS_SCHEMA = "measure string, n bigint, mean_value double, sd_value double"
 
 
 def flight_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +157,21 @@ def pool_moments(pieces: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=pieces.columns)
 
 
-def user_function_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay statistics of every route, computed by a plain pandas function. A very busy route is split and pooled."""
+def user_function_groups(
+    spark: SparkSession,
+    data_dir: str,
+    function: TableFunction | None = None,
+    schema: str = MOMENTS_SCHEMA,
+    combine: TableFunction | None = None,
+) -> DataFrame:
+    """A small table for every route, made by a plain pandas function of its delays; by default their moments.
+
+    With ``combine``, which merges the tables of pieces of a route, a busy route is shared out among tasks.
+    """
+    if function is None:
+        function, combine = delay_moments, pool_moments
     flights = load_table(spark, data_dir, "flights").select("origin", "dest", *DELAYS)
-    schema = "measure string, n bigint, mean_value double, sd_value double"
-    return apply_to_groups(flights, ["origin", "dest"], delay_moments, schema, combine=pool_moments)
+    return apply_to_groups(flights, ["origin", "dest"], function, schema, combine)
 
 
 def daily_departure_delays(flights: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from statloom.functions.values import double
 from statloom.models.features import FEATURES, Examples, FeatureSpec
 from statloom.models.metrics import auc_value, classification_report, confusion_matrix, mark_thresholds, roc_curve
-from statloom.models.trees import Binning
 from statloom.operators.splits import Split, plan_split
 from statloom.plans.lineage import cut_lineage
 from statloom.plans.placement import spread
@@ -96,10 +95,10 @@ class Study:
         """The encoded test rows."""
         return Examples(self.encoded(self.test_rows), KEY, self.label, self.encoder.names, self.split.n_test)
 
-    @cached_property
-    def binning(self) -> Binning:
-        """The candidate thresholds of the tree models."""
-        return Binning.fit(self.train, self.encoder.places(*self.encoder.spec.numeric))
+    @property
+    def numeric_places(self) -> list[int]:
+        """Where the features stand that are not 0/1 indicators."""
+        return self.encoder.places(*self.encoder.spec.numeric)
 
 
 def score_table(scored: DataFrame, score: str, is_positive: Column | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from statloom.operators.cleaning import stack_rows
 from statloom.operators.distributions import binned_response
 from statloom.operators.quantiles import quantile_values, quantiles
 from statloom.operators.reshape import pivot_longer
+from statloom.plans.lineage import cut_lineage
 
 LABEL = "is_female"
 DESIGNS = {"A": (PAY,), "B": (PAY, *PREDICTORS)}
@@ -24,10 +25,10 @@ def _gendered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _GenderStudy:
-    """Both logits, fitted on the training rows of the gender split."""
+    """Both logits, fitted on the training rows of the gender split. Reports are parsed once for all the passes."""
 
     def __init__(self, spark: SparkSession, data_dir: str, seed: int) -> None:
-        self.spark, self.reports = spark, _gendered_reports(spark, data_dir)
+        self.spark, self.reports = spark, cut_lineage(_gendered_reports(spark, data_dir))
         self.split = gender_split(self.reports, seed)
         self.train = self.reports.filter(~self.split.is_test)
         self.logits = fit_logits(self.train, KEY, LABEL, DESIGNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from statloom.functions.values import nan_to_null, quoted
 from statloom.operators.cleaning import coerce_numbers
 from statloom.operators.joins import join_back
-from statloom.operators.quantiles import quantiles
+from statloom.operators.quantiles import describe
 from statloom.operators.reshape import MAX_LEVELS, pivot_longer
-from statloom.operators.summaries import count_by, summarise_across
+from statloom.operators.summaries import count_by
 from statloom.plans.passes import RowBlocks, as_matrix
 from statloom.plans.placement import small_table
 
 FEATURES = "features"
+MAX_COLLECTED_VALUES = 100_000
 # Scores are rounded so that equal rows tie exactly, wherever in a matrix product they happened to stand.
 SCORE_DIGITS = 12
 
@@ -94,37 +96,34 @@ class FeatureSpec:
         return [*self.numeric, *self.categorical, *self.flags]
 
     def fit(self, df: DataFrame) -> Encoder:
-        """Learn exact medians and the moments after filling with them, and the levels and modes of the other columns."""
-        numbers = _number_statistics(df, self.numeric) if self.numeric else {}
-        counts = _level_counts(df, [*self.categorical, *self.flags])
-        levels = {name: sorted(counts[name]) for name in counts}
-        fills = {name: median for name, (median, _, _) in numbers.items()}
-        fills |= {name: max(levels[name], key=counts[name].get, default=0) for name in counts}
+        """Learn exact medians, the moments after filling with them, and the other columns' levels and modes.
+
+        One pass counts the values of all columns. If they are too many to collect, the numeric columns are
+        summarised on the cluster instead.
+        """
+        discrete = [*self.categorical, *self.flags]
+        if (counts := _collect_counts(df, self.parents)) is not None:
+            numbers = {name: _Numbers.from_counts(counts[name]) for name in self.numeric}
+        else:
+            counts, numbers = _collect_counts(df, discrete), _Numbers.on_cluster(df, self.numeric)
+        crowded = [name for name in discrete if counts is None or len(counts[name]) > MAX_LEVELS]
+        if crowded:
+            raise ValueError(f"Too many levels to encode among {', '.join(crowded)}; the limit is {MAX_LEVELS}.")
+
+        levels = {name: sorted(counts[name].keys() - {None}) for name in discrete}
+        fills = {name: numbers[name].median for name in self.numeric}
+        fills |= {name: max(levels[name], key=counts[name].get, default=0) for name in discrete}
         features = [
-            *(Feature(name, None, *numbers[name][1:]) for name in self.numeric),
+            *(numbers[name].feature(name) for name in self.numeric),
             *(Feature(name, level) for name in self.categorical for level in levels[name][1:]),
             *map(Feature, self.flags),
         ]
         return Encoder(self, tuple(features), fills, levels)
 
 
-def _number_statistics(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float, float]]:
-    """Each column's median, and its mean and population deviation once the gaps hold that median."""
-    numbers = coerce_numbers(df.select(*columns), columns)
-    middles = quantiles(pivot_longer(numbers, columns), "value", {"median": 0.5}, ["name"])
-    medians = {row["name"]: row["median"] for row in middles.collect()}
-    aggregates = {"share": lambda value: F.avg(value.isNotNull().cast("int")), "mean": F.avg, "variance": F.var_pop}
-    statistics = {}
-    for name, share, mean, variance in summarise_across(numbers, columns, aggregates).fillna(0).collect():
-        median = medians.get(name, 0.0)
-        deviation = math.sqrt(share * variance + share * (1 - share) * (mean - median) ** 2) if variance else 0.0
-        statistics[name] = median, median + share * (mean - median) if deviation else median, deviation or 1.0
-    return statistics
-
-
-def _level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """The count of each non-missing level of each column, from one pass. A column with too many levels is refused."""
-    counts: dict[str, dict] = {name: {} for name in columns}
+def _collect_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, Counter] | None:
+    """How often each column holds each value, ``None`` standing for missing ones; nothing if there are too many."""
+    counts = {name: Counter() for name in columns}
     if not columns:
         return counts
     types = dict(df.dtypes)
@@ -132,14 +131,46 @@ def _level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
         f"{place}, NULL, {quoted(name)}" if types[name] == "string" else f"{place}, double({quoted(name)}), NULL"
         for place, name in enumerate(columns)
     )
-    found = count_by(df.selectExpr(f"stack({len(columns)}, {cells}) AS (place, number, text)"), "place", "number", "text")
-    for place, number, text, n in found.dropna(how="all", subset=["number", "text"]).take(MAX_LEVELS * len(columns) + 1):
-        level = text if number is None else int(number) if number.is_integer() else number
-        counts[columns[place]][level] = n
-    crowded = [name for name in columns if len(counts[name]) > MAX_LEVELS]
-    if crowded:
-        raise ValueError(f"Too many levels to encode in {', '.join(crowded)}; the limit is {MAX_LEVELS}.")
-    return counts
+    stacked = df.selectExpr(f"stack({len(columns)}, {cells}) AS (place, number, text)")
+    found = count_by(stacked, "place", nan_to_null("number"), F.col("text").cast("string")).take(MAX_COLLECTED_VALUES + 1)
+    for place, number, text, n in found:
+        counts[columns[place]][text if number is None else int(number) if number.is_integer() else number] = n
+    return counts if len(found) <= MAX_COLLECTED_VALUES else None
+
+
+@dataclass(frozen=True)
+class _Numbers:
+    """The ``share`` of a column that is present, and the median, mean and population variance of that part."""
+
+    share: float = 0.0
+    median: float = 0.0
+    mean: float = 0.0
+    variance: float = 0.0
+
+    @classmethod
+    def from_counts(cls, counts: Counter) -> _Numbers:
+        if not counts.keys() - {None}:
+            return cls()
+        values, n = np.array(sorted(entry for entry in counts.items() if entry[0] is not None), float).T
+        middle = np.searchsorted(n.cumsum(), [(n.sum() - 1) // 2, n.sum() // 2], side="right")
+        median = values[middle].mean()
+        mean = median + np.average(values - median, weights=n)
+        return cls(*map(float, (n.sum() / counts.total(), median, mean, np.average((values - mean) ** 2, weights=n))))
+
+    @classmethod
+    def on_cluster(cls, df: DataFrame, columns: Sequence[str]) -> dict[str, _Numbers]:
+        found = dict.fromkeys(columns, cls())
+        if columns:
+            n_rows, long = df.count(), pivot_longer(coerce_numbers(df, columns), columns, keep=[])
+            for row in describe(long, "value", ["name"]).fillna(0).collect():
+                found[row["name"]] = cls(row.n / n_rows, row["median"], row["mean"], row.sd**2 * (1 - 1 / row.n))
+        return found
+
+    def feature(self, name: str) -> Feature:
+        """The standardised column once its gaps hold the median."""
+        gap = self.mean - self.median
+        deviation = math.sqrt(self.share * self.variance + self.share * (1 - self.share) * gap**2)
+        return Feature(name, None, self.median + self.share * gap, deviation or 1.0)
 
 
 @dataclass(frozen=True)

@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.functions.numeric import seeded_draw, steps
 from statloom.models.explain import Predict
 from statloom.models.features import FEATURES, SCORE_DIGITS, Examples, prediction
 from statloom.operators.ordering import report_rank, with_position
 from statloom.plans.passes import as_matrix
-from statloom.plans.placement import small_table, task_count
+from statloom.plans.placement import group_by_task, small_table, task_count
 
 SCORES_PER_BLOCK = 4_000_000
 SCORES_PER_RANGE = 2_000_000
@@ -69,17 +70,12 @@ def permutation_importance(
         return pa.Table.from_batches(tallies).combine_chunks()
 
     spark = test.rows.sparkSession
-    tasks = task_count(spark)
-    n_blocks = max(tasks, math.ceil(test.n_rows * len(variants) / SCORES_PER_BLOCK))
+    n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(test.n_rows * len(variants) / SCORES_PER_BLOCK))
     copies = test.rows.select(test.key, F.explode(steps(repeats + 1)).alias("_repeat"))
     places = with_position(copies, [seeded_draw(seed, "_repeat", test.key), test.key], ["_repeat"])
-    tallies = (
-        places.join(test.rows.select(test.key, label, FEATURES), test.key)
-        .withColumn("_block", (F.col("position") % n_blocks).cast("int"))
-        .repartitionById(tasks, "_block")
-        .groupBy("_block")
-        .applyInArrow(score_block, "variant int, range int, scores array<double>, rows array<int>, positives array<int>")
-    )
+    placed = places.join(test.rows.select(test.key, label, FEATURES), test.key)
+    blocks = group_by_task(placed.withColumn("_block", F.expr(f"int(position % {n_blocks})")), "_block", n_blocks)
+    tallies = blocks.applyInArrow(score_block, from_arrow_schema(_TALLIES))
     areas = {variants[number]: math.nan if auc is None else auc for number, auc in _areas(tallies).collect()}
     rows = []
     for model in models:

@@ -19,7 +19,8 @@ from statloom.operators.joins import join_back
 from statloom.plans.lineage import cut_lineage
 from statloom.plans.placement import as_schema, task_count
 
-MAX_GROUP_ROWS = 2_000_000
+PIECE_ROWS = 50_000
+MAX_WHOLE_GROUP_ROWS = 5_000_000
 
 TableFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
@@ -63,15 +64,17 @@ def apply_to_groups(
     function: TableFunction,
     schema: StructType | str,
     combine: TableFunction | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Turn each group into a small table of ``schema`` and stack those tables under their group keys.
 
     ``function`` gets the group's rows without the key columns. A group of more than ``max_rows`` rows is never put
     into one task: it is dealt into pieces, ``function`` runs on each, and ``combine`` merges the stacked results of
-    the pieces into the group's result. Without ``combine`` such a group is refused.
+    the pieces into the group's result. Without ``combine`` the default limit is higher, and a group beyond it is
+    refused.
     """
     schema = as_schema(schema)
+    max_rows = max_rows or (PIECE_ROWS if combine else MAX_WHOLE_GROUP_ROWS)
     sizes = df.groupBy(*by).agg(F.ceil(F.count("*") / max_rows).alias("_pieces"))
     oversized = cut_lineage(sizes.filter(F.col("_pieces") > 1))
     if oversized.isEmpty():
@@ -96,7 +99,7 @@ def reduce_groups(
     result_type: DataType | str,
     name: str = "value",
     combine: Callable[[pd.Series], Any] | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """:func:`apply_to_groups` for a function that gives one value; ``combine`` gets the values of the pieces."""
 

@@ -6,13 +6,13 @@ and return ``n``, ``estimate``, ``std_error``, ``ci_low`` and ``ci_high``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statloom.functions.numeric import seeded_draw
 from statloom.functions.values import ColumnLike, nan_to_null
@@ -20,11 +20,20 @@ from statloom.operators.joins import join, join_back
 from statloom.operators.quantiles import cumulate, quantile_of_counts
 from statloom.operators.summaries import count_by
 from statloom.plans.lineage import cut_lineage
-from statloom.plans.placement import task_count
-
-VALUES_PER_BLOCK = 2_048
-_DRAWS_AT_ONCE = 1 << 18
+from statloom.plans.passes import pack, unpack
+from statloom.plans.placement import as_schema, task_count
+
+EXACT_SIZE_ROWS = 256
+# Blocks are small, to share out the work, until a group has very many; then they grow up to a limit of memory.
+BLOCK_ROWS = 8_192
+MAX_BLOCK_VALUES = 200_000
+_BLOCKS_FOR_SPEED = 2_048
+# Drawing how often a value is taken costs about as much as resampling this many of its rows.
+_COMMON_VALUE_ROWS = 256
+_SEGMENT_ROWS = 128
+_SEGMENTS_AT_ONCE = 32
 _POSITIONS_PER_BUCKET = 16
+_RESULT = "n long, estimate double, std_error double, ci_low double, ci_high double"
 
 
 def _keyed_counts(df: DataFrame, value: ColumnLike, by: Sequence[str], seed: int) -> DataFrame:
@@ -33,18 +42,6 @@ def _keyed_counts(df: DataFrame, value: ColumnLike, by: Sequence[str], seed: int
     return cut_lineage(counts.withColumn("_seed", F.shiftrightunsigned(seeded_draw(seed, *by), 1)))
 
 
-def _summarise(estimates: DataFrame, replicated: DataFrame, by: Sequence[str], level: float) -> DataFrame:
-    # A group holds one row per replicate here, which bounds the memory of the exact percentile.
-    spread = replicated.groupBy(*by).agg(
-        F.stddev_samp("statistic").alias("std_error"),
-        F.percentile("statistic", [(1 - level) / 2, (1 + level) / 2]).alias("interval"),
-    )
-    interval = F.col("interval")
-    return join_back(estimates, spread, by).select(
-        *by, "n", "estimate", "std_error", F.get(interval, 0).alias("ci_low"), F.get(interval, 1).alias("ci_high")
-    )
-
-
 def bootstrap_mean(
     df: DataFrame,
     value: ColumnLike,
@@ -55,59 +52,80 @@ def bootstrap_mean(
 ) -> DataFrame:
     """Bootstrap the mean of each group.
 
-    A group's values are dealt into bounded blocks, and each block adds its part to every replicate. A group of one
-    block is resampled at exactly its size. In a larger one each row is drawn a Poisson(1) number of times (Hanley
-    and MacGibbon 2006), which needs no agreement between blocks.
+    A small group is resampled at exactly its size. In a larger one each row is drawn a Poisson(1) number of times
+    (Hanley and MacGibbon 2006). That needs no agreement between rows, so the group is dealt into blocks and each block
+    adds its part to every replicate.
     """
     counts = _keyed_counts(df, value, by, seed)
-    n = F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
-    constant = F.when(F.min("value") == F.max("value"), F.min("value"))
-    estimates = counts.groupBy(*by).agg(
-        F.coalesce(n, F.lit(0)).alias("n"),
-        F.coalesce(constant, F.sum(F.col("n") * F.col("value")) / n).alias("estimate"),
-        F.ceil(F.count("value") / VALUES_PER_BLOCK).alias("_blocks"),
-    )
+    for_speed = F.least(F.sum(F.least("n", F.lit(_COMMON_VALUE_ROWS))) / BLOCK_ROWS, F.lit(_BLOCKS_FOR_SPEED))
+    blocks = F.greatest(for_speed, F.count("value") / MAX_BLOCK_VALUES)
+    groups = counts.groupBy(*by).agg(F.min("value").alias("_origin"), F.ceil(blocks).alias("_blocks"))
+    table = _poisson_table(replicates, np.random.default_rng(seed))
 
     def resample(block: pa.Table) -> pa.Table:
-        block = block.sort_by("value")
-        head = block.slice(0, 1).select(["_seed", "_block", "_blocks", "estimate"]).to_pylist()[0]
+        head = block.select(["_seed", "_block", "_blocks", "_origin"]).slice(0, 1).to_pylist()[0]
+        present = block.select(["value", "n"]).drop_null().sort_by("value")
+        # Counting from the group's smallest value keeps the digits of large values that lie close together.
+        values, n = present["value"].to_numpy() - (head["_origin"] or 0.0), present["n"].to_numpy()
         rng = np.random.default_rng([head["_seed"], head["_block"]])
-        deviations = block["value"].to_numpy() - head["estimate"]
-        totals, sizes = _resampled_sums(deviations, block["n"].to_numpy(), replicates, head["_blocks"] == 1, rng)
-        keys = {name: pa.repeat(block[name][0], replicates) for name in (*by, "estimate")}
-        return pa.table(keys | {"replicate": np.arange(replicates), "total": totals, "size": sizes})
-
-    dealt = join_back(counts.dropna(subset="value"), estimates.drop("n"), by)
-    dealt = dealt.withColumn("_block", F.pmod(F.xxhash64("value"), "_blocks"))
-    parts = dealt.select(*by, "estimate").schema.toNullable()
-    parts = parts.add("replicate", "long").add("total", "double").add("size", "double")
-    replicated = (
-        dealt.repartition(task_count(df.sparkSession), *by, "_block")
+        if head["_blocks"] == 1 and n.sum() <= EXACT_SIZE_ROWS:
+            drawn = [rng.choice(values.repeat(n), (replicates, n.sum())).sum(axis=1), np.full(replicates, n.sum())]
+        else:
+            drawn = _poisson_sums(values, n, table, rng)
+        sums = np.column_stack([[values @ n, n.sum()], drawn])
+        return block.select([*by, "_origin"]).slice(0, 1).append_column("sums", [[pack(sums)]])
+
+    def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for part in parts:
+            sums = sum(unpack(part["sums"]), sums)
+        (totals, sizes), result = sums, [None] * 4
+        if sizes[0]:
+            origin, means = part["_origin"][0].as_py(), totals[sizes > 0] / sizes[sizes > 0]
+            interval = origin + np.quantile(means[1:], [(1 - level) / 2, (1 + level) / 2])
+            result = [origin + means[0], means[1:].std(ddof=1), *interval]
+        figures = [pa.array([int(sizes[0])]), *(pa.array([figure], pa.float64()) for figure in result)]
+        yield pa.record_batch([*(part[name][:1] for name in by), *figures], output.names)
+
+    keys = counts.select(*by).schema.toNullable()
+    output = StructType([*keys, *as_schema(_RESULT)])
+    return (
+        join_back(counts, groups, by)
+        .withColumn("_block", F.pmod(F.xxhash64("value"), "_blocks"))
+        .repartition(task_count(df.sparkSession), *by, "_block")
         .groupBy(*by, "_block")
-        .applyInArrow(resample, parts)
-        .groupBy(*by, "estimate", "replicate")
-        .agg((F.col("estimate") + F.try_divide(F.sum("total"), F.sum("size"))).alias("statistic"))
+        .applyInArrow(resample, StructType([*keys, *as_schema("_origin double, sums binary")]))
+        .groupBy(*by, "_origin")
+        .applyInArrow(finish, output)
     )
-    return _summarise(estimates, replicated, by, level)
-
-
-def _resampled_sums(
-    values: np.ndarray, counts: np.ndarray, replicates: int, exact_size: bool, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sum and the number of the values that each replicate draws from one block."""
-    n = int(counts.sum())
-    sizes = np.full(replicates, n) if exact_size else rng.poisson(n, replicates)
-    # Drawing a row is about ten times cheaper than drawing how often a value is taken.
-    rows = values.repeat(counts) if n <= 10 * len(values) else None
-    work = replicates * len(values if rows is None else rows)
-    totals = []
-    for part in np.array_split(sizes, min(math.ceil(work / _DRAWS_AT_ONCE), replicates)):
-        if rows is None:
-            totals.append(rng.multinomial(part, counts / n) @ values)
-        else:
-            drawn = np.append(rows[rng.integers(n, size=part.sum())], 0.0)
-            totals.append(np.where(part > 0, np.add.reduceat(drawn, part.cumsum() - part), 0.0))
-    return np.concatenate(totals), sizes.astype(float)
+
+
+def _poisson_table(replicates: int, rng: np.random.Generator) -> np.ndarray:
+    """How often each row of a segment is drawn in each resample: once on average, exactly (Davison et al. 1986)."""
+    draws = rng.integers(replicates, size=(_SEGMENT_ROWS, replicates))
+    return np.array([np.bincount(row, minlength=replicates) for row in draws], np.uint8)
+
+
+def _poisson_sums(values: np.ndarray, counts: np.ndarray, table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The sum and the number of the values that each replicate draws from one block.
+
+    Rows go through the table in segments, which makes resampling a matrix product. Every segment hands its resamples
+    to the replicates in a random order of its own, so within a replicate the segments are drawn independently.
+    """
+    replicates, weights = table.shape[1], table.astype(float)
+    sums, drawn_from_first = np.zeros((2, replicates)), weights.cumsum(axis=0)
+    is_common = counts > _COMMON_VALUE_ROWS
+    for value, count in zip(values[is_common], counts[is_common]):
+        sums += np.outer([value, 1], rng.poisson(count, replicates))
+    rows = values[~is_common].repeat(counts[~is_common])
+    for start in range(0, len(rows), _SEGMENT_ROWS * _SEGMENTS_AT_ONCE):
+        part = rows[start : start + _SEGMENT_ROWS * _SEGMENTS_AT_ONCE]
+        segments = np.pad(part, (0, -len(part) % _SEGMENT_ROWS)).reshape(-1, _SEGMENT_ROWS)
+        for number, totals in enumerate(segments @ weights):
+            order, length = rng.permutation(replicates), min(len(part) - number * _SEGMENT_ROWS, _SEGMENT_ROWS)
+            sums[0] += totals[order]
+            sums[1] += drawn_from_first[length - 1][order]
+    return sums
 
 
 def bootstrap_median(
@@ -142,11 +160,18 @@ def bootstrap_median(
     last = "least(n_through - 1, ceil(n_total / 2 + 10 * sqrt(n_total)))"
     buckets = f"explode(sequence({first} div {_POSITIONS_PER_BUCKET}, {last} div {_POSITIONS_PER_BUCKET}))"
     candidates = ranked.filter(f"{first} <= {last}").withColumn("bucket", F.expr(buckets))
-    replicated = (
+    spread = (
         join(middles, candidates.hint("merge"), [*keys, "bucket"], match_nulls=True)
         .filter("place >= n_through - n AND place < n_through")
         .groupBy(*by, "replicate")
-        .agg(F.avg("value").alias("statistic"))
+        .agg(F.avg("value").alias("median"))
+        # A group holds one row per replicate here, which bounds the memory of the exact percentiles.
+        .groupBy(*by)
+        .agg(
+            F.stddev_samp("median").alias("std_error"),
+            F.percentile("median", (1 - level) / 2).alias("ci_low"),
+            F.percentile("median", (1 + level) / 2).alias("ci_high"),
+        )
     )
     estimates = (
         counts.select(*by)
@@ -154,7 +179,7 @@ def bootstrap_median(
         .groupBy(*by)
         .agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), F.max("estimate").alias("estimate"))
     )
-    return _summarise(estimates, replicated, by, level)
+    return join_back(estimates, spread, by)
 
 
 def _middle_places(n: int, replicates: int, rng: np.random.Generator) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def group_by_task(df: DataFrame, task: str, n_tasks: int) -> GroupedData:
+    """Group by a column of task numbers from 0, which go to partitions in turn; hashing would double some up."""
+    return df.repartitionById(max(min(n_tasks, task_count(df.sparkSession)), 1), task).groupBy(task)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a join side of narrow rows once, and mark it for broadcast only if its counted size allows.
 

@@ -22,6 +22,7 @@ from statloom.sources.fields import apply_types
 from statloom.sources.files import binary_files
 
 ROWS_PER_BATCH = 10_000
+_SHARED_TEXTS = "xl/sharedStrings.xml"
 # A date cell holds the number of days since this moment.
 _SERIAL_EPOCH = "TIMESTAMP_NTZ '1899-12-30 00:00:00'"
 
@@ -67,55 +68,55 @@ def _sheets(batches: Iterator[pa.RecordBatch], sheet: str | None) -> Iterator[tu
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             with zipfile.ZipFile(io.BytesIO(content.as_buffer())) as workbook:
-                rows = _rows(workbook, _sheet_part(workbook, sheet, path.as_py()))
+                rows = _rows(workbook, *_find_sheet(workbook, sheet, path.as_py()))
                 top = next(rows, {})
                 yield dict(zip(tidy_names(top.values()), top)), rows
 
 
-def _sheet_part(workbook: zipfile.ZipFile, sheet: str | None, path: str) -> str:
+def _find_sheet(workbook: zipfile.ZipFile, sheet: str | None, path: str) -> tuple[str, str]:
+    """The part of the archive that holds a worksheet, and the XML name space in braces that the workbook uses."""
     links = ElementTree.fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
     targets = {link.get("Id"): link.get("Target") for link in links}
     for entry in ElementTree.fromstring(workbook.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
         if sheet in (None, entry.get("name")):
             link = next(value for attribute, value in entry.items() if attribute.endswith("}id"))
-            return posixpath.normpath(posixpath.join("/xl", targets[link])).lstrip("/")
+            return posixpath.normpath(posixpath.join("/xl", targets[link])).lstrip("/"), entry.tag.removesuffix("sheet")
     raise ValueError(f"{path} has no worksheet {sheet!r}.")
 
 
 def _elements(workbook: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     with workbook.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag):
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _text(item: ElementTree.Element) -> str:
-    runs = (node for child in item if not child.tag.endswith("}rPh") for node in child.iter())
-    text = "".join(node.text or "" for node in runs if node.tag.endswith("}t"))
+def _text(item: ElementTree.Element, space: str) -> str:
+    """The plain or formatted text of a string item, with its coded control characters restored."""
+    text = item.findtext(f"{space}t") or "".join(run.findtext(f"{space}t", "") for run in item.findall(f"{space}r"))
     return re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_number(letters: str) -> int:
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
 
 
-def _rows(workbook: zipfile.ZipFile, part: str) -> Iterator[dict[int, str]]:
+def _rows(workbook: zipfile.ZipFile, part: str, space: str) -> Iterator[dict[int, str]]:
     """The text of each row's cells by column number. Error cells are absent, and so are rows without any cell."""
-    shared_part = "xl/sharedStrings.xml"
-    shared = list(map(_text, _elements(workbook, shared_part, "}si"))) if shared_part in workbook.namelist() else []
-    for row in _elements(workbook, part, "}row"):
+    shared, numbers, value_tag = [], {}, f"{space}v"
+    if _SHARED_TEXTS in workbook.namelist():
+        shared = [_text(item, space) for item in _elements(workbook, _SHARED_TEXTS, f"{space}si")]
+    for row in _elements(workbook, part, f"{space}row"):
         cells, column = {}, 0
         for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            kind = cell.get("t")
-            for content in cell:
-                if content.tag.endswith("}is"):
-                    cells[column] = _text(content)
-                elif content.tag.endswith("}v") and content.text is not None and kind != "e":
-                    cells[column] = shared[int(content.text)] if kind == "s" else content.text
+            letters, kind = cell.get("r", "").rstrip("0123456789"), cell.get("t")
+            if letters not in numbers:
+                numbers[letters] = _column_number(letters)
+            column = numbers[letters] or column + 1
+            if kind == "inlineStr" and len(cell):
+                cells[column] = _text(cell[-1], space)
+            elif (value := cell.findtext(value_tag)) and kind != "e":
+                cells[column] = shared[int(value)] if kind == "s" else value
         if cells:
             yield cells

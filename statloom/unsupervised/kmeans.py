@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.plans.passes import RowBlocks
+from statloom.plans.passes import RowBlocks, add
 from statloom.unsupervised.points import Points, PointSet, draw_panel, squared_distances
 
 SEEDING_POINTS = 1_024
@@ -110,11 +111,12 @@ def _converge(blocks: RowBlocks, starts: list[np.ndarray], panel: Points) -> lis
 def _mean_silhouettes(blocks: RowBlocks, candidates: Sequence[np.ndarray], probes: Points) -> list[float]:
     """For each set of centres, the mean silhouette of the probes, each measured exactly against all points."""
 
-    def distance_sums(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        points = Points.of(block)
+    def sum_chunk(points: Points) -> tuple[np.ndarray, np.ndarray]:
         members = np.vstack([_memberships(points, centres) for centres in candidates])
-        parts = (members @ np.sqrt(squared_distances(points.vectors, c.vectors)) for c in probes.chunks(len(points) // 16))
-        return np.hstack(list(parts)), members.sum(axis=1)
+        return members @ np.sqrt(squared_distances(points.vectors, probes.vectors)), members.sum(axis=1)
+
+    def distance_sums(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return reduce(add, map(sum_chunk, Points.of(block).chunks(256)))
 
     borders = np.cumsum([len(centres) for centres in candidates])[:-1]
     all_sums, all_sizes = (np.split(part, borders) for part in blocks.summarise(distance_sums))

@@ -83,11 +83,11 @@ def metric_map(points: PointSet, starts: int = 4, seed: int = 0) -> DataFrame:
         return tuple(reactions)
 
     def react_block(block: np.ndarray, layouts: list[np.ndarray]) -> tuple:
-        return reduce(add, (react(chunk, layouts) for chunk in Points.of(block).chunks(4 * len(landmarks))))
+        return reduce(add, (react(chunk, layouts) for chunk in Points.of(block).chunks(128)))
 
     def place_block(block: np.ndarray) -> Iterator[pa.RecordBatch]:
         own = Points.of(block)
-        distances = (_distances(chunk, landmarks) for chunk in own.chunks(4 * len(landmarks)))
+        distances = (_distances(chunk, landmarks) for chunk in own.chunks(128))
         x, y = np.vstack([_place(part, best, shares, _FINAL_STEPS) for part in distances], dtype=float).T
         yield pa.record_batch({"point": own.ids, "weight": own.weights, "vector": as_lists(own.vectors), "x": x, "y": y})
 
@@ -120,7 +120,7 @@ def map_fit(placed: DataFrame, seed: int = 0, measuring_points: int = MEASURING_
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = Points.of(as_matrix(*batch.columns))
-            sums = np.vstack([sum_pairs(chunk) for chunk in own.chunks(len(panel) // 16)])
+            sums = np.vstack([sum_pairs(chunk) for chunk in own.chunks(64)])
             place = {"point": own.ids, "weight": own.weights, "x": own.vectors[:, -2], "y": own.vectors[:, -1]}
             yield pa.record_batch(place | dict(zip(_PAIR_SUMS, sums.T)))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statloom.models import classifiers, explain, metrics
+from statloom.models import classifiers, explain, features, metrics
 from statloom.models.features import FeatureSpec, with_min_max_scale
 from statloom.models.linear import LinearModel
 from statloom.models.permutation import permutation_importance
@@ -17,7 +17,9 @@ from tests.support import brute_auc, frame, rows
 TRUE_MODEL = LinearModel(("x0", "x1", "x2", "x3", "x4"), np.array([1.5, -0.8, 1, 0, 5]), -1.0)
 
 
-def test_encoding_is_learned_once_and_handles_gaps_and_new_levels(spark):
+@pytest.mark.parametrize("collectable", [12, 1_000], ids=["on the cluster", "from collected counts"])
+def test_encoding_is_learned_once_and_handles_gaps_and_new_levels(spark, monkeypatch, collectable):
+    monkeypatch.setattr(features, "MAX_COLLECTED_VALUES", collectable)
     schema = "size double, same double, void double, colour string, code int, flag int"
     fitting = [(1.0, 0.1, None, "it's", 10, 1), (2.0, 0.1, None, "blue", 9, 0), (9.0, None, None, None, 10, None)]
     fitting.append((math.nan, 0.1, None, "red", None, None))

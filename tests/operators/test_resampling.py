@@ -77,7 +77,7 @@ def test_repeated_samples_hold_different_rows(spark):
 def samples() -> dict:
     rng = np.random.default_rng(5)
     return {
-        "several blocks": rng.lognormal(size=5_000),
+        "several blocks": rng.lognormal(size=20_000),
         "many copies": rng.poisson(30, 2_001).astype(float),
         "four": np.array([1.0, 2, 4, 9]),
         "five": np.array([1.0, 2, 2, 5, 9]),
@@ -110,6 +110,6 @@ def test_bootstrap_median(sample_table, samples, any_slicing):
     assert tuple(found["none"]) == ("none", 0, None, None, None, None)
     for name, values in samples.items():
         n = len(values)
-        resamples = list(itertools.product(values, repeat=n)) if n < 6 else np.random.default_rng(0).choice(values, (3_000, n))
+        resamples = list(itertools.product(values, repeat=n)) if n < 6 else np.random.default_rng(0).choice(values, (2_000, n))
         assert (found[name].n, found[name].estimate) == (n, pytest.approx(np.median(values)))
         assert found[name].std_error == pytest.approx(np.median(resamples, axis=1).std(), rel=0.08, abs=1e-15)
