@@ -26,7 +26,11 @@ from statloom.sources.xlsx import read_xlsx
 Result = DataFrame | dict[str, DataFrame]
 
 FILE_READERS = {"csv": read_csv_folder, "xlsx": read_xlsx, "shapefile": read_shapefiles}
-FEEDS = {"departure_delays": departure_delay_feed, "latest_reports": latest_report_feed, "failure_rates": failure_rate_feed}
+FEEDS = {
+    "departure_delays": departure_delay_feed,
+    "latest_reports": latest_report_feed,
+    "failure_rates": failure_rate_feed,
+}
 
 
 def _name_and_text(argument: str) -> tuple[str, str]:
@@ -96,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a job on a data folder")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from `statloom list`")
     run.add_argument("--data", required=True, help="the folder of tables, as Parquet, CSV, XLSX or shapefiles")
-    run.add_argument("--set", type=_name_and_value, action="append", default=[], metavar="NAME=JSON", help="a job setting")
+    run.add_argument(
+        "--set", type=_name_and_value, action="append", default=[], metavar="NAME=JSON", help="a job setting"
+    )
 
     sql = command("sql", _sql, "run SQL text on the tables of a data folder, or list those tables")
     sql.add_argument("statement", nargs="?")
@@ -144,4 +150,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
     else:
-        _deliver(options.action(SparkSession.getActiveSession() or build_session(options.master), options), options.output)
+        spark = SparkSession.getActiveSession() or build_session(options.master)
+        _deliver(options.action(spark, options), options.output)

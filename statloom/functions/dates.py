@@ -1,7 +1,7 @@
 """Dates and wall-clock timestamps. Nothing here depends on the session's time zone.
 
-Layouts use ``strftime`` codes. For calendar parts and day offsets use Spark's ``year``, ``month``, ``day``, ``hour``,
-``minute``, ``dayofweek`` (Sunday is 1), ``dayname`` and ``date_add``.
+Layouts use ``strftime`` codes; ``%-m`` and ``%-d`` do without the leading zero. For calendar parts and day offsets use
+Spark's ``year``, ``month``, ``day``, ``hour``, ``minute``, ``dayofweek`` (Sunday is 1), ``dayname`` and ``date_add``.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from statloom.functions.conditional import case_when
 from statloom.functions.values import ColumnLike, as_column
 
-MONTH_DAY_YEAR = "%m/%d/%Y"
+MONTH_DAY_YEAR = "%-m/%-d/%Y"
 MINUTES_PER_DAY = 1440
 SECONDS_PER_UNIT = {"seconds": 1, "minutes": 60, "hours": 3600, "days": 86_400, "weeks": 604_800}
 
 # For each strftime code: Spark's pattern for writing, its pattern for reading, and the text that reading accepts.
 _CODES = {
     "%Y": ("yyyy", "yyyy", "(?!0000)[0-9]{4}"),
-    "%m": ("MM", "M", "[0-9]{1,2}"),
-    "%d": ("dd", "d", "[0-9]{1,2}"),
+    "%m": ("MM", "MM", "[0-9]{2}"),
+    "%-m": ("M", "M", "[0-9]{1,2}"),
+    "%d": ("dd", "dd", "[0-9]{2}"),
+    "%-d": ("d", "d", "[0-9]{1,2}"),
     "%b": ("MMM", "MMM", "[A-Z][a-z]{2}"),
     "%B": ("MMMM", "MMMM", "[A-Z][a-z]+"),
     "%a": ("E", None, None),
@@ -35,7 +37,7 @@ _CLOCK_PARTS = {"%H": F.hour, "%M": F.minute, "%S": F.second}
 
 
 def _pieces(layout: str) -> list[str]:
-    pieces = re.findall(r"%.?|[^%]+", layout)
+    pieces = re.findall(r"%-?.?|[^%]+", layout)
     unknown = [piece for piece in pieces if piece.startswith("%") and piece not in _CODES]
     if unknown:
         raise ValueError(f"Unknown codes {unknown} in layout {layout!r}; known are {list(_CODES)}.")
@@ -63,7 +65,7 @@ def parse_timestamp(text: ColumnLike, *layouts: str) -> Column:
 
 
 def parse_date(text: ColumnLike, layout: str = MONTH_DAY_YEAR) -> Column:
-    """Read a date whose month and day may lack their leading zero. Other text and impossible days give null."""
+    """Read a date, by default as month/day/year with or without leading zeros. Anything else gives null."""
     if layout != MONTH_DAY_YEAR:
         return parse_timestamp(text, layout).cast("date")
     # Putting the year first lets Spark's cast do the work, which is several times faster than its pattern parser.

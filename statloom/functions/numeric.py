@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,16 +43,7 @@ def inverse_logit(margin: ColumnLike) -> Column:
 
 def linear_combination(weights: Mapping[str, float], intercept: float = 0.0) -> Column:
     """A weighted sum of named columns, null if any of them is null or NaN."""
-    return _weighted_sum({quoted(name): weight for name, weight in weights.items()}, intercept)
-
-
-def dot(vector: str, weights: Sequence[float], intercept: float = 0.0) -> Column:
-    """The dot product of an array column with fixed weights, spelled out so that it stays in generated code."""
-    return _weighted_sum({f"{quoted(vector)}[{i}]": weight for i, weight in enumerate(weights)}, intercept)
-
-
-def _weighted_sum(weights: Mapping[str, float], intercept: float) -> Column:
-    terms = [f"{term} * double('{float(weight)!r}')" for term, weight in weights.items()]
+    terms = [f"{quoted(name)} * double('{float(weight)!r}')" for name, weight in weights.items()]
     terms.append(f"double('{float(intercept)!r}')")
     while len(terms) > 1:  # Adding in pairs keeps the expression tree of a wide model shallow.
         terms = ["(" + " + ".join(terms[i : i + 2]) + ")" for i in range(0, len(terms), 2)]

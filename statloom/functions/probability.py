@@ -41,7 +41,8 @@ def normal_quantile(probability: str) -> Column:
     p = quoted(probability)
     offset, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1 - {p})))"
     region = f"CASE WHEN abs({offset}) <= 0.425D THEN 0 WHEN {depth} <= 5 THEN 1 ELSE 2 END"
-    x = f"coalesce(CASE {region} WHEN 0 THEN 0.180625D - {offset} * {offset} WHEN 1 THEN {depth} - 1.6D END, {depth} - 5, 0)"
+    x = f"""coalesce(CASE {region} WHEN 0 THEN 0.180625D - {offset} * {offset}
+                                   WHEN 1 THEN {depth} - 1.6D ELSE {depth} - 5 END, 0)"""
 
     def horner(terms: Sequence[float]) -> str:
         return f"{terms[0]!r}D" + (f" + {x} * ({horner(terms[1:])})" if terms[1:] else "")

@@ -7,7 +7,13 @@ from statloom.jobs.baseball.players import (
     fifty_homer_seasons,
     seasons_above_record,
 )
-from statloom.jobs.baseball.teams import league_home_run_leaders, team_best_seasons, team_history, team_seasons_by_era
+from statloom.jobs.baseball.teams import (
+    league_home_run_leaders,
+    team_best_seasons,
+    team_history,
+    team_league_moves,
+    team_seasons_by_era,
+)
 
 __all__ = [
     "career_milestones",
@@ -18,5 +24,6 @@ __all__ = [
     "seasons_above_record",
     "team_best_seasons",
     "team_history",
+    "team_league_moves",
     "team_seasons_by_era",
 ]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.aggregates import best, sum_or_zero
+from statloom.functions.aggregates import best, count_distinct_with_null, first_by, last_by, rate, sum_or_zero
 from statloom.functions.binning import cut
 from statloom.functions.conditional import level_code
 from statloom.functions.numeric import per_unit
@@ -32,7 +32,9 @@ def league_home_run_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         _team_seasons(spark, data_dir, "lg_id")
         .groupBy("year_id", "lg_id")
         .agg(F.count("*").alias("n_teams"), F.sum("hr").alias("total_hr"), best("hr", "team_id").alias("leader"))
-        .selectExpr("year_id", "lg_id", "n_teams", "total_hr", "leader.label AS leader_team", "leader.score AS leader_hr")
+        .selectExpr(
+            "year_id", "lg_id", "n_teams", "total_hr", "leader.label AS leader_team", "leader.score AS leader_hr"
+        )
         .withColumn("mean_leader_hr", F.avg("leader_hr").over(Window.partitionBy("lg_id")))
     )
 
@@ -86,3 +88,17 @@ def team_seasons_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_bars(seasons, ["era", "era_order"], "winning_record", extra=means).select(
         "era", "era_order", "winning_record", "n", "share", "stack_low", "stack_high", "mean_strikeouts", "mean_walks"
     )
+
+
+def team_league_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league in which each team began and ended, how many it has known, and how often it had a winning record."""
+    return (
+        _team_seasons(spark, data_dir, "lg_id")
+        .groupBy("team_id")
+        .agg(
+            first_by("lg_id", "year_id", "lg_id").alias("first_league"),
+            last_by("lg_id", "year_id", "lg_id").alias("last_league"),
+            count_distinct_with_null("lg_id").alias("n_leagues"),
+            rate(F.col("w") > F.col("l")).alias("winning_share"),
+        )
+    )

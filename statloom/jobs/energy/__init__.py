@@ -1,10 +1,12 @@
 """A city's electricity and gas use."""
 
 from statloom.jobs.energy.usage import (
+    energy_account_shares,
     energy_area_bootstrap,
     energy_area_ranking,
     energy_block_totals,
     energy_by_building_type,
+    energy_fuel_league_table,
     energy_median_bootstrap,
     energy_missing_by_building_type,
     energy_modal_range,
@@ -13,10 +15,12 @@ from statloom.jobs.energy.usage import (
 )
 
 __all__ = [
+    "energy_account_shares",
     "energy_area_bootstrap",
     "energy_area_ranking",
     "energy_block_totals",
     "energy_by_building_type",
+    "energy_fuel_league_table",
     "energy_median_bootstrap",
     "energy_missing_by_building_type",
     "energy_modal_range",

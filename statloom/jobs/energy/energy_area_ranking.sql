@@ -5,7 +5,8 @@ SELECT community_area_name, left(community_area_name, 10) AS short_name, count(*
        row_number() OVER (ORDER BY kwh DESC, community_area_name)::INTEGER AS kwh_rank,
        row_number() OVER (ORDER BY therms DESC, community_area_name)::INTEGER AS therms_rank
 FROM (
-    SELECT *, if(isfinite(total_kwh), total_kwh, NULL) AS electricity, if(isfinite(total_therms), total_therms, NULL) AS gas
+    SELECT *, if(isfinite(total_kwh), total_kwh, NULL) AS electricity,
+           if(isfinite(total_therms), total_therms, NULL) AS gas
     FROM energy_use
 )
 GROUP BY community_area_name

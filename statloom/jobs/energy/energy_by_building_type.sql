@@ -7,5 +7,6 @@ WITH totals AS (
     LEFT JOIN energy_use USING (building_type)
     GROUP BY building_type
 )
-SELECT *, joules > (SELECT max(joules) FROM totals AS other WHERE other.building_type <> own.building_type) AS is_largest
+SELECT *,
+       joules > (SELECT max(joules) FROM totals AS other WHERE other.building_type <> own.building_type) AS is_largest
 FROM totals AS own

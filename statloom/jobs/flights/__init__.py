@@ -1,6 +1,7 @@
 """Flight delays, planes and routes."""
 
 from statloom.jobs.flights.delays import (
+    carrier_best_recovery,
     carrier_month_pivot,
     flight_delay_bands,
     flight_delay_by_month,
@@ -30,6 +31,7 @@ from statloom.jobs.flights.routes import airport_mds_map
 
 __all__ = [
     "airport_mds_map",
+    "carrier_best_recovery",
     "carrier_month_pivot",
     "flight_delay_bands",
     "flight_delay_by_month",

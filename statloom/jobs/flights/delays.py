@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statloom.functions.aggregates import best
 from statloom.functions.dates import date_from_parts
 from statloom.functions.values import nan_to_null
-from statloom.operators.apply import TableFunction, apply_to_groups
+from statloom.operators.apply import TableFunction, apply_to_groups, reduce_groups
 from statloom.operators.distributions import histogram
 from statloom.operators.joins import join_back
 from statloom.operators.ordering import first_rows, report_rank
@@ -83,7 +83,9 @@ def flight_delay_bands(
     return flight_delay_histogram(spark, data_dir, breaks, by=())
 
 
-def flight_delay_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def flight_delay_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Arrival delay percentiles per destination, from one-pass sketches that are right to 0.1% of the rows."""
     flights = load_table(spark, data_dir, "flights")
     found = approximate_quantiles(flights, "arr_delay", [percent / 100 for percent in percents], ["dest"])
@@ -91,11 +93,12 @@ def flight_delay_quantiles(spark: SparkSession, data_dir: str, percents: Sequenc
 
 
 def top_carrier_delay_boxes(spark: SparkSession, data_dir: str, carriers: int = 5) -> DataFrame:
-    """Box plots of departure delay up to and after noon, for each of the busiest carriers and (null) for all of them."""
+    """Box plots of departure delay up to and after noon, for each of the busiest carriers and (null) all of them."""
     period = F.when(F.col("sched_dep_time") > NOON, "afternoon").otherwise("beforenoon").alias("period")
     flights = load_table(spark, data_dir, "flights")
     counts = cut_lineage(count_by(flights, "carrier", period, nan_to_null("dep_delay").alias("value")))
-    busiest = first_rows(counts.groupBy("carrier").agg(F.sum("n").alias("flights")), [F.desc("flights"), "carrier"], carriers)
+    traffic = counts.groupBy("carrier").agg(F.sum("n").alias("flights"))
+    busiest = first_rows(traffic, [F.desc("flights"), "carrier"], carriers)
     own_and_pooled = (
         counts.dropna(subset="value")
         .join(busiest, "carrier", "semi")
@@ -174,6 +177,16 @@ def user_function_groups(
     return apply_to_groups(flights, ["origin", "dest"], function, schema, combine)
 
 
+def carrier_best_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most minutes that each carrier ever made up in the air, found by a pandas function that gives one value."""
+
+    def most_made_up(flights: pd.DataFrame) -> float:
+        return (flights.dep_delay - flights.arr_delay).max()
+
+    flights = load_table(spark, data_dir, "flights").select("carrier", *DELAYS)
+    return reduce_groups(flights, ["carrier"], most_made_up, "double", "minutes", combine=pd.Series.max)
+
+
 def daily_departure_delays(flights: DataFrame) -> DataFrame:
     """Flights, late departures and mean departure delay per origin and scheduled date, of a table or a stream."""
     delay = nan_to_null("dep_delay")

@@ -57,7 +57,10 @@ def plane_registry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_on_recent_planes(
     spark: SparkSession, data_dir: str, months: Sequence[int] = (3, 5, 9), built: tuple[int, int] = (2000, 2010)
 ) -> DataFrame:
-    """Flights of some months on planes built within a span of years. ``year_x`` is the flight's, ``year_y`` the plane's."""
+    """Flights of some months on planes built within a span of years.
+
+    ``year_x`` is the year of the flight and ``year_y`` that of the plane.
+    """
     flights = load_table(spark, data_dir, "flights").filter(F.col("month").isin(*months))
     planes = load_table(spark, data_dir, "planes").filter(F.col("year").between(*built))
     month_start = date_from_parts("year_x", "month", F.lit(1)).alias("month_start")

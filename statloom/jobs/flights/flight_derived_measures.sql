@@ -1,5 +1,6 @@
 WITH present AS (
-    SELECT carrier, flight, if(isfinite(dep_delay), dep_delay, NULL) AS d, if(isfinite(arr_delay), arr_delay, NULL) AS a,
+    SELECT carrier, flight, if(isfinite(dep_delay), dep_delay, NULL) AS d,
+           if(isfinite(arr_delay), arr_delay, NULL) AS a,
            if(isfinite(distance), distance, NULL) AS miles
     FROM flights
 )

@@ -1,5 +1,7 @@
 WITH carriers AS (
-    SELECT origin, carrier, count(*) AS n, avg(if(isfinite(dep_delay), dep_delay, NULL)) AS delay FROM flights GROUP BY 1, 2
+    SELECT origin, carrier, count(*) AS n, avg(if(isfinite(dep_delay), dep_delay, NULL)) AS delay
+    FROM flights
+    GROUP BY 1, 2
 ), destinations AS (
     SELECT origin, dest FROM flights GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY origin ORDER BY count(*) DESC, dest) = 1

@@ -41,7 +41,7 @@ def flight_departure_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time made up in the air, rounded and transformed delays, and labels. Whatever rests on a missing value is null."""
+    """Time made up in the air, rounded and transformed delays, and labels. Missing inputs give nulls."""
     flights = coerce_numbers(load_table(spark, data_dir, "flights"), ["dep_delay", "arr_delay", "distance"])
     delay, distance = F.col("dep_delay"), F.col("distance")
     gain = delay - F.col("arr_delay")

@@ -27,7 +27,9 @@ def diabetes_baseline_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logit on BMI beside the intercept-only baseline: estimates, confusion counts and accuracy on the same rows."""
     rows = labelled(respondents(spark, data_dir)).dropna(subset="bmi")
     logits = fit_logits(rows, KEY, LABEL, {"baseline": [], "bmi": ["bmi"]})
-    guesses = rows.select(LABEL, *((logit.model.margin() >= 0).cast("int").alias(name) for name, logit in logits.items()))
+    guesses = rows.select(
+        LABEL, *((logit.model.margin() >= 0).cast("int").alias(name) for name, logit in logits.items())
+    )
     counts = [
         F.count_if((F.col(LABEL) == actual) & (F.col("predicted") == guess)).alias(name)
         for name, (actual, guess) in OUTCOMES.items()
@@ -44,7 +46,8 @@ def diabetes_baseline_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _logistic_scores(study: Study, model: LinearModel) -> DataFrame:
     scored = study.encoded().withColumn("probability", inverse_logit(prediction(model.predict)))
     scores = score_table(scored, "probability", F.col("probability") >= 0.5)
-    return scores.withColumn("test_accuracy", double(scores.filter("is_test").agg(accuracy(LABEL, "predicted")).first()[0]))
+    (share_right,) = scores.filter("is_test").agg(accuracy(LABEL, "predicted")).first()
+    return scores.withColumn("test_accuracy", double(share_right))
 
 
 def diabetes_logistic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

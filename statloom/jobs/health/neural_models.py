@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from statloom.operators.reshape import pivot_wider
 from statloom.operators.splits import plan_split
 from statloom.plans.placement import small_table
 
+DEEP_NET = Architecture((64, 32), "relu", batch_norm=True)
 BMI_INPUTS = FeatureSpec(("general_health", *BAD_DAYS), ("sex", *BRACKETS), (LABEL, *FLAGS))
 
 
@@ -49,7 +51,8 @@ def diabetes_perceptron(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 def diabetes_perceptron_report(spark: SparkSession, data_dir: str, seed: int = 0) -> dict[str, DataFrame]:
     """The perceptron's scores, test confusion matrix, per-class report, curves and coefficients by signed value."""
     study, model, scores = _perceptron(spark, data_dir, seed)
-    return evaluation_tables(scores, "margin") | {"coefficients": rank_coefficients(spark, study.encoder, model, signed=True)}
+    coefficients = rank_coefficients(spark, study.encoder, model, signed=True)
+    return evaluation_tables(scores, "margin") | {"coefficients": coefficients}
 
 
 def _test_outputs(study: Study, nets: Sequence[Network]) -> DataFrame:
@@ -58,25 +61,25 @@ def _test_outputs(study: Study, nets: Sequence[Network]) -> DataFrame:
     return study.test.rows.select(study.label, F.posexplode(outputs).alias("net", "output"))
 
 
+def _sweep_design(layout: Sequence[int], activation: str) -> Architecture:
+    """Without a hidden layer the activation plays no part, so those settings share one net."""
+    return Architecture(tuple(layout), activation, batch_norm=True, dropout=0.2) if layout else Architecture()
+
+
 def diabetes_net_sweep_report(
     spark: SparkSession, data_dir: str, layouts: Sequence[Sequence[int]] = ((), (64,)), seed: int = 0
 ) -> dict[str, DataFrame]:
     """Class-weighted nets for each list of hidden layer sizes and each activation: ranking, AUC table, loss curves."""
     study = Study.for_nets(spark, data_dir, seed)
-    # Without a hidden layer the activation plays no part, so those settings share one net.
-    settings = [
-        (tuple(layout), activation, Architecture(tuple(layout), activation, True, 0.2) if layout else Architecture())
-        for layout in layouts
-        for activation in ACTIVATIONS
-    ]
-    designs = list(dict.fromkeys(design for _, _, design in settings))
+    settings = list(product(layouts, ACTIVATIONS))
+    designs = list(dict.fromkeys(_sweep_design(*setting) for setting in settings))
     training = Training(validation_share=0.1, patience=8, seed=seed)
     nets = fit_networks(study.train, designs, training, study.split.class_weight)
     areas = dict(roc_auc(_test_outputs(study, nets), LABEL, "output", ["net"]).collect())
 
     results, curves = [], []
-    for layout, activation, design in settings:
-        number = designs.index(design)
+    for layout, activation in settings:
+        number = designs.index(_sweep_design(layout, activation))
         net, setting = nets[number], (len(layout), list(layout), activation)
         results.append((*setting, net.best_epoch, len(net.history), study.split.n_test, areas.get(number)))
         curves += [(*setting, epoch.number, epoch.train_loss, epoch.val_loss) for epoch in net.history]
@@ -99,7 +102,7 @@ def diabetes_net_sweep(
 
 def _deep_net(spark: SparkSession, data_dir: str, seed: int) -> tuple[Study, DataFrame]:
     study = Study.for_nets(spark, data_dir, seed)
-    (net,) = fit_networks(study.train, [Architecture((64, 32), "relu", batch_norm=True)], Training(monitor="auc", seed=seed))
+    (net,) = fit_networks(study.train, [DEEP_NET], Training(monitor="auc", seed=seed))
     return study, study.encoded().withColumn("probability", prediction(net.predict))
 
 
@@ -113,7 +116,8 @@ def diabetes_deep_net_report(spark: SparkSession, data_dir: str, seed: int = 0)
     """The deep net's scores, test confusion matrix, per-class report, marked curves and feature correlations."""
     study, scored = _deep_net(spark, data_dir, seed)
     tables = evaluation_tables(score_table(scored, "probability", F.col("probability") >= 0.5), "probability")
-    return tables | {"correlations": prediction_correlations(scored.filter("is_test"), study.encoder.names, "probability")}
+    correlations = prediction_correlations(scored.filter("is_test"), study.encoder.names, "probability")
+    return tables | {"correlations": correlations}
 
 
 def diabetes_deep_net_correlations(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -123,7 +127,7 @@ def diabetes_deep_net_correlations(spark: SparkSession, data_dir: str, seed: int
 
 
 def bmi_net_regression(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Learning curves and test error of nets that predict BMI from the other answers, with the best activation marked."""
+    """Learning curves and test error of nets that predict BMI from the other answers, with the best one marked."""
     rows = respondents(spark, data_dir).dropna(subset="bmi")
     study = Study(rows, plan_split(rows, KEY, 1 / 4, seed, purpose="bmi"), BMI_INPUTS, label="bmi")
     designs = [Architecture((64, 32), activation) for activation in sorted(ACTIVATIONS)]

@@ -46,4 +46,5 @@ def risk_model_report(spark: SparkSession, data_dir: str, model: Mapping[str, fl
 def risk_model_curves(spark: SparkSession, data_dir: str, model: Mapping[str, float] = RISK_MODEL) -> DataFrame:
     """The full ROC and precision-recall curves, with the points nearest five candidate cut-offs marked."""
     curve = roc_curve(labelled(_scored(spark, data_dir, model)), LABEL, "margin")
-    return mark_thresholds(curve.withColumn("score", inverse_logit("score")).withColumnRenamed("score", "threshold"), "threshold")
+    curve = curve.withColumn("score", inverse_logit("score")).withColumnRenamed("score", "threshold")
+    return mark_thresholds(curve, "threshold")

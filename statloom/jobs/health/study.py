@@ -65,8 +65,8 @@ class Study:
     def __init__(self, rows: DataFrame, split: Split, inputs: FeatureSpec, label: str = LABEL) -> None:
         self.spark, self.split, self.label = rows.sparkSession, split, label
         self.rows = rows.select(KEY, label, split.is_test.alias("is_test"), *inputs.parents)
-        self.test_rows = self.rows.filter("is_test")
-        self.encoder = inputs.fit(self.rows.filter("NOT is_test"))
+        self.train_rows, self.test_rows = self.rows.filter("NOT is_test"), self.rows.filter("is_test")
+        self.encoder = inputs.fit(self.train_rows)
         self._vector = self.encoder.vector().alias(FEATURES)
 
     @classmethod
@@ -88,7 +88,7 @@ class Study:
     @cached_property
     def train(self) -> Examples:
         """The encoded training rows."""
-        return Examples(self.encoded(self.rows.filter("NOT is_test")), KEY, self.label, self.encoder.names, self.split.n_train)
+        return Examples(self.encoded(self.train_rows), KEY, self.label, self.encoder.names, self.split.n_train)
 
     @cached_property
     def test(self) -> Examples:
@@ -109,7 +109,7 @@ def score_table(scored: DataFrame, score: str, is_positive: Column | None = None
 
 
 def evaluation_tables(scores: DataFrame, score: str) -> dict[str, DataFrame]:
-    """A :func:`score_table` with the confusion matrix, per-class report and ROC and precision curves of its test rows."""
+    """A :func:`score_table` with its test rows' confusion matrix, per-class report, and ROC and precision curves."""
     test = scores.filter("is_test")
     curves = roc_curve(test, LABEL, score)
     return {
@@ -125,7 +125,12 @@ def health_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
     rows = labelled(respondents(spark, data_dir))
     classic, nets = classic_split(rows, seed), net_split(rows, seed)
     return rows.select(KEY, LABEL).withColumns(
-        {"is_test": classic.is_test, "fold": classic.fold, "is_net_test": nets.is_test, "class_weight": nets.class_weight}
+        {
+            "is_test": classic.is_test,
+            "fold": classic.fold,
+            "is_net_test": nets.is_test,
+            "class_weight": nets.class_weight,
+        }
     )
 
 

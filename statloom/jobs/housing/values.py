@@ -15,7 +15,16 @@ from statloom.operators.smoothing import linear_trend, loess
 from statloom.sources.catalog import load_table
 
 TARGET = "median_house_value"
-FIELDS = ("median_age", "total_rooms", "total_bedrooms", "population", "households", "median_income", "ocean_prox", TARGET)
+FIELDS = (
+    "median_age",
+    "total_rooms",
+    "total_bedrooms",
+    "population",
+    "households",
+    "median_income",
+    "ocean_prox",
+    TARGET,
+)
 PREDICTORS = (
     "median_age",
     "rooms_per_household",

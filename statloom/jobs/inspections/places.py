@@ -69,7 +69,7 @@ def failure_rate_feed(areas: DataFrame) -> Feed:
 
 
 def inspection_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metres from each inspection to the first located inspection of its premises, which exposes moves and bad fixes."""
+    """Metres from each inspection to the first located one of its premises, which exposes moves and bad fixes."""
     inspections = load_table(spark, data_dir, "inspections").filter(F.col("license_id").isNotNull())
     located = with_points(
         inspections.select("inspection_id", "license_id", *COORDINATES).distinct(), *COORDINATES, INSPECTION_CRS
@@ -79,7 +79,8 @@ def inspection_distances(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(*(F.min_by(f"point.{axis}", "inspection_id").alias(axis) for axis in "xy")).alias("first_point"),
     )
     distance = great_circle_metres("first_point", "point").alias("distance_m")
-    return join_back(located, firsts, ["license_id"]).select("inspection_id", "license_id", "first_inspection_id", distance)
+    paired = join_back(located, firsts, ["license_id"])
+    return paired.select("inspection_id", "license_id", "first_inspection_id", distance)
 
 
 def _histories(spark: SparkSession, data_dir: str, page_rows: int | None = None) -> DataFrame:

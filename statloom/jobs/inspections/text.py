@@ -13,7 +13,7 @@ from statloom.operators.apply import expand_values
 from statloom.plans.placement import spread
 from statloom.sources.catalog import load_table
 
-LOG_LAYOUTS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%b %d, %Y %H:%M:%S")
+LOG_LAYOUTS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%b %-d, %Y %H:%M:%S")
 DAYS_UNTIL_DUE = 7
 FINDING_SEPARATOR = r" \| "
 FINDING_NUMBER = r"\A[0-9]{1,9}(?=\. )"
@@ -48,7 +48,9 @@ def inspection_text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inspection_text_cleanup(spark: SparkSession, data_dir: str, pattern: str = "good", new: str = "excellent") -> DataFrame:
+def inspection_text_cleanup(
+    spark: SparkSession, data_dir: str, pattern: str = "good", new: str = "excellent"
+) -> DataFrame:
     """Violations with tidy white space and a word replaced, business names in both cases, and a composite label."""
     label_parts = ("facility_type", "inspection_type", "results")
     return (
@@ -115,4 +117,5 @@ def inspection_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_log_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from the start of each inspection's day to its logging, as a pair of start and end."""
-    return inspection_log_times(spark, data_dir).select("inspection_id", time_span("inspected_on", "logged").alias("span"))
+    times = inspection_log_times(spark, data_dir)
+    return times.select("inspection_id", time_span("inspected_on", "logged").alias("span"))

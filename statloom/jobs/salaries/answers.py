@@ -29,7 +29,8 @@ ROLES = ("software engineer", "data scientist", "product manager")
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pivot_longer(coerce_numbers(load_table(spark, data_dir, "salaries"), MEASURES), MEASURES, "variable", keep=[])
+    reports = coerce_numbers(load_table(spark, data_dir, "salaries"), MEASURES)
+    return pivot_longer(reports, MEASURES, "variable", keep=[])
 
 
 def salary_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -55,7 +56,9 @@ def salary_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compared_pay(spark: SparkSession, data_dir: str, companies: Sequence[str], titles: Sequence[str]) -> DataFrame:
-    reports = load_table(spark, data_dir, "salaries").withColumns({name: F.lower(name) for name in ("company", "title")})
+    reports = load_table(spark, data_dir, "salaries").withColumns(
+        {name: F.lower(name) for name in ("company", "title")}
+    )
     chosen = reports.filter(F.col("company").isin(*companies) & F.col("title").isin(*titles))
     return coerce_numbers(chosen.select("company", "title", PAY), [PAY])
 
@@ -81,7 +84,7 @@ def salary_title_company_table(
 ) -> DataFrame:
     """Mean pay with a row per role and a column per employer."""
     means = _compared_pay(spark, data_dir, companies, titles).groupBy("title", "company").agg(F.avg(PAY).alias("mean"))
-    return pivot_wider(means, "company", "mean", companies).withColumn("title", title_case("title")).transform(clean_names)
+    return clean_names(pivot_wider(means, "company", "mean", companies)).withColumn("title", title_case("title"))
 
 
 def survey_most_common_answers(spark: SparkSession, data_dir: str, questions: Sequence[str] = QUESTIONS) -> DataFrame:

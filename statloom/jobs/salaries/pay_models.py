@@ -43,7 +43,9 @@ def salary_best_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _all_moments(spark, data_dir)
     full = _explained(data, list(PREDICTORS))
     rows = [(name, data.n, r2, rank, full, max(full - r2, 0.0)) for rank, (name, r2) in enumerate(_by_own_fit(data), 1)]
-    return small_table(spark, rows, "predictor string, n bigint, r2_single double, r2_rank int, r2_full double, r2_gain double")
+    return small_table(
+        spark, rows, "predictor string, n bigint, r2_single double, r2_rank int, r2_full double, r2_gain double"
+    )
 
 
 def salary_best_predictor_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ class _HeldOutStudy:
         reports = complete_reports(spark, data_dir)
         split = pay_split(reports, seed)
         self.spark, self.training_rows = spark, reports.filter(~split.is_test)
-        self.test, *self.folds = moments_by_part(reports, [*PREDICTORS, PAY], F.coalesce(split.fold, F.lit(0)), 1 + FOLDS)
+        self.test, *self.folds = moments_by_part(
+            reports, [*PREDICTORS, PAY], F.coalesce(split.fold, F.lit(0)), 1 + FOLDS
+        )
         self.train = reduce(add, self.folds)
         self.regression = PenalisedRegression(self.train, PREDICTORS, PAY)
 
@@ -97,7 +101,8 @@ def salary_ridge(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
     model = study.regression.ridge(alpha)
     largest, _ = study.by_size(model)[0]
     single = PenalisedRegression(study.train, [largest], PAY).ridge(alpha)
-    return study.report(model, alpha).drop("n_zero", "rmse_test").withColumn("r2_single", double(single.r2(study.test, PAY)))
+    report = study.report(model, alpha).drop("n_zero", "rmse_test")
+    return report.withColumn("r2_single", double(single.r2(study.test, PAY)))
 
 
 def salary_lasso(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

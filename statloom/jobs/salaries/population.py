@@ -44,10 +44,12 @@ def gender_split(reports: DataFrame, seed: int) -> Split:
 
 
 def salary_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Where each complete report goes: test set or fold for the pay models, and test set or not for the gender models."""
+    """Where each complete report goes: test set or fold for the pay models, test set or not for the gender models."""
     reports = complete_reports(spark, data_dir)
     pay, gender = pay_split(reports, seed), gender_split(reports, seed)
-    return reports.select(KEY, pay.is_test.alias("is_test"), pay.fold.alias("fold"), gender.is_test.alias("is_gender_test"))
+    return reports.select(
+        KEY, pay.is_test.alias("is_test"), pay.fold.alias("fold"), gender.is_test.alias("is_gender_test")
+    )
 
 
 def _reported_pay(spark: SparkSession, data_dir: str) -> DataFrame:

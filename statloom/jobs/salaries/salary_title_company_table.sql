@@ -1,6 +1,8 @@
 WITH pay AS (
     SELECT role, lower(company) AS employer,
-           CASE WHEN regexp_full_match(total_comp, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN total_comp::DOUBLE END AS x
+           CASE WHEN regexp_full_match(total_comp, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                THEN total_comp::DOUBLE
+           END AS x
     FROM salaries
     JOIN (SELECT unnest(['Software Engineer', 'Data Scientist', 'Product Manager']) AS role)
       ON lower(title) = lower(role)

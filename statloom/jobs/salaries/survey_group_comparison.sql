@@ -1,6 +1,8 @@
 WITH reports AS (
     SELECT *, if(title = 'Data Scientist', 'data_science', 'other') AS cohort,
-           CASE WHEN regexp_full_match(height, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN height::DOUBLE END AS inches,
+           CASE WHEN regexp_full_match(height, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                THEN height::DOUBLE
+           END AS inches,
            count(education) OVER (PARTITION BY cohort, education) AS peers
     FROM salaries
     WHERE title IS NOT NULL

@@ -46,7 +46,7 @@ class Logit:
     null_log_likelihood: float
 
     def report(self, spark: SparkSession) -> DataFrame:
-        """One row per ``term`` with its Wald test and odds ratio, then ``aic``, ``bic`` and McFadden's ``pseudo_r2``."""
+        """One row per ``term`` with its Wald test and odds ratio, ``aic``, ``bic`` and McFadden's ``pseudo_r2``."""
         estimates = np.append(self.model.intercept, self.model.coefficients)
         rows = []
         for term, estimate, variance in zip(("intercept", *self.model.names), estimates, np.diag(self.covariance)):

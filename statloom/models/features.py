@@ -132,7 +132,8 @@ def _collect_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, Counter]
         for place, name in enumerate(columns)
     )
     stacked = df.selectExpr(f"stack({len(columns)}, {cells}) AS (place, number, text)")
-    found = count_by(stacked, "place", nan_to_null("number"), F.col("text").cast("string")).take(MAX_COLLECTED_VALUES + 1)
+    counted = count_by(stacked, "place", nan_to_null("number"), F.col("text").cast("string"))
+    found = counted.take(MAX_COLLECTED_VALUES + 1)
     for place, number, text, n in found:
         counts[columns[place]][text if number is None else int(number) if number.is_integer() else number] = n
     return counts if len(found) <= MAX_COLLECTED_VALUES else None
@@ -219,7 +220,9 @@ class Encoder:
             return small_table(spark, rows, schema)
         if len(coefficients) != len(rows):
             raise ValueError(f"{len(coefficients)} coefficients do not match {len(rows)} encoded features.")
-        return small_table(spark, [(*row, value) for row, value in zip(rows, coefficients)], f"{schema}, coefficient double")
+        return small_table(
+            spark, [(*row, value) for row, value in zip(rows, coefficients)], f"{schema}, coefficient double"
+        )
 
     def _formula(self, feature: Feature) -> str:
         fill, source = self.fills[feature.parent], quoted(feature.parent)

@@ -24,7 +24,7 @@ Weights = dict[tuple[int, str], np.ndarray]
 
 @dataclass(frozen=True)
 class Architecture:
-    """Dense ``hidden`` layers, each followed by the activation, optional batch normalisation and dropout; one output."""
+    """Dense ``hidden`` layers, each with the activation, then optional batch normalisation and dropout; one output."""
 
     hidden: Sequence[int] = ()
     activation: str = "relu"

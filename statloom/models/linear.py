@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.aggregates import correlation
-from statloom.functions.numeric import dot, linear_combination
+from statloom.functions.numeric import linear_combination
 from statloom.functions.probability import f_upper_tail, reported_p_value, t_critical, t_two_sided
 from statloom.functions.values import double, nan_to_null
 from statloom.models.moments import Moments, pseudo_inverse
@@ -33,11 +33,9 @@ class LinearModel:
     coefficients: np.ndarray
     intercept: float
 
-    def margin(self, vector: str | None = None) -> Column:
-        """The model's value, from the columns of its names or else from an array column in their order."""
-        if vector is None:
-            return linear_combination(dict(zip(self.names, self.coefficients, strict=True)), self.intercept)
-        return dot(vector, self.coefficients, self.intercept)
+    def margin(self) -> Column:
+        """The model's value, from the columns of its names."""
+        return linear_combination(dict(zip(self.names, self.coefficients, strict=True)), self.intercept)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The model's value for each row of a matrix."""

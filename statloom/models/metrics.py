@@ -127,14 +127,15 @@ def mark_thresholds(
     """Add ``is_marked`` to a :func:`roc_curve`: true at the point nearest each target, the higher one on ties."""
     nearest = [F.min(F.struct(F.abs(F.col(threshold) - target), "point")).point for target in targets]
     marks = curve.groupBy(*by).agg(F.array(*nearest).alias("_marks"))
-    return join_back(curve, marks, by).withColumn("is_marked", F.array_contains("_marks", F.col("point"))).drop("_marks")
+    return join_back(curve, marks, by).selectExpr(*curve.columns, "array_contains(_marks, point) AS is_marked")
 
 
 def regression_metrics(
     df: DataFrame, target: ColumnLike, predicted: ColumnLike, n_predictors: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """``n``, ``r``, ``r2``, ``adj_r2``, ``mse`` and ``rmse``, and the residuals' shape with the Jarque-Bera test."""
-    pairs = df.select(*by, nan_to_null(target).alias("y"), nan_to_null(predicted).alias("fit")).dropna(subset=["y", "fit"])
+    pairs = df.select(*by, nan_to_null(target).alias("y"), nan_to_null(predicted).alias("fit"))
+    pairs = pairs.dropna(subset=["y", "fit"])
     miss = F.col("y") - F.col("fit")
     sums = pairs.groupBy(*by).agg(
         F.count("*").alias("n"),

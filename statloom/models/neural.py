@@ -24,6 +24,7 @@ from statloom.operators.splits import plan_split
 # Validation AUC is counted on this many equal steps of probability, so that blocks can add up their parts.
 AUC_BINS = 4_096
 _ADAM_DECAYS = (0.9, 0.999)
+_MONITORS = {"classification": ("loss", "auc"), "regression": ("loss",)}
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Training:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if (self.task, self.monitor) not in {("classification", "loss"), ("classification", "auc"), ("regression", "loss")}:
+        if self.monitor not in _MONITORS.get(self.task, ()):
             raise ValueError(f"Cannot monitor {self.monitor!r} for the task {self.task!r}.")
 
     def losses(self, outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +174,13 @@ def fit_networks(
         centre, deviation = train.rows.agg(F.avg(train.label), F.stddev_pop(train.label)).first()
         scale = deviation or 1.0
     nets = [
-        Network(design, training, design.initial_weights(len(train.names), np.random.default_rng(training.seed)), centre, scale)
+        Network(
+            design,
+            training,
+            design.initial_weights(len(train.names), np.random.default_rng(training.seed)),
+            centre,
+            scale,
+        )
         for design in architectures
     ]
 
@@ -190,14 +197,14 @@ def fit_networks(
         for number in range(training.max_epochs + 1):
             learners = [learner for _, learner in running]
             results = blocks.summarise(lambda block, now=learners, n=number: run_epoch(block, now, n))
-            for (net, learner), ((loss, total_weight, histogram), _) in zip(running, results) if number else ():
-                losses = learner.train_loss * scale**2, ratio(loss, total_weight) * scale**2
-                net.record(Epoch(number, *losses, _histogram_auc(histogram)), learner.named(learner.state[0]))
-            running = [
-                (net, learner.averaged(*trained))
-                for (net, learner), (_, trained) in zip(running, results)
-                if not net.is_trained
-            ]
+            unfinished = []
+            for (net, learner), ((loss, total_weight, histogram), trained) in zip(running, results):
+                if number > 0:
+                    losses = learner.train_loss * scale**2, ratio(loss, total_weight) * scale**2
+                    net.record(Epoch(number, *losses, _histogram_auc(histogram)), learner.named(learner.state[0]))
+                if not net.is_trained:
+                    unfinished.append((net, learner.averaged(*trained)))
+            running = unfinished
             if not running:
                 break
     return nets

@@ -83,7 +83,9 @@ def permutation_importance(
         for group in groups:
             drops = [baseline - areas.get((model, group, repeat), math.nan) for repeat in range(1, repeats + 1)]
             rows.append((model, group, baseline, np.mean(drops), np.std(drops)))
-    report = small_table(spark, rows, "model string, feature string, baseline_auc double, mean_drop double, sd_drop double")
+    report = small_table(
+        spark, rows, "model string, feature string, baseline_auc double, mean_drop double, sd_drop double"
+    )
     return report.withColumn("drop_rank", report_rank(F.desc("mean_drop"), "feature", by=["model"]))
 
 
@@ -105,7 +107,9 @@ def _tally(variant: int, scores: np.ndarray, is_positive: np.ndarray, borders: n
     distinct, rows, positives = _pool(scores, None, is_positive)
     ranges, starts = np.unique(np.searchsorted(borders, distinct), return_index=True)
     offsets = np.append(starts, len(distinct)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(offsets, v) for v in (distinct, rows.astype(np.int32), positives.astype(np.int32))]
+    lists = [
+        pa.ListArray.from_arrays(offsets, v) for v in (distinct, rows.astype(np.int32), positives.astype(np.int32))
+    ]
     return pa.record_batch([np.full(len(ranges), variant, np.int32), ranges.astype(np.int32), *lists], schema=_TALLIES)
 
 

@@ -154,7 +154,7 @@ def bootstrap_median(
                 yield pa.record_batch(group | {"replicate": np.tile(np.arange(replicates), 2), "place": places.ravel()})
 
     layout = medians.select(*keys).schema.toNullable().add("replicate", "long").add("place", "long")
-    middles = medians.mapInArrow(draw_middles, layout).withColumn("bucket", F.expr(f"place div {_POSITIONS_PER_BUCKET}"))
+    middles = medians.mapInArrow(draw_middles, layout).selectExpr("*", f"place div {_POSITIONS_PER_BUCKET} AS bucket")
     # Places lie within a few standard deviations, sqrt(n) / 2, of the middle; twenty are more than can occur.
     first = "greatest(n_through - n, floor(n_total / 2 - 10 * sqrt(n_total)))"
     last = "least(n_through - 1, ceil(n_total / 2 + 10 * sqrt(n_total)))"

@@ -71,7 +71,8 @@ def shapiro_wilk(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> Da
             'products', regr_sxy(value, score),
             'value_squares', regr_syy(value, score),
             'outer_ranges', array(
-                sum(sign(score) * value) FILTER (WHERE depth = 1), sum(sign(score) * value) FILTER (WHERE depth = 2)))"""
+                sum(sign(score) * value) FILTER (WHERE depth = 1),
+                sum(sign(score) * value) FILTER (WHERE depth = 2)))"""
     )
     finish = vectorize(lambda group: _test_from_sums(**group), "w double, p_value double")
     tests = scored.groupBy(*by).agg(sums.alias("sums")).select(*by, "sums.n", finish("sums").alias("test"))

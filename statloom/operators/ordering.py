@@ -71,7 +71,7 @@ def with_position(
 def running_totals(
     df: DataFrame, amounts: Sequence[str], order: Sequence[ColumnLike], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each non-null amount add ``<amount>_through``, its sum up to and including the row, and ``<amount>_total``."""
+    """For each non-null amount add ``<amount>_through``, its sum up to and with the row, and ``<amount>_total``."""
     slices = _sorted_slices(df, order, by)
     whole_slice = Window.partitionBy(_SLICE, *by)
     so_far = whole_slice.orderBy(_SEQUENCE).rowsBetween(Window.unboundedPreceding, Window.currentRow)

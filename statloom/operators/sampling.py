@@ -55,7 +55,9 @@ def repeated_samples(df: DataFrame, key: str, size: int, replicates: int, seed:
             numbers = batch.column("id").to_numpy()
             for part in np.array_split(numbers, min(len(numbers), 1 + len(numbers) * size // MAX_MERGED_ROWS)):
                 picks = [np.random.default_rng([seed, n]).choice(population, size, replace=False) for n in part]
-                yield pa.record_batch({"replicate": part.repeat(size).astype(np.int32), "_position": np.hstack(picks) + 1})
+                yield pa.record_batch(
+                    {"replicate": part.repeat(size).astype(np.int32), "_position": np.hstack(picks) + 1}
+                )
 
     draws = df.sparkSession.range(1, replicates + 1).mapInArrow(draw_positions, "replicate int, _position bigint")
     # Spark cannot know how many rows the draws are, and would broadcast them on a guess.

@@ -91,7 +91,7 @@ def plan_split(
 
 
 def _apportion(sizes: Mapping[Hashable, int], share: float) -> dict[Hashable, int]:
-    """Whole numbers near ``share`` of each size that add up to the rounded-up share of all: largest remainders first."""
+    """Whole numbers near ``share`` of each size, by largest remainders, that add up to the rounded-up share of all."""
     quotas = {name: size * Fraction(share).limit_denominator(1_000_000) for name, size in sizes.items()}
     spare = math.ceil(sum(quotas.values())) - sum(map(math.floor, quotas.values()))
     favoured = sorted(quotas, key=lambda name: -(quotas[name] % 1))[:spare]

@@ -63,7 +63,7 @@ def summarise_across(
     statistics: Mapping[str, Callable[[Column], Column]],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply the same aggregates to many columns in one pass: a row per group and ``column_name``. NaN counts as null."""
+    """Apply the same aggregates to many columns in one pass: a row per group and ``column_name``. NaN is null."""
     results = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -84,7 +84,8 @@ def _cell_counts(df: DataFrame, columns: Sequence[str], cell: Callable[[StructFi
     """Counts per ``place`` in ``columns`` and cell, which ``cell`` spells as SQL for a ``value`` and a ``text``."""
     cells = (cell(df.schema[name]) for name in columns)
     stacked = ", ".join(f"{place}, nanvl(double({v}), NULL), string({t})" for place, (v, t) in enumerate(cells))
-    return count_by(df.selectExpr(f"stack({len(columns)}, {stacked}) AS (place, value, text)"), "place", "value", "text")
+    long = df.selectExpr(f"stack({len(columns)}, {stacked}) AS (place, value, text)")
+    return count_by(long, "place", "value", "text")
 
 
 def most_common_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

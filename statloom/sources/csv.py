@@ -45,7 +45,7 @@ def read_csv_text(
 def read_csv_by_position(
     spark: SparkSession, path: str, schema: StructType | str, header: bool = False, trim: bool = False
 ) -> DataFrame:
-    """Give names and types by position. ``header`` skips each file's first line; ``trim`` drops spaces around fields."""
+    """Give names and types by position. ``header`` skips each file's first line; ``trim`` drops outer spaces."""
     schema = as_schema(schema)
     options = {"header": header, "ignoreLeadingWhiteSpace": trim, "ignoreTrailingWhiteSpace": trim}
     return apply_types(_read_fields(spark, [path], schema.names, options), schema)

@@ -130,6 +130,8 @@ def _polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     smallest_first = sorted(polygons, key=areas.__getitem__)
     for place, ring in enumerate(rings):
         if areas[place] < 0:
-            around = (other for other in smallest_first if areas[other] > -areas[place] and _surrounds(rings[other], ring))
+            around = (
+                other for other in smallest_first if areas[other] > -areas[place] and _surrounds(rings[other], ring)
+            )
             polygons.setdefault(next(around, place), []).append(ring)
     return list(polygons.values())

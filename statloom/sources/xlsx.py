@@ -57,7 +57,9 @@ def read_xlsx(
 def _column_names(workbooks: DataFrame, sheet: str | None) -> list[str]:
     def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for header, _ in _sheets(batches, sheet):
-            yield pa.record_batch({"name": pa.array(header, pa.string()), "place": pa.array(header.values(), pa.int64())})
+            yield pa.record_batch(
+                {"name": pa.array(header, pa.string()), "place": pa.array(header.values(), pa.int64())}
+            )
 
     places = workbooks.mapInArrow(headers, "name string, place long").groupBy("name").agg(F.min("place").alias("place"))
     return [row["name"] for row in places.orderBy("place", "name").collect()]

@@ -1,8 +1,8 @@
 """A streaming aggregate kept in a Parquet table.
 
-Spark's state store holds the aggregate, and every micro-batch appends only the rows that it changed, stamped with its
-batch number. Readers take the newest version of each key. A batch therefore costs what it changes and not what the
-table holds, nothing is ever overwritten, and a batch that is replayed after a crash only repeats equal rows.
+Spark's state store holds the aggregate, and every micro-batch writes only the rows that it changed, into a folder of
+its own. Readers take the newest version of each key, from the last snapshot and the changes since. A batch therefore
+costs what it changes and not what the table holds, and nothing is ever overwritten.
 
 There is no watermark, because no row may be dropped for being late. State grows with the number of keys, so use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) for large tables.
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from statloom.operators.columns import others
 from statloom.plans.placement import small_table
-from statloom.sources.files import exists
+from statloom.sources.files import entry_names, exists
 
 VERSION = "batch_number"
 
@@ -35,24 +35,33 @@ def arriving_files(
 
 @dataclass(frozen=True)
 class MaintainedTable:
-    """A table with one current row per key. ``folder`` holds its rows and the stream's progress, on shared storage."""
+    """A table with one current row per key, in a ``folder`` on shared storage.
+
+    Changes and snapshots that are older than the last snapshot are no longer read, and may be expired.
+    """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-
-    @property
-    def rows_path(self) -> str:
-        """Where the versions of the rows are written."""
-        return f"{self.folder}/rows"
+    batches_per_snapshot: int = 50
 
     def upsert(self, changed: DataFrame, batch_number: int) -> None:
-        """Insert new keys and supersede the rows of known ones."""
-        changed.withColumn(VERSION, F.lit(batch_number).cast("bigint")).write.mode("append").parquet(self.rows_path)
+        """Insert new keys and supersede the rows of known ones. A batch that is already there is not written again."""
+        if self._is_complete("changes", batch_number):
+            # The batch still has to run, because that is what advances the stream's state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._write("changes", batch_number, changed)
+        is_due = batch_number > 0 and batch_number % self.batches_per_snapshot == 0
+        if is_due and not self._is_complete("snapshots", batch_number):
+            self._write("snapshots", batch_number, self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        versions = self.spark.read.parquet(self.rows_path)
+        snapshot = next((n for n in self._newest_first("snapshots") if self._is_complete("snapshots", n)), None)
+        since = [n for n in self._newest_first("changes") if snapshot is None or n > snapshot]
+        paths = [self._path("changes", n) for n in since if self._is_complete("changes", n)]
+        versions = self.spark.read.parquet(*paths, *([] if snapshot is None else [self._path("snapshots", snapshot)]))
         newest = F.max_by(F.struct(*others(versions, [*self.keys, VERSION])), VERSION)
         return versions.groupBy(*self.keys).agg(newest.alias("newest")).select(*self.keys, "newest.*")
 
@@ -61,16 +70,31 @@ class MaintainedTable:
 
         The query looks for new files at every ``interval``. Without one it works off what has arrived, and ends.
         """
-        if not exists(self.spark, self.rows_path):
+        if not exists(self.spark, f"{self.folder}/progress"):
             self.upsert(small_table(self.spark, [], aggregate.schema), -1)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
+    def _path(self, kind: str, batch_number: int) -> str:
+        return f"{self.folder}/{kind}/{batch_number}"
+
+    def _is_complete(self, kind: str, batch_number: int) -> bool:
+        return exists(self.spark, f"{self._path(kind, batch_number)}/_SUCCESS")
+
+    def _newest_first(self, kind: str) -> list[int]:
+        parent = f"{self.folder}/{kind}"
+        return sorted(map(int, entry_names(self.spark, parent)), reverse=True) if exists(self.spark, parent) else []
+
+    def _write(self, kind: str, batch_number: int, rows: DataFrame) -> None:
+        """Appending after a crash may repeat rows of the interrupted attempt; they are equal, so that is harmless."""
+        writer = rows.withColumn(VERSION, F.lit(batch_number).cast("bigint")).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(kind, batch_number))
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A streaming job: the ``schema`` of its arriving files, the ``aggregate`` it computes and that result's ``keys``."""
+    """A streaming job: the ``schema`` of its arriving files, the ``aggregate`` it computes and its ``keys``."""
 
     schema: str
     aggregate: Callable[[DataFrame], DataFrame]

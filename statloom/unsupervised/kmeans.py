@@ -44,7 +44,9 @@ class Clustering:
         """Add each row's nearest ``cluster``, numbered from 0, its ``centre`` and the ``distance`` to it."""
         options = []
         for number, centre in enumerate(self.centres.tolist()):
-            squares = " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(coordinates, centre, strict=True))
+            squares = " + ".join(
+                f"pow({name} - {value!r}D, 2)" for name, value in zip(coordinates, centre, strict=True)
+            )
             listed = ", ".join(f"{value!r}D" for value in centre)
             options.append(f"struct(sqrt({squares}) AS distance, {number} AS cluster, array({listed}) AS centre)")
         nearest = F.expr(f"array_min(array({', '.join(options)}))")
@@ -141,7 +143,9 @@ def fit_kmeans(points: PointSet, counts: Iterable[int], starts: int = 10, seed:
     with points.blocks() as blocks:
         runs = _converge(blocks, seeds, panel)
         best = [min((run for run in runs if len(run[0]) == k), key=lambda run: run[2]) for k in counts]
-        scores = _mean_silhouettes(blocks, [run[0] for run in best], draw_panel(points.table, SILHOUETTE_PROBES, seed + 1))
+        scores = _mean_silhouettes(
+            blocks, [run[0] for run in best], draw_panel(points.table, SILHOUETTE_PROBES, seed + 1)
+        )
     return [Clustering(*run, score) for run, score in zip(best, scores)]
 
 

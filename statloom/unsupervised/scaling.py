@@ -79,7 +79,9 @@ def metric_map(points: PointSet, starts: int = 4, seed: int = 0) -> DataFrame:
         for layout in layouts:
             places = _place(distances, layout, shares, _PLACING_STEPS)
             misses = distances - np.sqrt(squared_distances(places, layout))
-            reactions.append((chunk.weights @ np.square(misses) @ shares, _pulls(distances.T, layout, places, chunk.weights)))
+            reactions.append(
+                (chunk.weights @ np.square(misses) @ shares, _pulls(distances.T, layout, places, chunk.weights))
+            )
         return tuple(reactions)
 
     def react_block(block: np.ndarray, layouts: list[np.ndarray]) -> tuple:
@@ -89,7 +91,9 @@ def metric_map(points: PointSet, starts: int = 4, seed: int = 0) -> DataFrame:
         own = Points.of(block)
         distances = (_distances(chunk, landmarks) for chunk in own.chunks(128))
         x, y = np.vstack([_place(part, best, shares, _FINAL_STEPS) for part in distances], dtype=float).T
-        yield pa.record_batch({"point": own.ids, "weight": own.weights, "vector": as_lists(own.vectors), "x": x, "y": y})
+        yield pa.record_batch(
+            {"point": own.ids, "weight": own.weights, "vector": as_lists(own.vectors), "x": x, "y": y}
+        )
 
     layouts = [_seed(landmarks, start, seed) for start in range(starts)]
     with points.blocks() as blocks:
@@ -97,7 +101,9 @@ def metric_map(points: PointSet, starts: int = 4, seed: int = 0) -> DataFrame:
             stresses, pulls = zip(*blocks.summarise(lambda block, now=layouts: react_block(block, now)))
             layouts = [(pull / points.n_rows).astype(np.float32) for pull in pulls]
         best = layouts[int(np.argmin(stresses))]
-        return cut_lineage(blocks.transform(place_block, "point long, weight double, vector array<double>, x double, y double"))
+        return cut_lineage(
+            blocks.transform(place_block, "point long, weight double, vector array<double>, x double, y double")
+        )
 
 
 def map_fit(placed: DataFrame, seed: int = 0, measuring_points: int = MEASURING_POINTS) -> DataFrame:

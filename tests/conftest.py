@@ -13,7 +13,11 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any result that wrongly depends on the session's zone.
-    own = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/Chicago", "spark.driver.memory": "4g"}
+    own = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/Chicago",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", own)
     session.sparkContext.setLogLevel("OFF")
     return session

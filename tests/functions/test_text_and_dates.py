@@ -18,39 +18,69 @@ def test_white_space_means_all_of_unicode(spark):
 def test_very_long_texts_are_handled_whole(spark):
     text = " good" + " " * 300_000 + "good\n"
     assert evaluate(spark, strings.trim_space("x"), [text], "string") == [text.strip()]
-    assert evaluate(spark, strings.replace_first("x", "good", "ok"), [text], "string") == [text.replace("good", "ok", 1)]
+    assert evaluate(spark, strings.replace_first("x", "good", "ok"), [text], "string") == [
+        text.replace("good", "ok", 1)
+    ]
 
 
 def test_patterns(spark):
     texts = ["a1 b22\nc3", "none", None]
-    assert evaluate(spark, strings.replace_first("x", r"([a-z])\d+|zz", "<$1>"), texts, "string") == ["<a> b22\nc3", "none", None]
+    assert evaluate(
+        spark, strings.replace_first("x", r"([a-z])\d+|zz", "<$1>"), texts, "string"
+    ) == ["<a> b22\nc3", "none", None]
     assert evaluate(spark, strings.extract_first("x", r"\d+"), texts, "string") == ["1", None, None]
     assert evaluate(spark, strings.extract_all("x", r"(\d)+"), texts, "string") == [["1", "22", "3"], [], None]
     assert evaluate(spark, strings.count_matches("x", r"\d"), texts, "string") == [4, 0, None]
 
 
 def test_title_case_paste_and_substring(spark):
-    assert evaluate(spark, strings.title_case("x"), ["tal-miruq o'NEIL 3m élan"], "string") == ["Tal-Miruq O'Neil 3M Élan"]
+    assert evaluate(
+        spark, strings.title_case("x"), ["tal-miruq o'NEIL 3m élan"], "string"
+    ) == ["Tal-Miruq O'Neil 3M Élan"]
     assert evaluate(spark, strings.paste("x", F.lit(1), separator="-"), ["a", None], "string") == ["a-1", "NA-1"]
-    assert evaluate(spark, strings.substring_between("x", 3, 5), ["abcdefg", "abc", "", None], "string") == ["cde", "c", "", None]
+    assert evaluate(
+        spark, strings.substring_between("x", 3, 5), ["abcdefg", "abc", "", None], "string"
+    ) == ["cde", "c", "", None]
     assert evaluate(spark, strings.substring_between("x", -3, -2), ["abcdefg", "ab"], "string") == ["ef", "a"]
 
 
 def test_dates_must_be_real_and_in_the_layout(spark):
     good = {"3/1/2020": date(2020, 3, 1), "03/01/2020": date(2020, 3, 1), "2/29/2020": date(2020, 2, 29)}
-    bad = [None, "", "2/29/2021", "13/1/2020", "0/1/2020", "3/1/20", "2020-03-01", " 3/1/2020", "3/1/2020\n", "1/1/0000"]
+    bad = [
+        None,
+        "",
+        "2/29/2021",
+        "13/1/2020",
+        "0/1/2020",
+        "3/1/20",
+        "2020-03-01",
+        " 3/1/2020",
+        "3/1/2020\n",
+        "1/1/0000",
+    ]
     assert evaluate(spark, dates.parse_date("x"), [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
-    assert evaluate(spark, dates.parse_date("x", "%d. %B %Y"), ["5. March 2021", "5. Marz 2021"], "string") == [date(2021, 3, 5), None]
+    assert evaluate(
+        spark, dates.parse_date("x", "%-d. %B %Y"), ["5. March 2021", "5. Marz 2021"], "string"
+    ) == [date(2021, 3, 5), None]
     with pytest.raises(ValueError, match="Unknown codes"):
         dates.parse_date("x", "%Q")
 
 
 def test_timestamps_in_a_daylight_saving_gap_keep_their_clock(spark):
-    parsed = dates.parse_timestamp("x", "%Y-%m-%d %H:%M", "%b %d, %Y %H:%M:%S")
-    texts = ["2021-03-14 02:30", "Sep 5, 1960 14:30:45", "2021-03-14 24:00", "later"]
-    assert evaluate(spark, parsed, texts, "string") == [datetime(2021, 3, 14, 2, 30), datetime(1960, 9, 5, 14, 30, 45), None, None]
-    assert evaluate(spark, dates.format_moment(parsed, "%a %d %b at %H:%M"), texts[:1], "string") == ["Sun 14 Mar at 02:30"]
-    assert evaluate(spark, dates.time_between(F.lit(date(2021, 3, 15)), parsed, "hours"), texts[:1], "string") == [-21.5]
+    parsed = dates.parse_timestamp("x", "%Y-%m-%d %H:%M", "%b %-d, %Y %H:%M:%S")
+    texts = ["2021-03-14 02:30", "Sep 5, 1960 14:30:45", "2021-03-14 24:00", "2021-3-14 10:00"]
+    assert evaluate(spark, parsed, texts, "string") == [
+        datetime(2021, 3, 14, 2, 30),
+        datetime(1960, 9, 5, 14, 30, 45),
+        None,
+        None,
+    ]
+    assert evaluate(
+        spark, dates.format_moment(parsed, "%a %d %b at %H:%M"), texts[:1], "string"
+    ) == ["Sun 14 Mar at 02:30"]
+    assert evaluate(
+        spark, dates.time_between(F.lit(date(2021, 3, 15)), parsed, "hours"), texts[:1], "string"
+    ) == [-21.5]
 
 
 def test_calendar_arithmetic(spark):
@@ -63,6 +93,14 @@ def test_calendar_arithmetic(spark):
 
 
 def test_clock_numbers(spark):
-    assert evaluate(spark, dates.clock_minutes("x"), [0, 5, 845, 2400, 860, 2401, -5], "int") == [0, 5, 525, 1440, None, None, None]
+    assert evaluate(spark, dates.clock_minutes("x"), [0, 5, 845, 2400, 860, 2401, -5], "int") == [
+        0,
+        5,
+        525,
+        1440,
+        None,
+        None,
+        None,
+    ]
     from_late_evening = dates.nearest_clock_gap(F.lit(23 * 60), F.lit(60), F.col("x"))
     assert evaluate(spark, from_late_evening, [0, 840, 841, -600], "int") == [120, 120, 1560, -1320]

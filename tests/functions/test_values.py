@@ -16,7 +16,9 @@ def test_only_plain_decimals_are_numbers(spark):
     good = {"12": 12.0, " 3.0 ": 3.0, "1e+05": 1e5, "-.5": -0.5, "+7.": 7.0}
     bad = [None, "", "NA", "NaN", "Infinity", "1,204", "8d", "1f", "0x1A", "5'9\"", "1\n", "\t1", "1e", "\u0661"]
     assert evaluate(spark, values.to_number("x"), [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
-    assert evaluate(spark, values.to_integer("x"), ["3.9", "-3.9", "1e3", "1e30", "x"], "string") == [3, -3, 1000, None, None]
+    assert evaluate(
+        spark, values.to_integer("x"), ["3.9", "-3.9", "1e3", "1e30", "x"], "string"
+    ) == [3, -3, 1000, None, None]
 
 
 def test_missing_inputs_stay_missing_in_conditionals(spark):
@@ -47,15 +49,21 @@ def test_arithmetic_gives_null_outside_its_domain(spark):
     assert extremes == pytest.approx([0, 0.2398, 1], abs=1e-4)
 
 
-def test_weighted_sums_take_odd_names_and_many_terms(spark):
-    df = spark.createDataFrame([(1.0, 2.0, [1.0] * 600), (NAN, 2.0, [0.0] * 600)], "`a.b` double, c double, v array<double>")
-    found = df.select(numeric.linear_combination({"a.b": 2, "c": -1e-3}, 5), numeric.dot("v", np.arange(600), 1))
-    assert [tuple(row) for row in found.collect()] == [(pytest.approx(6.998), 179_701.0), (None, 1.0)]
+def test_weighted_sums_take_odd_names(spark):
+    df = spark.createDataFrame([(1.0, 2), (NAN, 2), (1.0, None)], "`a.b` double, c int")
+    found = df.select(numeric.linear_combination({"a.b": 2, "c": np.float64(-1e-3)}, 5))
+    assert [row[0] for row in found.collect()] == [pytest.approx(6.998), None, None]
 
 
 def test_cut_is_right_closed(spark):
     points = [0.0, 0.5, 1.0, 1.5, 2.0, 2.5, None, NAN]
-    assert evaluate(spark, binning.cut("x", [0, 1, 2], ["a", "b"]), points, "double") == [None, *"aabb", None, None, None]
+    assert evaluate(spark, binning.cut("x", [0, 1, 2], ["a", "b"]), points, "double") == [
+        None,
+        *"aabb",
+        None,
+        None,
+        None,
+    ]
     with_equal_edges = binning.cut("x", [0, 0, 1, 1, 2], include_lowest=True)
     assert evaluate(spark, with_equal_edges, points[:5], "double") == [1, 2, 2, 4, 4]
     with pytest.raises(ValueError, match="ascending"):

@@ -98,7 +98,9 @@ def leaf_paths(nodes: pd.DataFrame, rows: pd.DataFrame, train: pd.DataFrame) ->
     values = encode(rows, train).assign(**rows[numeric].fillna(train[numeric].median()))
     paths = pd.Series("T", rows.index)
     for node in nodes.dropna().sort_values("path").itertuples():
-        paths = paths.mask(paths == node.path, np.where(values[node.feature] <= node.threshold, node.path + "L", node.path + "R"))
+        paths = paths.mask(
+            paths == node.path, np.where(values[node.feature] <= node.threshold, node.path + "L", node.path + "R")
+        )
     return paths
 
 
@@ -112,7 +114,9 @@ def test_splits(people, survey):
 
 def test_features(spark, data_dir, survey, people):
     found, expected = frame(health.health_features(spark, data_dir), KEY), encode(survey, people)
-    np.testing.assert_allclose(np.hstack([found.iloc[:, 1:4], np.stack(found.dummies), np.stack(found["flags"])]), expected)
+    np.testing.assert_allclose(
+        np.hstack([found.iloc[:, 1:4], np.stack(found.dummies), np.stack(found["flags"])]), expected
+    )
     assert frame(health.health_feature_names(spark, data_dir), "position").feature.tolist() == list(expected)
 
 
@@ -157,7 +161,9 @@ def test_calibrated_svm(spark, data_dir, people, calibrated):
 
 def test_svm_weights_and_partial_dependence(spark, data_dir, train, held_out, calibrated):
     features = encode(train, train)
-    weights = pd.Series(fit_hinge(with_ones(features), train.diabetes)[1:], features.columns.str.replace(r"_\d+$", "", regex=True))
+    weights = pd.Series(
+        fit_hinge(with_ones(features), train.diabetes)[1:], features.columns.str.replace(r"_\d+$", "", regex=True)
+    )
     expected = weights.groupby(level=0).sum().sort_values(key=abs, ascending=False)
     found = frame(health.diabetes_svm_weights(spark, data_dir), "size_rank")
     assert found.parent.tolist() == expected.index.tolist() and found.coef_count.sum() == len(weights)
@@ -165,9 +171,13 @@ def test_svm_weights_and_partial_dependence(spark, data_dir, train, held_out, ca
 
     curves = frame(health.diabetes_partial_dependence(spark, data_dir), "feature", "step")
     assert set(curves.feature) == {"bmi", *expected.index[:2]}
-    np.testing.assert_allclose(curves[curves.feature == "bmi"].value, np.linspace(*held_out.bmi.quantile([0.01, 0.99]), 50))
+    np.testing.assert_allclose(
+        curves[curves.feature == "bmi"].value, np.linspace(*held_out.bmi.quantile([0.01, 0.99]), 50)
+    )
     for point in curves[::7].itertuples():
-        assert point.mean_probability == pytest.approx(calibrated(held_out.assign(**{point.feature: point.value})).mean())
+        assert point.mean_probability == pytest.approx(
+            calibrated(held_out.assign(**{point.feature: point.value})).mean()
+        )
 
 
 def test_tree_nodes_count_the_rows_that_reach_them(tree_tables, train, held_out):
@@ -184,7 +194,9 @@ def test_answer_importance(spark, data_dir, tree_tables, held_out, calibrated):
     found = frame(health.diabetes_answer_importance(spark, data_dir)).set_index(["model", "feature"]).sort_index()
     baseline, rng = brute_auc(held_out.diabetes, calibrated(held_out)), np.random.default_rng(0)
     assert len(found) == 40
-    np.testing.assert_allclose(found.baseline_auc, np.repeat([baseline, tree_tables["nodes"].test_auc[0]], 20), atol=1e-5)
+    np.testing.assert_allclose(
+        found.baseline_auc, np.repeat([baseline, tree_tables["nodes"].test_auc[0]], 20), atol=1e-5
+    )
     shuffles = (held_out.assign(general_health=rng.permutation(held_out.general_health)) for _ in range(20))
     drop = baseline - np.mean([brute_auc(held_out.diabetes, calibrated(rows)) for rows in shuffles])
     assert found.mean_drop["svm", "general_health"] == pytest.approx(drop, abs=0.01)
@@ -202,21 +214,29 @@ def test_forest_and_its_ablation(spark, data_dir, forest_scores, train):
 def test_risk_segments(spark, data_dir, forest_scores, held_out):
     scored = held_out.merge(forest_scores)
     grid = frame(health.diabetes_risk_grid(spark, data_dir), "general_health", "bin")
-    bands = pd.cut(scored.bmi, np.linspace(*scored.bmi.quantile([0.01, 0.99]), 15), labels=False, include_lowest=True) + 1
+    bands = pd.cut(
+        scored.bmi, np.linspace(*scored.bmi.quantile([0.01, 0.99]), 15), labels=False, include_lowest=True
+    ) + 1
     expected = scored.groupby(["general_health", bands]).probability.agg(["size", "mean"]).reset_index()
-    np.testing.assert_allclose(grid[grid.model == "forest"][["general_health", "bin", "n", "mean_probability"]], expected)
+    np.testing.assert_allclose(
+        grid[grid.model == "forest"][["general_health", "bin", "n", "mean_probability"]], expected
+    )
     assert (grid[grid.model == "tree"].bin.max(), grid[grid.model == "tree"].n.sum()) == (9, expected["size"].sum())
 
     tables = health.diabetes_lifestyle_report(spark, data_dir)
     means = scored.groupby([scored.age_bracket.map(AGE_LABELS), *HABITS]).probability.mean()
     extremes = frame(tables["extremes"], "side", "place")
     np.testing.assert_allclose(extremes.mean_probability, [*means.nlargest(5), *means.nsmallest(5)])
-    assert frame(tables["table"]).set_index("age_label").lifestyle_1_0_1["75-79"] == pytest.approx(means["75-79", 1, 0, 1])
+    assert frame(tables["table"]).set_index("age_label").lifestyle_1_0_1["75-79"] == pytest.approx(
+        means["75-79", 1, 0, 1]
+    )
 
 
 def test_perceptron(spark, data_dir, people):
     tables = health.diabetes_perceptron_report(spark, data_dir)
-    scores, coefficients = frame(tables["scores"], KEY), frame(tables["coefficients"], "rank").set_index("feature").coefficient
+    scores, coefficients = frame(tables["scores"], KEY), frame(
+        tables["coefficients"], "rank"
+    ).set_index("feature").coefficient
     assert_reports_its_auc(scores, "margin", 0.7)
     assert scores.is_test.equals(people.is_net_test) and coefficients.is_monotonic_decreasing
     assert np.ptp(scores.margin - encode(people, people[~people.is_net_test], NET_INPUTS) @ coefficients) < 1e-9

@@ -23,7 +23,9 @@ def test_house_value_models(spark, data_dir):
     squares = np.square(inhabited[TARGET] - design @ estimates)
     found = frame(housing.housing_value_regression(spark, data_dir))
     np.testing.assert_allclose(found.coefficient, estimates, rtol=1e-8)
-    assert (found.r2[0], found.rmse[0] ** 2) == pytest.approx((brute_r2(inhabited[TARGET], design @ estimates), squares.mean()))
+    assert (found.r2[0], found.rmse[0] ** 2) == pytest.approx(
+        (brute_r2(inhabited[TARGET], design @ estimates), squares.mean())
+    )
     by_coast = frame(housing.housing_residuals_by_coast(spark, data_dir), "ocean_prox")
     np.testing.assert_allclose(by_coast.mse, squares.groupby(inhabited.ocean_prox).mean())
 
@@ -31,7 +33,9 @@ def test_house_value_models(spark, data_dir):
         group = blocks[blocks.ocean_prox == code]
         np.testing.assert_allclose(line.fit, np.polyval(np.polyfit(group.median_income, group[TARGET], 1), line.income))
     curve = frame(housing.housing_loess_curve(spark, data_dir))
-    np.testing.assert_allclose(curve.fit, [loess_multipliers(blocks.median_income.to_numpy(), x) @ blocks[TARGET] for x in curve.income])
+    np.testing.assert_allclose(
+        curve.fit, [loess_multipliers(blocks.median_income.to_numpy(), x) @ blocks[TARGET] for x in curve.income]
+    )
 
 
 def test_bootstrap_errors(spark, data_dir):
@@ -98,7 +102,9 @@ def test_profile_of_chosen_columns(spark, tiny_dir):
 def test_mean_silhouettes(spark, tiny_dir):
     scores = frame(vectors.embedding_silhouette(spark, tiny_dir))
     expected = [*scores.groupby("label").silhouette.mean(), scores.silhouette.mean()]
-    np.testing.assert_allclose(frame(vectors.embedding_silhouette_means(spark, tiny_dir), "label").mean_silhouette, expected)
+    np.testing.assert_allclose(
+        frame(vectors.embedding_silhouette_means(spark, tiny_dir), "label").mean_silhouette, expected
+    )
 
 
 def test_sql_report_is_sorted_and_filters_at_the_scans(spark, data_dir):

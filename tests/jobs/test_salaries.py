@@ -48,7 +48,9 @@ def test_split(spark, data_dir, reports, tmp_path):
     assert reports[PAY].notna().all() and reports.is_test.sum() == math.ceil(len(reports) / 5)
     assert reports.fold.isna().equals(reports.is_test)
     gendered = reports.gender.isin(["Male", "Female"])
-    assert reports.is_gender_test.notna().equals(gendered) and reports.is_gender_test.sum() == math.ceil(gendered.sum() / 5)
+    assert reports.is_gender_test.notna().equals(gendered) and reports.is_gender_test.sum() == math.ceil(
+        gendered.sum() / 5
+    )
     again = frame(salaries.salary_split(spark, write_scrambled(data_dir, "salaries", tmp_path)), "report_id")
     pd.testing.assert_frame_equal(again, reports[again.columns])
 
@@ -60,10 +62,19 @@ def test_ols_report(spark, data_dir, reports):
     errors, r2 = np.sqrt(rss / (n - 18) * np.diag(np.linalg.inv(design.T @ design))), brute_r2(pay, design @ estimates)
     assert found.term.tolist() == ["intercept", *NAMES]
     np.testing.assert_allclose(found[["coefficient", "std_error"]].T, [estimates, errors], rtol=1e-8)
-    np.testing.assert_allclose(found.p_value, [integrated_t_tails(abs(t), n - 18) for t in estimates / errors], atol=1e-8)
+    np.testing.assert_allclose(
+        found.p_value, [integrated_t_tails(abs(t), n - 18) for t in estimates / errors], atol=1e-8
+    )
     assert integrated_t_tails((found.ci_high[1] - estimates[1]) / errors[1], n - 18) == pytest.approx(0.05)
     deviance = n * (math.log(2 * math.pi * rss / n) + 1)
-    expected = [n, r2, 1 - (1 - r2) * (n - 1) / (n - 18), r2 / 17 / (1 - r2) * (n - 18), deviance + 36, deviance + 18 * math.log(n)]
+    expected = [
+        n,
+        r2,
+        1 - (1 - r2) * (n - 1) / (n - 18),
+        r2 / 17 / (1 - r2) * (n - 18),
+        deviance + 36,
+        deviance + 18 * math.log(n),
+    ]
     assert found.loc[0, "n":].tolist() == pytest.approx(expected)
 
 
@@ -108,7 +119,9 @@ def test_lasso_and_its_path(spark, data_dir, scaled):
 
     assert held_out(chosen.alpha) <= min(map(held_out, LASSO_PENALTIES[::-20])) * (1 + 1e-9)
     assert chosen.rmse_test == pytest.approx(math.sqrt(error(test, fit(train, chosen.alpha))))
-    path = frame(salaries.salary_lasso_path(spark, data_dir)).pivot(index="alpha", columns="predictor", values="coefficient")
+    path = frame(salaries.salary_lasso_path(spark, data_dir)).pivot(
+        index="alpha", columns="predictor", values="coefficient"
+    )
     assert path.shape == (200, 17) and path.loc[chosen.alpha].to_dict() == found.coefficient.to_dict()
     for alpha in LASSO_PENALTIES[::-40]:
         np.testing.assert_allclose(path.loc[alpha, NAMES], fit(train, alpha)[1:], rtol=1e-6)
@@ -137,7 +150,9 @@ def test_gender_models_and_their_curves(spark, data_dir, reports):
 
         grid = np.tile(train[names].median(), (300, 1))
         grid[:, 0] = np.linspace(*gendered[PAY].quantile(span), 300)
-        np.testing.assert_allclose(curves.query("model == @model").probability, 1 / (1 + np.exp(-with_ones(grid) @ estimates)))
+        np.testing.assert_allclose(
+            curves.query("model == @model").probability, 1 / (1 + np.exp(-with_ones(grid) @ estimates))
+        )
     classes = frame(salaries.salary_gender_classes(spark, data_dir))
     assert classes.query("label == '1'").support.tolist() == [test.female.sum()] * 2
 
@@ -148,11 +163,16 @@ def test_shapes_of_height_pay_and_age(spark, data_dir, survey):
     tests = frame(salaries.salary_normality_test(spark, data_dir)).set_index("variable")
     for name in ("height", PAY, "age"):
         values, own = np.sort(survey[name].dropna()), points[points.variable == name]
-        expected = kernel_estimate(values, np.linspace(values[0], values[-1], 200), values.std(ddof=1) * len(values) ** -0.2)
+        expected = kernel_estimate(
+            values, np.linspace(values[0], values[-1], 200), values.std(ddof=1) * len(values) ** -0.2
+        )
         np.testing.assert_allclose(densities[densities.variable == name].density, expected, atol=1e-4 * expected.max())
         np.testing.assert_array_equal(own.value, values)
         # W is close to the squared correlation on the quantile-quantile plot.
-        assert (tests.n[name], tests.w[name]) == (len(values), pytest.approx(own.value.corr(own.theoretical) ** 2, abs=3e-3))
+        assert (tests.n[name], tests.w[name]) == (
+            len(values),
+            pytest.approx(own.value.corr(own.theoretical) ** 2, abs=3e-3),
+        )
 
 
 def test_samples(spark, data_dir, survey):

@@ -23,7 +23,9 @@ def test_encoding_is_learned_once_and_handles_gaps_and_new_levels(spark, monkeyp
     schema = "size double, same double, void double, colour string, code int, flag int"
     fitting = [(1.0, 0.1, None, "it's", 10, 1), (2.0, 0.1, None, "blue", 9, 0), (9.0, None, None, None, 10, None)]
     fitting.append((math.nan, 0.1, None, "red", None, None))
-    encoder = FeatureSpec(["size", "same", "void"], ["colour", "code"], ["flag"]).fit(spark.createDataFrame(fitting, schema))
+    encoder = FeatureSpec(["size", "same", "void"], ["colour", "code"], ["flag"]).fit(
+        spark.createDataFrame(fitting, schema)
+    )
     assert encoder.names == ["size", "same", "void", "colour_it's", "colour_red", "code_10", "flag"]
     assert encoder.fills == {"size": 2, "same": 0.1, "void": 0, "colour": "blue", "code": 10, "flag": 0}
     new = spark.createDataFrame([(math.nan, 1.1, None, "it's", None, None), (3.5, None, 4.0, "green", 11, 1)], schema)
@@ -49,13 +51,17 @@ def test_penalised_fits_have_no_gradient_left(examples, planted):
     residuals = 1 / (1 + np.exp(-logistic.predict(inputs))) - labels
     np.testing.assert_allclose(residuals @ design + np.append(0, logistic.coefficients), 0, atol=1e-6)
     shortfall = np.maximum(1 - side * svm.predict(inputs), 0)
-    np.testing.assert_allclose(-2 * side * shortfall @ design + np.append(svm.intercept, svm.coefficients), 0, atol=1e-6)
+    np.testing.assert_allclose(
+        -2 * side * shortfall @ design + np.append(svm.intercept, svm.coefficients), 0, atol=1e-6
+    )
 
 
 def test_logit_on_a_two_by_two_table_has_textbook_errors_and_survives_separation(spark):
     cells = {(0, 0): 30, (0, 1): 10, (1, 0): 15, (1, 1): 45}
     table = [cell for cell, n in cells.items() for _ in range(n)]
-    df = spark.createDataFrame([(key, x, x, y, y) for key, (x, y) in enumerate(table)], "id int, x int, twin int, leak int, y int")
+    df = spark.createDataFrame(
+        [(key, x, x, y, y) for key, (x, y) in enumerate(table)], "id int, x int, twin int, leak int, y int"
+    )
     logits = classifiers.fit_logits(df, "id", "y", {"plain": ["x"], "twins": ["x", "twin"], "separated": ["leak"]})
     slope = frame(logits["plain"].report(spark)).iloc[1]
     assert (slope.odds_ratio, slope.std_error) == pytest.approx((9, math.sqrt(sum(1 / n for n in cells.values()))))
@@ -73,8 +79,13 @@ def test_perceptron_separates_what_can_be_separated(spark, planted):
 def test_auc_and_curves_count_ties_and_missing_classes(spark, planted, any_slicing):
     scores, labels = planted[0][:, 0], planted[1]
     table = [("both", int(label), float(score)) for label, score in zip(labels, scores)]
-    df = spark.createDataFrame([*table, ("both", None, 1.0), ("both", 1, math.nan), (None, 1, 0.5)], "g string, y int, s double")
-    assert rows(metrics.roc_auc(df, "y", "s", ["g"])) == [("both", pytest.approx(brute_auc(labels, scores))), (None, None)]
+    df = spark.createDataFrame(
+        [*table, ("both", None, 1.0), ("both", 1, math.nan), (None, 1, 0.5)], "g string, y int, s double"
+    )
+    assert rows(metrics.roc_auc(df, "y", "s", ["g"])) == [
+        ("both", pytest.approx(brute_auc(labels, scores))),
+        (None, None),
+    ]
     *curve, lone = rows(metrics.roc_curve(df, "y", "s", ["g"]))
     assert lone == (None, 1, 0.5, 1, 0, 1.0, None, 1.0)
     expected = [(s, labels[scores >= s].sum(), (1 - labels)[scores >= s].sum()) for s in np.unique(scores)[::-1]]
@@ -83,7 +94,9 @@ def test_auc_and_curves_count_ties_and_missing_classes(spark, planted, any_slici
 
 def test_the_higher_of_two_equally_near_points_is_marked(spark):
     curve = metrics.roc_curve(spark.createDataFrame([(1, 0.75), (0, 0.25)], "y int, s double"), "y", "s")
-    assert rows(metrics.mark_thresholds(curve, "score", [0.5]).select("score", "is_marked")) == [(0.25, False), (0.75, True)]
+    assert rows(
+        metrics.mark_thresholds(curve, "score", [0.5]).select("score", "is_marked")
+    ) == [(0.25, False), (0.75, True)]
 
 
 def test_reports_include_classes_that_are_never_predicted(spark):
@@ -115,6 +128,8 @@ def test_permutation_importance_matches_plain_shuffling_in_any_number_of_ranges(
 
 def test_a_response_curve_needs_every_term(spark):
     model = LinearModel(("pay", "age"), np.array([2.0, 1.0]), 0.5)
-    assert rows(explain.response_curve(spark, model, "pay", (1, 2), {"age": 10}, points=2)) == [(0, 1, 12.5), (1, 2, 14.5)]
+    assert rows(
+        explain.response_curve(spark, model, "pay", (1, 2), {"age": 10}, points=2)
+    ) == [(0, 1, 12.5), (1, 2, 14.5)]
     with pytest.raises(ValueError, match="terms"):
         explain.response_curve(spark, model, "pay", (1, 2), {})

@@ -40,9 +40,13 @@ def plane() -> np.ndarray:
 def test_only_a_hidden_layer_learns_a_checkerboard_and_training_repeats(spark, plane):
     labels = (plane.prod(axis=1) > 0).astype(int)
     train = as_examples(spark, plane[:8_000], labels[:8_000])
-    designs, training = [Architecture(), Architecture((16,), "relu", True, 0.1)], Training(monitor="auc", patience=2, max_epochs=8)
+    designs, training = [Architecture(), Architecture((16,), "relu", True, 0.1)], Training(
+        monitor="auc", patience=2, max_epochs=8
+    )
     flat, deep = fit_networks(train, designs, training)
-    assert brute_auc(labels[8_000:], flat.predict(plane[8_000:])) < 0.6 < 0.97 < brute_auc(labels[8_000:], deep.predict(plane[8_000:]))
+    assert brute_auc(labels[8_000:], flat.predict(plane[8_000:])) < 0.6 < 0.97 < brute_auc(
+        labels[8_000:], deep.predict(plane[8_000:])
+    )
     for net in (flat, deep):
         assert net.best_epoch == 1 + np.argmax([epoch.val_auc for epoch in net.history])
         assert [epoch.number for epoch in net.history] == list(range(1, min(net.best_epoch + 2, 8) + 1))
@@ -52,7 +56,11 @@ def test_only_a_hidden_layer_learns_a_checkerboard_and_training_repeats(spark, p
 
 def test_regression_reports_in_the_targets_units(spark, plane):
     targets = 500 + 40 * np.abs(plane[:, 0]) + 5 * np.random.default_rng(3).normal(size=len(plane))
-    (net,) = fit_networks(as_examples(spark, plane[:8_000], targets[:8_000]), [Architecture((16, 8))], Training("regression", max_epochs=15))
+    (net,) = fit_networks(
+        as_examples(spark, plane[:8_000], targets[:8_000]),
+        [Architecture((16, 8))],
+        Training("regression", max_epochs=15),
+    )
     assert np.mean(np.square(net.predict(plane[8_000:]) - targets[8_000:])) == pytest.approx(25, rel=0.2)
     assert net.history[net.best_epoch - 1].val_loss == pytest.approx(25, rel=0.2)
 

@@ -44,7 +44,9 @@ def test_collinear_predictors_give_the_same_fit_and_the_true_rank(table, data):
     clean, crowded = LeastSquares(data, CLEAN, "y"), LeastSquares(data, ALL, "y")
     assert crowded.rank == clean.rank == 4
     assert crowded.statistics() == pytest.approx(clean.statistics())
-    np.testing.assert_allclose(crowded.model.predict(table[ALL].to_numpy()), clean.model.predict(table[CLEAN].to_numpy()), atol=1e-6)
+    np.testing.assert_allclose(
+        crowded.model.predict(table[ALL].to_numpy()), clean.model.predict(table[CLEAN].to_numpy()), atol=1e-6
+    )
 
 
 def test_undefined_statistics_are_null(spark, table, data):
@@ -66,9 +68,13 @@ def test_leave_one_out_error_equals_refitting_without_each_row(spark, table, dat
     regression, alphas, matrix = PenalisedRegression(data, ALL, "y"), [0.01, 30.0], table.to_numpy()
     expected = np.zeros(2)
     for left_out, row in enumerate(matrix):
-        rest = PenalisedRegression(Moments.of(table.columns, np.delete(matrix, left_out, 0)), ALL, "y", regression.scale)
+        rest = PenalisedRegression(
+            Moments.of(table.columns, np.delete(matrix, left_out, 0)), ALL, "y", regression.scale
+        )
         expected += [(rest.ridge(alpha).predict(row[:-1]) - row[-1]) ** 2 for alpha in alphas]
-    np.testing.assert_allclose(regression.ridge_leave_one_out(spark.createDataFrame(table), alphas), expected, rtol=1e-6)
+    np.testing.assert_allclose(
+        regression.ridge_leave_one_out(spark.createDataFrame(table), alphas), expected, rtol=1e-6
+    )
 
 
 @pytest.mark.parametrize("n", [3, 60])

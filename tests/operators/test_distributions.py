@@ -18,7 +18,9 @@ def grouped(spark, **groups):
 
 
 def kernel_estimate(values: np.ndarray, grid: np.ndarray, bandwidth: float) -> np.ndarray:
-    return np.exp(-np.square((grid[:, None] - values) / bandwidth) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    return np.exp(-np.square((grid[:, None] - values) / bandwidth) / 2).mean(axis=1) / (
+        bandwidth * math.sqrt(2 * math.pi)
+    )
 
 
 def loess_multipliers(x: np.ndarray, centre: float, span: float = 0.75) -> np.ndarray:
@@ -48,7 +50,9 @@ def test_modal_range_starts_at_multiples_of_the_width(spark):
 @pytest.mark.parametrize("rule", ["scott", "silverman", 0.7])
 def test_density_is_close_to_the_unpooled_estimate(spark, rule):
     values = np.append(np.random.default_rng(0).lognormal(size=4_000), 300)
-    found = frame(distributions.density(grouped(spark, a=values, flat=[3, 3], one=[1]), "v", ["g"], bandwidth=rule), "step")
+    found = frame(
+        distributions.density(grouped(spark, a=values, flat=[3, 3], one=[1]), "v", ["g"], bandwidth=rule), "step"
+    )
     spread = {"scott": values.std(ddof=1), "silverman": 0.9 * np.ptp(np.quantile(values, [0.25, 0.75])) / 1.34}
     bandwidth = spread[rule] * len(values) ** -0.2 if rule in spread else rule
     expected = kernel_estimate(values, np.linspace(values.min(), 300, 200), bandwidth)
@@ -66,7 +70,9 @@ def test_qq_points(spark, any_slicing):
     assert found.value.tolist() == [*sorted(values), 5]
     np.testing.assert_allclose(found.theoretical, [*scores, 0], atol=1e-12)
     assert found.theoretical[50] == 0
-    np.testing.assert_allclose(found.loc[0, ["slope", "intercept"]].astype(float), np.polyfit(scores, sorted(values), 1))
+    np.testing.assert_allclose(
+        found.loc[0, ["slope", "intercept"]].astype(float), np.polyfit(scores, sorted(values), 1)
+    )
     assert found.loc[101, ["slope", "intercept"]].isna().all()
 
 

@@ -15,7 +15,9 @@ def table() -> pd.DataFrame:
     x = np.where(rng.random(3_000) < 0.35, 1.0, rng.standard_cauchy(3_000).round(1))
     x[::50] = np.nan
     groups = rng.choice(np.array(["hot", "a", "b", None]), 3_000, p=[0.7, 0.1, 0.1, 0.1])
-    return pd.DataFrame({"id": np.arange(3_000), "g": np.append(groups[:-1], "lone"), "x": x, "w": rng.integers(9, size=3_000)})
+    return pd.DataFrame(
+        {"id": np.arange(3_000), "g": np.append(groups[:-1], "lone"), "x": x, "w": rng.integers(9, size=3_000)}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def test_identical_rows_are_numbered_by_several_tasks(spark):
 
 def test_row_ranges_from_both_ends(spark, any_slicing):
     ids = spark.range(20).repartition(3)
-    assert rows(ordering.first_rows(ids, [F.desc("id")], 2)) == rows(ordering.last_rows(ids, ["id"], 2)) == [(18,), (19,)]
+    assert rows(
+        ordering.first_rows(ids, [F.desc("id")], 2)
+    ) == rows(ordering.last_rows(ids, ["id"], 2)) == [(18,), (19,)]
     assert rows(ordering.row_range(ids, ["id"], 3, 4)) == rows(ordering.row_range(ids, ["id"], 3, -17)) == [(2,), (3,)]
     assert rows(ordering.first_rows(ids, ["id"], 0)) == rows(ordering.last_rows(ids, ["id"], 0)) == []
 
@@ -65,7 +69,9 @@ def test_extremes_keep_ties(df, table):
 def test_previous_rows_and_binding(spark, df, table, any_slicing):
     shifted = frame(ordering.with_previous(df, ["w"], ["id"], ["g"]), "id")
     np.testing.assert_array_equal(shifted.previous_w, table.groupby("g", dropna=False).w.shift())
-    assert rows(ordering.bind_columns(spark.range(3), spark.range(3), ["id"], [F.desc("id")])) == [(0, 2), (1, 1), (2, 0)]
+    assert rows(
+        ordering.bind_columns(spark.range(3), spark.range(3), ["id"], [F.desc("id")])
+    ) == [(0, 2), (1, 1), (2, 0)]
     with pytest.raises(ValueError, match="3 rows beside 4"):
         ordering.bind_columns(spark.range(3), spark.range(4), ["id"], ["id"])
 

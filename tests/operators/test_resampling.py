@@ -32,7 +32,9 @@ def test_large_split_narrows_in_several_passes_and_never_shuffles(spark):
 
 
 def test_stratified_split_keeps_shares_on_any_layout(spark):
-    df = spark.range(2_003).withColumn("c", F.expr("CASE WHEN id < 3 THEN 'rare' WHEN id % 9 = 0 THEN 'b' WHEN id % 50 > 0 THEN 'a' END"))
+    df = spark.range(2_003).withColumn(
+        "c", F.expr("CASE WHEN id < 3 THEN 'rare' WHEN id % 9 = 0 THEN 'b' WHEN id % 50 > 0 THEN 'a' END")
+    )
     found, again, other = (
         placed(df, splits.plan_split(layout, "id", 0.2, 3, stratify="c", folds=5, purpose=purpose))
         for layout, purpose in ((df, "one"), (df.repartition(7), "one"), (df, "two"))
@@ -105,11 +107,26 @@ def test_bootstrap_mean(sample_table, samples):
         assert row.n == 0 or row[1:] == pytest.approx(found[row.g][1:], rel=1e-12)
 
 
+def median_distribution(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The medians of all possible resamples with their chances: listed for few values, else from binomial tails."""
+    n = len(values)
+    if n < 6:
+        return np.median(list(itertools.product(values, repeat=n)), axis=1), np.full(n**n, float(n) ** -n)
+    log_factorials, k = np.append(0, np.log(np.arange(1, n + 1)).cumsum()), np.arange((n + 1) // 2, n + 1)
+    log_ways = log_factorials[n] - log_factorials[k] - log_factorials[n - k]
+    middles = np.unique(np.sort(values)[n // 2 - 600 : n // 2 + 600])
+    shares = [(values <= middle).mean() for middle in middles]
+    at_most = [np.exp(log_ways + k * math.log(share) + (n - k) * math.log1p(-share)).sum() for share in shares]
+    return middles, np.diff(at_most, prepend=0)
+
+
 def test_bootstrap_median(sample_table, samples, any_slicing):
     found = {row.g: row for row in bootstrap.bootstrap_median(sample_table, "v", ["g"]).collect()}
     assert tuple(found["none"]) == ("none", 0, None, None, None, None)
     for name, values in samples.items():
-        n = len(values)
-        resamples = list(itertools.product(values, repeat=n)) if n < 6 else np.random.default_rng(0).choice(values, (2_000, n))
-        assert (found[name].n, found[name].estimate) == (n, pytest.approx(np.median(values)))
-        assert found[name].std_error == pytest.approx(np.median(resamples, axis=1).std(), rel=0.08, abs=1e-15)
+        medians, chances = median_distribution(values)
+        squares = np.square(medians - chances @ medians)
+        variance = chances @ squares
+        sampling_error = math.sqrt(chances @ np.square(squares - variance) / 10_000)
+        assert (found[name].n, found[name].estimate) == (len(values), pytest.approx(np.median(values)))
+        assert found[name].std_error ** 2 == pytest.approx(variance, abs=3.5 * sampling_error + 1e-20)

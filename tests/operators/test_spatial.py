@@ -23,7 +23,9 @@ SHAPES = {
     "nowhere": [],
 }
 RULES = {
-    "lakeside": lambda x, y: (0 < x < 6 and 0 < y < 6 and not (1 <= x <= 5 and 1 <= y <= 5)) or (-3 < x < -2 and -3 < y < -2),
+    "lakeside": lambda x, y: (
+        0 < x < 6 and 0 < y < 6 and not (1 <= x <= 5 and 1 <= y <= 5)
+    ) or (-3 < x < -2 and -3 < y < -2),
     "enclave": lambda x, y: 2 < x < 3 and 2 < y < 3,
     "neighbour": lambda x, y: 6 < x < 8 and 0 < y < 6,
     "diamond": lambda x, y: abs(x - 8) + abs(y - 3) < 2,

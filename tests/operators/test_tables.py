@@ -45,14 +45,21 @@ def test_numeric_rows_skip_every_kind_of_missing_value(spark):
 def sides(spark):
     left = [(1, "a", "l1"), (1, "a", "l2"), (2, "b", "l3"), (5, "e", "l4"), (None, "a", "l5")]
     right = [(1, "a", "r1"), (1, "a", "r2"), (2, "b", "r3"), (3, "c", "r4"), (None, "a", "r5")]
-    return spark.createDataFrame(left, "k int, j string, v string"), spark.createDataFrame(right, "key int, j string, v string")
+    return spark.createDataFrame(left, "k int, j string, v string"), spark.createDataFrame(
+        right, "key int, j string, v string"
+    )
 
 
 def test_joins_merge_keys_and_suffix_clashes(sides):
     by = {"k": "key", "j": "j"}
     full = joins.join(*sides, by, "full")
     assert full.columns == ["k", "j", "v_x", "v_y"]
-    assert {(3, "c", None, "r4"), (5, "e", "l4", None), (None, "a", "l5", None), (None, "a", None, "r5")} < set(rows(full))
+    assert {
+        (3, "c", None, "r4"),
+        (5, "e", "l4", None),
+        (None, "a", "l5", None),
+        (None, "a", None, "r5"),
+    } < set(rows(full))
     assert (None, "a", "l5", "r5") in rows(joins.join(*sides, by, match_nulls=True))
     assert [row[2] for row in rows(joins.join(*sides, by, "semi"))] == ["l1", "l2", "l3"]
     assert [row[2] for row in rows(joins.join(*sides, by, "anti"))] == ["l4", "l5"]
@@ -108,15 +115,23 @@ def test_nesting_round_trips_whole_and_in_pages(spark, any_slicing):
 
 
 def test_frequencies_break_ties_towards_the_smallest(spark):
-    df = spark.createDataFrame([(10, "b", None), (9, "B", None), (None, "", None), (None, None, None)], "k int, t string, e int")
-    assert rows(summaries.most_common_values(df, df.columns)) == [("e", None, 0, 4, 1), ("k", "9", 1, 2, 3), ("t", "", 1, 1, 4)]
+    df = spark.createDataFrame(
+        [(10, "b", None), (9, "B", None), (None, "", None), (None, None, None)], "k int, t string, e int"
+    )
+    assert rows(summaries.most_common_values(df, df.columns)) == [
+        ("e", None, 0, 4, 1),
+        ("k", "9", 1, 2, 3),
+        ("t", "", 1, 1, 4),
+    ]
     assert rows(summaries.most_common_values(df.limit(0), ["k"])) == [("k", None, 0, 0, 0)]
     assert rows(summaries.most_frequent(df, "k")) == [(9, 1, 0.5)]
     assert rows(summaries.with_share(summaries.count_by(df, "k"), "n")) == [(9, 1, 0.25), (10, 1, 0.25), (None, 2, 0.5)]
 
 
 def test_bars_can_stack_sums(spark):
-    df = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("a", "y", 1), ("b", "y", 5)], "bar string, fill string, w int")
+    df = spark.createDataFrame(
+        [("a", "x", 1), ("a", "y", 2), ("a", "y", 1), ("b", "y", 5)], "bar string, fill string, w int"
+    )
     found = summaries.stacked_bars(df, ["bar"], "fill", weight="w")
     assert rows(found) == [("a", "x", 1, 0.25, 0, 1), ("a", "y", 3, 0.75, 1, 4), ("b", "y", 5, 1.0, 0, 5)]
 

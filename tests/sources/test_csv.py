@@ -10,7 +10,9 @@ from tests.support import rows, settings
 
 def test_files_with_different_headers_are_aligned_by_name(spark, tmp_path):
     (tmp_path / "old [1]").mkdir()
-    (tmp_path / "a.csv").write_bytes('\ufeffItem ID,Free.Text,Size\n1," a ""b"",\r\nc\n ",1.5\n2,NA,NaN\n3,"",\n'.encode())
+    (tmp_path / "a.csv").write_bytes(
+        '\ufeffItem ID,Free.Text,Size\n1," a ""b"",\r\nc\n ",1.5\n2,NA,NaN\n3,"",\n'.encode()
+    )
     (tmp_path / "b.csv").write_bytes(b"SIZE,item_id\r\n2e1,4\r\n8d,5.0\r\n")
     (tmp_path / "old [1]" / "c 100%.csv").write_bytes("Item ID,Free.Text,Size\n6,café \\,7".encode())
     (tmp_path / "notes.txt").write_text("not a table")

@@ -10,7 +10,11 @@ from statloom.sources.xlsx import read_xlsx
 from tests.support import rows
 
 SPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-SHARED = "<si><t>Block ID</t></si><si><r><t>Cô</t></r><r><t>te &lt;&amp;</t></r><rPh><t>sound</t></rPh></si><si><t>007</t></si>"
+SHARED = """
+    <si><t>Block ID</t></si>
+    <si><r><t>Cô</t></r><r><t>te &lt;&amp;</t></r><rPh><t>sound</t></rPh></si>
+    <si><t>007</t></si>
+"""
 
 
 def inline(text: str, address: str = "") -> str:

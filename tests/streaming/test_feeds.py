@@ -44,8 +44,18 @@ def test_feed_survives_a_stop_and_a_crash(spark, tiny_dir, tmp_path, monkeypatch
     assert_same_table(feed.catch_up(spark, str(source), folder), run_check_sql(check_sql(aggregate), tiny_dir))
 
 
-def test_newer_versions_win_in_any_order_of_writing(spark, tmp_path):
-    table = MaintainedTable(spark, str(tmp_path), ["k"])
-    for batch_number, changed in ((0, [(1, "old"), (None, "only")]), (1, [(1, None)]), (0, [(1, "old")])):
-        table.upsert(spark.createDataFrame(changed, "k int, v string"), batch_number)
-    assert rows(table.read()) == [(1, None), (None, "only")]
+def test_replays_write_nothing_and_snapshots_replace_older_changes(spark, tmp_path):
+    table = MaintainedTable(spark, str(tmp_path), ["k"], batches_per_snapshot=2)
+    batches = [[(1, "old"), (None, "only")], [(1, None)], [(2, "old")], [(2, "new")]]
+
+    def write_all() -> set:
+        for batch_number, changed in enumerate(batches):
+            table.upsert(spark.createDataFrame(changed, "k int, v string"), batch_number)
+        return set(tmp_path.rglob("*"))
+
+    assert write_all() == write_all()
+    assert rows(table.read()) == [(1, None), (2, "new"), (None, "only")]
+    assert {tuple(file.split("/")[-3:-1]) for file in table.read().inputFiles()} == {
+        ("snapshots", "2"),
+        ("changes", "3"),
+    }

@@ -42,7 +42,10 @@ def rows(df: DataFrame) -> list[tuple]:
 
 def evaluate(spark: SparkSession, expression, values: Sequence, kind: str) -> list:
     """An expression of the column ``x``, for each of some values."""
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [
+        row[0]
+        for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()
+    ]
 
 
 def read_table(data_dir: str, name: str) -> pd.DataFrame:
@@ -90,7 +93,9 @@ def assert_same_table(df: DataFrame, expected: pa.Table) -> None:
     found = df.toArrow()
     assert found.column_names == expected.column_names
     assert len(found) == len(expected)
-    both = (sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key) for table in (found, expected))
+    both = (
+        sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key) for table in (found, expected)
+    )
     for found_row, expected_row in zip(*both):
         assert all(map(_close, found_row, expected_row)), f"{found_row} is not {expected_row}"
 
@@ -150,5 +155,7 @@ def fit_newton(design: np.ndarray, targets: np.ndarray, penalty: float = 0.0) ->
     ridge, estimates = np.diag([0] + [penalty] * (design.shape[1] - 1)), np.zeros(design.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-design @ estimates))
-        estimates += np.linalg.solve(design.T * (p * (1 - p)) @ design + ridge, design.T @ (targets - p) - ridge @ estimates)
+        estimates += np.linalg.solve(
+            design.T * (p * (1 - p)) @ design + ridge, design.T @ (targets - p) - ridge @ estimates
+        )
     return estimates

@@ -70,7 +70,9 @@ def test_kmeans_converges_and_scores_its_clusterings(points, blobs, monkeypatch,
         labels, nearest = distances.argmin(axis=1), distances.min(axis=1)
         assert found.sizes.tolist() == np.bincount(labels).tolist()
         assert (found.inertia, found.total_distance) == pytest.approx((nearest @ nearest, nearest.sum()))
-        assert sum(blobs[labels == c].var(axis=0).sum() * size for c, size in enumerate(found.sizes)) > 0.999 * found.inertia
+        assert sum(
+            blobs[labels == c].var(axis=0).sum() * size for c, size in enumerate(found.sizes)
+        ) > 0.999 * found.inertia
         assert found.silhouette == pytest.approx(brute_silhouettes(blobs, labels).mean(), abs=tolerance)
 
 
