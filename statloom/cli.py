@@ -22,6 +22,7 @@ from statloom.sources.csv import read_csv_by_position, read_csv_folder
 from statloom.sources.database import Database
 from statloom.sources.shapefile import read_shapefiles
 from statloom.sources.xlsx import read_xlsx
+from statloom.streaming.maintained import Pace
 
 Result = DataFrame | dict[str, DataFrame]
 
@@ -81,8 +82,8 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> Result:
     if needs_areas and options.data is None:
         raise SystemExit("This feed needs --data, the folder that holds community_areas.")
     feed = FEEDS[options.feed](*([load_table(spark, options.data, "community_areas")] if needs_areas else []))
-    feed.start(spark, options.source, options.table, options.files_per_batch, options.interval).awaitTermination()
-    return feed.table(spark, options.table).read()
+    pace = Pace(options.files_per_batch, options.interval, options.state_partitions)
+    return feed.catch_up(spark, options.source, options.table, pace)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--table", required=True, help="the folder of the maintained table and the stream's progress")
     follow.add_argument("--data", help="the data folder with community_areas, for failure_rates")
     follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument("--state-partitions", type=int, help="fixed by the first run; size it for the keys to come")
     follow.add_argument("--interval", help="such as '1 minute'; without it the stream ends once it has caught up")
     return parser
 

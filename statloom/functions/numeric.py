@@ -63,3 +63,8 @@ def steps(count: int, start: int = 0) -> Column:
 def seeded_draw(seed: int, *keys: ColumnLike) -> Column:
     """A uniform 64-bit draw fixed by the seed and the keys, so it is the same after a retry or a repartition."""
     return F.xxhash64(F.lit(seed).cast("bigint"), *keys)
+
+
+def seeded_uniform(seed: int, *keys: ColumnLike) -> Column:
+    """:func:`seeded_draw` as a number above 0 and up to 1."""
+    return (F.shiftrightunsigned(seeded_draw(seed, *keys), 11) + 1) / float(2**53)

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.values import ColumnLike, as_column, quoted
@@ -36,23 +36,27 @@ _FAR_TAIL = (
 )
 
 
-def normal_quantile(probability: str) -> Column:
-    """The standard normal quantile of a column of probabilities strictly between 0 and 1."""
+def _horner(terms: Sequence[float]) -> str:
+    return f"{terms[0]!r}D" + (f" + _x * ({_horner(terms[1:])})" if terms[1:] else "")
+
+
+def with_normal_quantile(df: DataFrame, probability: str, name: str) -> DataFrame:
+    """Add the standard normal quantile of a column of probabilities strictly between 0 and 1.
+
+    It is built in steps: as a single expression it would repeat its argument until the JVM stops compiling the code.
+    """
     p = quoted(probability)
-    offset, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1 - {p})))"
-    region = f"CASE WHEN abs({offset}) <= 0.425D THEN 0 WHEN {depth} <= 5 THEN 1 ELSE 2 END"
-    x = f"""coalesce(CASE {region} WHEN 0 THEN 0.180625D - {offset} * {offset}
-                                   WHEN 1 THEN {depth} - 1.6D ELSE {depth} - 5 END, 0)"""
-
-    def horner(terms: Sequence[float]) -> str:
-        return f"{terms[0]!r}D" + (f" + {x} * ({horner(terms[1:])})" if terms[1:] else "")
-
-    # Outside any branch Spark computes x once. Inside branches it would repeat it until the JVM gives up compiling.
-    numerator, denominator = (
-        " + ".join(f"double({region} = {number}) * ({horner(terms)})" for number, terms in enumerate(polynomials))
-        for polynomials in zip(_CENTRE, _NEAR_TAIL, _FAR_TAIL)
+    centre, near, far = (f"({_horner(top)}) / ({_horner(bottom)})" for top, bottom in (_CENTRE, _NEAR_TAIL, _FAR_TAIL))
+
+    def by_region(*formulas: str) -> Column:
+        return F.expr("CASE WHEN abs(_offset) <= 0.425D THEN {} WHEN _depth <= 5 THEN {} ELSE {} END".format(*formulas))
+
+    return (
+        df.selectExpr("*", f"{p} - 0.5D AS _offset", f"sqrt(-ln(least({p}, 1 - {p}))) AS _depth")
+        .withColumn("_x", F.coalesce(by_region("0.180625D - pow(_offset, 2)", "_depth - 1.6D", "_depth - 5"), F.lit(0)))
+        .withColumn(name, by_region(f"_offset * {centre}", f"sign(_offset) * {near}", f"sign(_offset) * {far}"))
+        .drop("_offset", "_depth", "_x")
     )
-    return F.expr(f"if({region} = 0, {offset}, sign({offset})) * ({numerator}) / ({denominator})")
 
 
 def t_multiplier(degrees: ColumnLike, level: float = 0.95) -> Column:

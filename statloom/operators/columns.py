@@ -9,11 +9,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import BooleanType, DataType, DatetimeType, NumericType, StringType, StructType
 
 from statloom.functions.values import quoted
 from statloom.plans.placement import as_schema
 
+KINDS = {"number": NumericType, "text": StringType, "flag": BooleanType, "time": DatetimeType}
+
 
 def named(df: DataFrame, names: Iterable[str]) -> list[str]:
     """The given columns, after checking that they all exist."""
@@ -64,6 +66,23 @@ def of_type(df: DataFrame, *types: type[DataType]) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, types)]
 
 
+def choose(
+    df: DataFrame,
+    names: Sequence[str] | None = None,
+    pattern: str | None = None,
+    span: Sequence[str | int] | None = None,
+    kind: str | None = None,
+) -> list[str]:
+    """The columns that meet every given rule: a list of names, a name pattern, a first and last column, a kind."""
+    rules = [
+        df.columns if names is None else named(df, names),
+        df.columns if pattern is None else matching(df, pattern),
+        df.columns if span is None else between(df, *span),
+        df.columns if kind is None else of_type(df, KINDS[kind]),
+    ]
+    return [name for name in rules[0] if all(name in rule for rule in rules)]
+
+
 def tidy_names(names: Iterable[str]) -> list[str]:
     """Names in snake_case without accents. A repeated name gets the suffix ``_2``, ``_3`` and so on."""
     tidied: list[str] = []

@@ -10,7 +10,7 @@ from numpy.polynomial.polynomial import polyval
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.probability import normal_quantile, reported_p_value
+from statloom.functions.probability import reported_p_value, with_normal_quantile
 from statloom.functions.values import ColumnLike
 from statloom.operators.apply import vectorize
 from statloom.operators.joins import join_back
@@ -41,7 +41,8 @@ def _with_scores(df: DataFrame, value: ColumnLike, by: Sequence[str], lower_tail
     return (
         ranked.withColumn("depth", F.expr("least(position, n + 1 - position)"))
         .withColumn("tail", F.expr(lower_tail))
-        .withColumn("score", F.expr("sign(2 * position - n - 1)") * F.abs(normal_quantile("tail")))
+        .transform(with_normal_quantile, "tail", "score")
+        .withColumn("score", F.expr("sign(2 * position - n - 1) * abs(score)"))
     )
 
 

@@ -15,10 +15,8 @@ from statloom.functions.values import ColumnLike, quoted
 from statloom.operators.joins import join, join_back
 from statloom.plans.lineage import cut_lineage
 
-# Up to this many leading rows are merged in one task; longer ranges are numbered across the cluster.
-MAX_MERGED_ROWS = 100_000
-# Spark applies a per-group limit before the shuffle only up to this rank.
-MAX_WINDOW_RANK = 1_000
+# Each task may send on this many leading rows of a group to be merged; longer runs are numbered across the cluster.
+MAX_MERGED_ROWS = 1_000
 
 _SLICE, _SEQUENCE, _SOURCE, _PLACE = "_slice", "_sequence", "_source", "_place"
 
@@ -124,7 +122,7 @@ def top_per_group(
     df: DataFrame, k: int, order: Sequence[ColumnLike], by: Sequence[str] = (), name: str = "place"
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1. Each task sends on at most ``k`` rows of a group."""
-    if k > MAX_WINDOW_RANK:
+    if k > MAX_MERGED_ROWS:
         return with_position(df, order, by, name).filter(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
     candidates = df if by else first_rows(df, order, k)
     return candidates.withColumn(name, report_rank(*order, by=by)).filter(F.col(name) <= k)

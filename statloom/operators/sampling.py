@@ -1,7 +1,11 @@
-"""Seeded samples of exact size. The same seed draws the same rows whatever the order or layout of the input."""
+"""Seeded samples of exact size. The same seed draws the same rows whatever the order or layout of the input.
+
+Rows are taken from the front of a random order, so only about as many are sorted as are drawn. ``key`` must be unique.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,36 +13,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numeric import seeded_draw
+from statloom.functions.numeric import seeded_draw, seeded_uniform
 from statloom.operators.joins import join_back
 from statloom.operators.ordering import MAX_MERGED_ROWS, first_rows, report_rank, with_position
 from statloom.plans.lineage import cut_lineage
-from statloom.plans.placement import small_table
+
+_DRAWS_PER_BATCH = 100_000
 
 
-def _shuffled_head(df: DataFrame, key: str, n: int, seed: int, name: str) -> DataFrame:
+def _shuffled_head(df: DataFrame, key: str, n: int, seed: int, name: str, population: int | None = None) -> DataFrame:
     """The first ``n`` rows of a random order, numbered from 1."""
-    order = [seeded_draw(seed, key), F.col(key)]
+    order = [seeded_uniform(seed, key), F.col(key)]
     if n <= MAX_MERGED_ROWS:
         return first_rows(df, order, n).withColumn(name, report_rank(*order).cast("bigint"))
-    return with_position(df, order, name=name).filter(F.col(name) <= n)
+    # Ten standard deviations to spare: the chance that fewer than n rows lie below this share is under 1e-20.
+    share = (n + 10 * math.sqrt(n) + 100) / max(df.count() if population is None else population, 1)
+    return with_position(df.filter(order[0] <= share), order, name=name).filter(F.col(name) <= n)
+
+
+def _fetch(df: DataFrame, key: str, population: int, draws: DataFrame, n_draws: int, seed: int) -> DataFrame:
+    """Give each draw the row that its ``_pick``, a number from 1 to ``population``, stands for."""
+    if population > n_draws:
+        # Only the pattern of repeats matters, so the i-th different pick may take the i-th row of a random order.
+        ranks = with_position(draws.select("_pick").distinct(), ["_pick"], name="_rank")
+        draws = join_back(draws, ranks, ["_pick"]).withColumn("_pick", F.col("_rank")).drop("_rank")
+    head = _shuffled_head(df, key, min(population, n_draws), seed, "_pick", population)
+    # Spark cannot know how many rows the draws are, and would broadcast them on a guess.
+    return head.hint("merge").join(draws, "_pick").drop("_pick")
 
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int, replace: bool = False) -> DataFrame:
-    """Draw ``n`` rows, numbered by ``draw``; without replacement at most all rows. ``key`` must be unique."""
+    """Draw ``n`` rows, numbered by ``draw``; without replacement at most all rows."""
     if not replace:
         return _shuffled_head(df, key, n, seed, "draw")
-    population = max(df.count(), 1)
-    if n <= MAX_MERGED_ROWS:
-        # Only the pattern of repeats matters: the i-th different pick takes the i-th row of a random order.
-        _, picks = np.unique(np.random.default_rng(seed).integers(population, size=n), return_inverse=True)
-        draws = small_table(df.sparkSession, enumerate(picks + 1, start=1), "draw bigint, _pick bigint")
-        reach = n
-    else:
-        pick = F.pmod(seeded_draw(seed, "id", F.lit("pick")), F.lit(population)) + 1
-        draws = df.sparkSession.range(1, n + 1).select(F.col("id").alias("draw"), pick.alias("_pick"))
-        reach = population
-    return _shuffled_head(df, key, reach, seed, "_pick").join(draws, "_pick").drop("_pick")
+    population = df.count()
+    pick = F.pmod(seeded_draw(seed, F.lit("pick"), "id"), F.lit(max(population, 1))) + 1
+    draws = df.sparkSession.range(1, n + 1).select(F.col("id").alias("draw"), pick.alias("_pick"))
+    return _fetch(df, key, population, draws, n, seed)
 
 
 def repeated_samples(df: DataFrame, key: str, size: int, replicates: int, seed: int) -> DataFrame:
@@ -46,22 +57,18 @@ def repeated_samples(df: DataFrame, key: str, size: int, replicates: int, seed:
 
     Tasks draw row numbers, and one join fetches the rows of all samples together.
     """
-    numbered = with_position(df, [key], name="_position")
-    population = numbered.count()
+    population = df.count()
     size = min(size, population)
 
-    def draw_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw_picks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch.column("id").to_numpy()
-            for part in np.array_split(numbers, min(len(numbers), 1 + len(numbers) * size // MAX_MERGED_ROWS)):
+            numbers = batch.column("id").to_numpy().astype(np.int32)
+            for part in np.array_split(numbers, min(len(numbers), 1 + len(numbers) * size // _DRAWS_PER_BATCH)):
                 picks = [np.random.default_rng([seed, n]).choice(population, size, replace=False) for n in part]
-                yield pa.record_batch(
-                    {"replicate": part.repeat(size).astype(np.int32), "_position": np.hstack(picks) + 1}
-                )
+                yield pa.record_batch({"replicate": part.repeat(size), "_pick": np.hstack(picks) + 1})
 
-    draws = df.sparkSession.range(1, replicates + 1).mapInArrow(draw_positions, "replicate int, _position bigint")
-    # Spark cannot know how many rows the draws are, and would broadcast them on a guess.
-    return draws.join(numbered.hint("merge"), "_position").drop("_position")
+    draws = df.sparkSession.range(1, replicates + 1).mapInArrow(draw_picks, "replicate int, _pick bigint")
+    return _fetch(df, key, population, draws, size * replicates, seed)
 
 
 def sampling_distribution(

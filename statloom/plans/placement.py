@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from statloom.plans.lineage import cut_lineage
 
 BROADCAST_ROWS = 250_000
+MAX_TASKS_PER_CORE = 4
+TASKS_PER_PARTITION = 16
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -28,12 +30,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle of few bytes and much computation, which adaptive execution would merge."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), MAX_TASKS_PER_CORE * cores)
 
 
 def group_by_task(df: DataFrame, task: str, n_tasks: int) -> GroupedData:
     """Group by a column of task numbers from 0, which go to partitions in turn; hashing would double some up."""
-    return df.repartitionById(max(min(n_tasks, task_count(df.sparkSession)), 1), task).groupBy(task)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartitionById(max(min(n_tasks, cores), n_tasks // TASKS_PER_PARTITION, 1), task).groupBy(task)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

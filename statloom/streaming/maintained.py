@@ -23,6 +23,20 @@ from statloom.plans.placement import small_table
 from statloom.sources.files import entry_names, exists
 
 VERSION = "batch_number"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs.
+
+    It looks for new files at every ``interval``; without one it works off what has arrived, and ends. The number of
+    ``state_partitions``, by default the session's shuffle partitions, is fixed for good by a table's first run.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+    state_partitions: int | None = None
 
 
 def arriving_files(
@@ -65,16 +79,20 @@ class MaintainedTable:
         newest = F.max_by(F.struct(*others(versions, [*self.keys, VERSION])), VERSION)
         return versions.groupBy(*self.keys).agg(newest.alias("newest")).select(*self.keys, "newest.*")
 
-    def follow(self, aggregate: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregate, resuming where an earlier run stopped.
-
-        The query looks for new files at every ``interval``. Without one it works off what has arrived, and ends.
-        """
-        if not exists(self.spark, f"{self.folder}/progress"):
+    def follow(self, aggregate: DataFrame, pace: Pace) -> StreamingQuery:
+        """Keep the table equal to a streaming aggregate, resuming where an earlier run stopped."""
+        progress = f"{self.folder}/progress"
+        if not exists(self.spark, progress):
             self.upsert(small_table(self.spark, [], aggregate.schema), -1)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
+        # A stream copies the session's settings as it starts, and has no option of its own for this one.
+        usual_partitions = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, pace.state_partitions or usual_partitions)
+        try:
+            return writer.option("checkpointLocation", progress).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual_partitions)
 
     def _path(self, kind: str, batch_number: int) -> str:
         return f"{self.folder}/{kind}/{batch_number}"
@@ -104,19 +122,12 @@ class Feed:
         """The table that this job keeps in a folder."""
         return MaintainedTable(spark, folder, self.keys)
 
-    def start(
-        self,
-        spark: SparkSession,
-        source: str,
-        folder: str,
-        files_per_batch: int | None = None,
-        interval: str | None = None,
-    ) -> StreamingQuery:
+    def start(self, spark: SparkSession, source: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start keeping the table in ``folder`` current with the files in ``source``."""
-        stream = arriving_files(spark, source, self.schema, files_per_batch)
-        return self.table(spark, folder).follow(self.aggregate(stream), interval)
+        stream = arriving_files(spark, source, self.schema, pace.files_per_batch)
+        return self.table(spark, folder).follow(self.aggregate(stream), pace)
 
-    def catch_up(self, spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, spark: SparkSession, source: str, folder: str, pace: Pace = Pace()) -> DataFrame:
         """Work off the files that no earlier run has seen and return the current table."""
-        self.start(spark, source, folder, files_per_batch).awaitTermination()
+        self.start(spark, source, folder, pace).awaitTermination()
         return self.table(spark, folder).read()

@@ -6,8 +6,9 @@ and its silhouette is defined on squared distances.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.plans.passes import RowBlocks, add
-from statloom.unsupervised.points import Points, PointSet, draw_panel, squared_distances
+from statloom.unsupervised.points import Points, PointSet, squared_distances
 
 SEEDING_POINTS = 1_024
 # Silhouettes lie between -1 and 1 and typically vary by 0.2, so this many probes put the mean within about 0.003.
@@ -33,7 +34,7 @@ class Clustering:
     sizes: np.ndarray
     inertia: float
     total_distance: float
-    silhouette: float
+    silhouette: float = math.nan
 
     @property
     def k(self) -> int:
@@ -91,8 +92,8 @@ def _seed(panel: Points, k: int, rng: np.random.Generator) -> np.ndarray:
     return centres
 
 
-def _converge(blocks: RowBlocks, starts: list[np.ndarray], panel: Points) -> list[tuple]:
-    """Lloyd passes until moving the centres would gain almost nothing. Gives centres, sizes, inertia and distance."""
+def _converge(blocks: RowBlocks, starts: list[np.ndarray], panel: Points) -> list[Clustering]:
+    """Lloyd passes until moving the centres would gain almost nothing."""
     finished, running = [], starts
     for passes_left in reversed(range(MAX_PASSES)):
         tallies = blocks.summarise(lambda block, runs=running: tuple(_tally(Points.of(block), run) for run in runs))
@@ -101,7 +102,7 @@ def _converge(blocks: RowBlocks, starts: list[np.ndarray], panel: Points) -> lis
             moved = _moved(centres, sizes, sums, panel)
             is_settled = sizes.all() and sizes @ np.square(moved - centres).sum(axis=1) <= TOLERANCE * inertia
             if is_settled or not passes_left:
-                finished.append((centres, sizes.astype(np.int64), float(inertia), float(distance)))
+                finished.append(Clustering(centres, sizes.astype(np.int64), float(inertia), float(distance)))
             else:
                 unfinished.append(moved)
         running = unfinished
@@ -138,15 +139,13 @@ def fit_kmeans(points: PointSet, counts: Iterable[int], starts: int = 10, seed:
     counts = sorted(k for k in set(counts) if 2 <= k < points.n_points)
     if not counts:
         return []
-    panel = draw_panel(points.table, max(SEEDING_POINTS, 10 * counts[-1]), seed)
+    panel = points.panel(max(SEEDING_POINTS, 10 * counts[-1]), seed)
     seeds = [_seed(panel, k, np.random.default_rng([seed, k, start])) for k in counts for start in range(starts)]
     with points.blocks() as blocks:
         runs = _converge(blocks, seeds, panel)
-        best = [min((run for run in runs if len(run[0]) == k), key=lambda run: run[2]) for k in counts]
-        scores = _mean_silhouettes(
-            blocks, [run[0] for run in best], draw_panel(points.table, SILHOUETTE_PROBES, seed + 1)
-        )
-    return [Clustering(*run, score) for run, score in zip(best, scores)]
+        best = [min((run for run in runs if run.k == k), key=lambda run: run.inertia) for k in counts]
+        scores = _mean_silhouettes(blocks, [run.centres for run in best], points.panel(SILHOUETTE_PROBES, seed + 1))
+    return [replace(run, silhouette=score) for run, score in zip(best, scores)]
 
 
 def best_by_silhouette(clusterings: Sequence[Clustering]) -> Clustering:

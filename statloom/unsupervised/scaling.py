@@ -70,7 +70,7 @@ def metric_map(points: PointSet, starts: int = 4, seed: int = 0) -> DataFrame:
     """The layout with the least stress of several starts: each point with its ``x`` and ``y``."""
     if not points.n_points:
         return points.table.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
-    landmarks = draw_panel(points.table, LANDMARKS, seed)
+    landmarks = points.panel(LANDMARKS, seed)
     shares = _shares(landmarks)
 
     def react(chunk: Points, layouts: list[np.ndarray]) -> tuple:
@@ -113,8 +113,8 @@ def map_fit(placed: DataFrame, seed: int = 0, measuring_points: int = MEASURING_
     ``stress``, and the Shepard line of d on D with its R-squared.
     """
     both = placed.select("point", "weight", F.concat("vector", F.array("x", "y")).alias("vector"))
-    panel = draw_panel(both, measuring_points, seed + 1)
-    n_rows = placed.agg(F.sum("weight")).first()[0]
+    n_points, n_rows = placed.agg(F.count("*"), F.sum("weight")).first()
+    panel = draw_panel(both, n_points, measuring_points, seed + 1)
 
     def sum_pairs(chunk: Points) -> np.ndarray:
         original = np.sqrt(squared_distances(chunk.vectors[:, :-2], panel.vectors[:, :-2]))

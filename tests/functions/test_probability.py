@@ -20,7 +20,8 @@ def integrated_t_tails(t: float, degrees: float) -> float:
 
 def test_normal_quantile_in_the_centre_and_both_tails(spark):
     shares = [1e-300, 1e-30, 1e-12, 1e-9, 1e-4, 0.02, 0.075, 0.3, 0.5, 0.9, 0.99, 1 - 1e-13]
-    found = evaluate(spark, probability.normal_quantile("x"), shares, "double")
+    df = spark.createDataFrame(list(zip(shares)), "p double")
+    found = [z for _, z in probability.with_normal_quantile(df, "p", "z").collect()]
     assert found == pytest.approx([NormalDist().inv_cdf(share) for share in shares], rel=1e-13)
 
 

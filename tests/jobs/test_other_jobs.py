@@ -9,7 +9,6 @@ import pytest
 from statloom.jobs import cases, energy, flights, housing, inspections, sales, vectors
 from statloom.jobs.housing.values import PREDICTORS, TARGET
 from statloom.jobs.inspections.places import HISTORY_FIELDS, expand_histories
-from statloom.operators import columns
 from statloom.sources.catalog import load_table
 from tests.operators.test_distributions import loess_multipliers
 from tests.support import brute_r2, frame, plan_of, read_table, rows, with_ones
@@ -95,7 +94,7 @@ def test_findings_by_a_callers_own_function(spark, tiny_dir):
 
 
 def test_profile_of_chosen_columns(spark, tiny_dir):
-    found = energy.table_profile(spark, tiny_dir, columns=lambda df: columns.starting_with(df, "total"))
+    found = energy.table_profile(spark, tiny_dir, pattern="total|accounts|age", span=[3, 31], kind="number")
     assert rows(found.select("column_name", "position")) == [("total_kwh", 17), ("total_therms", 30)]
 
 

@@ -70,6 +70,10 @@ def test_repeated_samples_hold_different_rows(spark):
     samples = frame(sampling.repeated_samples(spark.range(30), "id", 20, 500, seed=1))
     assert samples.groupby("replicate").id.nunique().to_dict() == dict.fromkeys(range(1, 501), 20)
     np.testing.assert_allclose(samples.id.value_counts(), 500 * 20 / 30, rtol=0.15)
+    sparse = frame(sampling.repeated_samples(spark.range(20_000), "id", 20, 500, seed=1))
+    assert sparse.groupby("replicate").id.nunique().tolist() == [20] * 500
+    assert sparse.id.nunique() == pytest.approx(20_000 * (1 - math.exp(-0.5)), rel=0.02)
+    assert sparse.id.mean() == pytest.approx(10_000, rel=0.03)
     whole = sampling.sampling_distribution(spark.range(5), "id", F.avg("id"), 100, 3, seed=1)
     assert rows(whole) == [(replicate, 5, 2.0, 2.0, 0.0) for replicate in (1, 2, 3)]
     assert sampling.repeated_samples(spark.range(0), "id", 20, 5, seed=1).count() == 0

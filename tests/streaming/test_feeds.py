@@ -10,7 +10,7 @@ from statloom.jobs.cases.reports import latest_report_feed, latest_reports
 from statloom.jobs.flights.delays import daily_departure_delays, departure_delay_feed
 from statloom.jobs.inspections.places import failure_rate_feed, monthly_failure_rates
 from statloom.sources.catalog import load_table
-from statloom.streaming.maintained import MaintainedTable
+from statloom.streaming.maintained import MaintainedTable, Pace
 from tests.support import assert_same_table, rows, run_check_sql
 
 FEEDS = {
@@ -31,7 +31,9 @@ def test_feed_survives_a_stop_and_a_crash(spark, tiny_dir, tmp_path, monkeypatch
 
     for number in (0, 1):
         pq.write_table(table.take(parts[number]), source / f"{number}.parquet")
-    feed.catch_up(spark, str(source), folder, files_per_batch=1)
+    feed.catch_up(spark, str(source), folder, Pace(files_per_batch=1, state_partitions=2))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert len(list(tmp_path.glob("kept/progress/state/0/[0-9]"))) == 2
 
     def write_then_crash(self, changed, batch_number, upsert=MaintainedTable.upsert):
         upsert(self, changed, batch_number)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.unsupervised import kmeans, tsne
 from statloom.unsupervised.dissimilarities import dissimilarity_map
 from statloom.unsupervised.distances import pairwise_distances, silhouettes
-from statloom.unsupervised.points import PointSet, draw_panel
+from statloom.unsupervised.points import PointSet
 from statloom.unsupervised.scaling import map_fit, metric_map
 from tests.support import all_distances, brute_divergence, brute_silhouettes, frame, rows
 
@@ -35,10 +35,10 @@ def points(spark, blobs) -> PointSet:
 
 def test_copies_are_merged_and_a_panel_keeps_their_weight(points):
     assert (points.n_points, points.n_rows, points.dimensions) == (600, 900, 6)
-    panel = draw_panel(points.table, 200, seed=0)
+    panel = points.panel(200, seed=0)
     assert (len(panel), panel.weights.max()) == (200, 301)
     assert panel.weights.sum() == pytest.approx(900, rel=0.15)
-    assert draw_panel(points.table, 600, seed=0).weights.sum() == 900
+    assert points.panel(600, seed=0).weights.sum() == 900
 
 
 def test_pairwise_distances_are_exactly_zero_for_copies(spark, blobs):
