@@ -18,7 +18,7 @@ from statloom.jobs.inspections.places import failure_rate_feed
 from statloom.plans.placement import small_table
 from statloom.session import build_session
 from statloom.sources.catalog import load_table, load_tables, run_sql, table_names
-from statloom.sources.csv import read_csv_by_position, read_csv_folder
+from statloom.sources.csv import read_csv, read_csv_by_position
 from statloom.sources.database import Database
 from statloom.sources.shapefile import read_shapefiles
 from statloom.sources.xlsx import read_xlsx
@@ -26,7 +26,7 @@ from statloom.streaming.maintained import Pace
 
 Result = DataFrame | dict[str, DataFrame]
 
-FILE_READERS = {"csv": read_csv_folder, "xlsx": read_xlsx, "shapefile": read_shapefiles}
+FILE_READERS = {"csv": read_csv, "xlsx": read_xlsx, "shapefile": read_shapefiles}
 FEEDS = {
     "departure_delays": departure_delay_feed,
     "latest_reports": latest_report_feed,

@@ -16,6 +16,7 @@ from statloom.jobs.flights.delays import (
 from statloom.jobs.flights.fleet import (
     flight_join_audit,
     flights_on_recent_planes,
+    large_plane_use,
     oldest_plane_flights,
     plane_registry_coverage,
     plane_registry_summary,
@@ -27,7 +28,7 @@ from statloom.jobs.flights.records import (
     flight_derived_measures,
     user_function_values,
 )
-from statloom.jobs.flights.routes import airport_mds_map
+from statloom.jobs.flights.routes import airport_mds_map, route_direction_gap
 
 __all__ = [
     "airport_mds_map",
@@ -45,10 +46,12 @@ __all__ = [
     "flight_join_audit",
     "flight_late_share_by_airport",
     "flights_on_recent_planes",
+    "large_plane_use",
     "oldest_plane_flights",
     "origin_carrier_leaders",
     "plane_registry_coverage",
     "plane_registry_summary",
+    "route_direction_gap",
     "top_carrier_delay_boxes",
     "user_function_groups",
     "user_function_values",

@@ -73,3 +73,9 @@ def flight_join_audit(spark: SparkSession, data_dir: str, min_seats: int = 200)
     large_planes = load_table(spark, data_dir, "planes").filter(F.col("seats") >= min_seats)
     audit = join_audit(load_table(spark, data_dir, "flights"), large_planes, "tailnum")
     return audit.withColumnsRenamed({"n_left_only": "n_flight_only", "n_right_only": "n_plane_only"})
+
+
+def large_plane_use(spark: SparkSession, data_dir: str, min_seats: int = 200) -> DataFrame:
+    """Every large plane with its number of flights, which is 0 for one that stood idle."""
+    large_planes = load_table(spark, data_dir, "planes").filter(F.col("seats") >= min_seats)
+    return join(_flights_per_plane(spark, data_dir), large_planes, how="right").fillna(0, "n_flights")

@@ -1,4 +1,4 @@
-"""The geography that the route network implies."""
+"""The route network: the geography that it implies, and how the two directions of a route differ."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.values import nan_to_null
+from statloom.operators.joins import join
 from statloom.sources.catalog import load_table
 from statloom.unsupervised.dissimilarities import dissimilarity_map
 
@@ -20,3 +21,15 @@ def airport_mds_map(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
         .agg(F.round(F.avg("distance"), 8).alias("dissimilarity"))
     )
     return dissimilarity_map(routes, seed=seed).withColumnRenamed("item", "airport")
+
+
+def route_direction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route that is flown both ways, once, with the flights and mean arrival delay out and back."""
+    routes = (
+        load_table(spark, data_dir, "flights")
+        .groupBy("origin", "dest")
+        .agg(F.count("*").alias("n"), F.avg(nan_to_null("arr_delay")).alias("delay"))
+    )
+    outward, back = routes.filter("origin < dest"), routes.filter("origin > dest")
+    both_ways = join(outward, back, {"origin": "dest", "dest": "origin"}, suffixes=("_out", "_back"))
+    return both_ways.withColumn("delay_gap", F.col("delay_out") - F.col("delay_back"))

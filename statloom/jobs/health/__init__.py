@@ -21,7 +21,12 @@ from statloom.jobs.health.neural_models import (
     diabetes_perceptron,
     diabetes_perceptron_report,
 )
-from statloom.jobs.health.risk_score import risk_model_curves, risk_model_report, risk_model_scores
+from statloom.jobs.health.risk_score import (
+    risk_model_confusion,
+    risk_model_curves,
+    risk_model_report,
+    risk_model_scores,
+)
 from statloom.jobs.health.study import health_feature_names, health_features, health_split
 from statloom.jobs.health.tree_models import (
     diabetes_answer_importance,
@@ -63,6 +68,7 @@ __all__ = [
     "health_feature_names",
     "health_features",
     "health_split",
+    "risk_model_confusion",
     "risk_model_curves",
     "risk_model_report",
     "risk_model_scores",

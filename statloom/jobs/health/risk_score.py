@@ -11,7 +11,7 @@ from statloom.functions.numeric import inverse_logit
 from statloom.jobs.health.study import KEY, LABEL, labelled, respondents
 from statloom.models.classifiers import with_logistic_scores
 from statloom.models.linear import LinearModel
-from statloom.models.metrics import classification_report, mark_thresholds, roc_auc, roc_curve
+from statloom.models.metrics import classification_report, confusion_matrix, mark_thresholds, roc_auc, roc_curve
 from statloom.operators.joins import join_back
 
 # A points score on raw answers, in sixteenths of a log-odds.
@@ -43,6 +43,11 @@ def risk_model_report(spark: SparkSession, data_dir: str, model: Mapping[str, fl
     return join_back(classification_report(scored, LABEL, "predicted"), roc_auc(scored, LABEL, "margin"))
 
 
+def risk_model_confusion(spark: SparkSession, data_dir: str, model: Mapping[str, float] = RISK_MODEL) -> DataFrame:
+    """How many labelled respondents of each actual class the model puts into each class."""
+    return confusion_matrix(_scored(spark, data_dir, model), LABEL, "predicted")
+
+
 def risk_model_curves(spark: SparkSession, data_dir: str, model: Mapping[str, float] = RISK_MODEL) -> DataFrame:
     """The full ROC and precision-recall curves, with the points nearest five candidate cut-offs marked."""
     curve = roc_curve(labelled(_scored(spark, data_dir, model)), LABEL, "margin")

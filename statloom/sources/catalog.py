@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from statloom.plans.placement import as_schema
-from statloom.sources.csv import MISSING_TEXTS, read_csv_by_position, read_csv_text
+from statloom.sources.csv import MISSING_TEXTS, SOURCE_FILE, read_csv_by_position, read_csv_text
 from statloom.sources.fields import apply_types
 from statloom.sources.files import entry_names, exists
 from statloom.sources.shapefile import read_shapefiles
@@ -69,7 +69,7 @@ def _from_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         return read_csv_by_position(spark, path, SCHEMAS[name], header=True)
     texts = read_csv_text(spark, path, name in _WITH_LINE_BREAKS, _OWN_MISSING_TEXTS.get(name, MISSING_TEXTS))
     if name not in SCHEMAS:
-        return apply_types(texts, None)
+        return apply_types(texts.drop(SOURCE_FILE), None)
     # A column that the files lack stays absent, so a job that needs it fails instead of reporting on nulls.
     present = set(texts.columns)
     return apply_types(texts, StructType([field for field in as_schema(SCHEMAS[name]) if field.name in present]))

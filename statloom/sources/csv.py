@@ -16,6 +16,7 @@ from statloom.operators.cleaning import stack_rows
 from statloom.operators.columns import tidy_names
 from statloom.plans.placement import as_schema
 from statloom.sources.fields import apply_types
+from statloom.sources.files import is_file
 
 MISSING_TEXTS = ("", "NA")
 MAX_LAYOUTS = 200
@@ -25,21 +26,22 @@ SOURCE_FILE = "source_file"
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read files that share one header. Names are tidied to snake_case and matched to ``schema``, if given.
+    """Read a CSV file, or stack all those below a folder whatever their headers, and tell each row's ``source_file``.
 
-    If no quoted field holds a line break, turn ``multiline`` off, so that several tasks can share a large file.
+    Names are tidied to snake_case and matched to ``schema``; without one, types are inferred. A column that a file
+    lacks is null. If no quoted field holds a line break, turn ``multiline`` off, so that tasks can share a large file.
     """
-    return apply_types(read_csv_text(spark, path, multiline), schema)
+    return apply_types(read_csv_text(spark, path, multiline), schema, keep=[SOURCE_FILE])
 
 
 def read_csv_text(
     spark: SparkSession, path: str, multiline: bool = True, missing: Sequence[str] = MISSING_TEXTS
 ) -> DataFrame:
     """:func:`read_csv` with every column left as text, in which the ``missing`` texts become null."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise ValueError(f"No header line in {path}.")
-    return _read_layout(spark, [path], first_line.value, multiline, missing).drop(SOURCE_FILE)
+    layouts = _files_by_header(spark, path)
+    if not 0 < len(layouts) <= MAX_LAYOUTS:
+        raise ValueError(f"Expected CSV files with 1 to {MAX_LAYOUTS} different headers in {path}.")
+    return stack_rows(_read_layout(spark, files, header, multiline, missing) for header, files in layouts.items())
 
 
 def read_csv_by_position(
@@ -51,27 +53,21 @@ def read_csv_by_position(
     return apply_types(_read_fields(spark, [path], schema.names, options), schema)
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, schema: StructType | str | None = None, multiline: bool = True
-) -> DataFrame:
-    """Stack all CSV files below a folder, whatever their headers, and tell each row's ``source_file``.
-
-    Columns are matched by tidied name, and one that a file lacks is null. Files with equal headers share a scan.
-    """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv*")
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The first lines that occur, each with its files, which can then share one scan."""
+    if is_file(spark, path):
+        return {line.value: [path] for line in spark.read.text(path, lineSep="\n").take(1)}
     layouts = (
-        lines.filter(F.col("_metadata.file_block_start") == 0)
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv*")
+        .filter(F.col("_metadata.file_block_start") == 0)
         .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
         .groupBy("file")
         .agg(F.min_by("value", "line").alias("header"))
         .groupBy("header")
-        .agg(F.collect_list("file").alias("files"))
+        .agg(F.collect_list("file"))
         .take(MAX_LAYOUTS + 1)
     )
-    if not 0 < len(layouts) <= MAX_LAYOUTS:
-        raise ValueError(f"Expected CSV files with 1 to {MAX_LAYOUTS} different headers in {folder}.")
-    parts = [_read_layout(spark, list(map(_literal_path, files)), line, multiline) for line, files in sorted(layouts)]
-    return apply_types(stack_rows(parts), schema, keep=[SOURCE_FILE])
+    return {header: sorted(map(_literal_path, files)) for header, files in sorted(layouts)}
 
 
 def _literal_path(uri: str) -> str:
@@ -79,7 +75,7 @@ def _literal_path(uri: str) -> str:
 
 
 def _read_layout(
-    spark: SparkSession, paths: list[str], header_line: str, multiline: bool, missing: Sequence[str] = MISSING_TEXTS
+    spark: SparkSession, paths: list[str], header_line: str, multiline: bool, missing: Sequence[str]
 ) -> DataFrame:
     names = tidy_names([SOURCE_FILE, *next(csv.reader([header_line.lstrip("\ufeff").rstrip("\r")]))])[1:]
     options = {"header": True, "multiLine": multiline}

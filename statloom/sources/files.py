@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file, and not a folder or a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside a folder."""
     file_system, location = _locate(spark, folder)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from statloom.sources.csv import read_csv, read_csv_by_position, read_csv_folder
+from statloom.sources.csv import read_csv, read_csv_by_position
 from tests.support import rows, settings
 
 
@@ -16,7 +16,7 @@ def test_files_with_different_headers_are_aligned_by_name(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(b"SIZE,item_id\r\n2e1,4\r\n8d,5.0\r\n")
     (tmp_path / "old [1]" / "c 100%.csv").write_bytes("Item ID,Free.Text,Size\n6,café \\,7".encode())
     (tmp_path / "notes.txt").write_text("not a table")
-    loaded = read_csv_folder(spark, str(tmp_path), "item_id int, free_text string, size double, absent date")
+    loaded = read_csv(spark, str(tmp_path), "item_id int, free_text string, size double, absent date")
     assert [row[:4] for row in rows(loaded)] == [
         (1, ' a "b",\r\nc\n ', 1.5, None),
         (2, None, None, None),
@@ -31,13 +31,13 @@ def test_files_with_different_headers_are_aligned_by_name(spark, tmp_path):
 def test_the_header_of_a_split_file_comes_from_its_start(spark, tmp_path):
     (tmp_path / "long.csv").write_text("N\n" + "".join(f"{number}\n" for number in range(5_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        assert rows(read_csv_folder(spark, str(tmp_path), multiline=False).select("n")) == list(zip(range(5_000)))
+        assert rows(read_csv(spark, str(tmp_path), multiline=False).select("n")) == list(zip(range(5_000)))
 
 
 def test_types_are_inferred_and_names_made_unique(spark, tmp_path):
     lines = ["State,state,Mass,Ok,Day,At,Empty", "1,x,1,TRUE,2020-03-01,2021-03-14 02:30:00,", "NA,2,2.5,false,,,"]
     (tmp_path / "t.csv").write_text("\n".join(lines))
-    loaded = read_csv(spark, str(tmp_path / "t.csv"))
+    loaded = read_csv(spark, str(tmp_path / "t.csv")).drop("source_file")
     assert loaded.columns == ["state", "state_2", "mass", "ok", "day", "at", "empty"]
     assert rows(loaded)[0] == (1, "x", 1.0, True, date(2020, 3, 1), datetime(2021, 3, 14, 2, 30), None)
 
@@ -52,4 +52,4 @@ def test_columns_by_position(spark, tmp_path):
 
 def test_a_folder_without_csv_files_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Expected CSV files"):
-        read_csv_folder(spark, str(tmp_path))
+        read_csv(spark, str(tmp_path))
