@@ -20,6 +20,7 @@ LABEL = "diabetes"
 FOLDS = 5
 BAD_DAYS = ("mental_health_days", "physical_health_days")
 BRACKETS = ("age_bracket", "education_bracket", "income_bracket")
+# The yes-or-no questions, in the order of the table.
 FLAGS = (
     "high_bp",
     "high_chol",

@@ -16,6 +16,7 @@ from statloom.models.moments import Moments, moments, moments_by_part
 from statloom.models.penalised import PenalisedRegression
 from statloom.plans.placement import small_table
 
+# The penalties that are searched, evenly spaced in logarithm.
 RIDGE_PENALTIES = np.logspace(-3, 3, 100)
 LASSO_PENALTIES = np.logspace(-4, 2, 200)
 

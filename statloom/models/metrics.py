@@ -13,6 +13,7 @@ from statloom.operators.joins import join_back
 from statloom.operators.ordering import running_totals
 
 BINARY = (0, 1)
+# Probabilities at which a classifier is commonly cut.
 CANDIDATE_THRESHOLDS = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 

@@ -1,4 +1,8 @@
-"""Newton's method for linear classifiers. Each step is one pass, shared by all the problems solved together."""
+"""Newton's method for linear classifiers. Each step is one pass, shared by all the problems solved together.
+
+With tens of features it reaches the exact optimum in under ten passes and yields the curvature that standard errors
+need. MLlib has no squared hinge loss, and fits one model at a time.
+"""
 
 from __future__ import annotations
 

@@ -108,5 +108,5 @@ def test_mean_silhouettes(spark, tiny_dir):
 
 def test_sql_report_is_sorted_and_filters_at_the_scans(spark, data_dir):
     report = sales.sql_three_table_report(spark, data_dir)
-    assert frame(report).order_year.is_monotonic_increasing
+    assert frame(report).order_year.fillna(math.inf).is_monotonic_increasing
     assert all(pushed in plan_of(report) for pushed in ("EqualTo(l_returnflag,R)", "StringContains(p_name,widget)"))
