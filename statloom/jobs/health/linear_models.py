@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.binning import equal_width_edges
 from statloom.functions.numeric import inverse_logit
 from statloom.functions.values import double
 from statloom.jobs.health.study import FOLDS, KEY, LABEL, Study, evaluation_tables, labelled, respondents, score_table
@@ -16,7 +16,7 @@ from statloom.models.linear import LinearModel
 from statloom.models.metrics import accuracy
 from statloom.models.permutation import permutation_importance
 from statloom.operators.cleaning import stack_rows
-from statloom.operators.quantiles import quantile_values
+from statloom.operators.quantiles import trimmed_range
 from statloom.operators.reshape import pivot_longer
 
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -113,8 +113,7 @@ def diabetes_partial_dependence(spark: SparkSession, data_dir: str, seed: int =
 
     def grid(parent: str) -> list[float]:
         if parent in inputs.numeric:
-            ends = quantile_values(study.test_rows, parent, [0.01, 0.99])
-            return list(np.linspace(*ends, GRID_POINTS)) if ends else []
+            return equal_width_edges(trimmed_range(study.test_rows, parent), GRID_POINTS - 1)
         return study.encoder.levels[parent] if parent in inputs.categorical else [0, 1]
 
     weightiest = [row.parent for row in _svm_weights(study).filter(F.col("size_rank") <= 2).collect()]

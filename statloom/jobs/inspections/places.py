@@ -71,15 +71,13 @@ def failure_rate_feed(areas: DataFrame) -> Feed:
 def inspection_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metres from each inspection to the first located one of its premises, which exposes moves and bad fixes."""
     inspections = load_table(spark, data_dir, "inspections").filter(F.col("license_id").isNotNull())
-    located = with_points(
-        inspections.select("inspection_id", "license_id", *COORDINATES).distinct(), *COORDINATES, INSPECTION_CRS
-    )
+    located = with_points(inspections.select("inspection_id", "license_id", *COORDINATES), *COORDINATES, INSPECTION_CRS)
     firsts = located.groupBy("license_id").agg(
         F.min("inspection_id").alias("first_inspection_id"),
         F.struct(*(F.min_by(f"point.{axis}", "inspection_id").alias(axis) for axis in "xy")).alias("first_point"),
     )
     distance = great_circle_metres("first_point", "point").alias("distance_m")
-    paired = join_back(located, firsts, ["license_id"])
+    paired = join_back(located.distinct(), firsts, ["license_id"])
     return paired.select("inspection_id", "license_id", "first_inspection_id", distance)
 
 

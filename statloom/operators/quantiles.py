@@ -12,7 +12,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.binning import equal_width_edges
 from statloom.functions.values import ColumnLike, nan_to_null
 from statloom.operators.joins import join_back
 from statloom.operators.ordering import running_totals
@@ -72,10 +71,9 @@ def quantile_edges(df: DataFrame, value: ColumnLike, bins: int) -> list[float]:
     return quantile_values(df, value, [edge / bins for edge in range(bins + 1)])
 
 
-def trimmed_edges(df: DataFrame, value: ColumnLike, bins: int, trim: float = 0.01) -> list[float]:
-    """Edges of equal-width bins that leave out the share ``trim`` of the values at each end."""
-    bounds = quantile_values(df, value, [trim, 1 - trim])
-    return equal_width_edges(*bounds, bins) if bounds else []
+def trimmed_range(df: DataFrame, value: ColumnLike, trim: float = 0.01) -> list[float]:
+    """The ends of the range that leaves out the share ``trim`` of the values on each side; none without values."""
+    return quantile_values(df, value, [trim, 1 - trim])
 
 
 def approximate_quantiles(

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from statloom.functions.binning import equal_width_edges
 from statloom.operators import ordering, quantiles
 from tests.support import frame, plan_of, rows, settings
 
@@ -92,5 +93,5 @@ def test_quantiles_and_box_statistics_are_exact(df, table, any_slicing):
 
 def test_quantile_edges_land_exactly_on_values(spark):
     assert quantiles.quantile_edges(spark.range(24 * 49 + 1), "id", 24) == [49.0 * edge for edge in range(25)]
-    assert quantiles.trimmed_edges(spark.range(101), "id", 2) == [1.0, 50.0, 99.0]
+    assert equal_width_edges(quantiles.trimmed_range(spark.range(101), "id"), 2) == [1.0, 50.0, 99.0]
     assert quantiles.quantile_values(spark.range(0), "id", [0.5]) == []
