@@ -96,8 +96,13 @@ def strictly_contains(edges: ColumnLike, location: ColumnLike) -> Column:
 
     ``edges`` comes from :func:`as_edges` and may leave out edges that a ray going east from the point cannot meet.
     """
-    x, y = as_column(location).x, as_column(location).y
+    # Both columns enter as a lambda argument. Spark can overlook a column that is only named inside nested lambdas,
+    # and then pushes a join condition down to the side that lacks it.
+    both = F.array(F.struct(as_column(edges).alias("edges"), as_column(location).alias("at")))
+    return F.coalesce(F.exists(both, lambda pair: _contains(pair.edges, pair.at.x, pair.at.y)), F.lit(False))
 
+
+def _contains(edges: Column, x: Column, y: Column) -> Column:
     def crossing(edge: Column) -> Column:
         side = (edge.x1 - edge.x0) * (y - edge.y0) - (edge.y1 - edge.y0) * (x - edge.x0)
         touches = (side == 0) & x.between(F.least(edge.x0, edge.x1), F.greatest(edge.x0, edge.x1))
@@ -109,7 +114,4 @@ def strictly_contains(edges: ColumnLike, location: ColumnLike) -> Column:
         crossings = F.aggregate(ring, F.lit(0), lambda count, edge: count + crossing(edge))
         return (crossings % 2 == 1).eqNullSafe(place == 0)
 
-    def holds_point(polygon: Column) -> Column:
-        return F.array_min(F.transform(polygon, on_right_side))
-
-    return F.coalesce(F.exists(edges, holds_point), F.lit(False))
+    return F.exists(edges, lambda polygon: F.array_min(F.transform(polygon, on_right_side)))

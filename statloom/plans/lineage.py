@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a DataFrame that reads it from there."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    in_use = context.getCheckpointDir()
+    if in_use is None or f"{posixpath.normpath(urlparse(folder).path)}/" not in f"{in_use}/":
+        context.setCheckpointDir(folder)
     return df.checkpoint()

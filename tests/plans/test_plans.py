@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock, call
 from urllib.parse import urlparse
 
 import numpy as np
@@ -15,11 +16,18 @@ from statloom.plans.placement import broadcast_if_small, small_table, spread
 from tests.support import plan_of, rows
 
 
-def session_on(master: str, folder: str | None) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+def session_on(master: str, folder: str | None, in_use: str | None = None) -> SimpleNamespace:
+    context = Mock(master=master, getCheckpointDir=lambda: in_use)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
 
+@pytest.mark.parametrize("in_use, moves", [(None, True), ("file:/local/1", True), ("hdfs://main/scratch/1", False)])
+def test_checkpoints_go_to_the_folder_that_the_session_names(in_use, moves):
+    session = session_on("yarn", "hdfs:///scratch/", in_use)
+    cut_lineage(Mock(sparkSession=session))
+    assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///scratch/")] * moves
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_on("yarn", "hdfs:///scratch")) == "hdfs:///scratch"
     for master in ("yarn", "local-cluster[2,1,1024]"):

@@ -1,9 +1,15 @@
-"""The command line, run inside the test session."""
+"""The command line."""
+
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
+import statloom
 from statloom.cli import main
 from statloom.jobs import all_jobs
 from tests.support import read_table
@@ -22,6 +28,14 @@ def test_run_takes_settings_and_never_overwrites(spark, tiny_dir, tmp_path):
         main(command)
 
 
+def test_a_spatial_job_works_as_the_first_query_of_a_new_process(tiny_dir, tmp_path):
+    """Spark numbers expressions from 0 in each process, and low numbers can clash with those of lambda variables."""
+    job = ["run", "inspection_fail_rate_by_area", "--data", tiny_dir, "--master", "local[2]", "--output", "rates"]
+    environment = {**os.environ, "PYTHONPATH": str(Path(statloom.__file__).parent.parent)}
+    subprocess.run([sys.executable, "-m", "statloom", *job], cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert len(pd.read_parquet(tmp_path / "rates")) > 0
+
+
 def test_sql_lists_tables_and_runs_text(spark, tiny_dir, capsys):
     main(["sql", "--data", tiny_dir])
     main(["sql", "SELECT count(*) * 1000 FROM planes", "--data", tiny_dir, "--tables", "planes"])
