@@ -122,3 +122,9 @@ def align_columns(df: DataFrame, schema: StructType | str, fill: Any = None) ->
 def others(df: DataFrame, names: Sequence[str]) -> list[str]:
     """All columns but the given ones."""
     return [name for name in df.columns if name not in names]
+
+
+def spare_prefix(*tables: DataFrame) -> str:
+    """A prefix that no column of the tables starts with, for working columns that must not clash with a caller's."""
+    underscores = (len(name) - len(name.lstrip("_")) for table in tables for name in table.columns)
+    return "_" * (max(underscores, default=0) + 1)

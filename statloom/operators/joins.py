@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from statloom.functions.aggregates import sum_or_zero
 from statloom.functions.values import all_of, quoted
-from statloom.operators.columns import named, others
-from statloom.plans.placement import BROADCAST_ROWS, broadcast_if_small
+from statloom.operators.columns import named, others, spare_prefix
+from statloom.plans.lineage import cut_lineage
+from statloom.plans.placement import BROADCAST_ROWS
 
 Keys = str | Sequence[str] | Mapping[str, str] | None
 
@@ -18,6 +19,10 @@ Keys = str | Sequence[str] | Mapping[str, str] | None
 KEEPS_UNMATCHED = {"inner": (False, False), "left": (True, False), "right": (False, True), "full": (True, True)}
 _FILTERING = ("semi", "anti")
 
+# A join key is split into one part for so many rows. No key beyond the hottest 10,000 has over 0.01% of a table.
+HOT_KEY_ROWS = 500_000
+MAX_HOT_KEYS = 10_000
+
 
 def key_pairs(left: DataFrame, right: DataFrame, by: Keys) -> dict[str, str]:
     """Left key names mapped to right key names. Without ``by``, all shared column names are keys."""
@@ -50,7 +55,7 @@ def join(
     payload = [] if how in _FILTERING else others(right, list(pairs.values()))
     clashes = set(payload) & set(left.columns)
     right_names = {name: name + suffixes[1] if name in clashes else name for name in payload}
-    right_keys = {name: f"_key_{place}" for place, name in enumerate(pairs)}
+    right_keys = {name: f"{spare_prefix(left, right)}key_{place}" for place, name in enumerate(pairs)}
     right = right.select(
         *(F.col(quoted(pairs[name])).alias(alias) for name, alias in right_keys.items()),
         *(F.col(quoted(name)).alias(alias) for name, alias in right_names.items()),
@@ -69,6 +74,35 @@ def join(
     return joined.selectExpr(*map(left_output, left.columns), *map(quoted, right_names.values()))
 
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    by: Keys = None,
+    how: str = "left",
+    suffixes: tuple[str, str] = ("_x", "_y"),
+    match_nulls: bool = False,
+    row_weight: int = 1,
+) -> DataFrame:
+    """A ``left``, ``inner``, ``semi`` or ``anti`` :func:`join` of many rows, whose keys may be hot, to a narrow table.
+
+    The table is broadcast if its counted rows times ``row_weight`` allow it. Otherwise the rows of each hot key are
+    dealt to several tasks, and the table's rows for that key are repeated for each of them.
+    """
+    if how in ("right", "full"):
+        raise ValueError("A lookup cannot keep the unmatched rows of its table.")
+    pairs, table = key_pairs(rows, table, by), cut_lineage(table)
+    if table.count() * row_weight <= BROADCAST_ROWS:
+        return join(rows, F.broadcast(table), pairs, how, suffixes, match_nulls)
+    parts, salt = (spare_prefix(rows, table) + name for name in ("parts", "salt"))
+    split = rows.groupBy(*map(quoted, pairs)).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias(parts))
+    hot = F.broadcast(cut_lineage(split.filter(F.col(parts) > 1).orderBy(F.desc(parts)).limit(MAX_HOT_KEYS)))
+    n_parts = F.coalesce(parts, F.lit(1))
+    dealt = join(rows, hot, list(pairs), "left", match_nulls=True).withColumn(salt, F.spark_partition_id() % n_parts)
+    marked = join(table, hot, {theirs: ours for ours, theirs in pairs.items()}, "left", match_nulls=True)
+    repeated = marked.withColumn(salt, F.explode(F.sequence(F.lit(0), n_parts - 1))).drop(parts).hint("merge")
+    return join(dealt.drop(parts), repeated, {**pairs, salt: salt}, how, suffixes, match_nulls).drop(salt)
+
+
 def join_back(rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), row_weight: int = 1) -> DataFrame:
     """Give each row the columns of its group's summary row, or of the only summary row if ``by`` is empty.
 
@@ -76,7 +110,7 @@ def join_back(rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), row_w
     rows that hold lists, ``row_weight`` is the number of entries, which counts towards the broadcast limit.
     """
     if by:
-        return join(rows, broadcast_if_small(summary, BROADCAST_ROWS // row_weight), by, "left", match_nulls=True)
+        return lookup(rows, summary, by, match_nulls=True, row_weight=row_weight)
     return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")
 
 

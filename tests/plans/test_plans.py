@@ -16,23 +16,22 @@ from statloom.plans.placement import broadcast_if_small, small_table, spread
 from tests.support import plan_of, rows
 
 
-def session_on(master: str, folder: str | None, in_use: str | None = None) -> SimpleNamespace:
-    context = Mock(master=master, getCheckpointDir=lambda: in_use)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
+def session_with(folder: str | None, in_use: str | None = None) -> SimpleNamespace:
+    conf = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    return SimpleNamespace(sparkContext=Mock(getCheckpointDir=lambda: in_use), conf=conf)
 
 
 @pytest.mark.parametrize("in_use, moves", [(None, True), ("file:/local/1", True), ("hdfs://main/scratch/1", False)])
 def test_checkpoints_go_to_the_folder_that_the_session_names(in_use, moves):
-    session = session_on("yarn", "hdfs:///scratch/", in_use)
+    session = session_with("hdfs:///scratch/", in_use)
     cut_lineage(Mock(sparkSession=session))
     assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///scratch/")] * moves
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(session_on("yarn", "hdfs:///scratch")) == "hdfs:///scratch"
-    for master in ("yarn", "local-cluster[2,1,1024]"):
-        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            shared_folder(session_on(master, None))
+def test_the_shared_folder_always_comes_from_the_session():
+    assert shared_folder(session_with("hdfs:///scratch", "hdfs:///older")) == "hdfs:///scratch"
+    assert shared_folder(session_with(None, "hdfs:///older")) == "hdfs:///older"
+    assert shared_folder(session_with(None)) == "hdfs:///warehouse/checkpoints"
 
 
 def test_lineage_is_cut_through_files(spark):
