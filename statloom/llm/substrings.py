@@ -28,7 +28,6 @@ from pyspark.sql.types import StructType
 from statloom.llm.fm_index import FMIndex
 from statloom.llm.ragged import as_lists, offsets_of, owners, ranges, run_offsets, scramble, sliding_hashes
 from statloom.llm.words import MEGABYTE, Words, count_blocks, text_portions
-from statloom.operators.columns import spare_prefix
 
 SHARD_BYTES = 2 * MEGABYTE
 MAX_PASSAGE_WINDOWS = 32
@@ -45,7 +44,6 @@ _SPAN = pa.schema(
         "words": pa.binary(),
     }
 )
-_CORPUS_ORDER = [("key", "ascending"), ("text", "ascending")]
 _ADDED = "n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -168,22 +166,25 @@ def remove_repeats(
         raise ValueError("A window has at least one word.")
     added = StructType.fromDDL(_ADDED)
     documents = documents.drop(*added.names).withColumn(text, F.col(text).cast("string"))
-    block, n_blocks = spare_prefix(documents) + "block", count_blocks(documents, text, block_bytes)
-    blocks = documents.withColumn(block, F.pmod(F.xxhash64(key, text), F.lit(n_blocks))).groupBy(block)
-    result = StructType([*documents.schema, *added])
+    # All columns travel under their numbers, so that no name can clash.
+    numbered = documents.toDF(*map(str, range(len(documents.columns))))
+    key, text = (str(documents.columns.index(name)) for name in (key, text))
+    n_blocks = count_blocks(numbered, text, block_bytes)
+    blocks = numbered.withColumn("block", F.pmod(F.xxhash64(key, text), F.lit(n_blocks))).groupBy("block")
+    result = StructType([*numbered.schema, *added])
 
     def in_order(rows: pa.Table) -> tuple[pa.Table, pa.Array]:
-        rows = rows.take(pc.sort_indices(pa.table([rows[key], rows[text]], ["key", "text"]), _CORPUS_ORDER))
+        rows = rows.sort_by([(key, "ascending"), (text, "ascending")])
         return rows, rows[text].combine_chunks()
 
     def count_anchors(rows: pa.Table) -> pa.Table:
         anchors, _, _, recurs = _passages(Words(rows[text].combine_chunks()), window)
         anchors, counts = np.unique(np.concatenate([anchors, anchors[recurs]]), return_counts=True)
-        return pa.table({"anchor": anchors, "block": pa.repeat(rows[block][0], len(anchors)), "n": counts})
+        return pa.table({"anchor": anchors, "block": pa.repeat(rows["block"][0], len(anchors)), "n": counts})
 
     def cut_passages(rows: pa.Table, shared: pa.Table) -> pa.Table:
         rows, texts = in_order(rows)
-        words, number = Words(texts), rows[block][0].as_py()
+        words, number = Words(texts), rows["block"][0].as_py()
         anchors, starts, ends, _ = _passages(words, window)
         counts = shared["n"].take(pc.index_in(anchors, value_set=shared["anchor"])).fill_null(0).to_numpy()
         anchors, starts, ends, n_shards = (values[counts > 0] for values in (anchors, starts, ends, -(-counts // crowd)))
@@ -203,7 +204,7 @@ def remove_repeats(
     def remove(rows: pa.Table, repeats: pa.Table) -> pa.Table:
         rows, texts = in_order(rows)
         kept, *measures = _without_spans(texts, repeats["start"].to_numpy(), repeats["end"].to_numpy())
-        carried = [kept if name == text else rows[name] for name in rows.column_names if name != block]
+        carried = [kept if name == text else rows[name] for name in rows.column_names if name != "block"]
         return pa.table([*carried, *measures], result.names)
 
     # An anchor has at most one row per block here, however often it occurs.
@@ -211,4 +212,4 @@ def remove_repeats(
     shared = per_block.withColumn("n", F.sum("n").over(Window.partitionBy("anchor"))).filter("n > 1")
     passages = blocks.cogroup(shared.groupBy("block")).applyInArrow(cut_passages, from_arrow_schema(_SPAN))
     repeats = _search(_search(passages, window), window).select("block", "start", "end")
-    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(remove, result)
+    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(remove, result).toDF(*documents.columns, *added.names)

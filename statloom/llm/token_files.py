@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from statloom.functions.values import quoted
 from statloom.llm.tokens import SharedTokenizer
 from statloom.llm.words import MEGABYTE
-from statloom.operators.columns import spare_prefix
 from statloom.operators.joins import lookup
 
 _STORED = "shard int, shard_offset bigint, n_tokens bigint, tokens array<int>"
@@ -68,25 +67,26 @@ def write_token_files(
     null keys come last. ``metadata`` columns are stored too, except those named like a column of the format.
     """
     kept = [key, *(name for name in metadata if name != key and name.lower() not in _RESERVED)]
-    source, shard = (spare_prefix(documents) + name for name in ("text", "shard"))
     in_order = (
-        documents.select(*map(quoted, kept), F.col(text).cast("string").alias(source))
-        .repartitionByRange(F.asc_nulls_last(key))
-        .sortWithinPartitions(F.asc_nulls_last(key), source)
-        .withColumn(shard, F.spark_partition_id())
+        documents.select(*map(quoted, kept), F.col(text).cast("string"))
+        .toDF("key", *map(str, range(1, len(kept))), "text")
+        .repartitionByRange(F.asc_nulls_last("key"))
+        .sortWithinPartitions(F.asc_nulls_last("key"), "text")
+        .withColumn("shard", F.spark_partition_id())
     )
     schema = StructType([*in_order.schema.fields[: len(kept)], *StructType.fromDDL(_STORED)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for rows, tokens in tokenizer.encode(batches, source):
+        for rows, tokens in tokenizer.encode(batches, "text"):
             offsets = tokens.offsets.to_numpy().astype(np.int64) + written
             written = offsets[-1]
             yield pa.record_batch(
-                [*rows.columns[: len(kept)], rows[shard], offsets[:-1], np.diff(offsets), tokens], schema.names
+                [*rows.columns[: len(kept)], rows["shard"], offsets[:-1], np.diff(offsets), tokens], schema.names
             )
 
-    in_order.mapInArrow(encode, schema).write.options(**layout.writer_options()).parquet(f"{path}/tokens")
+    encoded = in_order.mapInArrow(encode, schema).toDF(*kept, *schema.names[len(kept) :])
+    encoded.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
     stored = documents.sparkSession.read.parquet(f"{path}/tokens")
     sizes = stored.groupBy("shard").agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
