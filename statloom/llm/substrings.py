@@ -100,7 +100,8 @@ def _search_shard(passages: pa.RecordBatch, n_carried: int, window: int) -> tupl
 
     ends, runs = passages["start"].to_numpy()[passage] + reach, run_offsets(passage, is_repeat)
     firsts, finals = runs[:-1][is_repeat[runs[:-1]]], runs[1:][is_repeat[runs[:-1]]] - 1
-    found = [spans(firsts, finals, shard=passages["block"].to_numpy()[passage[firsts]])]
+    # A repeat only passes through later shards, so any number that spreads well will do.
+    found = [spans(firsts, finals, shard=ends[finals] + (passages["block"].to_numpy()[passage[finals]] << 32))]
     is_dealt = passages["is_dealt"].fill_null(False).to_numpy(zero_copy_only=False)
     if len(undecided := np.flatnonzero(~is_repeat & is_dealt[passage])):
         begins = (starts + reach)[undecided] - window
