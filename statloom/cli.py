@@ -61,7 +61,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> Result:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> Result:
     if options.by_position is None:
-        return FILE_READERS[options.format](spark, options.path, options.schema)
+        settings = {"multiline": options.multiline} if options.format == "csv" else {}
+        return FILE_READERS[options.format](spark, options.path, options.schema, **settings)
     if options.format != "csv" or options.schema is None:
         raise SystemExit("--by-position needs CSV files and a --schema.")
     return read_csv_by_position(spark, options.path, options.schema, options.by_position == "skip-header", trim=True)
@@ -114,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("format", choices=FILE_READERS)
     load.add_argument("path")
     load.add_argument("--schema", help="columns such as 'id bigint, name string'; inferred if left out")
+    load.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
     load.add_argument("--by-position", choices=("no-header", "skip-header"), help="name CSV columns by position")
 
     database = command("database", _database, "read a table or a query from a SQL database, or list its tables")

@@ -26,6 +26,8 @@ SCHEMAS = {
         sched_arr_time int, arr_delay double, carrier string, flight int, tailnum string, origin string, dest string,
         distance double""",
     "planes": "tailnum string, year int, manufacturer string, model string, seats int",
+    "airlines": "carrier string, name string",
+    "airports": "code string, name string, tz int",
     "players": "player_id string, name_first string, name_last string",
     "player_seasons": """player_id string, year_id int, stint int, team_id string, lg_id string, ab int, r int, h int,
         hr int, sb int, bb int, so int, w int, l int, pitch_so int, ra int""",

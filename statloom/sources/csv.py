@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import csv
+import io
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,30 +19,48 @@ from statloom.functions.values import quoted
 from statloom.operators.cleaning import stack_rows
 from statloom.operators.columns import tidy_names
 from statloom.plans.placement import as_schema
-from statloom.sources.fields import apply_types
+from statloom.sources.fields import ALL_TYPES, apply_types, infer_schema
 from statloom.sources.files import is_file
 
 MISSING_TEXTS = ("", "NA")
 MAX_LAYOUTS = 200
 SOURCE_FILE = "source_file"
+# The extension in any case, alone or before the suffix of a compression that Spark reads.
+CSV_FILES = "*.{[cC][sS][vV],[cC][sS][vV].{gz,bz2,deflate,lz4,snappy,zst}}"
+
+# The stores and the file names that Arrow can open by itself.
+_DIRECT_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+_DIRECT_SUFFIXES = (".csv", ".gz", ".bz2")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool = False,
+    pattern: str = CSV_FILES,
+    inferred_types: Mapping[str, str] = ALL_TYPES,
 ) -> DataFrame:
-    """Read a CSV file, or stack all those below a folder whatever their headers, and tell each row's ``source_file``.
+    """Read a CSV file, or stack all below a folder that match ``pattern``, and tell each row's ``source_file``.
 
-    Names are tidied to snake_case and matched to ``schema``; without one, types are inferred. A column that a file
-    lacks is null. If no quoted field holds a line break, turn ``multiline`` off, so that tasks can share a large file.
+    Names are tidied to snake_case and matched to ``schema``; without one, each column gets one of ``inferred_types`` or
+    stays text. A column that a file lacks is null. Turn ``multiline`` on if quoted fields hold line breaks; tasks then
+    cannot share a file.
     """
-    return apply_types(read_csv_text(spark, path, multiline), schema, keep=[SOURCE_FILE])
+    texts = read_csv_text(spark, path, multiline, pattern=pattern)
+    schema = schema or infer_schema(texts, texts.drop(SOURCE_FILE).columns, inferred_types)
+    return apply_types(texts, schema, keep=[SOURCE_FILE])
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, multiline: bool = True, missing: Sequence[str] = MISSING_TEXTS
+    spark: SparkSession,
+    path: str,
+    multiline: bool = False,
+    missing: Sequence[str] = MISSING_TEXTS,
+    pattern: str = CSV_FILES,
 ) -> DataFrame:
     """:func:`read_csv` with every column left as text, in which the ``missing`` texts become null."""
-    layouts = _files_by_header(spark, path)
+    layouts = _files_by_header(spark, path, pattern)
     if not 0 < len(layouts) <= MAX_LAYOUTS:
         raise ValueError(f"Expected CSV files with 1 to {MAX_LAYOUTS} different headers in {path}.")
     return stack_rows(_read_layout(spark, files, header, multiline, missing) for header, files in layouts.items())
@@ -53,21 +75,42 @@ def read_csv_by_position(
     return apply_types(_read_fields(spark, [path], schema.names, options), schema)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The first lines that occur, each with its files, which can then share one scan."""
+def _peek(uri: str) -> str | None:
+    """The first line of a file, or ``None`` if only Spark can open it."""
+    if urlparse(uri).scheme not in _DIRECT_SCHEMES or not uri.lower().endswith(_DIRECT_SUFFIXES):
+        return None
+    try:
+        store, path = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+        with io.BufferedReader(store.open_input_stream(path)) as file:
+            return file.readline().removesuffix(b"\n").decode(errors="replace")
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _scanned_headers(spark: SparkSession, uris: list[str]) -> list[tuple[str, str]]:
+    """The files with their first lines, by Spark's text reader, which cannot stop after one line."""
+    lines = spark.read.text(list(map(_literal_path, uris)), lineSep="\n").select(
+        "_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("line")
+    )
+    return lines.filter("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line")).collect()
+
+
+def _files_by_header(spark: SparkSession, path: str, pattern: str) -> dict[str, list[str]]:
+    """The first lines that occur, each with its files, which can then share one scan. Tasks read one line per file."""
     if is_file(spark, path):
         return {line.value: [path] for line in spark.read.text(path, lineSep="\n").take(1)}
-    layouts = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv*")
-        .filter(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file")
-        .agg(F.min_by("value", "line").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file"))
-        .take(MAX_LAYOUTS + 1)
-    )
-    return {header: sorted(map(_literal_path, files)) for header, files in sorted(layouts)}
+
+    def peek_all(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_peek, uris.to_pylist()), pa.string())
+
+    listed = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
+    headers = listed.select("_metadata.file_path", F.arrow_udf(peek_all, "string")("_metadata.file_path")).collect()
+    if closed := [uri for uri, header in headers if header is None]:
+        headers += _scanned_headers(spark, closed)
+    layouts = defaultdict(list)
+    for header, uri in sorted((header, uri) for uri, header in headers if header):
+        layouts[header].append(_literal_path(uri))
+    return layouts
 
 
 def _literal_path(uri: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 from statloom.functions.values import NUMBER_PATTERN, is_number_text, quoted
 from statloom.plans.placement import as_schema
 
-# Tried in this order; a column takes the first type whose pattern fits all its values.
-_INFERRED_TYPES = {
-    "long": r"\A *[+-]?[0-9]{1,18} *\z",
+# Tried in this order; a column takes the first type whose pattern fits all its values and that can hold them.
+NUMBER_TYPES = {"long": r"\A *[+-]?[0-9]+ *\z", "double": NUMBER_PATTERN}
+ALL_TYPES = {
+    **NUMBER_TYPES,
     "double": rf"{NUMBER_PATTERN}|\ANaN\z",
     "boolean": r"\A(?i:true|false)\z",
     "date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
@@ -31,15 +32,16 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def infer_schema(texts: DataFrame, columns: Sequence[str]) -> StructType:
-    """The narrowest type of each text column, judged on all its values in one pass."""
-    checks = [
-        F.array(*(F.bool_and(F.col(quoted(name)).rlike(pattern)) for pattern in _INFERRED_TYPES.values()))
-        for name in columns
-    ]
-    schema = StructType()
-    for name, fits in zip(columns, texts.agg(*checks).first() if checks else ()):
-        schema.add(name, next((kind for kind, fit in zip(_INFERRED_TYPES, fits) if fit), "string"))
+def infer_schema(texts: DataFrame, columns: Sequence[str], types: Mapping[str, str] = ALL_TYPES) -> StructType:
+    """The narrowest type of each text column, judged on all its values in one pass, so that no value is lost."""
+
+    def n_misfits(text: Column) -> Column:
+        wrong = (~text.rlike(pattern) | text.try_cast(kind).isNull() for kind, pattern in types.items())
+        return F.array(F.count(text), *(F.count_if(text.isNotNull() & test) for test in wrong))
+
+    schema, checks = StructType(), [n_misfits(F.col(quoted(name))) for name in columns]
+    for name, (n_present, *misfits) in zip(columns, texts.agg(*checks).first() if checks else ()):
+        schema.add(name, next((kind for kind, n in zip(types, misfits) if n_present and not n), "string"))
     return schema
 
 

@@ -23,6 +23,7 @@ from statloom.sources.files import binary_files
 
 ROWS_PER_BATCH = 10_000
 _SHARED_TEXTS = "xl/sharedStrings.xml"
+MAX_COLUMNS = 16_384
 # A date cell holds the number of days since this moment.
 _SERIAL_EPOCH = "TIMESTAMP_NTZ '1899-12-30 00:00:00'"
 
@@ -62,7 +63,10 @@ def _column_names(workbooks: DataFrame, sheet: str | None) -> list[str]:
             )
 
     places = workbooks.mapInArrow(headers, "name string, place long").groupBy("name").agg(F.min("place").alias("place"))
-    return [row["name"] for row in places.orderBy("place", "name").collect()]
+    found = places.orderBy("place", "name").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The workbooks have over {MAX_COLUMNS} different column names; do they lack a header row?")
+    return [row["name"] for row in found]
 
 
 def _sheets(batches: Iterator[pa.RecordBatch], sheet: str | None) -> Iterator[tuple[dict[str, int], Iterator[dict]]]:

@@ -4,8 +4,8 @@ Spark's state store holds the aggregate, and every micro-batch writes only the r
 its own. Readers take the newest version of each key, from the last snapshot and the changes since. A batch therefore
 costs what it changes and not what the table holds, and nothing is ever overwritten.
 
-There is no watermark, because no row may be dropped for being late. State grows with the number of keys, so use the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) for large tables.
+There is no watermark, because no row may be dropped for being late. State grows with the number of keys, so it is
+kept in RocksDB, off the heap, and checkpointed as a log of changes.
 """
 
 from __future__ import annotations
@@ -24,6 +24,13 @@ from statloom.sources.files import entry_names, exists
 
 VERSION = "batch_number"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -86,13 +93,19 @@ class MaintainedTable:
             self.upsert(small_table(self.spark, [], aggregate.schema), -1)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
         writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-        # A stream copies the session's settings as it starts, and has no option of its own for this one.
-        usual_partitions = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, pace.state_partitions or usual_partitions)
+        # A stream copies the session's settings as it starts, and has no options of its own for these.
+        conf = self.spark.conf
+        own = {**_STATE_SETTINGS, _PARTITIONS: pace.state_partitions or conf.get(_PARTITIONS)}
+        usual = {name: conf.get(name, None) for name in own}
         try:
+            for name, value in own.items():
+                conf.set(name, value)
             return writer.option("checkpointLocation", progress).start()
         finally:
-            self.spark.conf.set(_PARTITIONS, usual_partitions)
+            for name, value in usual.items():
+                conf.unset(name)
+                if value is not None:
+                    conf.set(name, value)
 
     def _path(self, kind: str, batch_number: int) -> str:
         return f"{self.folder}/{kind}/{batch_number}"

@@ -1,5 +1,7 @@
 """CSV reading. The files are made up for these tests and are untidy on purpose."""
 
+import gzip
+import zlib
 from datetime import date, datetime
 
 import pytest
@@ -16,7 +18,7 @@ def test_files_with_different_headers_are_aligned_by_name(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(b"SIZE,item_id\r\n2e1,4\r\n8d,5.0\r\n")
     (tmp_path / "old [1]" / "c 100%.csv").write_bytes("Item ID,Free.Text,Size\n6,café \\,7".encode())
     (tmp_path / "notes.txt").write_text("not a table")
-    loaded = read_csv(spark, str(tmp_path), "item_id int, free_text string, size double, absent date")
+    loaded = read_csv(spark, str(tmp_path), "item_id int, free_text string, size double, absent date", multiline=True)
     assert [row[:4] for row in rows(loaded)] == [
         (1, ' a "b",\r\nc\n ', 1.5, None),
         (2, None, None, None),
@@ -53,3 +55,18 @@ def test_columns_by_position(spark, tmp_path):
 def test_a_folder_without_csv_files_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Expected CSV files"):
         read_csv(spark, str(tmp_path))
+
+
+def test_every_csv_file_is_read_and_no_backup(spark, tmp_path):
+    packers = {"a.csv": bytes, "b.CSV": bytes, "c.csv.gz": gzip.compress, "d.csv.deflate": zlib.compress}
+    for name, pack in {**packers, "a.csv.bak": bytes, "e.txt": bytes}.items():
+        (tmp_path / name).write_bytes(pack(f"Name\n{name}\n".encode()))
+    (tmp_path / "empty.csv").touch()
+    assert rows(read_csv(spark, str(tmp_path)).select("name")) == list(zip(packers))
+    assert rows(read_csv(spark, str(tmp_path), pattern="*.txt").select("name")) == [("e.txt",)]
+
+
+def test_inference_loses_no_value(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("Fits,Overflows,Day\n9223372036854775807,9223372036854775808,2021-02-30\n 1 ,1,\n")
+    loaded = read_csv(spark, str(tmp_path)).drop("source_file")
+    assert rows(loaded) == [(1, 1.0, None), (2**63 - 1, 2.0**63, "2021-02-30")]
