@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
@@ -15,13 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from statloom.functions.values import ColumnLike
 from statloom.operators.columns import others
-from statloom.operators.joins import join_back
-from statloom.plans.lineage import cut_lineage
 from statloom.plans.placement import as_schema, task_count
 
-PIECE_ROWS = 50_000
-MAX_WHOLE_GROUP_ROWS = 5_000_000
-
 TableFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -58,38 +53,39 @@ def expand_values(
     return df.select(*others(df, [column]), F.inline(rows_of(column)))
 
 
-def apply_to_groups(
-    df: DataFrame,
-    by: Sequence[str],
-    function: TableFunction,
-    schema: StructType | str,
-    combine: TableFunction | None = None,
-    max_rows: int | None = None,
-) -> DataFrame:
+def _keyed(df: DataFrame, by: Sequence[str], schema: StructType | str) -> tuple[StructType, Callable]:
+    """The layout of results under their group keys, and a function that puts a pandas table under a group's keys."""
+    types = {field.name: to_arrow_type(field.dataType) for field in as_schema(schema)}
+
+    def label(group: pa.Table | pa.RecordBatch, result: pd.DataFrame) -> pa.RecordBatch:
+        keys = {key: pa.repeat(group[key][0], len(result)) for key in by}
+        values = {name: pa.array(result[name], kind, from_pandas=True) for name, kind in types.items()}
+        return pa.record_batch(keys | values)
+
+    return StructType([*(df.schema[key] for key in by), *as_schema(schema)]).toNullable(), label
+
+
+def _without_keys(rows: pa.Table | pa.RecordBatch, by: Sequence[str]) -> pd.DataFrame:
+    return rows.drop_columns(list(by)).to_pandas(use_threads=False)
+
+
+def apply_to_groups(df: DataFrame, by: Sequence[str], function: TableFunction, schema: StructType | str) -> DataFrame:
     """Turn each group into a small table of ``schema`` and stack those tables under their group keys.
 
-    ``function`` gets the group's rows without the key columns. A group of more than ``max_rows`` rows is never put
-    into one task: it is dealt into pieces, ``function`` runs on each, and ``combine`` merges the stacked results of
-    the pieces into the group's result. Without ``combine`` the default limit is higher, and a group beyond it is
-    refused.
+    ``function`` always gets a whole group, without the key columns, so the largest group must fit into one task. For
+    groups of any size use :func:`fold_groups`.
     """
-    schema = as_schema(schema)
-    max_rows = max_rows or (PIECE_ROWS if combine else MAX_WHOLE_GROUP_ROWS)
-    sizes = df.groupBy(*by).agg(F.ceil(F.count("*") / max_rows).alias("_pieces"))
-    oversized = cut_lineage(sizes.filter(F.col("_pieces") > 1))
-    if oversized.isEmpty():
-        return _apply(df, by, function, schema)
-    if combine is None:
-        example = oversized.drop("_pieces").first().asDict()
-        raise ValueError(f"Group {example} has more than {max_rows} rows. Pass `combine`, or raise `max_rows`.")
-    # The source partition joins the hash so that identical rows spread too, and a retry deals them the same way.
-    draw = F.xxhash64(*df.columns, "_source")
-    sized = join_back(df.withColumn("_source", F.spark_partition_id()), oversized, by)
-    dealt = sized.withColumn("_piece", F.pmod(draw, "_pieces")).drop("_source", "_pieces")
-    results = cut_lineage(_apply(dealt, [*by, "_piece"], function, schema))
-    whole = results.filter(F.col("_piece").isNull()).drop("_piece")
-    partial = results.filter(F.col("_piece").isNotNull()).drop("_piece")
-    return whole.unionByName(_apply(partial, by, combine, schema))
+    layout, label = _keyed(df, by, schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(label(group, function(_without_keys(group, by))))
+
+    return df.repartition(task_count(df.sparkSession), *by).groupBy(*by).applyInArrow(run, layout)
+
+
+def as_table_function(function: Callable[[pd.DataFrame], Any], name: str) -> TableFunction:
+    """Let a function that gives one value give it as a table of one cell."""
+    return lambda rows: pd.DataFrame({name: [function(rows)]})
 
 
 def reduce_groups(
@@ -98,28 +94,41 @@ def reduce_groups(
     function: Callable[[pd.DataFrame], Any],
     result_type: DataType | str,
     name: str = "value",
-    combine: Callable[[pd.Series], Any] | None = None,
-    max_rows: int | None = None,
 ) -> DataFrame:
-    """:func:`apply_to_groups` for a function that gives one value; ``combine`` gets the values of the pieces."""
-
-    def tabulate(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({name: [function(rows)]})
-
-    def merge(pieces: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({name: [combine(pieces[name])]})
-
+    """:func:`apply_to_groups` for a function that gives one value."""
     schema = StructType([StructField(name, _as_type(result_type))])
-    return apply_to_groups(df, by, tabulate, schema, merge if combine else None, max_rows)
-
+    return apply_to_groups(df, by, as_table_function(function, name), schema)
 
-def _apply(df: DataFrame, by: Sequence[str], function: TableFunction, schema: StructType) -> DataFrame:
-    types = {field.name: to_arrow_type(field.dataType) for field in schema}
 
-    def run(group: pa.Table) -> pa.Table:
-        result = function(group.drop_columns(by).to_pandas(use_threads=False))
-        keys = {key: pa.repeat(group[key][0], len(result)) for key in by}
-        return pa.table(keys | {name: pa.array(result[name], kind, from_pandas=True) for name, kind in types.items()})
+def fold_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    summarise: TableFunction,
+    merge: TableFunction,
+    schema: StructType | str,
+    finish: TableFunction = pd.DataFrame,
+    result_schema: StructType | str | None = None,
+) -> DataFrame:
+    """Reduce groups of any size in three steps, of which the first runs before the shuffle.
 
-    output = StructType([*(df.schema[key] for key in by), *schema]).toNullable()
-    return df.repartition(task_count(df.sparkSession), *by).groupBy(*by).applyInArrow(run, output)
+    ``summarise`` turns some rows of a group into a small table of ``schema``. ``merge`` turns several such tables,
+    stacked, into one. ``finish`` turns the last of them into the result, which by default it is itself.
+    """
+    layout, label = _keyed(df, by, schema)
+    result_layout, label_result = _keyed(df, by, result_schema or schema)
+
+    def summarise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table([*(batch[key] for key in by), pa.array(range(len(batch)))], [*by, ""])
+            for rows in keys.group_by(by, use_threads=False).aggregate([("", "list")]).columns[-1]:
+                piece = batch.take(rows.values)
+                yield label(piece, summarise(_without_keys(piece, by)))
+
+    def merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = []
+        for batch in batches:
+            merged = [merge(pd.concat([*merged, _without_keys(batch, by)], ignore_index=True))]
+        yield label_result(batch, finish(merged[0]))
+
+    summaries = df.sortWithinPartitions(*by).mapInArrow(summarise_batches, layout)
+    return summaries.groupBy(*by).applyInArrow(merge_batches, result_layout)

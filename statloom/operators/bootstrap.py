@@ -23,7 +23,6 @@ from statloom.plans.lineage import cut_lineage
 from statloom.plans.passes import pack, unpack
 from statloom.plans.placement import as_schema, task_count
 
-EXACT_SIZE_ROWS = 256
 # Blocks are small, to share out the work, until a group has very many; then they grow up to a limit of memory.
 BLOCK_ROWS = 8_192
 MAX_BLOCK_VALUES = 200_000
@@ -52,9 +51,10 @@ def bootstrap_mean(
 ) -> DataFrame:
     """Bootstrap the mean of each group.
 
-    A small group is resampled at exactly its size. In a larger one each row is drawn a Poisson(1) number of times
-    (Hanley and MacGibbon 2006). That needs no agreement between rows, so the group is dealt into blocks and each block
-    adds its part to every replicate.
+    Each row is drawn a Poisson(1) number of times (Hanley and MacGibbon 2006), so a resample has the group's size on
+    average, and an empty one is left out. That needs no agreement between rows, so the group is dealt into blocks and
+    each block adds its part to every replicate. A resample's deviation is scaled by the root of its relative size, which
+    gives it the variance of a resample of exactly the group's size, however small the group.
     """
     counts = _keyed_counts(df, value, by, seed)
     for_speed = F.least(F.sum(F.least("n", F.lit(_COMMON_VALUE_ROWS))) / BLOCK_ROWS, F.lit(_BLOCKS_FOR_SPEED))
@@ -63,16 +63,12 @@ def bootstrap_mean(
     table = _poisson_table(replicates, np.random.default_rng(seed))
 
     def resample(block: pa.Table) -> pa.Table:
-        head = block.select(["_seed", "_block", "_blocks", "_origin"]).slice(0, 1).to_pylist()[0]
+        head = block.select(["_seed", "_block", "_origin"]).slice(0, 1).to_pylist()[0]
         present = block.select(["value", "n"]).drop_null().sort_by("value")
         # Counting from the group's smallest value keeps the digits of large values that lie close together.
         values, n = present["value"].to_numpy() - (head["_origin"] or 0.0), present["n"].to_numpy()
         rng = np.random.default_rng([head["_seed"], head["_block"]])
-        if head["_blocks"] == 1 and n.sum() <= EXACT_SIZE_ROWS:
-            drawn = [rng.choice(values.repeat(n), (replicates, n.sum())).sum(axis=1), np.full(replicates, n.sum())]
-        else:
-            drawn = _poisson_sums(values, n, table, rng)
-        sums = np.column_stack([[values @ n, n.sum()], drawn])
+        sums = np.column_stack([[values @ n, n.sum()], _poisson_sums(values, n, table, rng)])
         return block.select([*by, "_origin"]).slice(0, 1).append_column("sums", [[pack(sums)]])
 
     def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +78,7 @@ def bootstrap_mean(
         (totals, sizes), result = sums, [None] * 4
         if sizes[0]:
             origin, means = part["_origin"][0].as_py(), totals[sizes > 0] / sizes[sizes > 0]
+            means = means[0] + (means - means[0]) * np.sqrt(sizes[sizes > 0] / sizes[0])
             interval = origin + np.quantile(means[1:], [(1 - level) / 2, (1 + level) / 2])
             result = [origin + means[0], means[1:].std(ddof=1), *interval]
         figures = [pa.array([int(sizes[0])]), *(pa.array([figure], pa.float64()) for figure in result)]

@@ -74,6 +74,21 @@ def join(
     return joined.selectExpr(*map(left_output, left.columns), *map(quoted, right_names.values()))
 
 
+def salt_hot_keys(rows: DataFrame, table: DataFrame, pairs: Mapping[str, str]) -> tuple[DataFrame, DataFrame, str]:
+    """Both sides of a join with one more key, whose name is returned too.
+
+    It deals the rows of each hot key to several tasks, and repeats the table's rows for that key for each of them.
+    """
+    parts, salt = (spare_prefix(rows, table) + name for name in ("parts", "salt"))
+    split = rows.groupBy(*map(quoted, pairs)).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias(parts))
+    hot = F.broadcast(cut_lineage(split.filter(F.col(parts) > 1).orderBy(F.desc(parts)).limit(MAX_HOT_KEYS)))
+    n_parts = F.coalesce(parts, F.lit(1))
+    dealt = join(rows, hot, list(pairs), "left", match_nulls=True).withColumn(salt, F.spark_partition_id() % n_parts)
+    marked = join(table, hot, {theirs: ours for ours, theirs in pairs.items()}, "left", match_nulls=True)
+    repeated = marked.withColumn(salt, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.drop(parts), repeated.drop(parts).hint("merge"), salt
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -82,25 +97,28 @@ def lookup(
     suffixes: tuple[str, str] = ("_x", "_y"),
     match_nulls: bool = False,
     row_weight: int = 1,
+    is_scan: bool = False,
 ) -> DataFrame:
     """A ``left``, ``inner``, ``semi`` or ``anti`` :func:`join` of many rows, whose keys may be hot, to a narrow table.
 
-    The table is broadcast if its counted rows times ``row_weight`` allow it. Otherwise the rows of each hot key are
-    dealt to several tasks, and the table's rows for that key are repeated for each of them.
+    The table is broadcast if its counted rows times ``row_weight`` allow it; otherwise hot keys are salted. It is
+    computed once and stored, unless ``is_scan`` says that reading it again is as cheap.
     """
     if how in ("right", "full"):
         raise ValueError("A lookup cannot keep the unmatched rows of its table.")
-    pairs, table = key_pairs(rows, table, by), cut_lineage(table)
+    pairs, table = key_pairs(rows, table, by), table if is_scan else cut_lineage(table)
     if table.count() * row_weight <= BROADCAST_ROWS:
         return join(rows, F.broadcast(table), pairs, how, suffixes, match_nulls)
-    parts, salt = (spare_prefix(rows, table) + name for name in ("parts", "salt"))
-    split = rows.groupBy(*map(quoted, pairs)).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias(parts))
-    hot = F.broadcast(cut_lineage(split.filter(F.col(parts) > 1).orderBy(F.desc(parts)).limit(MAX_HOT_KEYS)))
-    n_parts = F.coalesce(parts, F.lit(1))
-    dealt = join(rows, hot, list(pairs), "left", match_nulls=True).withColumn(salt, F.spark_partition_id() % n_parts)
-    marked = join(table, hot, {theirs: ours for ours, theirs in pairs.items()}, "left", match_nulls=True)
-    repeated = marked.withColumn(salt, F.explode(F.sequence(F.lit(0), n_parts - 1))).drop(parts).hint("merge")
-    return join(dealt.drop(parts), repeated, {**pairs, salt: salt}, how, suffixes, match_nulls).drop(salt)
+    rows, table, salt = salt_hot_keys(rows, table, pairs)
+    return join(rows, table, {**pairs, salt: salt}, how, suffixes, match_nulls).drop(salt)
+
+
+def require_unique(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The table, after checking that no key occurs twice in it, so that a join to it cannot multiply rows."""
+    repeated = table.dropna(subset=list(by)).groupBy(*by).count().filter(F.col("count") > 1).select(*by).first()
+    if repeated:
+        raise ValueError(f"The key {repeated.asDict()} occurs more than once.")
+    return table
 
 
 def join_back(rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), row_weight: int = 1) -> DataFrame:
@@ -152,8 +170,10 @@ def join_audit(left: DataFrame, right: DataFrame, by: Keys = None) -> DataFrame:
     )
 
 
-def paired_differences(pairs: DataFrame, before: str, after: str, columns: Sequence[str]) -> DataFrame:
-    """Compare the like-named fields of two struct columns: one row per field and a last one, ``overall``.
+def paired_differences(
+    pairs: DataFrame, before: str, after: str, columns: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Compare the like-named fields of two struct columns: for each group, a row per field and one for ``overall``.
 
     ``n_pairs`` counts rows with both values, ``n_changed`` those that differ, and ``difference`` sums after minus
     before.
@@ -176,11 +196,14 @@ def paired_differences(pairs: DataFrame, before: str, after: str, columns: Seque
             for measure in ("n_pairs", "n_changed", "difference")
         ),
     )
-    return pairs.agg(F.array(*per_column).alias("results")).select(F.inline(F.concat("results", F.array(overall))))
+    results = pairs.groupBy(*per).agg(F.array(*per_column).alias("results"))
+    return results.select(*per, F.inline(F.concat("results", F.array(overall))))
 
 
-def table_difference(before: DataFrame, after: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """:func:`paired_differences` between two tables that hold one row per key."""
+def table_difference(
+    before: DataFrame, after: DataFrame, by: Sequence[str], columns: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`paired_differences` between two tables that hold one row per key, grouped by the key columns ``per``."""
     old = before.select(*by, F.struct(*columns).alias("before"))
     new = after.select(*by, F.struct(*columns).alias("after"))
-    return paired_differences(join(old, new, by), "before", "after", columns)
+    return paired_differences(join(old, new, by), "before", "after", columns, per)

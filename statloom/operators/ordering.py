@@ -6,8 +6,9 @@ An ``order`` is a list of names or sort expressions such as ``F.desc_nulls_last(
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +27,16 @@ def missing_last(order: Sequence[ColumnLike]) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
 
 
-def _sorted_slices(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
+def _sorted(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
     # The source partition breaks remaining ties, so even a flood of identical rows is cut into several slices.
     ordered = df.withColumn(_SOURCE, F.spark_partition_id()).orderBy(*by, *missing_last(order), _SOURCE)
     marked = ordered.withColumns({_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})
+    return marked.drop(_SOURCE)
+
+
+def _sorted_slices(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
     # Slice borders come from a sample, so they must be fixed before two branches of a plan rely on them.
-    return cut_lineage(marked.drop(_SOURCE))
+    return cut_lineage(_sorted(df, order, by))
 
 
 def _is_one_slice(slices: DataFrame) -> bool:
@@ -50,7 +55,7 @@ def with_position(
     slices = _sorted_slices(df, order, by)
     if _is_one_slice(slices):
         group = Window.partitionBy(_SLICE, *by)
-        numbered = slices.withColumn(name, F.row_number().over(group.orderBy(_SEQUENCE)).cast("bigint"))
+        numbered = slices.coalesce(1).withColumn(name, F.row_number().over(group.orderBy(_SEQUENCE)).cast("bigint"))
         return (numbered.withColumn(size, F.count("*").over(group)) if size else numbered).drop(_SLICE, _SEQUENCE)
     offsets = (
         slices.groupBy(_SLICE, *by)
@@ -66,30 +71,57 @@ def with_position(
     return join_back(slices, offsets, [_SLICE, *by]).select(*map(quoted, df.columns), *added)
 
 
+def with_positions(df: DataFrame, order: Sequence[ColumnLike], groupings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Number the rows by one order in several ways, with a single sort. Each new column's name maps to its groups."""
+    marked = _sorted(df, order, ())
+    for name, by in groupings.items():
+        regrouped = marked.sortWithinPartitions(*by, _SEQUENCE) if by else marked
+        marked = regrouped.withColumn(name, F.monotonically_increasing_id() if by else F.col(_SEQUENCE))
+    numbered = slices = cut_lineage(marked)
+    for name, by in groupings.items():
+        runs = slices.groupBy(_SLICE, *by).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+        shifts = runs.select(_SLICE, *by, (_before("_rows", by) - F.col("_first") + 1).alias("_shift"))
+        shifted = join_back(numbered, shifts, [_SLICE, *by])
+        numbered = shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
+    return numbered.drop(_SLICE, _SEQUENCE)
+
+
+def _sum_along_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Running sums of the fields of a struct. A window could not know that the rows already lie in order."""
+    carried = {}
+    for batch in batches:
+        sums = {field.name: batch.field(field.name).to_numpy().cumsum() + carried.get(field.name, 0) for field in batch.type}
+        carried = {name: values[-1] for name, values in sums.items()}
+        yield pa.StructArray.from_arrays(list(sums.values()), list(sums))
+
+
 def running_totals(
     df: DataFrame, amounts: Sequence[str], order: Sequence[ColumnLike], by: Sequence[str] = ()
 ) -> DataFrame:
     """For each non-null amount add ``<amount>_through``, its sum up to and with the row, and ``<amount>_total``."""
     slices = _sorted_slices(df, order, by)
-    whole_slice = Window.partitionBy(_SLICE, *by)
-    so_far = whole_slice.orderBy(_SEQUENCE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if _is_one_slice(slices):
+        whole_slice = Window.partitionBy(_SLICE, *by)
+        so_far = whole_slice.orderBy(_SEQUENCE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         through = [F.sum(amount).over(so_far).alias(f"{amount}_through") for amount in amounts]
         totals = [F.sum(amount).over(whole_slice).alias(f"{amount}_total") for amount in amounts]
-        return slices.select(*df.columns, *through, *totals)
-    offsets = (
-        slices.groupBy(_SLICE, *by)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            _SLICE,
-            *by,
-            *(_before(amount, by).alias(f"_{amount}_before") for amount in amounts),
-            *(F.sum(amount).over(Window.partitionBy(*by)).alias(f"{amount}_total") for amount in amounts),
-        )
+        return slices.coalesce(1).select(*df.columns, *through, *totals)
+    # A group's shift adds what earlier slices hold of it, and takes off the groups before it in this slice.
+    along_group, along_slice = Window.partitionBy(*by).orderBy(_SLICE), Window.partitionBy(_SLICE).orderBy(_SEQUENCE)
+    runs = slices.groupBy(_SLICE, *by).agg(F.min(_SEQUENCE).alias(_SEQUENCE), *(F.sum(a).alias(a) for a in amounts))
+    offsets = runs.select(
+        _SLICE,
+        *by,
+        *((F.sum(a).over(along_group) - F.sum(a).over(along_slice)).alias(f"_{a}_shift") for a in amounts),
+        *(F.sum(amount).over(Window.partitionBy(*by)).alias(f"{amount}_total") for amount in amounts),
     )
-    return join_back(slices, offsets, [_SLICE, *by]).select(
+    kinds = runs.select(*amounts).schema
+    # Marked so that no later filter is moved before the sums.
+    accumulate = F.arrow_udf(_sum_along_slice, kinds).asNondeterministic()
+    summed = slices.withColumn("_sums", accumulate(F.struct(*amounts).cast(kinds)))
+    return join_back(summed, offsets, [_SLICE, *by]).select(
         *df.columns,
-        *((F.col(f"_{amount}_before") + F.sum(amount).over(so_far)).alias(f"{amount}_through") for amount in amounts),
+        *((F.col("_sums")[amount] + F.col(f"_{amount}_shift")).alias(f"{amount}_through") for amount in amounts),
         *(f"{amount}_total" for amount in amounts),
     )
 
@@ -99,13 +131,18 @@ def report_rank(*order: ColumnLike, by: Sequence[str] = ()) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*missing_last(order)))
 
 
-def row_range(df: DataFrame, order: Sequence[ColumnLike], first: int, last: int) -> DataFrame:
-    """Rows ``first`` to ``last`` of the ordered table, both included. Places count from 1, or from -1 at the end."""
+def row_range(df: DataFrame, order: Sequence[ColumnLike], first: int, last: int, name: str | None = None) -> DataFrame:
+    """Rows ``first`` to ``last`` of the ordered table, both included. Places count from 1, or from -1 at the end.
+
+    If ``name`` is given, a column of that name holds each row's place in the whole table.
+    """
+    place = name or _PLACE
     if 0 < first <= last <= MAX_MERGED_ROWS:
-        return df.orderBy(*missing_last(order)).limit(last).offset(first - 1)
-    start, end = (F.lit(place) if place >= 0 else F.col("_count") + place + 1 for place in (first, last))
-    numbered = with_position(df, order, name=_PLACE, size="_count")
-    return numbered.filter(F.col(_PLACE).between(start, end)).drop(_PLACE, "_count")
+        leading = df.orderBy(*missing_last(order)).limit(last).withColumn(place, report_rank(*order).cast("bigint"))
+        return leading.offset(first - 1).drop(_PLACE)
+    start, end = (F.lit(border) if border >= 0 else F.col("_count") + border + 1 for border in (first, last))
+    numbered = with_position(df, order, name=place, size="_count")
+    return numbered.filter(F.col(place).between(start, end)).drop(_PLACE, "_count")
 
 
 def first_rows(df: DataFrame, order: Sequence[ColumnLike], n: int) -> DataFrame:
@@ -146,11 +183,15 @@ def with_previous(
 
 
 def bind_columns(
-    left: DataFrame, right: DataFrame, left_order: Sequence[ColumnLike], right_order: Sequence[ColumnLike]
+    left: DataFrame,
+    right: DataFrame,
+    left_order: Sequence[ColumnLike],
+    right_order: Sequence[ColumnLike],
+    name: str = "place",
 ) -> DataFrame:
-    """Put two equally long tables side by side, each in its own order."""
-    left, right = with_position(left, left_order, name=_PLACE), with_position(right, right_order, name=_PLACE)
+    """Put two equally long tables side by side, each in its own order, after a column that numbers the rows."""
+    left, right = with_position(left, left_order, name=name), with_position(right, right_order, name=name)
     n_left, n_right = left.count(), right.count()
     if n_left != n_right:
         raise ValueError(f"Cannot put {n_left} rows beside {n_right}.")
-    return join(left, right, _PLACE).drop(_PLACE)
+    return join(left.select(name, *map(quoted, left.columns[:-1])), right, name)

@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.numeric import grid_point, steps
 from statloom.functions.probability import t_multiplier
 from statloom.functions.values import ColumnLike, nan_to_null
-from statloom.operators.joins import join, join_back
-from statloom.operators.ordering import with_position
+from statloom.operators.apply import apply_to_groups
+from statloom.operators.joins import join_back
 from statloom.plans.lineage import cut_lineage
-from statloom.plans.placement import task_count
+
+# A cell of x is at most this share of the interquartile range wide, or of its distance from the median if that is more.
+CELL_WIDTH = 1 / 16_384
+_CELL_MOMENTS = {
+    "n": "count(*)",
+    "low": "min(x)",
+    "high": "max(x)",
+    "x": "avg(x)",
+    "y": "avg(y)",
+    "x_variance": "var_pop(x)",
+    "y_variance": "var_pop(y)",
+    "covariance": "covar_pop(x, y)",
+}
 
 
 def _complete_pairs(df: DataFrame, x: ColumnLike, y: ColumnLike, by: Sequence[str]) -> DataFrame:
@@ -60,90 +75,53 @@ def loess(
     """Local quadratic regression with tricube weights on the nearest share ``span`` of a group's rows.
 
     Columns: ``step``, ``x``, ``fit``, ``std_error``; the last two are null where fewer than three different x have
-    weight. The fit is exact. The error's scale comes from residuals about the curve drawn through the grid.
+    weight. The error's scale comes from residuals about the curve drawn through the grid. All rows are pooled into fine
+    cells of x, whose number grows only with the logarithm of the range, and the curve is fitted to the cells' moments.
+    That places the edge of a neighbourhood to within one cell, and exactly where cells hold up to three rows.
     """
     if not 0 < span <= 1:
         raise ValueError(f"The span is a share of the rows, not {span}.")
     pairs = cut_lineage(_complete_pairs(df, x, y, by))
-    # Rows with equal x act as one weighted row.
-    pooled = (
-        pairs.groupBy(*by, "x")
-        .agg(F.count("*").alias("n"), F.avg("y").alias("y"), F.var_pop("y").alias("scatter"))
-        .repartition(task_count(df.sparkSession), *by, "x")
-    )
-    curve = cut_lineage(_local_quadratics(pooled, _neighbourhoods(pairs, by, points, span), by, points))
-    return join_back(curve, _residual_scale(pooled, curve, by, points), by).select(
-        *by, "step", F.col("centre").alias("x"), "fit", F.expr("sqrt(leverage) * sigma").alias("std_error")
+    quartiles = pairs.groupBy(*by).agg(F.percentile_approx("x", [0.0, 0.25, 0.5, 0.75, 1.0]).alias("q"))
+    scale = "coalesce(nullif(q[3] - q[1], 0), nullif(q[4] - q[0], 0) * 1e-6, 1) AS scale"
+    cells = (
+        join_back(pairs, quartiles.selectExpr(*by, "q[2] AS middle", scale), by)
+        .groupBy(*by, F.floor(F.expr("asinh((x - middle) / scale)") / CELL_WIDTH).alias("cell"))
+        .agg(*(F.expr(formula).alias(name) for name, formula in _CELL_MOMENTS.items()))
     )
+    fit = partial(_fit_cells, points=points, span=span)
+    schema = "step int, x double, fit double, std_error double"
+    return apply_to_groups(cells.withColumn("_all", F.lit(True)), [*by, "_all"], fit, schema).drop("_all")
 
 
-def _neighbourhoods(pairs: DataFrame, by: Sequence[str], points: int, span: float) -> DataFrame:
-    """Per group, a ``grid`` list of each centre with the distance to its k-th nearest row.
+def _stand_ins(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Each cell as its lowest row, its highest, and the rest at their mean, all on the cell's own line.
 
-    The k nearest rows are neighbours in sorted order, so that distance is the least reach of any run of k rows.
+    Gives their x, y and row counts, and the summed squares of y about those lines.
     """
-    ranked = with_position(pairs.drop("y"), ["x"], by, size="n")
-    k = F.greatest(F.floor(F.col("n") * span), F.lit(1))
-    starts = ranked.filter(F.col("position") <= F.col("n") - k + 1).select(*by, "position", F.col("x").alias("start"))
-    ends = ranked.filter(F.col("position") >= k).select(
-        *by, (F.col("position") - k + 1).alias("position"), F.col("x").alias("end")
-    )
-    runs = join(starts, ends, [*by, "position"], match_nulls=True).drop("position")
-    ranges = pairs.groupBy(*by).agg(F.min("x").alias("low"), F.max("x").alias("high"))
-    return (
-        join_back(runs, ranges, by)
-        .withColumn("step", F.explode(steps(points)))
-        .withColumn("centre", grid_point("low", "high", "step", points))
-        .groupBy(*by, "step", "centre")
-        .agg(F.expr("min(greatest(centre - start, end - centre))").alias("reach"))
-        .groupBy(*by)
-        .agg(F.collect_list(F.struct("step", "centre", "reach")).alias("grid"))
-    )
-
-
-def _local_quadratics(pooled: DataFrame, grids: DataFrame, by: Sequence[str], points: int) -> DataFrame:
-    """The ``fit`` at each centre and the summed squares of the multipliers of y behind it, its ``leverage``."""
-
-    def moment(term: str, power: int) -> str:
-        return f"sum({term}{' * u' * power})"
-
-    sums = {
-        "support": "count_if(w > 0)",
-        **{f"s{power}": moment("n * w", power) for power in range(5)},
-        **{f"q{power}": moment("n * w * w", power) for power in range(5)},
-        **{f"t{power}": moment("n * w * y", power) for power in range(3)},
-    }
-    # (a, b, c) / determinant is the first row of the inverse of the 3 x 3 moment matrix.
-    cofactors = {"a": "s2 * s4 - s3 * s3", "b": "s2 * s3 - s1 * s4", "c": "s1 * s3 - s2 * s2"}
-    squares = "a * a * q0 + 2 * a * b * q1 + (b * b + 2 * a * c) * q2 + 2 * b * c * q3 + c * c * q4"
-    return (
-        join_back(pooled, grids, by, row_weight=points)
-        .select(*by, "x", "n", "y", F.inline("grid"))
-        .withColumn("u", F.expr("CASE WHEN abs(x - centre) < reach THEN (x - centre) / reach END"))
-        .withColumn("taper", F.expr("1 - abs(u * u * u)"))
-        .withColumn("w", F.expr("taper * taper * taper"))
-        .groupBy(*by, "step", "centre")
-        .agg(*(F.expr(formula).alias(name) for name, formula in sums.items()))
-        .withColumns({name: F.expr(formula) for name, formula in cofactors.items()})
-        .withColumn("determinant", F.expr("CASE WHEN support >= 3 THEN nullif(a * s0 + b * s1 + c * s2, 0) END"))
-        .withColumn("fit", F.expr("(a * t0 + b * t1 + c * t2) / determinant"))
-        .select(*by, "step", "centre", "fit", F.expr(f"abs({squares}) / determinant / determinant").alias("leverage"))
-    )
-
-
-def _residual_scale(pooled: DataFrame, curve: DataFrame, by: Sequence[str], points: int) -> DataFrame:
-    """Per group ``sigma``, the root mean squared residual about the straight segments between grid points."""
-    curves = curve.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct("step", "fit"))).fit.alias("fits"),
-        F.min("centre").alias("low"),
-        F.max("centre").alias("high"),
-    )
-    return (
-        join_back(pooled, curves, by, row_weight=points)
-        .withColumn("place", F.expr(f"try_divide(x - low, high - low) * {points - 1}"))
-        .withColumn("segment", F.expr(f"int(least(floor(place), {points - 2}))"))
-        .withColumns({"left": F.expr("get(fits, segment)"), "right": F.expr("get(fits, segment + 1)")})
-        .withColumn("miss", F.expr("y - coalesce(left + (right - left) * (place - segment), left, right, y)"))
-        .groupBy(*by)
-        .agg(F.expr("sqrt(sum(n * (scatter + miss * miss)) / sum(n))").alias("sigma"))
-    )
+    is_wide = cells.high > cells.low
+    slope = (cells.covariance / cells.x_variance).where(is_wide & (cells.x_variance > 0), 0)
+    n_inner = (cells.n - 2).where(is_wide, 0)
+    inner = (cells.x + (2 * cells.x - cells.low - cells.high) / n_inner.clip(lower=1)).clip(cells.low, cells.high)
+    x, counts = np.array([cells.low, inner, cells.high]), np.array([cells.n.where(~is_wide, 1), n_inner, is_wide])
+    y = cells.y.to_numpy() + slope.to_numpy() * (x - cells.x.to_numpy())
+    scatter = cells.n @ (cells.y_variance - slope * cells.covariance).clip(lower=0)
+    return x[counts > 0], y[counts > 0], counts[counts > 0], scatter
+
+
+def _fit_cells(cells: pd.DataFrame, points: int, span: float) -> pd.DataFrame:
+    x, y, counts, scatter = _stand_ins(cells.sort_values("cell"))
+    centres, (fits, leverages) = np.linspace(x.min(), x.max(), points), np.full((2, points), np.nan)
+    for step, centre in enumerate(centres):
+        nearest = np.argsort(np.abs(x - centre), kind="stable")
+        reach = abs(x[nearest[np.searchsorted(counts[nearest].cumsum(), max(int(counts.sum() * span), 1))]] - centre)
+        near = np.abs(x - centre) < reach
+        if len(np.unique(x[near])) >= 3:
+            powers = np.vander((x[near] - centre) / reach, 3, increasing=True)
+            weights = (1 - np.abs(powers[:, 1]) ** 3) ** 3
+            multipliers = weights * (powers @ np.linalg.pinv(powers.T * (weights * counts[near]) @ powers)[0])
+            fits[step], leverages[step] = counts[near] * multipliers @ y[near], counts[near] @ np.square(multipliers)
+    known = ~np.isnan(fits)
+    misses = y - np.interp(x, centres[known], fits[known]) if known.any() else 0 * y
+    variance = (scatter + counts @ np.square(misses)) / counts.sum()
+    return pd.DataFrame({"step": range(points), "x": centres, "fit": fits, "std_error": np.sqrt(leverages * variance)})

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions import geometry as G
+from statloom.functions.values import all_of
 from statloom.operators.columns import others
+from statloom.operators.joins import salt_hot_keys
 from statloom.plans.lineage import cut_lineage
 
 BROADCAST_EDGES = 1_000_000
@@ -44,10 +46,20 @@ def join_within(points: DataFrame, areas: DataFrame, how: str = "left") -> DataF
     if point_crs != area_crs and not areas.isEmpty():
         raise ValueError(f"The coordinate systems differ: points are in {point_crs}, areas in {area_crs}.")
     width = _cell_width(areas)
-    location = F.col("point")
-    same_cell = (F.floor(location.x / width) == F.col("_column")) & (F.floor(location.y / width) == F.col("_row"))
-    joined = points.join(_cells(areas, width), same_cell & G.strictly_contains("_edges", location), how)
-    return joined.drop("_column", "_row", "_edges")
+    cells, location = _cells(areas, width), F.col("point")
+    n_edges = cells.agg(F.sum(F.array_size(G.vertices("_edges")) + F.array_size(F.flatten("_edges")))).first()[0]
+    points = points.withColumns({"_across": F.floor(location.x / width), "_up": F.floor(location.y / width)})
+    keys = {"_across": "_column", "_up": "_row"}
+    if (n_edges or 0) <= BROADCAST_EDGES:
+        cells = F.broadcast(cells)
+    elif points.isStreaming:
+        cells = cells.hint("merge")
+    else:
+        points, cells, salt = salt_hot_keys(points, cells, keys)
+        cells, keys[salt] = cells.withColumnRenamed(salt, "_part"), "_part"
+    same_cell = all_of(*(F.col(ours) == F.col(theirs) for ours, theirs in keys.items()))
+    joined = points.join(cells, same_cell & G.strictly_contains("_edges", location), how)
+    return joined.drop(*keys, *keys.values(), "_edges")
 
 
 def rate_by_area(
@@ -94,12 +106,10 @@ def _cells(areas: DataFrame, width: float) -> DataFrame:
     def edges_where(keep) -> Column:
         return G.map_rings("_edges", lambda ring: F.filter(ring, keep))
 
-    cells = cut_lineage(
+    return cut_lineage(
         areas.select(*others(areas, ["crs", "geometry"]), G.as_edges("geometry").alias("_edges"))
         .withColumn("_row", cells_spanning("y0", "y1"))
         .withColumn("_edges", edges_where(lambda edge: F.col("_row").between(cell(edge.y0), cell(edge.y1))))
         .withColumn("_column", cells_spanning("x0", "x1"))
         .withColumn("_edges", edges_where(lambda edge: F.col("_column") <= cell(F.greatest(edge.x0, edge.x1))))
     )
-    n_edges = cells.agg(F.sum(F.array_size(G.vertices("_edges")) + F.array_size(F.flatten("_edges")))).first()[0]
-    return F.broadcast(cells) if (n_edges or 0) <= BROADCAST_EDGES else cells.hint("merge")

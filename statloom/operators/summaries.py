@@ -156,3 +156,24 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         .join(numbers, "place", "left")
         .drop("place")
     )
+
+
+def load_report(df: DataFrame) -> DataFrame:
+    """What a reader made of each column: its type, missing and present values, and their mean or total length."""
+
+    def describe(position: int, field: StructField) -> Column:
+        column, is_number = F.col(quoted(field.name)), isinstance(field.dataType, NumericType)
+        n_chars = F.coalesce(F.sum(F.length(column.cast("string"))), F.lit(0))
+        figures = {
+            "column_name": F.lit(field.name),
+            "position": F.lit(position),
+            "inferred_type": F.lit(field.dataType.simpleString()),
+            "n_missing": F.count("*") - F.count(column),
+            "n_present": F.count(column),
+            "mean_value": (F.avg(column) if is_number else F.lit(None)).cast("double"),
+            "n_chars": (F.lit(None) if is_number else n_chars).cast("bigint"),
+        }
+        return F.struct(*(value.alias(name) for name, value in figures.items()))
+
+    columns = F.array(*(describe(position, field) for position, field in enumerate(df.schema, start=1)))
+    return df.agg(columns.alias("columns")).select(F.inline("columns"))

@@ -6,9 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from statloom.jobs.flights.delays import delay_moments, pool_moments
+from statloom.jobs.flights.delays import delay_moments
 from statloom.operators import apply
-from tests.support import evaluate, frame, rows
+from tests.support import evaluate, frame, rows, settings
 
 
 def test_missing_values_never_reach_the_function(spark):
@@ -23,6 +23,16 @@ def test_values_expand_into_rows(spark):
     assert rows(words) == [(1, 0, "a"), (1, 1, "b")]
 
 
+def pool_moments(pieces: pd.DataFrame) -> pd.DataFrame:
+    pooled = []
+    for measure, parts in pieces.groupby("measure"):
+        n = parts.n.sum()
+        mean = (parts.n * parts.mean_value).sum() / n if n else math.nan
+        squares = ((parts.n - 1) * parts.sd_value**2).sum() + (parts.n * (parts.mean_value - mean) ** 2).sum()
+        pooled.append((measure, n, mean, math.sqrt(squares / (n - 1)) if n > 1 else math.nan))
+    return pd.DataFrame(pooled, columns=pieces.columns)
+
+
 @pytest.fixture(scope="module")
 def routes(spark):
     return spark.range(3_000, numPartitions=6).select(
@@ -32,18 +42,21 @@ def routes(spark):
     )
 
 
-def test_a_hot_group_is_split_and_combined_to_the_same_result(routes):
+@pytest.mark.parametrize("batch_rows", [30, 10_000])
+def test_folding_pieces_gives_the_result_of_whole_groups(spark, routes, batch_rows):
     schema = "measure string, n long, mean_value double, sd_value double"
-    whole, pieced = (
-        frame(apply.apply_to_groups(routes, ["route"], delay_moments, schema, pool_moments, limit), "route", "measure")
-        for limit in (10_000, 200)
-    )
+    whole = frame(apply.apply_to_groups(routes, ["route"], delay_moments, schema), "route", "measure")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        folded = frame(apply.fold_groups(routes, ["route"], delay_moments, pool_moments, schema), "route", "measure")
     assert len(whole) == 24
-    pd.testing.assert_frame_equal(whole, pieced)
-    largest_piece = apply.reduce_groups(routes, ["route"], len, "long", combine=max, max_rows=200)
-    assert frame(largest_piece).value.max() < 260
+    pd.testing.assert_frame_equal(whole, folded)
+
+
+def test_folding_never_gathers_a_hot_group(routes):
+    largest = apply.fold_groups(routes, ["route"], apply.as_table_function(len, "n"), lambda n: n.nlargest(1, "n"), "n long")
+    assert frame(largest).n.max() < 200
 
 
-def test_a_hot_group_is_refused_without_a_way_to_combine(routes):
-    with pytest.raises(ValueError, match="hot"):
-        apply.reduce_groups(routes, ["route"], len, "long", max_rows=500)
+def test_a_whole_group_arrives_whole_at_any_size(spark):
+    groups = spark.range(80_010).select((F.col("id") < 10).alias("is_small"), "id")
+    assert rows(apply.reduce_groups(groups, ["is_small"], len, "long")) == [(False, 80_000), (True, 10)]

@@ -72,7 +72,7 @@ def test_previous_rows_and_binding(spark, df, table, any_slicing):
     np.testing.assert_array_equal(shifted.previous_w, table.groupby("g", dropna=False).w.shift())
     assert rows(
         ordering.bind_columns(spark.range(3), spark.range(3), ["id"], [F.desc("id")])
-    ) == [(0, 2), (1, 1), (2, 0)]
+    ) == [(1, 0, 2), (2, 1, 1), (3, 2, 0)]
     with pytest.raises(ValueError, match="3 rows beside 4"):
         ordering.bind_columns(spark.range(3), spark.range(4), ["id"], ["id"])
 

@@ -87,6 +87,17 @@ def test_joining_back_splits_a_hot_key_when_the_summary_is_large(spark):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_lookup_salts_hot_keys_without_adaptive_execution(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 250)
+    facts = spark.range(6_000, numPartitions=8).withColumn("k", F.expr("if(id % 3 = 0, 0, nullif(id, 7))"))
+    table = spark.range(0, 6_000, 2).selectExpr("id AS code", "-id AS _salt")
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}):
+        joined = joins.lookup(facts, table, {"k": "code"}, how, row_weight=1_000)
+        assert rows(joined) == rows(joins.join(facts, table, {"k": "code"}, how))
+        assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_200
+
+
 def test_table_difference(spark):
     before = spark.createDataFrame([(1, 5, 1), (2, 5, None), (3, 9, 9)], "k int, a int, b int")
     after = spark.createDataFrame([(1, 7, 1), (2, 4, 3)], "k int, a int, b int")

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -89,9 +90,14 @@ def _close(found, expected) -> bool:
     return found == expected
 
 
+def _kind(data_type: pa.DataType) -> str:
+    return "nested" if pa.types.is_nested(data_type) else str(data_type)
+
+
 def assert_same_table(df: DataFrame, expected: pa.Table) -> None:
     found = df.toArrow()
     assert found.column_names == expected.column_names
+    assert [_kind(field.type) for field in found.schema] == [_kind(field.type) for field in expected.schema]
     assert len(found) == len(expected)
     both = (
         sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key) for table in (found, expected)
@@ -104,6 +110,15 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all tables that are checkpointed meanwhile."""
+    plans, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    with patch.object(kind, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df)):
+        yield plans
+
+
 def brute_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
