@@ -4,6 +4,7 @@ from statloom.jobs.health.linear_models import (
     diabetes_baseline_logit,
     diabetes_logistic,
     diabetes_logistic_coefficients,
+    diabetes_logistic_curves,
     diabetes_logistic_importance,
     diabetes_logistic_report,
     diabetes_partial_dependence,
@@ -30,6 +31,7 @@ from statloom.jobs.health.risk_score import (
 from statloom.jobs.health.study import health_feature_names, health_features, health_split
 from statloom.jobs.health.tree_models import (
     diabetes_answer_importance,
+    diabetes_classifier_comparison,
     diabetes_forest,
     diabetes_forest_ablation,
     diabetes_lifestyle_extremes,
@@ -43,6 +45,7 @@ __all__ = [
     "bmi_net_regression",
     "diabetes_answer_importance",
     "diabetes_baseline_logit",
+    "diabetes_classifier_comparison",
     "diabetes_deep_net",
     "diabetes_deep_net_correlations",
     "diabetes_deep_net_report",
@@ -52,6 +55,7 @@ __all__ = [
     "diabetes_lifestyle_report",
     "diabetes_logistic",
     "diabetes_logistic_coefficients",
+    "diabetes_logistic_curves",
     "diabetes_logistic_importance",
     "diabetes_logistic_report",
     "diabetes_net_sweep",

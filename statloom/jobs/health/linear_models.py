@@ -13,11 +13,12 @@ from statloom.models.classifiers import CalibratedModel, fit_calibrated_svm, fit
 from statloom.models.explain import partial_dependence, rank_coefficients, roll_up_coefficients
 from statloom.models.features import prediction
 from statloom.models.linear import LinearModel
-from statloom.models.metrics import accuracy
+from statloom.models.metrics import accuracy, auc_value, roc_auc, roc_curve
 from statloom.models.permutation import permutation_importance
 from statloom.operators.cleaning import stack_rows
 from statloom.operators.quantiles import trimmed_range
 from statloom.operators.reshape import pivot_longer
+from statloom.plans.lineage import cut_lineage
 
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 GRID_POINTS = 50
@@ -43,11 +44,15 @@ def diabetes_baseline_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_risk(encoded: DataFrame, model: LinearModel) -> DataFrame:
+    return cut_lineage(encoded.select(KEY, LABEL, "is_test", inverse_logit(prediction(model.predict)).alias("probability")))
+
+
 def _logistic_scores(study: Study, model: LinearModel) -> DataFrame:
-    scored = study.encoded().withColumn("probability", inverse_logit(prediction(model.predict)))
-    scores = score_table(scored, "probability", F.col("probability") >= 0.5)
-    (share_right,) = scores.filter("is_test").agg(accuracy(LABEL, "predicted")).first()
-    return scores.withColumn("test_accuracy", double(share_right))
+    scores = _with_risk(study.encoded(), model)
+    area, share_right = roc_auc(scores.filter("is_test"), LABEL, "probability", cutoff=0.5).first()
+    predicted = (F.col("probability") >= 0.5).cast("int")
+    return scores.withColumns({"predicted": predicted, "test_auc": double(area), "test_accuracy": double(share_right)})
 
 
 def diabetes_logistic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -64,6 +69,14 @@ def diabetes_logistic_report(spark: SparkSession, data_dir: str, seed: int = 0)
     return tables | {"coefficients": rank_coefficients(spark, study.encoder, model)}
 
 
+def diabetes_logistic_curves(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The logistic model's ROC and precision-recall curves, with a point for every different test probability."""
+    study = Study.classic(spark, data_dir, seed)
+    test = _with_risk(study.test.rows, fit_logistic(study.train))
+    curves = roc_curve(test, LABEL, "probability").withColumnRenamed("score", "threshold")
+    return curves.withColumn("test_auc", double(auc_value(test, LABEL, "probability")))
+
+
 def diabetes_logistic_coefficients(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The logistic model's coefficients, ranked by absolute size."""
     study = Study.classic(spark, data_dir, seed)

@@ -87,7 +87,7 @@ def fit_logits(train: DataFrame, key: str, label: str, designs: Mapping[str, Seq
 
 
 def _fit_penalised(train: Examples, loss: Loss, penalty: np.ndarray) -> LinearModel:
-    with train.blocks() as blocks:
+    with train.blocks_in_place() as blocks:
         (solution,) = minimise(blocks, [Problem(lambda block: (block[:, 1:], block[:, 0]), loss, penalty)])
     return _as_model(train.names, solution)
 
@@ -137,7 +137,7 @@ def fit_calibrated_svm(train: Examples, fold: Column, folds: int, penalty: float
     def class_counts(block: np.ndarray) -> np.ndarray:
         return np.bincount((2 * (block[:, -1] - 1) + block[:, 0]).astype(int), minlength=2 * folds).reshape(folds, 2)
 
-    with train.blocks(fold) as blocks:
+    with train.blocks_in_place(fold) as blocks:
         svms = [_as_model(train.names, found) for found in minimise(blocks, list(map(margin_problem, numbers)))]
         counts = blocks.summarise(class_counts)
         curves = minimise(blocks, [curve_problem(n, svm, *count) for n, svm, count in zip(numbers, svms, counts)])

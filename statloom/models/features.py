@@ -18,7 +18,7 @@ from statloom.operators.joins import join_back
 from statloom.operators.quantiles import describe
 from statloom.operators.reshape import MAX_LEVELS, pivot_longer
 from statloom.operators.summaries import count_by
-from statloom.plans.passes import RowBlocks, as_matrix
+from statloom.plans.passes import Blocks, RowBlocks, as_matrix
 from statloom.plans.placement import small_table
 
 FEATURES = "features"
@@ -37,20 +37,31 @@ class Examples:
     names: Sequence[str]
     n_rows: int
 
-    def blocks(self, *extra: Column) -> RowBlocks:
-        """Cached matrices whose columns are the label, the features and then any ``extra`` columns."""
+    def _columns(self, extra: Sequence[Column]) -> list[Column | str]:
         if not self.n_rows:
             raise ValueError("There are no rows to train on.")
-        return RowBlocks(self.rows, self.key, [self.label, FEATURES, *extra], self.n_rows)
+        return [self.label, FEATURES, *extra]
+
+    def blocks(self, *extra: Column) -> RowBlocks:
+        """Random shares of the rows as cached matrices of the label, the features and then any ``extra`` columns."""
+        return RowBlocks(self.rows, self.key, self._columns(extra), self.n_rows)
+
+    def blocks_in_place(self, *extra: Column) -> Blocks:
+        """The same columns without a shuffle, for models that only add up over rows."""
+        return Blocks.where_they_lie(self.rows.select(*self._columns(extra)))
+
 
+def prediction(predict: Callable[[np.ndarray], np.ndarray], once: bool = False) -> Column:
+    """The scores that a function of a matrix gives to the ``features`` column, in Arrow batches.
 
-def prediction(predict: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """The scores that a function of a matrix gives to the ``features`` column, in Arrow batches."""
+    With ``once``, Spark may not repeat a costly function in order to apply a later filter on the scores early.
+    """
 
     def score(vectors: pa.Array) -> pa.Array:
         return pa.array(np.round(predict(as_matrix(vectors)), SCORE_DIGITS))
 
-    return F.arrow_udf(score, "double")(FEATURES)
+    function = F.arrow_udf(score, "double")
+    return (function.asNondeterministic() if once else function)(FEATURES)
 
 
 @dataclass(frozen=True)

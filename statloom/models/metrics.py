@@ -93,11 +93,19 @@ def _by_falling_score(df: DataFrame, label: str, score: ColumnLike, by: Sequence
     return running_totals(counts, ["point", "positive", "negative"], [F.desc("score")], by)
 
 
-def roc_auc(df: DataFrame, label: str, score: ColumnLike, by: Sequence[str] = ()) -> DataFrame:
-    """``auc``: the chance that a positive row outscores a negative one, ties counting half; null without both."""
+def roc_auc(
+    df: DataFrame, label: str, score: ColumnLike, by: Sequence[str] = (), cutoff: float | None = None
+) -> DataFrame:
+    """``auc``: the chance that a positive row outscores a negative one, ties counting half; null without both.
+
+    With a ``cutoff``, the same pass also gives the ``accuracy`` of calling rows with at least that score positive.
+    """
     pairs_won = "sum(negative * (positive_through - positive / 2))"
-    area = F.expr(f"try_divide({pairs_won}, double(sum(positive)) * sum(negative))")
-    return _by_falling_score(df, label, score, by).groupBy(*by).agg(area.alias("auc"))
+    figures = [F.expr(f"try_divide({pairs_won}, double(sum(positive)) * sum(negative))").alias("auc")]
+    if cutoff is not None:
+        right = F.sum(F.when(F.col("score") >= cutoff, F.col("positive")).otherwise(F.col("negative")))
+        figures.append((right / F.expr("sum(positive + negative)")).alias("accuracy"))
+    return _by_falling_score(df, label, score, by).groupBy(*by).agg(*figures)
 
 
 def auc_value(df: DataFrame, label: str, score: ColumnLike) -> float | None:

@@ -2,27 +2,29 @@
 
 An epoch is one Spark pass. Every block runs Adam over its own mini-batches from the common state, and the resulting
 states are averaged by row count (Zinkevich et al. 2010). The same pass validates the weights of the epoch before, and
-it serves all the nets that are trained together.
+it serves all the nets that are trained together. An exact validation AUC needs a sort, so it is found for all epochs at
+once that were bound to run whatever their AUC.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statloom.models.features import Examples
+from statloom.models.features import SCORE_DIGITS, Examples
 from statloom.models.layers import Architecture, Weights
 from statloom.models.linear import ratio
+from statloom.models.metrics import roc_auc
 from statloom.models.newton import sigmoid
 from statloom.operators.splits import plan_split
+from statloom.plans.passes import Blocks
 
-# Validation AUC is counted on this many equal steps of probability, so that blocks can add up their parts.
-AUC_BINS = 4_096
 _ADAM_DECAYS = (0.9, 0.999)
 _MONITORS = {"classification": ("loss", "auc"), "regression": ("loss",)}
 
@@ -36,7 +38,8 @@ class Training:
     validation_share: float = 0.2
     patience: int = 10
     max_epochs: int = 100
-    batch_size: int = 256
+    # Rows per step in each block.
+    batch_size: int = 128
     # Averaging over blocks acts like a larger batch, which bears a larger step than one worker would take.
     learning_rate: float = 0.01
     seed: int = 0
@@ -54,7 +57,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Epoch:
-    """The mean losses, in the target's units, and the validation AUC of one epoch."""
+    """The mean losses, in the target's units, and the exact validation AUC of one epoch if that is monitored."""
 
     number: int
     train_loss: float
@@ -82,9 +85,9 @@ class Network:
         return outputs * self.target_scale + self.target_centre
 
     @property
-    def is_trained(self) -> bool:
-        """Whether the patience or the epochs have run out."""
-        return len(self.history) >= min(self.best_epoch + self.training.patience, self.training.max_epochs)
+    def last_due_epoch(self) -> int:
+        """The epoch after which training ends, unless a better one comes first."""
+        return min(self.best_epoch + self.training.patience, self.training.max_epochs)
 
     def record(self, epoch: Epoch, weights: Weights) -> None:
         """Add an epoch to the history, and keep its weights if it is the first or strictly the best."""
@@ -118,14 +121,9 @@ class _Learner:
         return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)}
 
     def validate(self, rows: np.ndarray) -> tuple:
-        """The summed weighted loss, the summed weight, and the histogram of probabilities per class."""
-        targets, row_weights = rows[:, 0], rows[:, -1]
+        """The summed weighted loss and the summed weight."""
         outputs = self.architecture.output(self.named(self.state[0]), rows[:, 1:-1])
-        histogram = 0
-        if self.training.task == "classification":
-            bins = np.minimum(sigmoid(outputs) * AUC_BINS, AUC_BINS - 1).astype(int)
-            histogram = np.bincount(bins + AUC_BINS * targets.astype(int), minlength=2 * AUC_BINS).reshape(2, -1)
-        return row_weights @ self.training.losses(outputs, targets)[0], row_weights.sum(), histogram
+        return rows[:, -1] @ self.training.losses(outputs, rows[:, 0])[0], rows[:, -1].sum()
 
     def train(self, rows: np.ndarray, rng: np.random.Generator) -> tuple:
         """Run over shuffled rows once. Gives their count, state and steps times that count, and the summed loss."""
@@ -155,11 +153,17 @@ class _Learner:
         return _Learner(self.architecture, self.training, self.shapes, states / n_rows, steps / n_rows, loss / n_rows)
 
 
-def _histogram_auc(histogram: np.ndarray | int) -> float:
-    if not np.ndim(histogram):
-        return math.nan
-    negatives, positives = histogram.astype(float)
-    return ratio(positives @ (negatives.cumsum() - negatives / 2), positives.sum() * negatives.sum())
+def _validation_aucs(blocks: Blocks, candidates: Sequence[tuple[Architecture, Weights]]) -> list[float]:
+    """The exact AUC of each candidate on the held-out rows of blocks of label, features, weight and that flag."""
+
+    def score(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = block[block[:, -1] == 1]
+        for number, (architecture, weights) in enumerate(candidates):
+            outputs = architecture.output(weights, rows[:, 1:-2]).round(SCORE_DIGITS)
+            yield pa.record_batch({"candidate": np.full(len(rows), number), "label": rows[:, 0], "output": outputs})
+
+    scores = blocks.transform(score, "candidate bigint, label double, output double")
+    return [math.nan if row.auc is None else row.auc for row in sorted(roc_auc(scores, "label", "output", ["candidate"]).collect())]
 
 
 def fit_networks(
@@ -192,19 +196,26 @@ def fit_networks(
         held_out, batches = rows[is_held_out], rows[shuffled].astype(np.float32)
         return tuple((one.validate(held_out), one.train(batches, np.random.default_rng(stream))) for one in learners)
 
-    running = [(net, _Learner.start(net)) for net in nets]
+    running, unrecorded = [(net, _Learner.start(net)) for net in nets], []
     with train.blocks(F.lit(1.0) if weight is None else weight, split.is_test.cast("int")) as blocks:
         for number in range(training.max_epochs + 1):
             learners = [learner for _, learner in running]
             results = blocks.summarise(lambda block, now=learners, n=number: run_epoch(block, now, n))
-            unfinished = []
-            for (net, learner), ((loss, total_weight, histogram), trained) in zip(running, results):
-                if number > 0:
-                    losses = learner.train_loss * scale**2, ratio(loss, total_weight) * scale**2
-                    net.record(Epoch(number, *losses, _histogram_auc(histogram)), learner.named(learner.state[0]))
-                if not net.is_trained:
-                    unfinished.append((net, learner.averaged(*trained)))
-            running = unfinished
+            for (net, learner), (validated, _) in zip(running, results) if number else ():
+                epoch = Epoch(number, learner.train_loss * scale**2, ratio(*validated) * scale**2, math.nan)
+                unrecorded.append((net, epoch, learner.named(learner.state[0])))
+            if any(number == net.last_due_epoch for net, _ in running):
+                areas = [math.nan] * len(unrecorded)
+                if training.monitor == "auc":
+                    areas = _validation_aucs(blocks, [(net.architecture, weights) for net, _, weights in unrecorded])
+                for (net, epoch, weights), area in zip(unrecorded, areas, strict=True):
+                    net.record(replace(epoch, val_auc=area), weights)
+                unrecorded = []
+            running = [
+                (net, learner.averaged(*trained))
+                for (net, learner), (_, trained) in zip(running, results)
+                if number < net.last_due_epoch
+            ]
             if not running:
                 break
     return nets

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from statloom.models.moments import pseudo_inverse
-from statloom.plans.passes import RowBlocks
+from statloom.plans.passes import Blocks
 
 MAX_PASSES = 100
 _RELATIVE_GAIN = 1e-14
@@ -86,16 +86,18 @@ class Solution:
             self.parameters, self.converged = trial + self.step, True
 
 
-def minimise(blocks: RowBlocks, problems: Sequence[Problem]) -> list[Solution]:
+def minimise(blocks: Blocks, problems: Sequence[Problem]) -> list[Solution]:
     """Solve several problems on the same rows."""
     sizes = [len(problem.penalty) for problem in problems]
     solutions = [Solution(np.zeros(size), np.zeros(size), np.zeros((size, size))) for size in sizes]
     for _ in range(MAX_PASSES):
         pending = [(problem, solution) for problem, solution in zip(problems, solutions) if not solution.converged]
-        if not pending or not blocks.n_rows:
+        if not pending:
             return solutions
         trials = [(problem, solution.parameters + solution.step) for problem, solution in pending]
         found = blocks.summarise(lambda block, trials=trials: tuple(p.derivatives(block, at) for p, at in trials))
+        if found is None:
+            return solutions
         for (problem, solution), derivatives in zip(pending, found):
             solution.advance(problem.penalty, *derivatives)
     logger.warning("Newton's method stopped after %d passes without converging.", MAX_PASSES)

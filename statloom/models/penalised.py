@@ -6,6 +6,7 @@ units; multiply their coefficients by ``scale`` to compare them.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -89,10 +90,11 @@ def _solve_lasso(gram: np.ndarray, with_target: np.ndarray, alpha: float, start:
     for _ in range(MAX_SWEEPS):
         current = _descend_with_signs(gram, with_target, alpha, current)
         if is_optimal(current):
-            break
+            return current
         for j in np.flatnonzero(np.diag(gram)):
             pull = with_target[j] - gram[j] @ current + gram[j, j] * current[j]
             current[j] = (pull - np.clip(pull, -alpha, alpha)) / gram[j, j]
+    warnings.warn(f"The lasso did not converge in {MAX_SWEEPS} sweeps at the penalty {alpha}.", stacklevel=2)
     return current
 
 

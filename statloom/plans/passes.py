@@ -9,7 +9,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MERGE_FAN_IN = 64
-MAX_BLOCK_ROWS = 200_000
-MIN_BLOCK_ROWS = 2_000
+from statloom.plans.lineage import cut_lineage
+
+MERGE_FAN_IN = 32
+MAX_BLOCK_ROWS = 50_000
 MIN_BLOCKS = 8
+_PACKED = "block binary"
 _PARTIALS = "slot int, summary binary"
 
 Summarise = Callable[[np.ndarray], Any]
@@ -75,28 +77,23 @@ def merge_partials(partials: DataFrame, slots: int, merge: Merge = add) -> Any:
     return _collect(partials, merge)
 
 
-class RowBlocks:
-    """Numeric rows cached as one matrix per partition, for models that pass over them many times.
+class Blocks:
+    """Cached NumPy blocks, for models that pass over the same rows many times.
 
-    Rows are dealt to blocks by a hash of the unique ``key`` and the number of blocks follows from the row count
-    alone. Blocks are therefore even whatever the values, and every sum is formed in the same order on any cluster
-    and any input layout. A lost block is rebuilt from its lineage. Use it in a ``with`` statement to free the cache.
+    A lost block is rebuilt from its lineage. Use it in a ``with`` statement to free the cache.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        key: str,
-        columns: Sequence[Column | str],
-        n_rows: int | None = None,
-        min_block_rows: int = MIN_BLOCK_ROWS,
-    ) -> None:
-        self.n_rows = df.count() if n_rows is None else n_rows
-        self.n_blocks = max(math.ceil(self.n_rows / MAX_BLOCK_ROWS), min(self.n_rows // min_block_rows, MIN_BLOCKS), 1)
-        dealt = df.repartition(self.n_blocks, key).sortWithinPartitions(key).select(*columns)
-        self._blocks = _as_one_list(dealt).mapInArrow(_pack_partition, "block binary").persist()
+    def __init__(self, packed: DataFrame, n_partitions: int) -> None:
+        self._blocks, self._n_partitions = packed, n_partitions
+
+    @staticmethod
+    def where_they_lie(df: DataFrame) -> Blocks:
+        """All columns as matrices, without a shuffle. Enough for sums, whose last digits then depend on the layout."""
+        packed = _as_one_list(df).mapInArrow(_pack_batches, _PACKED)
+        n_partitions = packed.rdd.getNumPartitions()
+        return Blocks(packed.persist(), n_partitions)
 
-    def __enter__(self) -> RowBlocks:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -105,7 +102,12 @@ class RowBlocks:
     def summarise(self, summarise: Summarise, merge: Merge = add) -> Any:
         """One pass over the blocks. Gives ``None`` when there are no rows."""
         partials = _partials(self._blocks, lambda batch: unpack(batch.column(0)), summarise, merge)
-        return merge_partials(partials, self.n_blocks, merge)
+        return merge_partials(partials, self._n_partitions, merge)
+
+    def converted(self, convert: Callable[[Any], Any], stored: bool = False) -> Blocks:
+        """What a function makes of each block, cached in its turn. In a loop, have it ``stored`` to end the lineage."""
+        packed = self.transform(lambda block: [_packed(convert(block))], _PACKED)
+        return Blocks(cut_lineage(packed) if stored else packed.persist(), self._n_partitions)
 
     def transform(self, emit: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that a function makes of each block."""
@@ -118,6 +120,20 @@ class RowBlocks:
         return self._blocks.mapInArrow(emit_all, schema)
 
 
+class RowBlocks(Blocks):
+    """Numeric rows dealt to at least ``MIN_BLOCKS`` blocks by a hash of the unique ``key``, and sorted by it there.
+
+    The blocks are even whatever the values, each is a random share of the rows, and every sum is formed in the same
+    order on any cluster and any input layout.
+    """
+
+    def __init__(self, df: DataFrame, key: str, columns: Sequence[Column | str], n_rows: int | None = None) -> None:
+        self.n_rows = df.count() if n_rows is None else n_rows
+        self.n_blocks = max(math.ceil(self.n_rows / MAX_BLOCK_ROWS), MIN_BLOCKS)
+        dealt = df.repartition(self.n_blocks, key).sortWithinPartitions(key).select(*columns)
+        super().__init__(_as_one_list(dealt).mapInArrow(_pack_partition, _PACKED).persist(), self.n_blocks)
+
+
 def _as_one_list(df: DataFrame) -> DataFrame:
     """All columns as one list of doubles, which reaches Python more than twice as fast as separate columns."""
     parts = [
@@ -127,10 +143,18 @@ def _as_one_list(df: DataFrame) -> DataFrame:
     return df.toDF(*(f"_{place}" for place in range(len(parts)))).selectExpr(f"concat({', '.join(parts)}) AS numbers")
 
 
+def _packed(block: Any) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pack(block)]})
+
+
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_packed(as_matrix(*batch.columns)) for batch in batches)
+
+
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [as_matrix(*batch.columns) for batch in batches]
     if parts:
-        yield pa.record_batch({"block": [pack(np.vstack(parts))]})
+        yield _packed(np.vstack(parts))
 
 
 def _partial_row(slot: int, summary: Any) -> dict[str, pa.Array]:

@@ -208,7 +208,7 @@ def test_forest_and_its_ablation(spark, data_dir, forest_scores, train):
     assert set(found.index) == set(CLASSIC_INPUTS.parents)
     np.testing.assert_allclose(found.baseline_auc, forest_scores.test_auc[0], rtol=1e-12)
     assert found.neutral_value[["bmi", "age_bracket"]].tolist() == [train.bmi.median(), train.age_bracket.mode()[0]]
-    assert "bmi" in found.index[:4] and found.auc_drop.is_monotonic_decreasing
+    assert set(found.index[:2]) == {"high_bp", "general_health"} and found.auc_drop.is_monotonic_decreasing
 
 
 def test_risk_segments(spark, data_dir, forest_scores, held_out):
@@ -271,3 +271,18 @@ def test_bmi_regression(spark, data_dir, survey):
     for _, curve in found.groupby("activation"):
         assert curve.index[curve.is_kept].tolist() == [curve.val_loss.idxmin()]
         assert len(curve) == min(100, curve.epoch[curve.is_kept].item() + 10)
+
+
+def test_comparison_and_curves_agree_with_the_models_own_scores(spark, tiny_dir):
+    report = frame(health.diabetes_classifier_comparison(spark, tiny_dir)).set_index(["model", "label"])
+    assert len(report) == 12
+    for model, job in (("svm", health.diabetes_svm_calibrated), ("logistic", health.diabetes_logistic)):
+        test = frame(job(spark, tiny_dir).filter("is_test"))
+        for label, own in [*test.groupby(test.diabetes.astype(str)), ("macro", test)]:
+            row = report.loc[model, label]
+            assert (row.predicted_0, row.predicted_1) == (len(own) - own.predicted.sum(), own.predicted.sum())
+            assert row.test_auc == pytest.approx(test.test_auc[0])
+    curves = frame(health.diabetes_logistic_curves(spark, tiny_dir), "point")
+    counts = test.groupby("probability").diabetes.agg(["sum", "size"])[::-1].cumsum()
+    np.testing.assert_allclose([curves.threshold, curves.tp, curves.tp + curves.fp], counts.reset_index().T)
+    assert curves.test_auc[0] == pytest.approx(np.trapezoid([0, *curves.tpr], [0, *curves.fpr])) == test.test_auc[0]

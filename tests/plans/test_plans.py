@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statloom.plans import passes
 from statloom.plans.lineage import cut_lineage, shared_folder
-from statloom.plans.passes import RowBlocks, summarise_rows
+from statloom.plans.passes import Blocks, RowBlocks, summarise_rows
 from statloom.plans.placement import broadcast_if_small, small_table, spread
 from tests.support import plan_of, rows
 
@@ -71,8 +71,8 @@ def test_block_sums_agree_to_the_bit_on_any_layout_and_free_their_cache(spark, m
     df = spark.range(5_000).withColumn("x", F.exp(F.sin("id") * 20))
     cached_before, totals = spark.sparkContext._jsc.getPersistentRDDs().size(), []
     for layout in (df.coalesce(1), df.orderBy(F.desc("x")).repartition(5)):
-        with RowBlocks(layout, "id", ["x"], min_block_rows=700) as blocks:
-            assert blocks.n_blocks == 7
+        with RowBlocks(layout, "id", ["x"]) as blocks:
+            assert blocks.n_blocks == 8
             totals.append(blocks.summarise(np.sum))
     assert totals[0] == totals[1] == pytest.approx(np.exp(np.sin(np.arange(5_000)) * 20).sum())
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached_before
@@ -84,3 +84,9 @@ def test_lost_blocks_are_rebuilt(spark):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         assert blocks.summarise(np.sum) == first
+
+
+def test_blocks_for_plain_sums_need_no_shuffle(spark):
+    with Blocks.where_they_lie(spark.range(50_000, numPartitions=3)) as blocks, blocks.converted(len) as sizes:
+        assert (blocks.summarise(np.sum), sizes.summarise(int)) == (sum(range(50_000)), 50_000)
+        assert "Exchange" not in plan_of(sizes.transform(iter, "n long"))
