@@ -1,5 +1,9 @@
 """Labelled embedding vectors."""
 
-from statloom.jobs.vectors.clusters import embedding_silhouette, embedding_silhouette_means
+from statloom.jobs.vectors.clusters import (
+    embedding_silhouette,
+    embedding_silhouette_estimates,
+    embedding_silhouette_means,
+)
 
-__all__ = ["embedding_silhouette", "embedding_silhouette_means"]
+__all__ = ["embedding_silhouette", "embedding_silhouette_estimates", "embedding_silhouette_means"]

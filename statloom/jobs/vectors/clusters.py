@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from statloom.functions.arrays import is_finite_vector
 from statloom.sources.catalog import load_table
-from statloom.unsupervised.distances import silhouettes
+from statloom.unsupervised.distances import estimated_silhouettes, silhouettes
+
+
+def _usable_vectors(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
+    return load_table(spark, data_dir, "embeddings").dropna(subset="label").filter(is_finite_vector("embedding", width))
 
 
 def embedding_silhouette(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
-    """The exact Euclidean silhouette of every labelled vector that has all its ``width`` entries."""
-    vectors = load_table(spark, data_dir, "embeddings").dropna(subset="label")
-    return silhouettes(vectors.filter(is_finite_vector("embedding", width)), "vec_id", "embedding", "label")
+    """The exact Euclidean silhouette of every labelled vector that has all its ``width`` entries, in quadratic time."""
+    return silhouettes(_usable_vectors(spark, data_dir, width), "vec_id", "embedding", "label")
+
+
+def embedding_silhouette_estimates(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
+    """The silhouette of every such vector to within 0.01, in linear time."""
+    return estimated_silhouettes(_usable_vectors(spark, data_dir, width), "vec_id", "embedding", "label")
 
 
 def embedding_silhouette_means(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
-    """The mean silhouette of each label and, under a null label, of all vectors."""
-    by_label = embedding_silhouette(spark, data_dir, width).rollup("label")
+    """The mean silhouette of each label and, under a null label, of all vectors, to within 0.01."""
+    by_label = embedding_silhouette_estimates(spark, data_dir, width).rollup("label")
     return by_label.agg(F.count("*").alias("n"), F.avg("silhouette").alias("mean_silhouette"))

@@ -3,6 +3,7 @@
 from statloom.jobs.wines.chemistry import (
     wine_kmeans_select_k,
     wine_mds_map,
+    wine_nearest_neighbours,
     wine_pairwise_distances,
     wine_pca_scores,
     wine_pca_spectrum,
@@ -15,6 +16,7 @@ from statloom.jobs.wines.chemistry import (
 __all__ = [
     "wine_kmeans_select_k",
     "wine_mds_map",
+    "wine_nearest_neighbours",
     "wine_pairwise_distances",
     "wine_pca_scores",
     "wine_pca_spectrum",

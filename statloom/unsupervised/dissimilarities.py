@@ -1,9 +1,14 @@
-"""Metric scaling to a plane from given dissimilarities, of which most may be unknown."""
+"""Metric scaling to a plane from given dissimilarities, of which most may be unknown.
+
+Random halves of the items take turns. In a turn each item takes several steps against partners that stand still, so
+blocks of items need to hear from each other only between turns, and the map does not depend on how the blocks are cut.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +22,12 @@ from statloom.plans.lineage import cut_lineage
 from statloom.unsupervised.relaxation import MESSAGES, Blocking, Message, Patch, Relaxation, as_table
 
 EDGES_PER_BLOCK = 500_000
+_MIN_BLOCKS = 2
+_STEPS_PER_TURN = 10
 # A plane layout easily gets stuck with a part folded over. Two spare axes let it unfold; they are then pressed flat.
 _AXES = 4
 _PRESSING = (1 / 6, 2 / 3)
-_MOMENTUM = 0.85
+_MOMENTUM = 0.6
 _DAMPING = 0.8
 
 
@@ -45,7 +52,7 @@ def dissimilarity_map(
     n_items, n_edges, total = items.agg(F.count("*"), F.sum("n_partners"), F.sum("total")).first()
     if not n_items:
         return items.selectExpr("item", "n_partners", "0D AS x", "0D AS y", "0D AS stress")
-    blocking = Blocking(n_items, math.ceil(n_edges / edges_per_block))
+    blocking = Blocking(n_items, max(math.ceil(n_edges / edges_per_block), _MIN_BLOCKS))
 
     def open_block(block: pa.Table) -> pa.Table:
         return as_table(_opening_messages(block, blocking, starts, total / n_edges, seed))
@@ -55,10 +62,9 @@ def dissimilarity_map(
     blocks = ends.selectExpr(f"near div {blocking.size} AS block", "near", "far", "dissimilarity").groupBy("block")
     relaxation = Relaxation(blocks.applyInArrow(open_block, MESSAGES), blocking, starts, _AXES)
 
-    # Blocks must hear from each other after every step; a lone block has nobody to wait for.
     progress = np.arange(1, iterations + 1) / iterations
-    for stretch in np.array_split(progress, iterations if blocking.n_blocks > 1 else 1):
-        relaxation.exchange(lambda _, patch, states, places, now=stretch: _relax(patch, states, places, now))
+    for turn, stretch in enumerate(np.array_split(progress, math.ceil(iterations / _STEPS_PER_TURN))):
+        relaxation.exchange(partial(_take_turn, turn, stretch))
     relaxation.exchange(lambda _, patch, states, places: _stress(patch, places))
     best, stress = min(sorted(relaxation.reports().items()), key=lambda entry: entry[1])
     return (
@@ -76,7 +82,7 @@ def _opening_messages(block: pa.Table, blocking: Blocking, starts: int, scale: f
     places = stream.uniform(-scale, scale, (len(nodes), starts, _AXES))
     for start in range(starts):
         yield from blocking.send(start, "edges", near, far, dissimilarities)
-        yield from blocking.send(start, "states", nodes, np.hstack([places[:, start], np.zeros((len(nodes), _AXES))]))
+        yield from blocking.send(start, "states", nodes, places[:, start])
 
 
 def _lengths(offsets: list[np.ndarray]) -> np.ndarray:
@@ -84,18 +90,20 @@ def _lengths(offsets: list[np.ndarray]) -> np.ndarray:
 
 
 def _stress(patch: Patch, places: np.ndarray) -> float:
-    return np.square(patch.values - _lengths([patch.offsets(axis) for axis in places])).sum() / 2
+    return np.square(patch.values - _lengths([patch.offsets(axis) for axis in places[:2]])).sum() / 2
 
 
-def _relax(patch: Patch, states: np.ndarray, places: np.ndarray, progress: np.ndarray) -> None:
-    """Move each node towards the mean of the spots where its partners would have it. A state is place and velocity."""
-    own, velocity = places[:, : len(states)], states[:, _AXES:].T
+def _take_turn(turn: int, progress: np.ndarray, _: int, patch: Patch, states: np.ndarray, places: np.ndarray) -> None:
+    """Move half of the nodes, in the next turn the others, towards where their partners would have them on average."""
+    multiplier = np.random.default_rng(turn // 2).integers(2**64, dtype=np.uint64)
+    moves = (patch.nodes.astype(np.uint64) * multiplier) >> 63 == turn % 2
+    own, partners = states.T, places[:, patch.far_ends]
+    velocity = np.zeros_like(own)
     for spare_room in 1 - np.interp(progress, _PRESSING, (0, 1)) ** 2:
-        offsets = [patch.offsets(axis) for axis in places]
+        offsets = own.repeat(patch.degrees, axis=1) - partners
         strain = patch.values / np.maximum(_lengths(offsets), 1e-12) - 1
         velocity *= _MOMENTUM
-        velocity += _DAMPING * np.array([patch.totals(strain * offset) for offset in offsets]) / patch.degrees
+        velocity += _DAMPING * moves * np.array([patch.totals(strain * offset) for offset in offsets]) / patch.degrees
         own += velocity
-        own[2:] *= spare_room
+        own[2:, moves] *= spare_room
         velocity[2:] *= spare_room
-    states[:, :_AXES] = own.T

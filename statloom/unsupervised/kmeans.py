@@ -7,20 +7,21 @@ and its silhouette is defined on squared distances.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.plans.passes import RowBlocks, add
+from statloom.plans.passes import Blocks
+from statloom.unsupervised.cells import Cells, as_items, lifted, summarise_cells, vector_cells
+from statloom.unsupervised.distances import silhouettes_by_cells
 from statloom.unsupervised.points import Points, PointSet, squared_distances
 
-SEEDING_POINTS = 1_024
-# Silhouettes lie between -1 and 1 and typically vary by 0.2, so this many probes put the mean within about 0.003.
-SILHOUETTE_PROBES = 4_096
+SEEDING_CELLS = 1_024
+SILHOUETTE_CELLS = 512
 MAX_PASSES = 300
 TOLERANCE = 2e-4
 _SEEDING_STEPS = 10
@@ -71,36 +72,38 @@ def _tally(points: Points, centres: np.ndarray) -> tuple:
     return members.sum(axis=1), members @ points.vectors, points.weights @ squares, points.weights @ np.sqrt(squares)
 
 
-def _moved(centres: np.ndarray, sizes: np.ndarray, sums: np.ndarray, panel: Points) -> np.ndarray:
-    """Centres at their clusters' means. One without rows starts again at the panel's most remote point."""
+def _moved(centres: np.ndarray, sizes: np.ndarray, sums: np.ndarray, cells: Points) -> np.ndarray:
+    """Centres at their clusters' means. One without rows starts again at the most remote cell."""
     moved = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
     for empty in np.flatnonzero(sizes == 0):
-        moved[empty] = panel.vectors[_nearest(panel.vectors, moved)[1].argmax()]
+        moved[empty] = cells.vectors[_nearest(cells.vectors, moved)[1].argmax()]
     return moved
 
 
-def _seed(panel: Points, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Starting centres: k-means++ (Arthur and Vassilvitskii 2007) and a few Lloyd steps, on the panel only."""
-    chosen, squares = [], np.full(len(panel), np.inf)
+def _seed(cells: Points, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Starting centres: k-means++ (Arthur and Vassilvitskii 2007) and a few Lloyd steps, on the cells of all points."""
+    chosen, squares = [], np.full(len(cells), np.inf)
     for _ in range(k):
-        odds = panel.weights * (squares if chosen else 1)
-        chosen.append(rng.choice(len(panel), p=odds / odds.sum()))
-        squares = np.minimum(squares, np.square(panel.vectors - panel.vectors[chosen[-1]]).sum(axis=1))
-    centres = panel.vectors[chosen]
+        odds = cells.weights * (squares if chosen else 1)
+        chosen.append(rng.choice(len(cells), p=odds / odds.sum()))
+        squares = np.minimum(squares, np.square(cells.vectors - cells.vectors[chosen[-1]]).sum(axis=1))
+    centres = cells.vectors[chosen]
     for _ in range(_SEEDING_STEPS):
-        centres = _moved(centres, *_tally(panel, centres)[:2], panel)
+        centres = _moved(centres, *_tally(cells, centres)[:2], cells)
     return centres
 
 
-def _converge(blocks: RowBlocks, starts: list[np.ndarray], panel: Points) -> list[Clustering]:
+def _converge(blocks: Blocks, starts: list[np.ndarray], cells: Points) -> list[Clustering]:
     """Lloyd passes until moving the centres would gain almost nothing."""
     finished, running = [], starts
     for passes_left in reversed(range(MAX_PASSES)):
         tallies = blocks.summarise(lambda block, runs=running: tuple(_tally(Points.of(block), run) for run in runs))
         unfinished = []
         for centres, (sizes, sums, inertia, distance) in zip(running, tallies):
-            moved = _moved(centres, sizes, sums, panel)
+            moved = _moved(centres, sizes, sums, cells)
             is_settled = sizes.all() and sizes @ np.square(moved - centres).sum(axis=1) <= TOLERANCE * inertia
+            if not (is_settled or passes_left):
+                warnings.warn(f"A run with {len(centres)} clusters did not settle in {MAX_PASSES} passes.", stacklevel=3)
             if is_settled or not passes_left:
                 finished.append(Clustering(centres, sizes.astype(np.int64), float(inertia), float(distance)))
             else:
@@ -111,27 +114,19 @@ def _converge(blocks: RowBlocks, starts: list[np.ndarray], panel: Points) -> lis
     return finished
 
 
-def _mean_silhouettes(blocks: RowBlocks, candidates: Sequence[np.ndarray], probes: Points) -> list[float]:
-    """For each set of centres, the mean silhouette of the probes, each measured exactly against all points."""
+def _mean_silhouettes(blocks: Blocks, candidates: Sequence[np.ndarray]) -> list[float]:
+    """For each set of centres the mean silhouette of all points, each measured against cells of every cluster."""
 
-    def sum_chunk(points: Points) -> tuple[np.ndarray, np.ndarray]:
-        members = np.vstack([_memberships(points, centres) for centres in candidates])
-        return members @ np.sqrt(squared_distances(points.vectors, probes.vectors)), members.sum(axis=1)
+    def views(block: np.ndarray) -> list[Cells]:
+        points = Points.of(block)
+        return [as_items(points.weights, lifted(points.vectors), _nearest(points.vectors, one)[0]) for one in candidates]
 
-    def distance_sums(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return reduce(add, map(sum_chunk, Points.of(block).chunks(256)))
+    def total(points: Points, centres: np.ndarray, cells: Cells) -> float:
+        return points.weights @ silhouettes_by_cells(points.vectors, _nearest(points.vectors, centres)[0], cells)[2]
 
-    borders = np.cumsum([len(centres) for centres in candidates])[:-1]
-    all_sums, all_sizes = (np.split(part, borders) for part in blocks.summarise(distance_sums))
-    means = []
-    for centres, sums, sizes in zip(candidates, all_sums, all_sizes):
-        is_own = _memberships(probes, centres) > 0
-        companions = sizes @ is_own - 1
-        own = (sums * is_own).sum(axis=0) / np.maximum(companions, 1)
-        other = np.where(is_own, np.inf, sums / np.maximum(sizes, 1)[:, None]).min(axis=0)
-        scores = np.where(companions > 0, (other - own) / np.maximum(other, own), 0)
-        means.append(float(np.average(scores, weights=probes.weights)))
-    return means
+    summaries = summarise_cells(blocks, views, SILHOUETTE_CELLS, [1] * candidates[0].shape[1])
+    totals = blocks.summarise(lambda block: tuple(total(Points.of(block), *both) for both in zip(candidates, summaries)))
+    return [float(found / cells.weights.sum()) for found, cells in zip(totals, summaries)]
 
 
 def fit_kmeans(points: PointSet, counts: Iterable[int], starts: int = 10, seed: int = 0) -> list[Clustering]:
@@ -139,12 +134,13 @@ def fit_kmeans(points: PointSet, counts: Iterable[int], starts: int = 10, seed:
     counts = sorted(k for k in set(counts) if 2 <= k < points.n_points)
     if not counts:
         return []
-    panel = points.panel(max(SEEDING_POINTS, 10 * counts[-1]), seed)
-    seeds = [_seed(panel, k, np.random.default_rng([seed, k, start])) for k in counts for start in range(starts)]
     with points.blocks() as blocks:
-        runs = _converge(blocks, seeds, panel)
+        summary = vector_cells(blocks, points.dimensions, max(SEEDING_CELLS, 10 * counts[-1]))
+        cells = Points(np.arange(len(summary.weights)), summary.weights, summary.means)
+        seeds = [_seed(cells, k, np.random.default_rng([seed, k, start])) for k in counts for start in range(starts)]
+        runs = _converge(blocks, seeds, cells)
         best = [min((run for run in runs if run.k == k), key=lambda run: run.inertia) for k in counts]
-        scores = _mean_silhouettes(blocks, [run.centres for run in best], points.panel(SILHOUETTE_PROBES, seed + 1))
+        scores = _mean_silhouettes(blocks, [run.centres for run in best])
     return [replace(run, silhouette=score) for run, score in zip(best, scores)]
 
 

@@ -1,14 +1,15 @@
 """Metric multidimensional scaling of vectors to a plane, in time that is linear in the rows.
 
-Stress is the sum over pairs of (D - d) squared, for the original distance D and the distance d on the map. Here each
-point lowers its stress against a bounded set of landmarks, and the landmarks lower theirs against all points, both by
-majorisation steps (de Leeuw 1977; de Silva and Tenenbaum 2004).
+Stress is the sum over pairs of (D - d) squared, for the original distance D and the distance d on the map. Every point
+lowers its stress by majorisation steps (de Leeuw 1977) against cells that summarise all the others, and the cells are
+rebuilt from the moved points after each pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,120 +19,169 @@ from pyspark.sql import functions as F
 from statloom.models.features import with_min_max_scale
 from statloom.operators.joins import join_back
 from statloom.plans.lineage import cut_lineage
-from statloom.plans.passes import add, as_lists, as_matrix
-from statloom.unsupervised.points import Points, PointSet, draw_panel, squared_distances
-
-LANDMARKS = 256
-# Fit is measured against this many points: exactly if there are no more, and else to about 2% for a single point.
-MEASURING_POINTS = 32_768
-_SEEDING_STEPS = 150
-_PASSES = 4
-_PLACING_STEPS = 15
-_FINAL_STEPS = 80
+from statloom.plans.passes import Blocks, RowBlocks, as_lists
+from statloom.unsupervised.cells import (
+    Cells,
+    as_items,
+    lifted,
+    root_shrinkage,
+    square_terms,
+    summarise_cells,
+    vector_cells,
+)
+from statloom.unsupervised.points import COLUMNS, Points, PointSet, squared_distances
+
+MOVING_CELLS = 512
+MEASURING_CELLS = 4_096
+MAX_STEPS = 300
+# A start has converged when a pass lowers its stress by less than this share.
+TOLERANCE = 3e-3
+# Points overshoot if they take more steps than this against cells that stand still.
+_CELL_STEPS, _STEPS_PER_PASS = 150, 3
+# Cells are made this much finer on the map than in the original space.
+_MAP_SCALE = 2.0
 _PAIR_SUMS = ("n", "original", "mapped", "original_squares", "mapped_squares", "point_stress")
 
 
-def _pulls(distances: np.ndarray, movers: np.ndarray, anchors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each mover, the weighted sum of the spots where each anchor would have it: in line, at the right distance."""
-    across, up = movers[:, :1] - anchors[:, 0], movers[:, 1:] - anchors[:, 1]
-    stretch = distances / np.sqrt(across * across + up * up + np.float32(1e-20))
-    return weights @ anchors + np.column_stack([(stretch * across) @ weights, (stretch * up) @ weights])
+def _step(
+    places: np.ndarray, distances: np.ndarray, anchors: np.ndarray, blur: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the spots where each anchor would have a place, and the place's mean stress before it moves there."""
+    across, up = places[:, :1] - anchors[:, 0], places[:, 1:] - anchors[:, 1]
+    mapped = np.sqrt(across * across + up * up + blur)
+    stretch = distances / mapped
+    wanted = shares @ anchors + np.column_stack([(stretch * across) @ shares, (stretch * up) @ shares])
+    return wanted, np.square(distances - mapped) @ shares
 
 
-def _distances(left: Points, right: Points) -> np.ndarray:
-    return np.sqrt(squared_distances(left.vectors, right.vectors)).astype(np.float32)
-
-
-def _shares(points: Points) -> np.ndarray:
-    return (points.weights / points.weights.sum()).astype(np.float32)
-
-
-def _seed(landmarks: Points, start: int, seed: int) -> np.ndarray:
-    """A layout of the landmarks alone. The first start is their principal plane and the others are random."""
-    layout = np.random.default_rng([seed, start]).normal(size=(len(landmarks), 2)).astype(np.float32)
+def _lay_out_cells(cells: Cells, start: int, seed: int) -> np.ndarray:
+    """A first layout of the cells alone. The first start is their principal plane and the others are random."""
+    layout, shares = np.random.default_rng([seed, start]).normal(size=(len(cells.means), 2)), cells.weights / cells.weights.sum()
     if start == 0:
-        directions, lengths, _ = np.linalg.svd(landmarks.vectors - landmarks.vectors.mean(axis=0), full_matrices=False)
-        layout[:, : len(lengths)] = (directions * lengths)[:, :2]
-    distances, shares = _distances(landmarks, landmarks), _shares(landmarks)
-    for _ in range(_SEEDING_STEPS):
-        layout = _pulls(distances, layout, layout, shares)
+        centred = cells.means - shares @ cells.means
+        layout[:, : centred.shape[1]] = centred @ np.linalg.eigh(centred.T * shares @ centred)[1][:, :-3:-1]
+    distances = np.sqrt(cells.mean_squares(cells.means, slice(None)) + cells.variances(slice(None))[:, None])
+    layout, distances, shares = (array.astype(np.float32) for array in (layout, distances, shares))
+    for _ in range(_CELL_STEPS):
+        layout = _step(layout, distances, layout, np.float32(1e-20), shares)[0]
     return layout
 
 
-def _place(distances: np.ndarray, layout: np.ndarray, shares: np.ndarray, steps: int) -> np.ndarray:
-    """Start each point at its nearest landmark. Overshooting by less than double still lowers stress, and faster."""
-    places = layout[distances.argmin(axis=1)]
-    for _ in range(steps - 1):
-        places += 1.7 * (_pulls(distances, places, layout, shares) - places)
-    return _pulls(distances, places, layout, shares)
+def _first_places(block: np.ndarray, cells: Cells, layouts: list[np.ndarray]) -> tuple:
+    """A block's state: its points, for each start their places, and each start's stress before and after the last pass."""
+    nearest = [squared_distances(chunk.vectors, cells.means).argmin(axis=1) for chunk in Points.of(block).chunks(1_024)]
+    return block, [layout[np.concatenate(nearest)] for layout in layouts], np.zeros((len(layouts), 2))
+
+
+def _advance(state: tuple, summaries: dict[int, Cells]) -> tuple:
+    """One pass: the points take several steps against the cells of each start that is still running."""
+    block, layouts, _ = state
+    points, layouts, stresses = Points.of(block), [layout.copy() for layout in layouts], np.zeros((len(layouts), 2))
+    for start, cells in summaries.items():
+        parts = cells.means[:, -2:], cells.variances(slice(-2, None)) + 1e-20, cells.weights / cells.weights.sum()
+        anchors = [part.astype(np.float32) for part in parts]
+        for first in range(0, len(points), 128):
+            chunk, places, measures = points[first : first + 128], layouts[start][first : first + 128], []
+            distances = np.sqrt(cells.mean_squares(chunk.vectors, slice(0, -2))).astype(np.float32)
+            for _ in range(_STEPS_PER_PASS):
+                places[...], measure = _step(places, distances, *anchors)
+                measures.append(measure)
+            stresses[start] += chunk.weights @ measures[0], chunk.weights @ measures[-1]
+    return block, layouts, stresses
+
+
+def _joint_items(state: tuple, starts: list[int]) -> list[Cells]:
+    points = Points.of(state[0])
+    return [as_items(points.weights, np.hstack([points.vectors, state[1][start]])) for start in starts]
+
+
+def _measuring_cells(states: Blocks, dimensions: int, size: int) -> list[Cells]:
+    """For each layout, cells of the lifted vectors and the lifted places."""
+
+    def views(state: tuple) -> list[Cells]:
+        points = Points.of(state[0])
+        return [as_items(points.weights, np.hstack([lifted(points.vectors), lifted(at.astype(float))])) for at in state[1]]
+
+    return summarise_cells(states, views, size, [*[1] * dimensions, 0, _MAP_SCALE, _MAP_SCALE])
+
+
+def _pair_sums(points: Points, layout: np.ndarray, cells: Cells) -> np.ndarray:
+    """The :data:`_PAIR_SUMS` of one row of each point. Squares are exact, and roots follow from two moments per cell."""
+    high, low, sums = slice(0, -3), slice(-3, None), []
+    for first in range(0, len(points), 128):
+        vectors, places = points.vectors[first : first + 128], layout[first : first + 128].astype(float)
+        original, mapped = cells.mean_squares(vectors, slice(0, -4)), cells.mean_squares(places, slice(-3, -1))
+        ours, theirs = square_terms(vectors), square_terms(places)
+        original_spread = cells.covariances_of(ours, ours, high, high) / (original * original + 1e-200)
+        mapped_spread = cells.covariances_of(theirs, theirs, low, low) / (mapped * mapped + 1e-200)
+        together = cells.covariances_of(ours, theirs, high, low) / (original * mapped + 1e-200)
+        product = np.sqrt(original * mapped) * root_shrinkage(original_spread + mapped_spread - 2 * together)
+        roots = np.sqrt(original) * root_shrinkage(original_spread), np.sqrt(mapped) * root_shrinkage(mapped_spread)
+        terms = (*roots, original, mapped, original + mapped - 2 * product)
+        sums.append(np.column_stack([np.full(len(places), cells.weights.sum() - 1), *(t @ cells.weights for t in terms)]))
+    return np.vstack(sums)
+
+
+def metric_maps(points: PointSet, starts: int = 4, seed: int = 0) -> tuple[DataFrame, np.ndarray]:
+    """The points with a list of ``places``, an x and a y for each start, and the stress of each final layout."""
+    scales, running = [*[1] * points.dimensions, _MAP_SCALE, _MAP_SCALE], list(range(starts))
+
+    def total_stresses(state: tuple) -> np.ndarray:
+        own = Points.of(state[0])
+        return np.array([own.weights @ _pair_sums(own, *both)[:, -1] / 2 for both in zip(state[1], measuring)])
+
+    def as_rows(state: tuple) -> Iterator[pa.RecordBatch]:
+        own, places = Points.of(state[0]), as_lists(np.hstack(state[1], dtype=float))
+        yield pa.record_batch({"point": own.ids, "weight": own.weights, "vector": as_lists(own.vectors), "places": places})
+
+    with ExitStack() as cached:
+        blocks = cached.enter_context(points.blocks())
+        cells = vector_cells(blocks, points.dimensions, MOVING_CELLS)
+        # Gains that are negligible beside the spread of the points end a nearly perfect map too.
+        floor = 1e-8 * cells.weights @ np.square(cells.means - cells.weights @ cells.means / points.n_rows).sum(axis=1)
+        layouts = [_lay_out_cells(cells, start, seed) for start in range(starts)]
+        states = cached.enter_context(blocks.converted(partial(_first_places, cells=cells, layouts=layouts)))
+        for _ in range((MAX_STEPS - _CELL_STEPS) // _STEPS_PER_PASS):
+            summaries = summarise_cells(states, partial(_joint_items, starts=running), MOVING_CELLS, scales)
+            states = states.converted(partial(_advance, summaries=dict(zip(running, summaries))), stored=True)
+            before, after = states.summarise(lambda state: state[2]).T
+            running = [start for start in running if before[start] - after[start] > TOLERANCE * before[start] + floor]
+            if not running:
+                break
+        measuring = _measuring_cells(states, points.dimensions, MEASURING_CELLS)
+        table = states.transform(as_rows, "point long, weight double, vector array<double>, places array<double>")
+        return cut_lineage(table), states.summarise(total_stresses)
 
 
 def metric_map(points: PointSet, starts: int = 4, seed: int = 0) -> DataFrame:
     """The layout with the least stress of several starts: each point with its ``x`` and ``y``."""
     if not points.n_points:
         return points.table.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
-    landmarks = points.panel(LANDMARKS, seed)
-    shares = _shares(landmarks)
-
-    def react(chunk: Points, layouts: list[np.ndarray]) -> tuple:
-        """Per start: the stress of the placed points against the landmarks, and their pull on the landmarks."""
-        distances, reactions = _distances(chunk, landmarks), []
-        for layout in layouts:
-            places = _place(distances, layout, shares, _PLACING_STEPS)
-            misses = distances - np.sqrt(squared_distances(places, layout))
-            reactions.append(
-                (chunk.weights @ np.square(misses) @ shares, _pulls(distances.T, layout, places, chunk.weights))
-            )
-        return tuple(reactions)
-
-    def react_block(block: np.ndarray, layouts: list[np.ndarray]) -> tuple:
-        return reduce(add, (react(chunk, layouts) for chunk in Points.of(block).chunks(128)))
-
-    def place_block(block: np.ndarray) -> Iterator[pa.RecordBatch]:
-        own = Points.of(block)
-        distances = (_distances(chunk, landmarks) for chunk in own.chunks(128))
-        x, y = np.vstack([_place(part, best, shares, _FINAL_STEPS) for part in distances], dtype=float).T
-        yield pa.record_batch(
-            {"point": own.ids, "weight": own.weights, "vector": as_lists(own.vectors), "x": x, "y": y}
-        )
-
-    layouts = [_seed(landmarks, start, seed) for start in range(starts)]
-    with points.blocks() as blocks:
-        for _ in range(_PASSES):
-            stresses, pulls = zip(*blocks.summarise(lambda block, now=layouts: react_block(block, now)))
-            layouts = [(pull / points.n_rows).astype(np.float32) for pull in pulls]
-        best = layouts[int(np.argmin(stresses))]
-        return cut_lineage(
-            blocks.transform(place_block, "point long, weight double, vector array<double>, x double, y double")
-        )
+    table, stresses = metric_maps(points, starts, seed)
+    best = int(np.argmin(stresses))
+    return table.selectExpr(*COLUMNS, f"places[{2 * best}] AS x", f"places[{2 * best + 1}] AS y")
 
 
-def map_fit(placed: DataFrame, seed: int = 0, measuring_points: int = MEASURING_POINTS) -> DataFrame:
+def map_fit(placed: DataFrame, n_cells: int = MEASURING_CELLS) -> DataFrame:
     """How well any layout of weighted points, given as ``x`` and ``y`` beside each ``vector``, keeps their distances.
 
     Per point: ``point_stress`` over the pairs of one of its rows, and ``scaled_stress`` from 0 to 1. For the whole map:
     ``stress``, and the Shepard line of d on D with its R-squared.
     """
-    both = placed.select("point", "weight", F.concat("vector", F.array("x", "y")).alias("vector"))
-    n_points, n_rows = placed.agg(F.count("*"), F.sum("weight")).first()
-    panel = draw_panel(both, n_points, measuring_points, seed + 1)
-
-    def sum_pairs(chunk: Points) -> np.ndarray:
-        original = np.sqrt(squared_distances(chunk.vectors[:, :-2], panel.vectors[:, :-2]))
-        mapped = np.sqrt(squared_distances(chunk.vectors[:, -2:], panel.vectors[:, -2:]))
-        weights = panel.weights * (n_rows / panel.weights.sum())
-        terms = (original, mapped, np.square(original), np.square(mapped), np.square(original - mapped))
-        return np.column_stack([np.full(len(chunk), n_rows - 1.0), *(term @ weights for term in terms)])
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = Points.of(as_matrix(*batch.columns))
-            sums = np.vstack([sum_pairs(chunk) for chunk in own.chunks(64)])
-            place = {"point": own.ids, "weight": own.weights, "x": own.vectors[:, -2], "y": own.vectors[:, -1]}
-            yield pa.record_batch(place | dict(zip(_PAIR_SUMS, sums.T)))
+    n_points, dimensions = placed.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+
+    def measure(state: tuple) -> Iterator[pa.RecordBatch]:
+        own, (layout,) = Points.of(state[0]), state[1]
+        place = {"point": own.ids, "weight": own.weights, "x": layout[:, 0], "y": layout[:, 1]}
+        yield pa.record_batch(place | dict(zip(_PAIR_SUMS, _pair_sums(own, layout, *cells).T)))
 
     schema = "point long, " + ", ".join(f"{name} double" for name in ("weight", "x", "y", *_PAIR_SUMS))
-    measured = cut_lineage(both.mapInArrow(measure, schema))
+    with (
+        RowBlocks(placed, "point", [*COLUMNS, "x", "y"], n_points) as blocks,
+        blocks.converted(lambda block: (block[:, :-2], [block[:, -2:]])) as states,
+    ):
+        cells = _measuring_cells(states, dimensions, n_cells) if n_points else []
+        measured = cut_lineage(states.transform(measure, schema))
     overall = (
         measured.agg(
             *(F.expr(f"try_divide(sum(weight * {name}), sum(weight * n))").alias(name) for name in _PAIR_SUMS[1:]),

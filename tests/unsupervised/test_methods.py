@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.unsupervised import kmeans, tsne
+from statloom.unsupervised.cells import vector_cells
 from statloom.unsupervised.dissimilarities import dissimilarity_map
-from statloom.unsupervised.distances import pairwise_distances, silhouettes
+from statloom.unsupervised.distances import estimated_silhouettes, pairwise_distances, silhouettes
+from statloom.unsupervised.neighbours import nearest_neighbours
 from statloom.unsupervised.points import PointSet
 from statloom.unsupervised.scaling import map_fit, metric_map
 from tests.support import all_distances, brute_divergence, brute_silhouettes, frame, rows
@@ -33,12 +35,28 @@ def points(spark, blobs) -> PointSet:
     return PointSet(vector_table(spark, blobs), "id", "v")
 
 
-def test_copies_are_merged_and_a_panel_keeps_their_weight(points):
+def test_copies_are_merged_and_cells_keep_all_moments(points, blobs):
     assert (points.n_points, points.n_rows, points.dimensions) == (600, 900, 6)
-    panel = points.panel(200, seed=0)
-    assert (len(panel), panel.weights.max()) == (200, 301)
-    assert panel.weights.sum() == pytest.approx(900, rel=0.15)
-    assert points.panel(600, seed=0).weights.sum() == 900
+    with points.blocks() as blocks:
+        cells = vector_cells(blocks, 6, 40)
+    assert (len(cells.weights), cells.weights.sum()) == (40, 900)
+    assert cells.weights[np.abs(cells.means - blobs[1]).sum(axis=1) < 1e-9].tolist() == [1]
+    squares = cells.mean_squares(blobs[:5], slice(None)) @ cells.weights
+    np.testing.assert_allclose(squares, np.square(all_distances(blobs)[:5]).sum(axis=1))
+
+
+@pytest.mark.parametrize("run_points", [12, 5_000])
+def test_nearest_neighbours_are_exact_with_copies_and_ties(spark, blobs, run_points):
+    vectors = np.round(blobs[:, :3] * 8)
+    found = nearest_neighbours(PointSet(vector_table(spark, vectors), "id", "v"), "id", 4, run_points)
+    found, distances = frame(found, "id", "place"), all_distances(vectors) + np.diag([np.inf] * 900)
+    assert found.neighbour.tolist() == np.argsort(distances, kind="stable")[:, :4].ravel().tolist()
+    np.testing.assert_array_equal(found.distance, distances[found.id, found.neighbour])
+
+
+@pytest.mark.parametrize("n", [0, 1, 3])
+def test_few_rows_have_fewer_neighbours(spark, n):
+    assert nearest_neighbours(PointSet(vector_table(spark, np.eye(n)), "id", "v"), "id", 4).count() == n * (n - 1)
 
 
 def test_pairwise_distances_are_exactly_zero_for_copies(spark, blobs):
@@ -49,19 +67,20 @@ def test_pairwise_distances_are_exactly_zero_for_copies(spark, blobs):
     assert pairwise_distances(vector_table(spark, vectors[:1]), "id", "v").count() == 0
 
 
-def test_silhouettes_with_copies_across_clusters_and_a_lone_row(spark, blobs, any_slicing):
+@pytest.mark.parametrize("measure, tolerance", [(silhouettes, 1e-10), (estimated_silhouettes, 0.01)])
+def test_silhouettes_with_copies_across_clusters_and_a_lone_row(spark, blobs, any_slicing, measure, tolerance):
     labels = np.where(np.arange(900) == 1, 7, np.arange(900) % 3)
     df = vector_table(spark, blobs).withColumn("c", F.expr("string(if(id = 1, 7, id % 3))"))
-    found = frame(silhouettes(df, "id", "v", "c"), "id")
-    np.testing.assert_allclose(found.silhouette, brute_silhouettes(blobs, labels), atol=1e-10)
+    found = frame(measure(df, "id", "v", "c"), "id")
+    np.testing.assert_allclose(found.silhouette, brute_silhouettes(blobs, labels), atol=tolerance)
     assert found.id[found.own_distance.isna()].tolist() == [1]
-    assert frame(silhouettes(df.filter("c = '0'"), "id", "v", "c")).silhouette.isna().all()
+    assert frame(measure(df.filter("c = '0'"), "id", "v", "c")).silhouette.isna().all()
 
 
-@pytest.mark.parametrize("panel_points, tolerance", [(5_000, 1e-6), (300, 0.02)])
-def test_kmeans_converges_and_scores_its_clusterings(points, blobs, monkeypatch, panel_points, tolerance):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", panel_points)
-    monkeypatch.setattr(kmeans, "SILHOUETTE_PROBES", panel_points)
+@pytest.mark.parametrize("n_cells, tolerance", [(5_000, 1e-6), (300, 0.02)])
+def test_kmeans_converges_and_scores_its_clusterings(points, blobs, monkeypatch, n_cells, tolerance):
+    monkeypatch.setattr(kmeans, "SEEDING_CELLS", n_cells)
+    monkeypatch.setattr(kmeans, "SILHOUETTE_CELLS", n_cells)
     clusterings = kmeans.fit_kmeans(points, [1, 2, 3, 8, 600], starts=4)
     assert [found.k for found in clusterings] == [2, 3, 8]
     assert kmeans.best_by_silhouette(clusterings).k == 3
@@ -83,9 +102,9 @@ def test_metric_map_recovers_a_tilted_plane(spark):
     np.testing.assert_allclose(all_distances(layout), all_distances(vectors), atol=0.05)
 
 
-@pytest.mark.parametrize("measuring_points, tolerance", [(1_000, 1e-6), (500, 0.05)])
-def test_map_fit_describes_the_layout(points, blobs, measuring_points, tolerance):
-    found = frame(points.per_row(map_fit(metric_map(points), measuring_points=measuring_points)), "id")
+@pytest.mark.parametrize("n_cells, tolerance", [(1_000, 1e-6), (500, 0.05)])
+def test_map_fit_describes_the_layout(points, blobs, n_cells, tolerance):
+    found = frame(points.per_row(map_fit(metric_map(points), n_cells=n_cells)), "id")
     original, mapped, pairs = all_distances(blobs), all_distances(found[["x", "y"]]), np.triu_indices(900, 1)
     np.testing.assert_allclose(found.point_stress, np.square(original - mapped).sum(axis=1), rtol=3 * tolerance)
     line = [*np.polyfit(original[pairs], mapped[pairs], 1), np.corrcoef(original[pairs], mapped[pairs])[0, 1] ** 2]
@@ -107,9 +126,9 @@ def test_dissimilarity_map_fits_and_does_not_depend_on_the_blocks(spark):
     assert dissimilarity_map(pairs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("run_points, panel_points", [(5_000, 5_000), (200, 300)])
-def test_tsne_beats_its_start_and_reports_the_true_divergence(points, blobs, monkeypatch, run_points, panel_points):
-    monkeypatch.setattr(tsne, "PANEL_POINTS", panel_points)
+@pytest.mark.parametrize("run_points, n_cells", [(5_000, 5_000), (200, 300)])
+def test_tsne_beats_its_start_and_reports_the_true_divergence(points, blobs, monkeypatch, run_points, n_cells):
+    monkeypatch.setattr(tsne, "CELLS", n_cells)
     maps = tsne.tsne_maps(points, np.eye(6)[:, :2], [5, 30], run_points=run_points)
     for perplexity, found in frame(points.per_row(maps).select("id", F.inline("maps")), "id").groupby("perplexity"):
         divergence = brute_divergence(blobs, found[["x", "y"]], perplexity)
@@ -120,7 +139,7 @@ def test_tsne_beats_its_start_and_reports_the_true_divergence(points, blobs, mon
 @pytest.mark.parametrize("vectors", [np.eye(3), np.zeros((3, 3))], ids=["equidistant", "identical"])
 def test_degenerate_tables_get_finite_maps(spark, vectors):
     few = PointSet(vector_table(spark, vectors), "id", "v")
-    maps = tsne.tsne_maps(few, np.eye(3)[:, :2], [2], exchanges=2)
+    maps = tsne.tsne_maps(few, np.eye(3)[:, :2], [2])
     assert np.isfinite(rows(few.per_row(maps).select(F.inline("maps")))).sum() == 3 * 4
     assert np.isfinite(rows(few.per_row(map_fit(metric_map(few))).select("x", "y", "stress"))).sum() == 3 * 3
     with pytest.raises(ValueError, match="below the 3 rows"):
