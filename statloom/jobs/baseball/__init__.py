@@ -5,6 +5,8 @@ from statloom.jobs.baseball.players import (
     cohort_largest_drop,
     cohort_peak_year,
     fifty_homer_seasons,
+    player_stats_nested,
+    player_stats_unnested,
     seasons_above_record,
 )
 from statloom.jobs.baseball.teams import (
@@ -21,6 +23,8 @@ __all__ = [
     "cohort_peak_year",
     "fifty_homer_seasons",
     "league_home_run_leaders",
+    "player_stats_nested",
+    "player_stats_unnested",
     "seasons_above_record",
     "team_best_seasons",
     "team_history",

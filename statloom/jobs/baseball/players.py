@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.aggregates import best, strict_sum, sum_or_zero
 from statloom.functions.numeric import safe_ratio
 from statloom.operators.ordering import top_per_group, with_position
+from statloom.operators.reshape import nest, unnest
 from statloom.plans.placement import broadcast_if_small
 from statloom.sources.catalog import load_table
 
 NAMES = ("name_first", "name_last")
+STINTS_PER_PAGE = 10_000
 
 
 def career_milestones(
@@ -105,3 +107,36 @@ def seasons_above_record(spark: SparkSession, data_dir: str, year: int = 1950) -
     seasons = stints.groupBy("player_id", "year_id").agg(sum_or_zero("h").alias("hits"))
     record = seasons.filter(F.col("year_id") <= year).agg(F.max("hits")).scalar()
     return seasons.filter(F.col("year_id") > year).withColumn("record", record).filter("hits > record")
+
+
+def player_stats_nested(
+    spark: SparkSession, data_dir: str, measure: str = "hr", page_rows: int = STINTS_PER_PAGE
+) -> DataFrame:
+    """Each player's stints in a league as a sub-table in order of time, with the count, mean and deviation of a figure.
+
+    A group of more than ``page_rows`` stints takes several rows, all with the statistics of the whole group.
+    """
+    by, fields = ["player_id", "lg_id"], list(dict.fromkeys(["year_id", "stint", "team_id", measure]))
+    group = Window.partitionBy(*by)
+
+    def total(term: str) -> Column:
+        return F.sum(F.expr(f"aggregate(present, 0D, (so_far, value) -> so_far + {term})")).over(group)
+
+    return (
+        nest(load_table(spark, data_dir, "player_seasons"), by, fields, "stints", page_rows)
+        .withColumn("present", F.array_compact(F.col("stints")[measure]))
+        .withColumns({"n": total("1").cast("bigint"), "mean_value": F.try_divide(total("value"), total("1"))})
+        .withColumn("sd_value", F.when(F.col("n") > 1, F.sqrt(total("pow(value - mean_value, 2)") / (F.col("n") - 1))))
+        .drop("present")
+    )
+
+
+def player_stats_unnested(
+    spark: SparkSession, data_dir: str, measure: str = "hr", page_rows: int = STINTS_PER_PAGE
+) -> DataFrame:
+    """Every stint again, with its place in its player's sub-table for that league and the sub-table's statistics."""
+    earlier = (F.col("page") - 1) * page_rows
+    numbered = F.transform("stints", lambda stint, at: stint.withField("position", (earlier + at + 1).cast("int")))
+    stints = unnest(player_stats_nested(spark, data_dir, measure, page_rows).withColumn("stints", numbered), "stints")
+    statistics = ["n", "mean_value", "sd_value"]
+    return stints.select(*stints.drop("page", *statistics).columns, *statistics)

@@ -92,13 +92,16 @@ def team_seasons_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_league_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league in which each team began and ended, how many it has known, and how often it had a winning record."""
-    return (
-        _team_seasons(spark, data_dir, "lg_id")
+    leagues = (
+        load_table(spark, data_dir, "player_seasons")
+        .select("team_id", "year_id", "lg_id")
+        .distinct()
         .groupBy("team_id")
         .agg(
             first_by("lg_id", "year_id", "lg_id").alias("first_league"),
             last_by("lg_id", "year_id", "lg_id").alias("last_league"),
             count_distinct_with_null("lg_id").alias("n_leagues"),
-            rate(F.col("w") > F.col("l")).alias("winning_share"),
         )
     )
+    records = _team_seasons(spark, data_dir).groupBy("team_id").agg(rate(F.expr("w > l")).alias("winning_share"))
+    return leagues.join(records, "team_id")

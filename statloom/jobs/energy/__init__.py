@@ -6,11 +6,13 @@ from statloom.jobs.energy.usage import (
     energy_area_ranking,
     energy_block_totals,
     energy_by_building_type,
+    energy_fuel_difference,
     energy_fuel_league_table,
     energy_median_bootstrap,
     energy_missing_by_building_type,
     energy_modal_range,
     energy_monthly_means,
+    energy_use_drivers,
     table_profile,
 )
 
@@ -20,10 +22,12 @@ __all__ = [
     "energy_area_ranking",
     "energy_block_totals",
     "energy_by_building_type",
+    "energy_fuel_difference",
     "energy_fuel_league_table",
     "energy_median_bootstrap",
     "energy_missing_by_building_type",
     "energy_modal_range",
     "energy_monthly_means",
+    "energy_use_drivers",
     "table_profile",
 ]

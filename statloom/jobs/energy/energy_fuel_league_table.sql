@@ -7,5 +7,6 @@ WITH blocks AS (
     WHERE census_block IS NOT NULL
     GROUP BY census_block
 )
-SELECT electricity.census_block AS kwh_block, electricity.kwh, gas.census_block AS therms_block, gas.therms
+SELECT electricity.kwh_place AS place, electricity.census_block AS kwh_block, electricity.kwh,
+       gas.census_block AS therms_block, gas.therms
 FROM blocks AS electricity JOIN blocks AS gas ON electricity.kwh_place = gas.therms_place

@@ -3,6 +3,7 @@
 from statloom.jobs.flights.delays import (
     carrier_best_recovery,
     carrier_month_pivot,
+    carrier_punctual_streaks,
     flight_delay_bands,
     flight_delay_by_month,
     flight_delay_by_weekday,
@@ -28,12 +29,19 @@ from statloom.jobs.flights.records import (
     flight_derived_measures,
     user_function_values,
 )
-from statloom.jobs.flights.routes import airport_mds_map, route_direction_gap
+from statloom.jobs.flights.routes import (
+    airport_mds_map,
+    destination_zone_counts,
+    flights_by_destination_zone,
+    route_direction_gap,
+)
 
 __all__ = [
     "airport_mds_map",
     "carrier_best_recovery",
     "carrier_month_pivot",
+    "carrier_punctual_streaks",
+    "destination_zone_counts",
     "flight_delay_bands",
     "flight_delay_by_month",
     "flight_delay_by_weekday",
@@ -45,6 +53,7 @@ __all__ = [
     "flight_derived_measures",
     "flight_join_audit",
     "flight_late_share_by_airport",
+    "flights_by_destination_zone",
     "flights_on_recent_planes",
     "large_plane_use",
     "oldest_plane_flights",

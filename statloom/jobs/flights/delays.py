@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from statloom.functions.aggregates import best
 from statloom.functions.dates import date_from_parts
 from statloom.functions.values import nan_to_null
-from statloom.operators.apply import TableFunction, apply_to_groups, reduce_groups
+from statloom.operators.apply import TableFunction, apply_to_groups, as_table_function, fold_groups
 from statloom.operators.distributions import histogram
 from statloom.operators.joins import join_back
 from statloom.operators.ordering import first_rows, report_rank
@@ -77,9 +78,9 @@ def flight_delay_histogram(
 
 
 def flight_delay_bands(
-    spark: SparkSession, data_dir: str, breaks: Sequence[float] = (0, 15, 30, 60, 120, 240, 480, 1440, 10_080)
+    spark: SparkSession, data_dir: str, breaks: Sequence[float] = (0, 15, 30, 60, 120, 240, 480, 1440, 10_080, inf)
 ) -> DataFrame:
-    """Counts of positive departure delays over all months, between given break points in minutes."""
+    """Counts of positive departure delays over all months, between break points in minutes; the last band is open."""
     return flight_delay_histogram(spark, data_dir, breaks, by=())
 
 
@@ -149,42 +150,46 @@ def delay_moments(route: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["measure", "n", "mean_value", "sd_value"])
 
 
-def pool_moments(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Merge the :func:`delay_moments` of pieces of one route into those of the whole route."""
-    rows = []
-    for measure, parts in pieces.groupby("measure"):
-        n = parts.n.sum()
-        mean = (parts.n * parts.mean_value).sum() / n if n else np.nan
-        squares = ((parts.n - 1) * parts.sd_value**2).sum() + (parts.n * (parts.mean_value - mean) ** 2).sum()
-        rows.append((measure, n, mean, np.sqrt(squares / (n - 1)) if n > 1 else np.nan))
-    return pd.DataFrame(rows, columns=pieces.columns)
-
-
 def user_function_groups(
     spark: SparkSession,
     data_dir: str,
-    function: TableFunction | None = None,
+    function: TableFunction = delay_moments,
     schema: str = MOMENTS_SCHEMA,
-    combine: TableFunction | None = None,
+    by: Sequence[str] = ("origin", "dest"),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A small table for every route, made by a plain pandas function of its delays; by default their moments.
+    """A small table for every route, made by a plain pandas function of all its flights; by default their moments.
 
-    With ``combine``, which merges the tables of pieces of a route, a busy route is shared out among tasks.
+    A caller's function sees all columns, unless ``columns`` names those that it needs.
     """
-    if function is None:
-        function, combine = delay_moments, pool_moments
-    flights = load_table(spark, data_dir, "flights").select("origin", "dest", *DELAYS)
-    return apply_to_groups(flights, ["origin", "dest"], function, schema, combine)
+    flights = load_table(spark, data_dir, "flights")
+    needed = columns or (DELAYS if function is delay_moments else flights.drop(*by).columns)
+    return apply_to_groups(flights.select(*by, *needed), by, function, schema)
 
 
 def carrier_best_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most minutes that each carrier ever made up in the air, found by a pandas function that gives one value."""
+    """The most minutes that each carrier ever made up in the air."""
+    made_up = nan_to_null(F.col("dep_delay") - F.col("arr_delay"))
+    return load_table(spark, data_dir, "flights").groupBy("carrier").agg(F.max(made_up).alias("minutes"))
 
-    def most_made_up(flights: pd.DataFrame) -> float:
-        return (flights.dep_delay - flights.arr_delay).max()
 
-    flights = load_table(spark, data_dir, "flights").select("carrier", *DELAYS)
-    return reduce_groups(flights, ["carrier"], most_made_up, "double", "minutes", combine=pd.Series.max)
+def carrier_punctual_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's longest run of calendar days on which more of its flights left on time than not."""
+
+    def daily_balance(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.groupby("day", as_index=False).sum()
+
+    def longest_run(days: pd.DataFrame) -> int:
+        good_days = np.sort(days.day[days.balance > 0])
+        return np.unique(good_days - np.arange(len(good_days)), return_counts=True)[1].max(initial=0)
+
+    flights = load_table(spark, data_dir, "flights").select(
+        "carrier",
+        F.unix_date(date_from_parts("year", "month", "day")).alias("day"),
+        F.when(F.col("dep_delay") <= 0, 1).otherwise(-1).cast("bigint").alias("balance"),
+    )
+    finish, schema = as_table_function(longest_run, "n_days"), "day int, balance bigint"
+    return fold_groups(flights.dropna(), ["carrier"], daily_balance, daily_balance, schema, finish, "n_days bigint")
 
 
 def daily_departure_delays(flights: DataFrame) -> DataFrame:

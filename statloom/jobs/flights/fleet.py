@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.conditional import case_when
 from statloom.functions.dates import date_from_parts
-from statloom.operators.joins import join, join_audit
+from statloom.operators.joins import join, join_audit, lookup
 from statloom.operators.ordering import keep_extreme
 from statloom.plans.lineage import cut_lineage
 from statloom.sources.catalog import load_table
@@ -65,7 +65,8 @@ def flights_on_recent_planes(
     planes = load_table(spark, data_dir, "planes").filter(F.col("year").between(*built))
     month_start = date_from_parts("year_x", "month", F.lit(1)).alias("month_start")
     flight_columns = ["year_x", "month", "day", month_start, "carrier", "flight", "tailnum", "origin", "dest"]
-    return join(flights, planes, "tailnum").select(*flight_columns, "year_y", "manufacturer", "seats")
+    matched = lookup(flights, planes, "tailnum", "inner", is_scan=True)
+    return matched.select(*flight_columns, "year_y", "manufacturer", "seats")
 
 
 def flight_join_audit(spark: SparkSession, data_dir: str, min_seats: int = 200) -> DataFrame:

@@ -1,4 +1,6 @@
-SELECT year, month, day, carrier, flight, dest, if(isfinite(arr_delay), arr_delay, NULL) AS arr_delay
-FROM flights
-ORDER BY 7 DESC NULLS LAST, 1, 2, 3, 4, 5, 6
-LIMIT 100
+WITH arrivals AS (
+    SELECT year, month, day, carrier, flight, dest, if(isfinite(arr_delay), arr_delay, NULL) AS arr_delay FROM flights
+)
+SELECT row_number() OVER (ORDER BY arr_delay DESC NULLS LAST, year, month, day, carrier, flight, dest) AS position, *
+FROM arrivals
+QUALIFY position <= 100

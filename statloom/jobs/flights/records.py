@@ -13,7 +13,7 @@ from statloom.functions.numeric import floored_mod, real_sqrt, round_half_even,
 from statloom.functions.values import nan_to_null
 from statloom.operators.apply import vectorize
 from statloom.operators.cleaning import coerce_numbers
-from statloom.operators.ordering import row_range, with_position
+from statloom.operators.ordering import row_range, with_positions
 from statloom.sources.catalog import load_table
 
 IDENTITY = ("year", "month", "day", "carrier", "flight", "dest")
@@ -76,14 +76,14 @@ def _worst_first() -> list[Column | str]:
 
 def flight_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flights numbered from the worst arrival delay down, overall and within their destination."""
-    overall = with_position(_arrivals(spark, data_dir), _worst_first())
-    ranked = with_position(overall, ["position"], ["dest"], name="dest_position")
+    ranked = with_positions(_arrivals(spark, data_dir), _worst_first(), {"position": [], "dest_position": ["dest"]})
     return ranked.select("position", "dest_position", *IDENTITY, "arr_delay")
 
 
 def flight_delay_page(spark: SparkSession, data_dir: str, first: int = 1, last: int = 100) -> DataFrame:
     """A range of rows from the arrival delay ranking. Negative places count from the end, so -10 to -1 is its tail."""
-    return row_range(_arrivals(spark, data_dir), _worst_first(), first, last)
+    page = row_range(_arrivals(spark, data_dir), _worst_first(), first, last, name="position")
+    return page.select("position", *IDENTITY, "arr_delay")
 
 
 def square_or_cube(x: float) -> float:

@@ -1,4 +1,4 @@
-"""The route network: the geography that it implies, and how the two directions of a route differ."""
+"""The route network: the geography that it implies, its time zones, and how the two directions of a route differ."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.values import nan_to_null
-from statloom.operators.joins import join
+from statloom.operators.joins import join, lookup, require_unique
 from statloom.sources.catalog import load_table
 from statloom.unsupervised.dissimilarities import dissimilarity_map
 
@@ -33,3 +33,27 @@ def route_direction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     outward, back = routes.filter("origin < dest"), routes.filter("origin > dest")
     both_ways = join(outward, back, {"origin": "dest", "dest": "origin"}, suffixes=("_out", "_back"))
     return both_ways.withColumn("delay_gap", F.col("delay_out") - F.col("delay_back"))
+
+
+def _airports_in_zone(spark: SparkSession, data_dir: str, zone: int) -> DataFrame:
+    return require_unique(load_table(spark, data_dir, "airports"), ["code"]).filter(F.col("tz") == zone)
+
+
+def flights_by_destination_zone(spark: SparkSession, data_dir: str, zone: int = -8) -> DataFrame:
+    """The flights of listed airlines to airports in one time zone, with both names. Repeated codes are refused."""
+    airports = _airports_in_zone(spark, data_dir, zone).withColumnRenamed("name", "dest_name")
+    airlines = require_unique(load_table(spark, data_dir, "airlines"), ["carrier"])
+    arriving = lookup(load_table(spark, data_dir, "flights"), airports, {"dest": "code"}, "inner", is_scan=True)
+    named = lookup(arriving, airlines.withColumnRenamed("name", "airline_name"), "carrier", "inner", is_scan=True)
+    route = ["carrier", "airline_name", "flight", "origin", "dest", "dest_name", "tz"]
+    return named.select("year", "month", "day", *route, "dep_time", "sched_dep_time", "arr_time", "sched_arr_time")
+
+
+def destination_zone_counts(spark: SparkSession, data_dir: str, zone: int = -8) -> DataFrame:
+    """How many flights there are, how many go to airports in one time zone, and how many do not."""
+    traffic = load_table(spark, data_dir, "flights").groupBy("dest").agg(F.count("*").alias("n"))
+    return join(traffic, _airports_in_zone(spark, data_dir, zone), {"dest": "code"}, "left").selectExpr(
+        "coalesce(sum(n), 0) AS n_flights",
+        "coalesce(sum(n) FILTER (WHERE tz IS NOT NULL), 0) AS n_to_zone",
+        "coalesce(sum(n) FILTER (WHERE tz IS NULL), 0) AS n_elsewhere",
+    )

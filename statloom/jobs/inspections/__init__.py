@@ -15,6 +15,7 @@ from statloom.jobs.inspections.text import (
     inspection_text_cleanup,
     inspection_text_stats,
     inspection_text_summary,
+    user_function_rows,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "inspection_text_summary",
     "premises_history_nested",
     "premises_history_pages",
+    "user_function_rows",
 ]

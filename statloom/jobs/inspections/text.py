@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +95,26 @@ def inspection_findings(
     )
 
 
+def word_counts(text: str) -> list[tuple[str, int, int]]:
+    """Each different run of letters, how often it occurs, and where among the text's words it first does."""
+    words = re.findall(r"[^\W\d_]+", text)
+    if not all(map(str.isalpha, words)):
+        # The pattern also takes numerals such as fractions, which are no letters.
+        words = "".join(sign if sign.isalpha() else " " for sign in text).split()
+    firsts = dict(zip(reversed(words), range(len(words), 0, -1)))
+    return [(word, n, firsts[word]) for word, n in Counter(words).items()]
+
+
+def user_function_rows(
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable[[str], Iterable[tuple]] = word_counts,
+    schema: str = "word string, n int, first_position int",
+) -> DataFrame:
+    """The stacked tables that a plain Python function makes of each violations text; by default its word counts."""
+    return expand_values(_inspections(spark, data_dir, "violations"), "violations", function, schema)
+
+
 def inspection_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed inspection dates and logging times, with calendar fields, the due date and the hours until logging."""
     day, logged = F.col("inspected_on"), F.col("logged")

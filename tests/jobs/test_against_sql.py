@@ -17,6 +17,8 @@ CHECKED = [name for name, job in all_jobs().items() if check_sql(job)]
 GUARANTEES = {
     "flights": ("carrier day dest distance flight month origin sched_arr_time sched_dep_time year", True),
     "planes": ("tailnum", False),
+    "airlines": ("carrier", False),
+    "airports": ("code", False),
     "players": ("player_id", False),
     "player_seasons": ("player_id stint team_id year_id", False),
     "housing": ("block_id", False),

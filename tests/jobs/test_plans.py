@@ -5,7 +5,8 @@ import re
 import pytest
 
 from statloom.jobs import all_jobs
-from tests.support import plan_of
+from statloom.operators.ordering import running_totals
+from tests.support import plan_of, recorded_plans, settings
 
 COLUMNS_READ = {
     "flight_delay_by_month": {"month", "dep_delay", "arr_delay"},
@@ -35,3 +36,16 @@ def test_both_sides_of_a_join_are_filtered_at_the_scan(spark, tiny_dir):
 def test_rows_are_combined_before_the_first_shuffle(spark, tiny_dir, name):
     below_first_shuffle = plan_of(all_jobs()[name](spark, tiny_dir)).rpartition("Exchange")[2]
     assert "partial_" in below_first_shuffle
+
+
+@pytest.mark.parametrize("name, n_sorts", [("flight_delay_ranking", 1), ("housing_loess_curve", 0), ("table_profile", 1)])
+def test_rows_are_sorted_at_most_once(spark, tiny_dir, name, n_sorts):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}), recorded_plans(spark) as plans:
+        plans.append(plan_of(all_jobs()[name](spark, tiny_dir)))
+    assert "".join(plans).count("Exchange rangepartitioning") == n_sorts
+
+
+def test_running_totals_leave_sorted_rows_where_they_are(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        totals = running_totals(spark.range(100).selectExpr("id", "id % 3 AS g"), ["id"], ["id"], ["g"])
+    assert "Exchange hashpartitioning" not in plan_of(totals)
