@@ -61,6 +61,8 @@ class Shard:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are present, and their row numbers. All binary searches advance together."""
+        if not len(self._keys):
+            return np.zeros(0, np.intp), self.numbers
         buckets, keys = _bucket_of(hashes), hashes.astype(np.uint32)
         starts, ends = self._directory[buckets].astype(np.intp), self._directory[buckets + 1].astype(np.intp)
         places, lasts = starts - 1, ends - 1
@@ -114,15 +116,26 @@ class HashArrays:
         """Map one shard."""
         return Shard(f"{self._mount or SparkFiles.get(posixpath.basename(self.folder))}/{table}-{shard}.arrow")
 
-    def lookup(self, table: str, hashes: np.ndarray, n_columns: int) -> np.ndarray:
-        """The counts of each hash, indexed by column and hash. An absent hash has zeros."""
-        shards, counts = shard_of(hashes, self.n_shards), np.zeros((n_columns, len(hashes)), np.int64)
+    def lookup(self, table: str, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash the number of its row of counts, and those rows as columns. Absent hashes get row 0, of zeros."""
+        shards = shard_of(hashes, self.n_shards)
         order = np.argsort(shards, kind="stable")
-        runs = run_offsets(shards[order])
+        runs, hashes, found = run_offsets(shards[order]).tolist(), hashes[order], np.zeros(len(order), np.int32)
+        parts, n_rows = [], 1
         for start, end in zip(runs, runs[1:]):
-            asked, shard = order[start:end], self.open(table, shards[order[start]])
-            if len(shard.numbers):
-                present, numbers = shard.find(hashes[asked])
-                for row, column in zip(counts, shard.columns):
-                    row[asked[present]] = column.take(numbers)
-        return counts
+            shard = self.open(table, shards[order[start]])
+            present, numbers = shard.find(hashes[start:end])
+            columns = shard.columns
+            if len(numbers) < len(columns[0]):
+                columns, numbers = [column.take(numbers) for column in columns], np.arange(len(numbers))
+            found[start + present] = numbers.astype(np.int32) + n_rows
+            parts.append(np.array(columns, np.int64))
+            n_rows += len(columns[0])
+        rows = np.empty(len(order), np.int32)
+        rows[order] = found
+        return rows, np.pad(np.hstack(parts), [(0, 0), (1, 0)])
+
+    def counts(self, table: str, hashes: np.ndarray) -> np.ndarray:
+        """The counts of each hash, indexed by column and hash."""
+        rows, columns = self.lookup(table, hashes)
+        return columns.take(rows, axis=1)

@@ -27,7 +27,7 @@ from statloom.llm.words import MEGABYTE, Words, count_blocks, map_texts, text_po
 from statloom.operators.columns import spare_prefix
 from statloom.sources.files import exists
 
-COUNT_BYTES, SCORE_BYTES = 8 * MEGABYTE, 3 * MEGABYTE
+COUNT_BYTES, SCORE_BYTES = 12 * MEGABYTE, 6 * MEGABYTE
 
 # For counts of one, two, and three or more, where the counts of counts are too few to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -62,10 +62,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(), coded.indices.to_numpy(), np.concatenate(lengths)
 
 
-def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _padded(ids: np.ndarray, lengths: np.ndarray, order: int, padding: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with a full context of padding before each text, and where the tokens lie in that."""
     places = ranges(offsets_of(lengths + order - 1)[:-1] + order - 1, lengths)
-    padded = np.full(places[-1] + 1, _PADDING_ID, ids.dtype)
+    padded = np.full(places[-1] + 1, padding, ids.dtype)
     padded[places] = ids
     return padded, places
 
@@ -82,25 +82,32 @@ class KneserNey:
     # The empty context: the sum of all unigrams' counts, and how many have 1, 2, and 3 or more.
     root: np.ndarray
 
-    def _probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        order = len(self.discounts)
-        padded, places = _padded(ids, lengths, order)
+    def _probabilities(self, ids: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The probability of each token, given as its place among the distinct ``ids``."""
+        ids = np.append(ids, _PADDING_ID).astype(np.uint64)
+        padded, places = _padded(tokens, lengths, len(self.discounts), padding=len(ids) - 1)
         # The recursion ends in a uniform choice among the known tokens and one unknown.
-        chances, contexts = np.full(len(ids), 1 / (self.n_types + 1)), self.root[:, None]
+        chances, contexts, context_rows = 1 / (self.n_types + 1), self.root[:, None], 0
+        grams = key_hashes([ids])
+        rows, counts = self.grams.lookup("1", grams)
+        rows, grams, ids = rows[padded], grams[padded], ids[padded]
         for n, discount in enumerate(self.discounts, 1):
-            grams = key_hashes([padded[first : len(padded) - n + 1 + first] for first in range(n)])
-            found = self.grams.lookup(str(n), grams, _N_COUNTS if n < order else 1)
-            counts, totals = found[0, places - n + 1], contexts[0]
-            shared = counts - discount[np.minimum(counts, 3)] + discount[1:] @ contexts[1:] * chances
-            chances = np.where(totals > 0, shared / np.maximum(totals, 1), chances)
-            contexts = found[1:].take(places - n, axis=1)
+            if n > 1:
+                contexts, context_rows = counts[1:], rows[places - n + 1]
+                grams = key_hashes([ids[n - 1 :]], grams[:-1])
+                rows, counts = self.grams.lookup(str(n), grams)
+            # After an unseen context all the weight goes to the order below.
+            totals = np.maximum(contexts[0], 1)
+            freed = np.where(contexts[0] > 0, discount[1:] @ contexts[1:] / totals, 1)
+            kept = counts[0] - discount[np.minimum(counts[0], 3)]
+            chances = kept.take(rows[places - n + 1]) / totals.take(context_rows) + freed.take(context_rows) * chances
         return chances
 
     def _score(self, texts: pa.Array) -> pa.Array:
         distinct, tokens, lengths = _tokens(texts)
-        ids, counts = self.words.lookup("words", key_hashes([distinct]), 2)
+        ids, counts = self.words.counts("words", key_hashes([distinct]))
         add_one = np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
-        logs = np.log10(self._probabilities(narrowed(ids)[tokens], lengths))
+        logs = np.log10(self._probabilities(ids, tokens, lengths))
         per_token = (np.minimum(counts, 1)[tokens], add_one[tokens], logs)
         sums = [np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in per_token]
         return pa.StructArray.from_arrays([lengths, *sums], list(_SCORES))
@@ -150,8 +157,8 @@ def _store_grams(texts: DataFrame, exchange: TallyExchange, words: HashArrays, g
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sender, portion in _portions(batches):
             distinct, tokens, lengths = _tokens(portion)
-            ids = narrowed(words.lookup("words", key_hashes([distinct]), 1)[0])
-            padded, places = _padded(ids[tokens], lengths, order)
+            ids = narrowed(words.counts("words", key_hashes([distinct]))[0])
+            padded, places = _padded(ids[tokens], lengths, order, _PADDING_ID)
             keys = [padded[places - back] for back in reversed(range(order))]
             yield from exchange.send(sender, Tally(keys, [np.ones(len(places), np.uint8)]))
 

@@ -22,9 +22,8 @@ PACKETS = "destination bigint, n_rows bigint, widths binary, planes binary"
 MERGE_ROWS = 2_000_000
 
 
-def key_hashes(keys: Sequence[np.ndarray]) -> np.ndarray:
-    """One 64-bit hash per row of unsigned key columns."""
-    hashes = np.uint64(0)
+def key_hashes(keys: Sequence[np.ndarray], hashes: np.ndarray | int = 0) -> np.ndarray:
+    """One 64-bit hash per row of unsigned key columns, optionally going on from the ``hashes`` of earlier columns."""
     for column in keys:
         hashes = scramble(column + GOLDEN + hashes)
     return hashes

@@ -99,4 +99,4 @@ def test_hash_arrays_find_what_was_written_even_twice(tmp_path):
         chosen = np.flatnonzero(shards == shard)
         arrays.write("table", shard, hashes[chosen], list(counts[:, chosen]))
     counts[:, 500_000:] = 0
-    assert np.array_equal(arrays.lookup("table", hashes, 2), counts)
+    assert np.array_equal(arrays.counts("table", hashes), counts)
