@@ -16,6 +16,6 @@ WITH readings AS (
     FROM blocks
     GROUP BY community_area_name, ROLLUP (blocks.month)
 )
-SELECT *,
-       (row_number() OVER (PARTITION BY month ORDER BY difference DESC, community_area_name))::INTEGER AS difference_rank
+SELECT *, (row_number() OVER ranking)::INTEGER AS difference_rank
 FROM areas
+WINDOW ranking AS (PARTITION BY month ORDER BY difference DESC, community_area_name)

@@ -45,7 +45,8 @@ def diabetes_baseline_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_risk(encoded: DataFrame, model: LinearModel) -> DataFrame:
-    return cut_lineage(encoded.select(KEY, LABEL, "is_test", inverse_logit(prediction(model.predict)).alias("probability")))
+    risk = inverse_logit(prediction(model.predict)).alias("probability")
+    return cut_lineage(encoded.select(KEY, LABEL, "is_test", risk))
 
 
 def _logistic_scores(study: Study, model: LinearModel) -> DataFrame:

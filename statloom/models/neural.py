@@ -163,7 +163,8 @@ def _validation_aucs(blocks: Blocks, candidates: Sequence[tuple[Architecture, We
             yield pa.record_batch({"candidate": np.full(len(rows), number), "label": rows[:, 0], "output": outputs})
 
     scores = blocks.transform(score, "candidate bigint, label double, output double")
-    return [math.nan if row.auc is None else row.auc for row in sorted(roc_auc(scores, "label", "output", ["candidate"]).collect())]
+    areas = roc_auc(scores, "label", "output", ["candidate"]).fillna(math.nan, "auc")
+    return [area for _, area in sorted(areas.collect())]
 
 
 def fit_networks(

@@ -53,8 +53,8 @@ def bootstrap_mean(
 
     Each row is drawn a Poisson(1) number of times (Hanley and MacGibbon 2006), so a resample has the group's size on
     average, and an empty one is left out. That needs no agreement between rows, so the group is dealt into blocks and
-    each block adds its part to every replicate. A resample's deviation is scaled by the root of its relative size, which
-    gives it the variance of a resample of exactly the group's size, however small the group.
+    each block adds its part to every replicate. A resample's deviation is scaled by the root of its relative size,
+    which gives it the variance of a resample of exactly the group's size, however small the group.
     """
     counts = _keyed_counts(df, value, by, seed)
     for_speed = F.least(F.sum(F.least("n", F.lit(_COMMON_VALUE_ROWS))) / BLOCK_ROWS, F.lit(_BLOCKS_FOR_SPEED))

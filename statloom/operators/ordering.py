@@ -90,7 +90,7 @@ def _sum_along_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Running sums of the fields of a struct. A window could not know that the rows already lie in order."""
     carried = {}
     for batch in batches:
-        sums = {field.name: batch.field(field.name).to_numpy().cumsum() + carried.get(field.name, 0) for field in batch.type}
+        sums = {name: batch.field(name).to_numpy().cumsum() + carried.get(name, 0) for name in batch.type.names}
         carried = {name: values[-1] for name, values in sums.items()}
         yield pa.StructArray.from_arrays(list(sums.values()), list(sums))
 

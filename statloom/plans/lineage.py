@@ -29,3 +29,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if in_use is None or f"{posixpath.normpath(urlparse(folder).path)}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def store_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet, so that later steps read only the columns that they use."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

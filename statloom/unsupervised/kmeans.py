@@ -103,7 +103,7 @@ def _converge(blocks: Blocks, starts: list[np.ndarray], cells: Points) -> list[C
             moved = _moved(centres, sizes, sums, cells)
             is_settled = sizes.all() and sizes @ np.square(moved - centres).sum(axis=1) <= TOLERANCE * inertia
             if not (is_settled or passes_left):
-                warnings.warn(f"A run with {len(centres)} clusters did not settle in {MAX_PASSES} passes.", stacklevel=3)
+                warnings.warn(f"{len(centres)} clusters did not settle in {MAX_PASSES} passes.", stacklevel=3)
             if is_settled or not passes_left:
                 finished.append(Clustering(centres, sizes.astype(np.int64), float(inertia), float(distance)))
             else:
@@ -118,14 +118,18 @@ def _mean_silhouettes(blocks: Blocks, candidates: Sequence[np.ndarray]) -> list[
     """For each set of centres the mean silhouette of all points, each measured against cells of every cluster."""
 
     def views(block: np.ndarray) -> list[Cells]:
-        points = Points.of(block)
-        return [as_items(points.weights, lifted(points.vectors), _nearest(points.vectors, one)[0]) for one in candidates]
+        own = Points.of(block)
+        return [as_items(own.weights, lifted(own.vectors), _nearest(own.vectors, centres)[0]) for centres in candidates]
 
-    def total(points: Points, centres: np.ndarray, cells: Cells) -> float:
-        return points.weights @ silhouettes_by_cells(points.vectors, _nearest(points.vectors, centres)[0], cells)[2]
+    def add_up(block: np.ndarray) -> tuple:
+        own = Points.of(block)
+        return tuple(
+            own.weights @ silhouettes_by_cells(own.vectors, _nearest(own.vectors, centres)[0], cells)[2]
+            for centres, cells in zip(candidates, summaries)
+        )
 
     summaries = summarise_cells(blocks, views, SILHOUETTE_CELLS, [1] * candidates[0].shape[1])
-    totals = blocks.summarise(lambda block: tuple(total(Points.of(block), *both) for both in zip(candidates, summaries)))
+    totals = blocks.summarise(add_up)
     return [float(found / cells.weights.sum()) for found, cells in zip(totals, summaries)]
 
 

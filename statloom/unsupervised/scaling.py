@@ -56,7 +56,8 @@ def _step(
 
 def _lay_out_cells(cells: Cells, start: int, seed: int) -> np.ndarray:
     """A first layout of the cells alone. The first start is their principal plane and the others are random."""
-    layout, shares = np.random.default_rng([seed, start]).normal(size=(len(cells.means), 2)), cells.weights / cells.weights.sum()
+    layout = np.random.default_rng([seed, start]).normal(size=(len(cells.means), 2))
+    shares = cells.weights / cells.weights.sum()
     if start == 0:
         centred = cells.means - shares @ cells.means
         layout[:, : centred.shape[1]] = centred @ np.linalg.eigh(centred.T * shares @ centred)[1][:, :-3:-1]
@@ -68,7 +69,7 @@ def _lay_out_cells(cells: Cells, start: int, seed: int) -> np.ndarray:
 
 
 def _first_places(block: np.ndarray, cells: Cells, layouts: list[np.ndarray]) -> tuple:
-    """A block's state: its points, for each start their places, and each start's stress before and after the last pass."""
+    """A block's state: its points, and for each start their places and the stress before and after the last pass."""
     nearest = [squared_distances(chunk.vectors, cells.means).argmin(axis=1) for chunk in Points.of(block).chunks(1_024)]
     return block, [layout[np.concatenate(nearest)] for layout in layouts], np.zeros((len(layouts), 2))
 
@@ -100,13 +101,14 @@ def _measuring_cells(states: Blocks, dimensions: int, size: int) -> list[Cells]:
 
     def views(state: tuple) -> list[Cells]:
         points = Points.of(state[0])
-        return [as_items(points.weights, np.hstack([lifted(points.vectors), lifted(at.astype(float))])) for at in state[1]]
+        features = (np.hstack([lifted(points.vectors), lifted(layout.astype(float))]) for layout in state[1])
+        return [as_items(points.weights, both) for both in features]
 
     return summarise_cells(states, views, size, [*[1] * dimensions, 0, _MAP_SCALE, _MAP_SCALE])
 
 
 def _pair_sums(points: Points, layout: np.ndarray, cells: Cells) -> np.ndarray:
-    """The :data:`_PAIR_SUMS` of one row of each point. Squares are exact, and roots follow from two moments per cell."""
+    """The :data:`_PAIR_SUMS` of one row of each point. Squares are exact; roots follow from two moments per cell."""
     high, low, sums = slice(0, -3), slice(-3, None), []
     for first in range(0, len(points), 128):
         vectors, places = points.vectors[first : first + 128], layout[first : first + 128].astype(float)
@@ -118,8 +120,8 @@ def _pair_sums(points: Points, layout: np.ndarray, cells: Cells) -> np.ndarray:
         product = np.sqrt(original * mapped) * root_shrinkage(original_spread + mapped_spread - 2 * together)
         roots = np.sqrt(original) * root_shrinkage(original_spread), np.sqrt(mapped) * root_shrinkage(mapped_spread)
         terms = (*roots, original, mapped, original + mapped - 2 * product)
-        sums.append(np.column_stack([np.full(len(places), cells.weights.sum() - 1), *(t @ cells.weights for t in terms)]))
-    return np.vstack(sums)
+        sums.append(np.column_stack([term @ cells.weights for term in terms]))
+    return np.insert(np.vstack(sums), 0, cells.weights.sum() - 1, axis=1)
 
 
 def metric_maps(points: PointSet, starts: int = 4, seed: int = 0) -> tuple[DataFrame, np.ndarray]:
@@ -132,7 +134,7 @@ def metric_maps(points: PointSet, starts: int = 4, seed: int = 0) -> tuple[DataF
 
     def as_rows(state: tuple) -> Iterator[pa.RecordBatch]:
         own, places = Points.of(state[0]), as_lists(np.hstack(state[1], dtype=float))
-        yield pa.record_batch({"point": own.ids, "weight": own.weights, "vector": as_lists(own.vectors), "places": places})
+        yield pa.record_batch([own.ids, own.weights, as_lists(own.vectors), places], [*COLUMNS, "places"])
 
     with ExitStack() as cached:
         blocks = cached.enter_context(points.blocks())

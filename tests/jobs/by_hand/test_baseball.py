@@ -47,7 +47,11 @@ def test_teams_with_a_season_in_two_leagues(folder):
         ("U", 1999, "AL", None, 1, 1, 1, 200, 2),
     )
     assert folder.run(baseball.team_league_moves) == [("T", None, "NA", 3, 0.5), ("U", "AL", "AL", 1, 0)]
-    assert folder.run(baseball.team_best_seasons, "team_id place year_id") == [("T", 1, 1999), ("T", 2, 2000), ("U", 1, 1999)]
+    assert folder.run(baseball.team_best_seasons, "team_id place year_id") == [
+        ("T", 1, 1999),
+        ("T", 2, 2000),
+        ("U", 1, 1999),
+    ]
     assert folder.run(baseball.team_history)[0] == ("T", 1999, 2000, 2, 10, 9, [1999, 2000], [1999, 2000], 2, 2, 5)
     assert folder.run(baseball.league_home_run_leaders) == [
         (1999, "AL", 2, 400, "T", 200, 200),

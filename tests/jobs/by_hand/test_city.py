@@ -31,7 +31,10 @@ def test_energy_totals(meters):
     ranking = meters.run(energy.energy_area_ranking, "short_name sd_kwh strict_mean_kwh kwh_rank therms_rank")
     assert ranking == [("Northern H", 8.4853, 5, 1, 2), ("South", None, None, 2, 1)]
     assert meters.run(energy.energy_modal_range) == [("kwh", 0, 10_000, 2, 0.6667), ("therm", 1_000, 2_000, 1, 0.5)]
-    assert meters.run(energy.energy_monthly_means, "label n mean_use", "n > 0") == [("jan_kwh", 3, 3), ("jan_therm", 2, 3)]
+    assert meters.run(energy.energy_monthly_means, "label n mean_use", "n > 0") == [
+        ("jan_kwh", 3, 3),
+        ("jan_therm", 2, 3),
+    ]
 
 
 def test_the_league_table_has_its_places(meters, any_slicing):
@@ -47,7 +50,11 @@ def test_energy_comparisons(meters):
     ]
     lines = meters.run(energy.energy_use_drivers, "fuel n mean_use r slope intercept", "n > 0")
     assert lines == [("kwh", 2, 5, 1, 6, -7), ("therm", 1, 1_000, 0, None, None)]
-    assert meters.run(energy.energy_account_shares) == [(False, 3, 2, 0.6667), (False, None, 1, 0.3333), (True, 1, 1, 1)]
+    assert meters.run(energy.energy_account_shares) == [
+        (False, 3, 2, 0.6667),
+        (False, None, 1, 0.3333),
+        (True, 1, 1, 1),
+    ]
     unread = meters.run(energy.energy_missing_by_building_type, where="column_name = 'total_therms' AND n_missing > 0")
     assert unread == [("Commercial", "total_therms", 1, 0), (None, "total_therms", 1, 0)]
 
@@ -119,4 +126,7 @@ def test_inspection_times_and_places(visits):
     spans = visits.run(inspections.inspection_log_spans, "span.*", "inspection_id = 1")
     assert spans == [(datetime(2023, 9, 5), datetime(2023, 9, 5, 14, 30))]
     assert visits.run(inspections.inspection_distances) == [(1, 7, 1, 0), (2, 7, 1, 111_195.0802)]
-    assert visits.run(inspections.premises_history_pages, "page history.inspection_id", page_rows=2) == [(1, [1, 2]), (2, [3])]
+    assert visits.run(inspections.premises_history_pages, "page history.inspection_id", page_rows=2) == [
+        (1, [1, 2]),
+        (2, [3]),
+    ]

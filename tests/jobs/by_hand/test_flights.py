@@ -33,7 +33,10 @@ def test_delays_by_period_and_place(five_flights):
     assert run(flights.flight_delay_by_weekday) == weekdays
     worst = run(flights.flight_late_share_by_airport, "direction airport", "is_worst")
     assert worst == [("arrival", "X"), ("arrival", "Y"), ("departure", "Y")]
-    assert run(flights.carrier_month_pivot, "carrier month_2 month_3 busiest_month") == [("A", None, 2, 3), ("B", 2, 1, 2)]
+    assert run(flights.carrier_month_pivot, "carrier month_2 month_3 busiest_month") == [
+        ("A", None, 2, 3),
+        ("B", 2, 1, 2),
+    ]
     assert run(flights.origin_carrier_leaders)[0] == ("X", 4, "A", 0.5, "Y", "A", 10)
     assert run(flights.carrier_best_recovery) == [("A", 6), ("B", 19_991)]
     assert run(flights.route_direction_gap) == [("X", "Y", 2, 4, 1, 9, -5)]
@@ -73,7 +76,9 @@ def test_time_zones(five_flights):
 
 def test_own_functions(five_flights):
     run = five_flights.run
-    assert run(flights.user_function_values, "mapped_flight mapped_delay") == [(27, n) for n in (-125, 100, 100, 4e8, None)]
+    assert run(flights.user_function_values, "mapped_flight mapped_delay") == [
+        (27, n) for n in (-125, 100, 100, 4e8, None)
+    ]
     assert run(flights.user_function_groups, where="dest = 'Z'") == [
         ("X", "Z", "arr_delay", 0, None, None),
         ("X", "Z", "dep_delay", 1, -5, None),
@@ -106,4 +111,6 @@ def test_clock_times_and_roundings(folder):
 
 def test_noon_belongs_to_the_morning(folder):
     folder.table("flights", "dep_delay", *zip([1.0, 2.0, 3.0, 4.0, 8.0, nan]), carrier="A", sched_dep_time=1200)
-    assert folder.run(flights.top_carrier_delay_boxes) == [(name, "beforenoon", 5, 2, 3, 4, 1, 4, 1) for name in ("A", None)]
+    assert folder.run(flights.top_carrier_delay_boxes) == [
+        (name, "beforenoon", 5, 2, 3, 4, 1, 4, 1) for name in ("A", None)
+    ]

@@ -42,7 +42,10 @@ def test_a_fitted_risk_model_with_a_tie_at_its_cutoff(folder):
     scores = [(1, 0, 0.5, 1), (2, 0, 0.5, 1), (3, -1, 0.2689, 0), (4, None, None, None), (5, 1, 0.7311, 1)]
     assert folder.run(health.risk_model_scores) == scores
     assert folder.run(health.risk_model_confusion) == [(0, 0, 1), (0, 1, 1), (1, 0, 0), (1, 1, 1)]
-    assert folder.run(health.risk_model_curves) == [(1, 0.5, 1, 1, 1, 0.5, 0.5, True), (2, 0.2689, 1, 2, 1, 1, 0.3333, True)]
+    assert folder.run(health.risk_model_curves) == [
+        (1, 0.5, 1, 1, 1, 0.5, 0.5, True),
+        (2, 0.2689, 1, 2, 1, 1, 0.3333, True),
+    ]
     assert folder.run(health.risk_model_report, "label precision recall auc") == [
         ("0", 1, 0.5, 0.75),
         ("1", 0.5, 1, 0.75),

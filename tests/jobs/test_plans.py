@@ -38,7 +38,9 @@ def test_rows_are_combined_before_the_first_shuffle(spark, tiny_dir, name):
     assert "partial_" in below_first_shuffle
 
 
-@pytest.mark.parametrize("name, n_sorts", [("flight_delay_ranking", 1), ("housing_loess_curve", 0), ("table_profile", 1)])
+@pytest.mark.parametrize(
+    "name, n_sorts", [("flight_delay_ranking", 1), ("housing_loess_curve", 0), ("table_profile", 1)]
+)
 def test_rows_are_sorted_at_most_once(spark, tiny_dir, name, n_sorts):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}), recorded_plans(spark) as plans:
         plans.append(plan_of(all_jobs()[name](spark, tiny_dir)))

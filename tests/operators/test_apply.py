@@ -53,7 +53,9 @@ def test_folding_pieces_gives_the_result_of_whole_groups(spark, routes, batch_ro
 
 
 def test_folding_never_gathers_a_hot_group(routes):
-    largest = apply.fold_groups(routes, ["route"], apply.as_table_function(len, "n"), lambda n: n.nlargest(1, "n"), "n long")
+    largest = apply.fold_groups(
+        routes, ["route"], apply.as_table_function(len, "n"), lambda n: n.nlargest(1, "n"), "n long"
+    )
     assert frame(largest).n.max() < 200
 
 
