@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from statloom.functions.values import ColumnLike
-from statloom.llm.ragged import as_lists
+from statloom.llm.ragged import as_lists, offsets_of
 from statloom.llm.words import MEGABYTE, as_texts, is_space, text_bytes, text_portions
 
-BATCH_BYTES = 6 * MEGABYTE
+BATCH_BYTES = 4 * MEGABYTE
 MEMO_BYTES = 48 * MEGABYTE
 
+_FRAGMENTS_PER_CALL = 128
 _IDS = pa.list_(pa.int32())
 
 
@@ -52,6 +54,13 @@ def _obeys_cuts(definition: dict) -> bool:
     return is_byte_level and not alters_text and not spans_a_cut
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id of a byte-level tokenizer, how many bytes of text it stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 class FragmentEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but sends each distinct fragment through it only once.
 
@@ -60,10 +69,13 @@ class FragmentEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._may_cut = _obeys_cuts(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer) if self._may_cut else None
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
@@ -77,16 +89,29 @@ class FragmentEncoder:
         ends = ids.offsets.to_numpy()[np.searchsorted(borders, offsets)]
         return as_lists(np.insert(ids.values.to_numpy(), ends[1:], end_id), ends + np.arange(len(ends)))
 
+    def _call_library(self, texts: pa.Array) -> pa.ListArray:
+        encode = self._tokenizer.encode_batch_fast
+        return pa.array((encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()), _IDS)
+
+    def _tokenize(self, fragments: pa.Array) -> pa.ListArray:
+        """Fragments that are sure to stay apart go to the library joined, and their ids are parted by length."""
+        if not self._may_cut:
+            return self._call_library(fragments)
+        data, offsets = text_bytes(fragments)
+        starts_call = ~_cuts(data)[offsets]
+        starts_call[::_FRAGMENTS_PER_CALL] = True
+        ids = self._call_library(as_texts(data, offsets[starts_call])).values
+        return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets))
+
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         is_new = rows < 0
         new = distinct.filter(is_new)
-        new_ids = [self._tokenizer.encode(fragment, add_special_tokens=False).ids for fragment in new.to_pylist()]
         rows[is_new] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, _IDS)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenize(new)])
         ids = self._known_ids.take(rows)
         if self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
             self._known, self._known_ids = distinct, ids
