@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -40,6 +41,12 @@ def group_by_task(df: DataFrame, task: str, n_tasks: int) -> GroupedData:
     return df.repartitionById(max(min(n_tasks, cores), n_tasks // TASKS_PER_PARTITION, 1), task).groupBy(task)
 
 
+def group_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group equally large blocks by their numbers from 0, dealt in turn to at most the session's shuffle partitions."""
+    per_partition = math.ceil(n_groups / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionById(math.ceil(n_groups / per_partition), number).groupBy(number)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a join side of narrow rows once, and mark it for broadcast only if its counted size allows.
 
