@@ -122,11 +122,15 @@ class LanguageClassifier:
 
 
 def _training_texts(documents: DataFrame, label: str, text: str, per_language: int) -> DataFrame:
-    """For each language the distinct texts with the smallest hashes, numbered in that order by ``place``."""
+    """For each language so many distinct texts, drawn and numbered as ``place`` by their hashes."""
     labelled = documents.select(F.col(label).cast("string"), F.col(text).cast("string")).toDF("language", "text")
     usable = labelled.filter(F.col("language").isNotNull() & F.col("text").rlike(LETTER))
     marked = usable.withColumn("mark", F.xxhash64("text"))
-    chosen = top_per_group(marked.select("language", "mark").distinct(), per_language, ["mark"], ["language"])
+    marks = cut_lineage(marked.select("language", "mark").distinct())
+    # A few times as many as needed are let through first, so that a dominant language does not crowd one task.
+    strides = marks.groupBy("language").agg(F.expr(f"greatest(count(*) div {2 * per_language + 50}, 1) AS stride"))
+    likely = lookup(marks, strides, "language").filter("mark % stride = 0").drop("stride")
+    chosen = top_per_group(likely, per_language, ["mark"], ["language"])
     return cut_lineage(lookup(marked, chosen, ["language", "mark"], "inner").drop("mark").distinct())
 
 
