@@ -134,6 +134,7 @@ class SharedTokenizer:
         for batch in batches:
             for portion in text_portions(batch[text], BATCH_BYTES):
                 yield batch[portion], held["encoder"].encode(batch[text][portion], self.end_id)
+                pa.default_memory_pool().release_unused()
 
 
 def checksums(tokens: pa.Array) -> pa.Array:
