@@ -1,8 +1,11 @@
 """An equality self-join that hands its matches to a function in bounded tiles instead of emitting them as pairs.
 
 A plain join on a bucket that holds a large group of near copies would put the group into one task and emit the square
-of its size. Here a crowded bucket is dealt into blocks, every two blocks meet in a tile of their own, and the function
-reduces a tile's pairs to one row per member. Every two members of a bucket face each other in exactly one tile.
+of its size. Here a crowded bucket is dealt into blocks, two blocks meet in a tile of their own, and the function
+reduces a tile's pairs to one row per member. Blocks of one *clique*, whose members the caller already knows to belong
+together, never meet, so the work for such a group is linear in its size.
+
+Members have an id ``node``, and their bucket columns are integers.
 """
 
 from __future__ import annotations
@@ -16,30 +19,60 @@ from pyspark.sql import functions as F
 
 from statloom.llm.ragged import run_offsets
 from statloom.operators.joins import lookup
+from statloom.plans.lineage import cut_lineage
+
+
+def crowded_buckets(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+    """The buckets that do not fit into one block, with their ``n_members``."""
+    sizes = members.groupBy(*bucket).agg(F.count("*").alias("n_members"))
+    return cut_lineage(sizes.filter(F.col("n_members") > block_rows))
+
+
+def face_own_block(members: DataFrame, crowded: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+    """Give each member a ``block`` that is its own ``partner``. In buckets that are not crowded, all pairs then meet."""
+    n_blocks = F.coalesce(F.ceil(F.col("n_members") / block_rows), F.lit(1))
+    block = F.pmod(F.hash("node"), n_blocks).cast("int")
+    return lookup(members, crowded, bucket, is_scan=True).withColumns({"block": block, "partner": block}).drop("n_members")
+
+
+def face_all_blocks(members: DataFrame, crowded: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+    """Give each member its ``block``, and repeat it for every ``partner`` block that it must face.
+
+    Two members of a bucket meet in exactly one tile, unless both are of a crowded bucket's largest ``clique``. That
+    column is null for members of none.
+    """
+    cliques = lookup(members, crowded, bucket, "inner", is_scan=True).groupBy(*bucket, "n_members", "clique")
+    largest = F.max(F.struct("n_inside", "clique")).alias("largest")
+    layouts = cliques.agg(F.count("clique").alias("n_inside")).groupBy(*bucket, "n_members").agg(largest)
+    blocks = layouts.selectExpr(
+        *bucket,
+        "largest.clique AS largest",
+        f"int(ceil(largest.n_inside / {block_rows})) AS n_inner",
+        f"int(ceil((n_members - largest.n_inside) / {block_rows})) AS n_outer",
+    )
+    # The blocks of the clique are numbered after those of all other members.
+    return (
+        lookup(members, blocks, bucket)
+        .fillna({"n_inner": 0, "n_outer": 1})
+        .filter("n_outer > 0")
+        .selectExpr(
+            *members.columns,
+            "if(clique = largest, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer)) AS block",
+            "explode(sequence(0, n_outer + if(clique = largest, 0, n_inner) - 1)) AS partner",
+        )
+    )
 
 
-def join_buckets(
-    members: DataFrame,
+def compare_tiles(
+    facing: DataFrame,
     bucket: Sequence[str],
     compare: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema: str,
-    block_rows: int,
 ) -> DataFrame:
-    """Call ``compare`` with batches of whole tiles of ``members``, and with the offsets of the tiles in them.
-
-    ``members`` needs an id ``node``, and the ``bucket`` columns must be integers. The rows gain their ``block`` and the
-    ``partner`` block that they face, which may be their own. A tile is sorted by block.
-    """
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tiled = lookup(members, sizes.filter("n_blocks > 1"), list(bucket)).select(
-        *members.columns,
-        F.pmod(F.hash("node"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),
-    )
+    """Call ``compare`` with batches of whole tiles, each sorted by block, and with the offsets of the tiles in them."""
     tile = [*bucket, F.least("block", "partner"), F.greatest("block", "partner")]
 
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
             rows = pa.concat_batches([*unfinished, batch])
@@ -51,4 +84,4 @@ def join_buckets(
         for rows in unfinished:
             yield compare(rows, np.array([0, len(rows)]))
 
-    return tiled.repartition(*tile).sortWithinPartitions(*tile, "block").mapInArrow(compare_tiles, schema)
+    return facing.repartition(*tile).sortWithinPartitions(*tile, "block").mapInArrow(compare_all, schema)

@@ -2,11 +2,13 @@
 
 Equal vectors are merged into one with a weight. Each distinct vector is list-decoded to its filters, the vectors are
 joined on these, and a pair is counted in the first filter that it shares. Pairs never leave their tile: only link counts
-and a spanning forest do.
+and a spanning forest do. A crowd of near copies is not compared pair by pair at all: vectors within half the threshold
+angle of one centre are all linked, by the triangle inequality.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.values import all_of
-from statloom.llm.buckets import join_buckets
+from statloom.llm.buckets import compare_tiles, crowded_buckets, face_all_blocks
 from statloom.llm.cap_filters import design_filters, unit_rows
 from statloom.llm.components import Forest, connected_components
 from statloom.llm.ragged import as_lists, owners, ranges
@@ -25,6 +27,10 @@ from statloom.plans.lineage import cut_lineage
 
 MIN_FILTERS = 128
 
+_BUCKET = ["scope", "filter"]
+_VECTOR = ["node", "mark"]
+_FOUND = "mark bigint, node bigint, parent bigint, n_links bigint"
+
 
 def _units(vectors: pa.Array) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
@@ -47,15 +53,18 @@ def _facing_blocks(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[
 def _verify_tiles(rows: pa.RecordBatch, offsets: np.ndarray, threshold: float) -> pa.RecordBatch:
     units, weights = _units(rows["vector"]), rows["weight"].to_numpy()
     earlier, earlier_offsets = rows["earlier"].values.to_numpy(), rows["earlier"].offsets.to_numpy()
+    cliques = rows["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     forest, n_links = Forest(rows["node"].to_numpy()), np.zeros(len(rows), np.int64)
 
-    def have_met(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    def are_counted(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Which pairs are of one clique or share an earlier filter."""
         both = np.concatenate([ours, theirs])
         lengths = earlier_offsets[both + 1] - earlier_offsets[both]
         filters, columns = np.unique(earlier[ranges(earlier_offsets[both], lengths)], return_inverse=True)
         passed = np.zeros((len(both), len(filters)), np.float32)
         passed[owners(lengths), columns] = 1
-        return passed[: len(ours)] @ passed[len(ours) :].T > 0
+        in_one_clique = (cliques[ours, None] == cliques[theirs]) & (cliques[theirs] >= 0)
+        return in_one_clique | (passed[: len(ours)] @ passed[len(ours) :].T > 0)
 
     for left, right in _facing_blocks(rows, offsets):
         is_near = units[left] @ units[right].T >= threshold
@@ -64,7 +73,7 @@ def _verify_tiles(rows: pa.RecordBatch, offsets: np.ndarray, threshold: float) -
         ours, theirs = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))
         if len(ours):
             is_near, ours, theirs = is_near[ours][:, theirs], ours + left.start, theirs + right.start
-            first, second = np.nonzero(is_near & ~have_met(ours, theirs))
+            first, second = np.nonzero(is_near & ~are_counted(ours, theirs))
             np.add.at(n_links, ours[first], weights[theirs[second]])
             np.add.at(n_links, theirs[second], weights[ours[first]])
             forest.link(ours[first], theirs[second])
@@ -72,6 +81,47 @@ def _verify_tiles(rows: pa.RecordBatch, offsets: np.ndarray, threshold: float) -
     return pa.record_batch(found).filter(n_links > 0)
 
 
+def _memberships(decoded: DataFrame) -> DataFrame:
+    """A row for each vector and ``filter``, with the vector's ``earlier`` filters."""
+    members = decoded.select("*", F.posexplode("filters").alias("place", "filter"))
+    return members.withColumn("earlier", F.slice("filters", 1, F.col("place"))).drop("filters", "place")
+
+
+def _with_cliques(decoded: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Add ``clique``, the number of a set of vectors that are all linked with each other, or null.
+
+    A vector's home is the most crowded of its filters. Those near enough to the mean of their home form its clique.
+    """
+    if crowded.isEmpty():
+        return decoded.withColumn("clique", F.lit(None).cast("bigint"))
+
+    def normalise(vectors: pa.Array) -> pa.Array:
+        units = _units(vectors)
+        return as_lists(units.ravel(), np.arange(len(units) + 1) * units.shape[1])
+
+    crowds = lookup(_memberships(decoded), crowded, _BUCKET, "inner", is_scan=True)
+    homes = crowds.groupBy(*_VECTOR).agg(F.max_by("filter", F.struct("n_members", "filter")).alias("filter"))
+    unit = F.arrow_udf(normalise, "array<double>")("vector").alias("unit")
+    settled = cut_lineage(decoded.join(homes, _VECTOR).select(*_VECTOR, *_BUCKET, unit))
+    axes = settled.select(*_BUCKET, F.posexplode("unit")).groupBy(*_BUCKET, "pos").agg(F.sum("col").alias("total"))
+    centres = axes.groupBy(*_BUCKET).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"),
+        F.expr("sqrt(sum(total * total))").alias("length"),
+    )
+    product = F.expr("aggregate(zip_with(unit, centre, (a, b) -> coalesce(a * b, 0)), 0D, (sum, term) -> sum + term)")
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+    n_axes = axes.agg(F.max("pos")).first()[0] + 1
+    inside = lookup(settled, centres, _BUCKET, row_weight=n_axes).filter(product > half_angle * F.col("length"))
+    cliques = inside.select(*_VECTOR, F.xxhash64(*_BUCKET).alias("clique"))
+    return cut_lineage(decoded.join(cliques, _VECTOR, "left"))
+
+
+def _links_within_cliques(decoded: DataFrame) -> DataFrame:
+    inside = decoded.filter("clique IS NOT NULL")
+    totals = inside.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("weight").alias("total"))
+    return lookup(inside, totals, "clique").selectExpr("mark", "node", "parent", "total - weight AS n_links")
+
+
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -115,14 +165,15 @@ def embedding_components(
         return as_lists(found, np.searchsorted(owner, np.arange(len(vectors) + 1)))
 
     decoded = cut_lineage(distinct.drop("check").withColumn("filters", F.arrow_udf(decode, "array<bigint>")("vector")))
-    members = decoded.select("*", F.posexplode("filters").alias("place", "filter"))
-    members = members.withColumn("earlier", F.slice("filters", 1, F.col("place"))).drop("filters", "place")
-    verify, schema = partial(_verify_tiles, threshold=threshold), "mark bigint, node bigint, parent bigint, n_links bigint"
-    found = cut_lineage(join_buckets(members, ["scope", "filter"], verify, schema, block_rows))
+    crowded = crowded_buckets(_memberships(decoded), _BUCKET, block_rows)
+    decoded = _with_cliques(decoded, crowded, threshold)
+    facing = face_all_blocks(_memberships(decoded), crowded, _BUCKET, block_rows)
+    verified = compare_tiles(facing, _BUCKET, partial(_verify_tiles, threshold=threshold), _FOUND)
+    found = cut_lineage(verified.union(_links_within_cliques(decoded)))
     results = (
-        distinct.join(found.groupBy("node", "mark").agg(F.sum("n_links").alias("n_links")), ["node", "mark"], "left")
+        distinct.join(found.groupBy(*_VECTOR).agg(F.sum("n_links").alias("n")), _VECTOR, "left")
         .join(connected_components(found.select("node", "parent")), "node", "left")
-        .selectExpr("mark", "check", "coalesce(n_links, 0) + weight - 1 AS n_links", "coalesce(component, node) AS root")
+        .selectExpr("mark", "check", "coalesce(n, 0) + weight - 1 AS n_links", "coalesce(component, node) AS root")
     )
     component = F.coalesce("root", F.col("id").cast("bigint"))
     return lookup(rows.select("id", "mark", "check"), results, ["mark", "check"]).select(

@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.values import ColumnLike
-from statloom.llm.buckets import join_buckets
+from statloom.llm.buckets import compare_tiles, crowded_buckets, face_all_blocks, face_own_block
 from statloom.llm.components import LINKS, Forest, connected_components
 from statloom.llm.ragged import owners, ranges
 from statloom.llm.words import MEGABYTE, Words, map_texts
 from statloom.operators.joins import lookup
 from statloom.plans.lineage import cut_lineage
+from statloom.plans.placement import task_count
 
 BITS = 64
 HASH_SEED = 42
@@ -73,6 +74,30 @@ def _link_tiles(rows: pa.RecordBatch, offsets: np.ndarray, max_distance: int) ->
     return forest.stars()
 
 
+def _components(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """The components of distinct fingerprints.
+
+    A crowded variant is first searched only within its blocks. That joins up the group which crowds it, so that the
+    search between blocks can skip all pairs inside that group.
+    """
+    masks = F.lit(np.array(variant_masks(max_distance), np.int64))
+    verify = partial(_link_tiles, max_distance=max_distance)
+
+    def variants(nodes: DataFrame) -> DataFrame:
+        expanded = nodes.select("*", F.posexplode(masks).alias("wildcard", "mask"))
+        return expanded.selectExpr(*nodes.columns, "xxhash64(wildcard, fingerprint & mask) AS variant")
+
+    crowded = crowded_buckets(variants(distinct), ["variant"], block_rows)
+    within = face_own_block(variants(distinct), crowded, ["variant"], block_rows)
+    components = connected_components(compare_tiles(within, ["variant"], verify, LINKS))
+    if crowded.isEmpty():
+        return components
+    labelled = distinct.join(components, "node", "left").selectExpr("*", "coalesce(component, node) AS clique")
+    members = lookup(variants(labelled.drop("component")), crowded, "variant", "semi", is_scan=True)
+    between = face_all_blocks(members, crowded, ["variant"], block_rows)
+    return connected_components(components.union(compare_tiles(between, ["variant"], verify, LINKS)))
+
+
 def fingerprint_components(
     prints: DataFrame, max_distance: int = 4, key: str = "doc_id", block_rows: int = 2_048
 ) -> DataFrame:
@@ -83,13 +108,10 @@ def fingerprint_components(
     """
     prints = cut_lineage(prints.select(key, "fingerprint"))
     keyed = prints.filter(F.col(key).isNotNull())
-    distinct = cut_lineage(keyed.groupBy("fingerprint").agg(F.min(key).cast("bigint").alias("node")))
-    masks = F.lit(np.array(variant_masks(max_distance), np.int64))
-    variants = distinct.select("*", F.posexplode(masks).alias("wildcard", "mask")).selectExpr(
-        "node", "fingerprint", "xxhash64(wildcard, fingerprint & mask) AS variant"
-    )
-    links = join_buckets(variants, ["variant"], partial(_link_tiles, max_distance=max_distance), LINKS, block_rows)
-    classes = distinct.join(connected_components(links), "node", "left")
+    firsts = keyed.groupBy("fingerprint").agg(F.min(key).cast("bigint").alias("node"))
+    # These narrow rows are about to grow 64-fold, so adaptive execution must not merge their partitions.
+    distinct = cut_lineage(firsts.repartition(task_count(prints.sparkSession), "node"))
+    classes = distinct.join(_components(distinct, max_distance, block_rows), "node", "left")
     labelled = lookup(prints, classes.selectExpr("fingerprint", "coalesce(component, node) AS component_id"))
     return labelled.withColumn("component_id", F.when(F.col(key).isNotNull(), F.col("component_id")))
 

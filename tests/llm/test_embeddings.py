@@ -42,10 +42,12 @@ def test_the_sample_matches_all_pairs(spark, data_dir):
     assert rows(jobs.near_duplicate_embeddings(spark, data_dir)) == expected
 
 
-def test_a_crowd_of_near_copies_is_counted_exactly_in_tiles(spark):
+@pytest.mark.parametrize("least_noise", [0.02, 0.26])
+def test_a_crowd_of_near_copies_is_counted_exactly_in_tiles_and_cliques(spark, least_noise):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 32))
-    vectors = centres[np.where(rng.random(400) < 0.4, 0, rng.integers(30, size=400))] + rng.normal(0, 0.26, (400, 32))
+    vectors = centres[np.where(rng.random(400) < 0.4, 0, rng.integers(30, size=400))]
+    vectors += rng.normal(size=(400, 32)) * rng.uniform(least_noise, 0.26, (400, 1))
     vectors[350:], labels = vectors[rng.integers(5, size=50)], rng.integers(2, size=400)
     given = table(spark, list(zip(range(400), vectors.tolist(), labels.tolist())), SCHEMA)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
