@@ -16,6 +16,7 @@ once, into blocks, and a word is addressed by its block and its number there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql.types import StructType
 from statloom.llm.fm_index import FMIndex
 from statloom.llm.ragged import as_lists, offsets_of, owners, ranges, run_offsets, scramble, sliding_hashes
 from statloom.llm.words import MEGABYTE, Words, count_blocks, text_portions
+from statloom.plans.placement import group_evenly
 
 SHARD_BYTES = 2 * MEGABYTE
 MAX_PASSAGE_WINDOWS = 32
@@ -37,7 +39,7 @@ _SPAN = pa.schema(
     {
         "shard": pa.int64(),
         "document": pa.int64(),
-        "block": pa.int64(),
+        "block": pa.int32(),
         "start": pa.int64(),
         "end": pa.int64(),
         "is_dealt": pa.bool_(),
@@ -101,7 +103,7 @@ def _search_shard(passages: pa.RecordBatch, n_carried: int, window: int) -> tupl
     ends, runs = passages["start"].to_numpy()[passage] + reach, run_offsets(passage, is_repeat)
     firsts, finals = runs[:-1][is_repeat[runs[:-1]]], runs[1:][is_repeat[runs[:-1]]] - 1
     # A repeat only passes through later shards, so any number that spreads well will do.
-    found = [spans(firsts, finals, shard=ends[finals] + (passages["block"].to_numpy()[passage[finals]] << 32))]
+    found = [spans(firsts, finals, shard=ends[finals] ^ passages["document"].to_numpy()[passage[finals]])]
     is_dealt = passages["is_dealt"].fill_null(False).to_numpy(zero_copy_only=False)
     if len(undecided := np.flatnonzero(~is_repeat & is_dealt[passage])):
         begins = (starts + reach)[undecided] - window
@@ -171,7 +173,8 @@ def remove_repeats(
     numbered = documents.toDF(*map(str, range(len(documents.columns))))
     key, text = (str(documents.columns.index(name)) for name in (key, text))
     n_blocks = count_blocks(numbered, text, block_bytes)
-    blocks = numbered.withColumn("block", F.pmod(F.xxhash64(key, text), F.lit(n_blocks))).groupBy("block")
+    by_block = partial(group_evenly, number="block", n_groups=n_blocks)
+    blocks = by_block(numbered.withColumn("block", F.pmod(F.xxhash64(key, text), F.lit(n_blocks)).cast("int")))
     result = StructType([*numbered.schema, *added])
 
     def in_order(rows: pa.Table) -> tuple[pa.Table, pa.Array]:
@@ -209,8 +212,8 @@ def remove_repeats(
         return pa.table([*carried, *measures], result.names)
 
     # An anchor has at most one row per block here, however often it occurs.
-    per_block = blocks.applyInArrow(count_anchors, "anchor bigint, block bigint, n bigint")
+    per_block = blocks.applyInArrow(count_anchors, "anchor bigint, block int, n bigint")
     shared = per_block.withColumn("n", F.sum("n").over(Window.partitionBy("anchor"))).filter("n > 1")
-    passages = blocks.cogroup(shared.groupBy("block")).applyInArrow(cut_passages, from_arrow_schema(_SPAN))
+    passages = blocks.cogroup(by_block(shared)).applyInArrow(cut_passages, from_arrow_schema(_SPAN))
     repeats = _search(_search(passages, window), window).select("block", "start", "end")
-    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(remove, result).toDF(*documents.columns, *added.names)
+    return blocks.cogroup(by_block(repeats)).applyInArrow(remove, result).toDF(*documents.columns, *added.names)

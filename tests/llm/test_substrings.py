@@ -82,3 +82,10 @@ def test_repeated_rows_null_keys_and_no_rows(spark):
     assert found == [(4, ""), (4, "a b c"), (9, "p q r"), (None, "")]
     assert remove_repeats(corpus(spark, [])).count() == 0
     assert support.rows(remove_repeats(corpus(spark, [None]))) == [(0, None, 0, 0, [])]
+
+
+def test_the_documents_are_shuffled_once(spark, tiny_dir):
+    cleaned = remove_repeats(spark.read.parquet(f"{tiny_dir}/documents.parquet"), block_bytes=50_000)
+    cleaned.collect()
+    final_plan = support.plan_of(cleaned).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and "hashpartitioning(block" not in final_plan
