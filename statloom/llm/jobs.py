@@ -26,6 +26,7 @@ from statloom.sources.catalog import load_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1_024
+SEQUENCE_END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -96,17 +97,19 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = 2
-) -> DataFrame:
-    """For every piece of the tokenized documents: its checksum, and its place in a training sequence."""
-    pieces = cut_pieces(spread(documents), _tokenizer(documents.sparkSession, tokenizer_file, end_id), capacity)
-    return pack_pieces(pieces.drop("tokens"), capacity)
+def _pieces(documents: DataFrame, tokenizer_file: str | None) -> DataFrame:
+    tokenizer = _tokenizer(documents.sparkSession, tokenizer_file, SEQUENCE_END_ID)
+    return cut_pieces(spread(documents), tokenizer, SEQUENCE_TOKENS)
+
+
+def pack_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Every piece of the tokenized documents with its tokens and its place in a training sequence."""
+    return pack_pieces(_pieces(documents, tokenizer_file), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return pack_documents(_documents(spark, data_dir), tokenizer_file)
+    """Where each piece of each document lies in training sequences of 1,024 tokens, with the checksum of its ids."""
+    return pack_pieces(_pieces(_documents(spark, data_dir), tokenizer_file).drop("tokens"), SEQUENCE_TOKENS)
 
 
 def document_perplexities(spark: SparkSession, data_dir: str, order: int = 3, folder: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from statloom.llm.ragged import as_lists, offsets_of, owners, ranges
 from statloom.llm.tokens import SharedTokenizer, checksums
 from statloom.operators.columns import spare_prefix
 from statloom.operators.joins import join
-from statloom.plans.lineage import cut_lineage
+from statloom.plans.lineage import cut_lineage, store_table
 
 _PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint, tokens array<int>"
 _PLACED = "group bigint, item bigint, sequence_id bigint, offset bigint, residual bigint"
@@ -121,7 +121,8 @@ def pack_pieces(
     if not 2 <= fan_in <= group_items:
         raise ValueError("fan_in must lie between 2 and group_items.")
     item, size = spare_prefix(pieces) + "item", F.coalesce(F.col("length").cast("bigint"), F.lit(0))
-    stored = cut_lineage(pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id()))
+    numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
+    stored = store_table(numbered, "pieces")
     n_items, n_misfits = stored.agg(F.count("*"), F.count_if(~size.between(0, capacity))).first()
     if n_misfits:
         raise ValueError(f"{n_misfits} pieces do not fit into {capacity} tokens.")
