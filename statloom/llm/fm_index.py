@@ -7,49 +7,96 @@ import numpy as np
 from statloom.llm.ragged import offsets_of, run_offsets
 
 
+class _Level:
+    """One binary digit of a sequence, with the number of ones before every 64 bits. Below it, zeros come first."""
+
+    def __init__(self, bits: np.ndarray, digit: int) -> None:
+        packed = np.packbits(bits, bitorder="little")
+        words = np.concatenate([packed, np.zeros(8 - len(packed) % 8, np.uint8)]).view("<u8")
+        ones = offsets_of(np.bitwise_count(words))
+        self._words, self._ones, self._n_zeros = words.view(np.int64), ones.astype(np.int32), len(bits) - ones[-1]
+        self.digit, self.nbytes = digit, self._words.nbytes + self._ones.nbytes
+
+    def children(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where places lie on the next level, among the zeros and among the ones."""
+        words = places >> 6
+        ones = self._ones.take(words) + np.bitwise_count(self._words.take(words) & ((1 << (places & 63)) - 1))
+        return places - ones, ones + self._n_zeros
+
+    def follow(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The child that each value's digit chooses."""
+        left, right = self.children(places)
+        return left + ((right - left) & -((values >> self.digit) & 1))
+
+
+def _split(values: np.ndarray, digit: int) -> tuple[_Level, np.ndarray]:
+    bits = (values & (1 << digit)) != 0
+    return _Level(bits, digit), np.concatenate([values.compress(~bits), values.compress(bits)])
+
+
 class WaveletTree:
     """A sequence of integers as one bit vector per binary digit, with the nodes of each level stored end to end.
 
-    A cell of a level holds 32 bits and, above them, the number of ones before these, so a rank costs one read.
     Queries take ``bounds``: the starts and the ends of many ranges, as two rows.
     """
 
-    def __init__(self, values: np.ndarray) -> None:
-        values = values.astype(np.int32)
-        self._levels = []
-        for digit in reversed(range(int(values.max()).bit_length())):
-            bits = (values & (1 << digit)) != 0
-            packed = np.packbits(bits, bitorder="little")
-            words = np.concatenate([packed, np.zeros(4 - len(packed) % 4, np.uint8)]).view("<u4")
-            ones = offsets_of(np.bitwise_count(words))
-            self._levels.append((digit, (ones[:-1] << 32) | words, len(values) - ones[-1]))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
-
-    @staticmethod
-    def _ones_before(cells: np.ndarray, places: np.ndarray) -> np.ndarray:
-        found = cells.take(places >> 5)
-        return (found >> 32) + np.bitwise_count(found & ((1 << (places & 31)) - 1))
+    def __init__(self, values: np.ndarray, largest_query: int = 0) -> None:
+        values, self.levels = values.astype(np.int32), []
+        for digit in reversed(range(int(values.max(initial=largest_query)).bit_length())):
+            level, values = _split(values, digit)
+            self.levels.append(level)
 
     def descend(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Where the bounds end up in the leaf of their value: at the leaf's start plus the value's rank."""
-        for digit, cells, n_zeros in self._levels:
-            ones = self._ones_before(cells, bounds)
-            bounds = bounds - ones
-            bounds += (ones + n_zeros - bounds) & -((values >> digit) & 1)
+        for level in self.levels:
+            bounds = level.follow(values, bounds)
         return bounds
 
     def smallest(self, bounds: np.ndarray) -> np.ndarray:
         """The smallest value in each non-empty range."""
         found = np.zeros(bounds.shape[1], np.int64)
-        for digit, cells, n_zeros in self._levels:
-            ones = self._ones_before(cells, bounds)
-            bounds = bounds - ones
-            all_ones = -(bounds[0] == bounds[1]).astype(np.int64)
-            bounds += (ones + n_zeros - bounds) & all_ones
-            found |= all_ones & (1 << digit)
+        for level in self.levels:
+            left, right = level.children(bounds)
+            goes_right = -(left[0] == left[1]).astype(np.int64)
+            bounds = left + ((right - left) & goes_right)
+            found |= goes_right & (1 << level.digit)
         return found
 
 
+class EntropyWaveletTree:
+    """A wavelet tree in which the n-th commonest symbol lies about log n deep, so its size is near the entropy.
+
+    The top is a balanced tree over the depths (alphabet partitioning, Barbay et al. 2010). Below it, all symbols of one
+    depth join the levels so late that every path ends on the last level.
+    """
+
+    def __init__(self, symbols: np.ndarray) -> None:
+        self._codes = np.argsort(np.argsort(-np.bincount(symbols), kind="stable")) + 1
+        self._depths = (np.frexp(self._codes)[1] - 1).astype(np.int8)
+        depths, deepest = self._depths[symbols], int(self._depths.max())
+        self._top, sizes = WaveletTree(depths, deepest), np.bincount(depths, minlength=deepest + 1)
+        by_depth = np.split(self._codes[symbols[np.argsort(depths, kind="stable")]].astype(np.int32), sizes.cumsum())
+        self._lower, passing = [], by_depth[-1]
+        for digit in reversed(range(len(sizes) - 1)):
+            level, passing = _split(np.concatenate([passing, by_depth[digit + 1]]), digit)
+            self._lower.append(level)
+        self._entries = len(symbols) - sizes.cumsum() - self._top.descend(np.arange(len(sizes)), 0 * sizes)
+        self.levels = self._top.levels + self._lower
+
+    def descend(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """See :meth:`WaveletTree.descend`."""
+        order = np.argsort(-self._depths[symbols], kind="stable")
+        codes, depths = self._codes[symbols[order]], self._depths[symbols[order]].astype(np.int64)
+        places = self._top.descend(depths, bounds.take(order, axis=1)) + self._entries[depths]
+        n_deeper = len(order) - np.bincount(depths, minlength=len(self._entries)).cumsum()
+        for level in self._lower:
+            if n := n_deeper[level.digit]:
+                places[:, :n] = level.follow(codes[:n], places[:, :n])
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return places.take(back, axis=1)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The suffixes in order, by prefix doubling. The text ends with a 0, and every 0 is smaller than the next."""
     n = len(text)
@@ -67,18 +114,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 class FMIndex:
-    """An index of passages of positive symbols, each closed by a 0. It keeps neither the text nor its suffix array.
+    """An index of passages of positive symbols, each closed by a 0.
 
-    One wavelet tree holds the Burrows-Wheeler transform and drives the backward search. A second holds the suffixes'
-    positions and finds the earliest occurrence of a match.
+    An entropy-shaped wavelet tree holds the Burrows-Wheeler transform, which replaces the text and drives the backward
+    search. A balanced one holds the suffixes' positions and finds the earliest occurrence of a match.
     """
 
     def __init__(self, text: np.ndarray) -> None:
         suffixes, counts = suffix_array(text), np.bincount(text)
         self._size = len(text)
-        self._transform, self._positions = WaveletTree(text[suffixes - 1]), WaveletTree(suffixes)
-        leaves = self._transform.descend(np.arange(len(counts)), np.zeros(len(counts), np.int64))
-        self._leaf_to_row = offsets_of(counts)[:-1] - leaves
+        self._transform, self._positions = EntropyWaveletTree(text[suffixes - 1]), WaveletTree(suffixes)
+        (leaves,) = self._transform.descend(np.arange(len(counts)), 0 * counts[None])
+        self._first_rows = offsets_of(counts)
+        self._leaf_to_row = self._first_rows[:-1] - leaves
 
     def matching_statistics(
         self, query: np.ndarray, starts: np.ndarray, ends: np.ndarray, horizons: np.ndarray
@@ -92,7 +140,10 @@ class FMIndex:
         while len(searches):
             step += 1
             symbols, n_before = query[ends[searches] - step], rows[1] - rows[0]
-            rows = self._transform.descend(symbols, rows) + self._leaf_to_row[symbols]
+            if step == 1:
+                rows = self._first_rows[[symbols, symbols + 1]]
+            else:
+                rows = self._transform.descend(symbols, rows) + self._leaf_to_row[symbols]
             matches = rows[1] > rows[0]
             # The earliest occurrence can only have changed where some were lost.
             fewer = np.flatnonzero(matches & (rows[1] - rows[0] < n_before))

@@ -2,8 +2,9 @@
 
 Streaming every document through every shard's index would be quadratic, so shards are made by content:
 
-1. A window's *anchor* is the smallest hash of the short phrases in it, so equal windows have equal anchors. Neighbouring
-   windows with one anchor form a *passage*. Anchors are counted, and a passage whose anchor occurs once stays at home.
+1. A window's *anchor* is the smallest hash of the short phrases in it, so equal windows have equal anchors.
+   Neighbouring windows with one anchor form a *passage*. Anchors are counted, and a passage whose anchor occurs once
+   stays at home.
 2. The others go to the shard of their anchor. A shard indexes its distinct passages in corpus order, streams all its
    passages through the index, and reports the intervals whose matching statistics reach the window length.
 3. A crowded anchor is dealt over several shards. The few of its windows that found no earlier match there meet again
@@ -87,14 +88,15 @@ def _search_shard(passages: pa.RecordBatch, n_carried: int, window: int) -> tupl
     passage, reach = owners(n_windows), ranges(window, n_windows)
     starts, horizons = words.offsets[passage], offsets_of((words.counts + 1) * is_indexed)[passage] + reach
 
-    def match_lengths(windows: np.ndarray) -> np.ndarray:
-        return index.matching_statistics(symbols, starts[windows], (starts + reach)[windows], horizons[windows])
+    def matches(windows: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        limits = (starts + reach)[windows]
+        return index.matching_statistics(symbols, limits - lengths, limits, horizons[windows]) == lengths
 
     # A match of the whole passage settles the statistics of all its windows.
     lasts = np.flatnonzero(reach == words.counts[passage])
-    is_repeat = np.repeat(match_lengths(lasts) == reach[lasts], n_windows[passage[lasts]])
+    is_repeat = np.repeat(matches(lasts, reach[lasts]), n_windows[passage[lasts]])
     unsettled = np.flatnonzero(~is_repeat)
-    is_repeat[unsettled] = match_lengths(unsettled) >= window
+    is_repeat[unsettled] = matches(unsettled, window)
 
     def spans(firsts: np.ndarray, finals: np.ndarray, **columns: np.ndarray | list) -> pa.RecordBatch:
         origins = {name: passages[name].take(passage[firsts]) for name in ("document", "block")}
@@ -158,7 +160,7 @@ def remove_repeats(
     block_bytes: int = 4 * MEGABYTE,
     crowd: int = 2_000,
 ) -> DataFrame:
-    """Remove each word inside ``window`` consecutive words that also start earlier, by integer key and then by position.
+    """Remove each word inside ``window`` consecutive words that also start earlier, by integer key and position.
 
     Windows are judged on the input. A removed word takes the white space after it along, and all else stays, so clean
     texts and null texts come back unchanged. Adds ``n_words`` (before), ``n_removed`` and ``removed_spans``, ranges of
@@ -191,7 +193,8 @@ def remove_repeats(
         words, number = Words(texts), rows["block"][0].as_py()
         anchors, starts, ends, _ = _passages(words, window)
         counts = shared["n"].take(pc.index_in(anchors, value_set=shared["anchor"])).fill_null(0).to_numpy()
-        anchors, starts, ends, n_shards = (values[counts > 0] for values in (anchors, starts, ends, -(-counts // crowd)))
+        anchors, starts, ends, counts = (values[counts > 0] for values in (anchors, starts, ends, counts))
+        n_shards = -(-counts // crowd)
         keys = rows[key].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
         passages = _spans(
             len(anchors),

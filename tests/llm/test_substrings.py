@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statloom.llm import jobs
-from statloom.llm.fm_index import FMIndex, WaveletTree
+from statloom.llm.fm_index import EntropyWaveletTree, FMIndex, WaveletTree
 from statloom.llm.substrings import remove_repeats
 from tests import support
 from tests.llm.support import ODD_TEXTS, by_id, corpus, documents, keeps_clashes, prose, split, with_clashes
@@ -47,6 +47,14 @@ def test_matching_statistics_are_the_longest_earlier_matches(passages, query, ho
     assert index.matching_statistics(np.array(query), ends * 0, ends, ends * 0 + horizon).tolist() == expected
 
 
+def test_common_symbols_take_few_bits_and_ranks_stay_right():
+    symbols = np.unique(np.random.default_rng(0).zipf(1.3, 100_000), return_inverse=True)[1]
+    shaped, balanced = EntropyWaveletTree(symbols), WaveletTree(symbols)
+    assert sum(level.nbytes for level in shaped.levels) < 0.65 * sum(level.nbytes for level in balanced.levels)
+    starts, ends = shaped.descend(symbols[:500], np.repeat([[100], [60_000]], 500, axis=1))
+    assert (ends - starts).tolist() == [(symbols[100:60_000] == symbol).sum() for symbol in symbols[:500]]
+
+
 def test_the_sample_matches_a_set_of_all_windows(spark, data_dir, sample):
     expected = [
         (doc_id, len(split(text)), len(split(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
