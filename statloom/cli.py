@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ def _name_and_value(argument: str) -> tuple[str, Any]:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Result:
-    return all_jobs()[options.job](spark, options.data, **dict(options.set))
+    return options.jobs[options.job](spark, options.data, **dict(options.set))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> Result:
@@ -87,7 +87,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> Result:
     return feed.catch_up(spark, options.source, options.table, pace)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="statloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
@@ -100,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("run", _run, "run a job on a data folder")
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from `statloom list`")
+    run.set_defaults(jobs=jobs)
+    run.add_argument("job", choices=jobs, metavar="job", help="a name from `statloom list`")
     run.add_argument("--data", required=True, help="the folder of tables, as Parquet, CSV, XLSX or shapefiles")
     run.add_argument(
         "--set", type=_name_and_value, action="append", default=[], metavar="NAME=JSON", help="a job setting"
@@ -147,11 +148,12 @@ def _deliver(result: Result, output: str | None) -> None:
             table.show(truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one command, with the ready-made jobs or with a caller's own."""
+    jobs = jobs or all_jobs()
+    options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
-        for name, job in all_jobs().items():
+        for name, job in jobs.items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
     else:
         spark = SparkSession.getActiveSession() or build_session(options.master)

@@ -2,8 +2,8 @@
 
 An epoch is one Spark pass. Every block runs Adam over its own mini-batches from the common state, and the resulting
 states are averaged by row count (Zinkevich et al. 2010). The same pass validates the weights of the epoch before, and
-it serves all the nets that are trained together. An exact validation AUC needs a sort, so it is found for all epochs at
-once that were bound to run whatever their AUC.
+it serves all the nets that are trained together. An exact validation AUC needs a shuffle, so it is found for all epochs
+at once that were bound to run whatever their AUC.
 """
 
 from __future__ import annotations
@@ -16,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.models.features import SCORE_DIGITS, Examples
 from statloom.models.layers import Architecture, Weights
 from statloom.models.linear import ratio
-from statloom.models.metrics import roc_auc
 from statloom.models.newton import sigmoid
+from statloom.models.ranking import SCORES_PER_RANGE, TALLIES, tally_scores, variant_aucs
 from statloom.operators.splits import plan_split
-from statloom.plans.passes import Blocks
+from statloom.plans.passes import RowBlocks
 
 _ADAM_DECAYS = (0.9, 0.999)
 _MONITORS = {"classification": ("loss", "auc"), "regression": ("loss",)}
@@ -153,18 +154,25 @@ class _Learner:
         return _Learner(self.architecture, self.training, self.shapes, states / n_rows, steps / n_rows, loss / n_rows)
 
 
-def _validation_aucs(blocks: Blocks, candidates: Sequence[tuple[Architecture, Weights]]) -> list[float]:
+def _validation_aucs(blocks: RowBlocks, candidates: Sequence[tuple[Architecture, Weights]]) -> list[float]:
     """The exact AUC of each candidate on the held-out rows of blocks of label, features, weight and that flag."""
 
-    def score(block: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rows = block[block[:, -1] == 1]
-        for number, (architecture, weights) in enumerate(candidates):
-            outputs = architecture.output(weights, rows[:, 1:-2]).round(SCORE_DIGITS)
-            yield pa.record_batch({"candidate": np.full(len(rows), number), "label": rows[:, 0], "output": outputs})
+    def outputs(block: np.ndarray) -> np.ndarray:
+        rows = block[block[:, -1] == 1, 1:-2]
+        return np.round([architecture.output(weights, rows) for architecture, weights in candidates], SCORE_DIGITS)
 
-    scores = blocks.transform(score, "candidate bigint, label double, output double")
-    areas = roc_auc(scores, "label", "output", ["candidate"]).fillna(math.nan, "auc")
-    return [area for _, area in sorted(areas.collect())]
+    # Blocks are random shares of the rows, so the mean of their quantiles cuts the scores into even ranges.
+    shares = np.linspace(0, 1, math.ceil(blocks.n_rows / SCORES_PER_RANGE) + 1)[1:-1]
+    borders = np.zeros((len(candidates), 0))
+    if len(shares):
+        borders = blocks.summarise(lambda block: np.quantile(outputs(block), shares, axis=1).T) / blocks.n_blocks
+
+    def tally(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for number, scores in enumerate(outputs(block)):
+            yield tally_scores(number, scores, block[block[:, -1] == 1, 0] == 1, borders[number])
+
+    areas = variant_aucs(blocks.transform(tally, from_arrow_schema(TALLIES))).collect()
+    return [math.nan if area is None else area for _, area in sorted(areas)]
 
 
 def fit_networks(

@@ -12,29 +12,19 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.functions.numeric import seeded_draw, steps
 from statloom.models.explain import Predict
 from statloom.models.features import FEATURES, SCORE_DIGITS, Examples, prediction
+from statloom.models.ranking import SCORES_PER_RANGE, TALLIES, tally_scores, variant_aucs
 from statloom.operators.ordering import report_rank, with_position
 from statloom.plans.passes import as_matrix
-from statloom.plans.placement import group_by_task, small_table, task_count
+from statloom.plans.placement import group_by_task, small_table
 
 SCORES_PER_BLOCK = 4_000_000
-SCORES_PER_RANGE = 2_000_000
-
-_TALLIES = pa.schema(
-    [
-        ("variant", pa.int32()),
-        ("range", pa.int32()),
-        ("scores", pa.list_(pa.float64())),
-        ("rows", pa.list_(pa.int32())),
-        ("positives", pa.list_(pa.int32())),
-    ]
-)
 
 
 def permutation_importance(
@@ -65,7 +55,8 @@ def permutation_importance(
         for number, (model, group, repeat) in enumerate(variants):
             places = list(groups.get(group, ()))
             inputs[:, places] = orders[repeat][:, places]
-            tallies.append(_tally(number, np.round(models[model](inputs), SCORE_DIGITS), is_positive, borders[model]))
+            scores = np.round(models[model](inputs), SCORE_DIGITS)
+            tallies.append(tally_scores(number, scores, is_positive, borders[model]))
             inputs[:, places] = own[:, places]
         return pa.Table.from_batches(tallies).combine_chunks()
 
@@ -75,8 +66,8 @@ def permutation_importance(
     places = with_position(copies, [seeded_draw(seed, "_repeat", test.key), test.key], ["_repeat"])
     placed = places.join(test.rows.select(test.key, label, FEATURES), test.key)
     blocks = group_by_task(placed.withColumn("_block", F.expr(f"int(position % {n_blocks})")), "_block", n_blocks)
-    tallies = blocks.applyInArrow(score_block, from_arrow_schema(_TALLIES))
-    areas = {variants[number]: math.nan if auc is None else auc for number, auc in _areas(tallies).collect()}
+    tallies = blocks.applyInArrow(score_block, from_arrow_schema(TALLIES))
+    areas = {variants[number]: math.nan if auc is None else auc for number, auc in variant_aucs(tallies).collect()}
     rows = []
     for model in models:
         baseline = areas.get((model, None, 0), math.nan)
@@ -95,41 +86,3 @@ def _range_borders(rows: DataFrame, predict: Predict, n_ranges: int) -> np.ndarr
         return np.empty(0)
     shares = [step / n_ranges for step in range(1, n_ranges)]
     return np.unique(rows.select(prediction(predict).alias("score")).approxQuantile("score", shares, 0.1 / n_ranges))
-
-
-def _pool(scores: np.ndarray, rows: np.ndarray | None, positives: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The different scores in ascending order, each with its number of rows and of positive rows."""
-    distinct, which = np.unique(scores, return_inverse=True)
-    return distinct, np.bincount(which, rows), np.bincount(which, positives)
-
-
-def _tally(variant: int, scores: np.ndarray, is_positive: np.ndarray, borders: np.ndarray) -> pa.RecordBatch:
-    distinct, rows, positives = _pool(scores, None, is_positive)
-    ranges, starts = np.unique(np.searchsorted(borders, distinct), return_index=True)
-    offsets = np.append(starts, len(distinct)).astype(np.int32)
-    lists = [
-        pa.ListArray.from_arrays(offsets, v) for v in (distinct, rows.astype(np.int32), positives.astype(np.int32))
-    ]
-    return pa.record_batch([np.full(len(ranges), variant, np.int32), ranges.astype(np.int32), *lists], schema=_TALLIES)
-
-
-def _count_pairs(tallies: pa.Table) -> pa.Table:
-    lists = (tallies[name].combine_chunks().flatten().to_numpy() for name in ("scores", "rows", "positives"))
-    _, rows, positives = _pool(*lists)
-    negatives = rows - positives
-    won = positives @ (negatives.cumsum() - negatives / 2)
-    keys = {name: tallies[name][:1] for name in ("variant", "range")}
-    return pa.table(keys | {"positive": [positives.sum()], "negative": [negatives.sum()], "won": [won]})
-
-
-def _areas(tallies: DataFrame) -> DataFrame:
-    """Each variant's AUC: the pairs that positives win within their score range, and against all lower ranges."""
-    lower_negatives = F.sum("negative").over(Window.partitionBy("variant").orderBy("range")) - F.col("negative")
-    return (
-        tallies.repartition(task_count(tallies.sparkSession), "variant", "range")
-        .groupBy("variant", "range")
-        .applyInArrow(_count_pairs, "variant int, range int, positive double, negative double, won double")
-        .withColumn("won", F.col("won") + F.col("positive") * lower_negatives)
-        .groupBy("variant")
-        .agg(F.try_divide(F.sum("won"), F.sum("positive") * F.sum("negative")))
-    )

@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative fits run many short queries, so describing and compiling them is a good part of their cost.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -28,4 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     conf = SparkConf().setAppName("statloom").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
+        # This saves a delay in every Python task, but a cluster's working folders may be too deep for such sockets.
+        conf.setIfMissing("spark.python.unix.domain.socket.enabled", str(master.startswith("local[")))
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from statloom.plans.placement import small_table
 from statloom.sources.files import entry_names, exists
 
 VERSION = "batch_number"
+_BEFORE_FIRST_BATCH = -1
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,8 +83,11 @@ class MaintainedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         snapshot = next((n for n in self._newest_first("snapshots") if self._is_complete("snapshots", n)), None)
-        since = [n for n in self._newest_first("changes") if snapshot is None or n > snapshot]
-        paths = [self._path("changes", n) for n in since if self._is_complete("changes", n)]
+        # Batches are numbered without gaps, so the folders from before the snapshot need not even be listed.
+        following = count(0 if snapshot is None else snapshot + 1)
+        paths = [self._path("changes", n) for n in takewhile(partial(self._is_complete, "changes"), following)]
+        if snapshot is None and not paths:
+            paths = [self._path("changes", _BEFORE_FIRST_BATCH)]
         versions = self.spark.read.parquet(*paths, *([] if snapshot is None else [self._path("snapshots", snapshot)]))
         newest = F.max_by(F.struct(*others(versions, [*self.keys, VERSION])), VERSION)
         return versions.groupBy(*self.keys).agg(newest.alias("newest")).select(*self.keys, "newest.*")
@@ -90,7 +96,7 @@ class MaintainedTable:
         """Keep the table equal to a streaming aggregate, resuming where an earlier run stopped."""
         progress = f"{self.folder}/progress"
         if not exists(self.spark, progress):
-            self.upsert(small_table(self.spark, [], aggregate.schema), -1)
+            self.upsert(small_table(self.spark, [], aggregate.schema), _BEFORE_FIRST_BATCH)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
         writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
         # A stream copies the session's settings as it starts, and has no options of its own for these.

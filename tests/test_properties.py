@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import arrays
 from statloom.models.moments import Moments, pseudo_inverse
 from statloom.operators.columns import tidy_names
 from statloom.operators.splits import _apportion
-from statloom.unsupervised.affinities import EDGES_PER_POINT, thin
+from statloom.unsupervised.cells import as_items, pool
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 matrices = arrays(float, st.tuples(st.integers(0, 12), st.just(3)), elements=st.integers(-50, 50))
@@ -54,10 +54,11 @@ def test_pseudo_inverse_ignores_the_units_of_columns(rows):
 
 
 @repeatable
-@given(st.floats(0.01, 10), st.integers(2, 400))
-def test_thinned_edges_are_few_and_keep_the_shares_on_average(concentration, width):
-    rng = np.random.default_rng(0)
-    shares = rng.dirichlet(np.full(width, concentration))
-    rows, columns, values = thin(np.tile(shares, (500, 1)), rng)
-    assert np.bincount(rows).max() <= EDGES_PER_POINT + 2
-    np.testing.assert_allclose(np.bincount(columns, values, width) / 500, shares, atol=0.003)
+@given(st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3), st.integers(1, 9)), min_size=1), st.integers(1, 6))
+def test_cells_keep_the_weight_the_mean_and_the_scatter(points, size):
+    vectors, weights = np.array(points, float)[:, :2], np.array(points, float)[:, 2]
+    cells = pool(pool(as_items(weights, vectors), 2 * size, [1, 1]), size, [1, 1])
+    assert len(cells.weights) <= size and cells.weights.sum() == weights.sum()
+    np.testing.assert_allclose(cells.weights @ cells.means, weights @ vectors, atol=1e-9)
+    second_moments = cells.means.T * cells.weights @ cells.means + np.tensordot(cells.weights, cells.covariances, 1)
+    np.testing.assert_allclose(second_moments, vectors.T * weights @ vectors, atol=1e-9)
