@@ -29,10 +29,11 @@ def crowded_buckets(members: DataFrame, bucket: Sequence[str], block_rows: int)
 
 
 def face_own_block(members: DataFrame, crowded: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
-    """Give each member a ``block`` that is its own ``partner``. In buckets that are not crowded, all pairs then meet."""
+    """Give each member a ``block`` that is its own ``partner``. Outside crowded buckets, all pairs then meet."""
     n_blocks = F.coalesce(F.ceil(F.col("n_members") / block_rows), F.lit(1))
     block = F.pmod(F.hash("node"), n_blocks).cast("int")
-    return lookup(members, crowded, bucket, is_scan=True).withColumns({"block": block, "partner": block}).drop("n_members")
+    sized = lookup(members, crowded, bucket, is_scan=True)
+    return sized.withColumns({"block": block, "partner": block}).drop("n_members")
 
 
 def face_all_blocks(members: DataFrame, crowded: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:

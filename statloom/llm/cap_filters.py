@@ -33,8 +33,8 @@ def cap_height(dimensions: int, share: float) -> float:
 def list_decode(products: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a vector and a filter whose product reaches ``height``; a vector in no cap gets its nearest filter.
 
-    ``products`` is indexed by vector, block and direction. A choice for the first blocks is followed only while the best
-    directions of the remaining ones could still lift it to the height.
+    ``products`` is indexed by vector, block and direction. A choice for the first blocks is followed only while the
+    best directions of the remaining ones could still lift it to the height.
     """
     n, n_blocks, n_directions = products.shape
     best = products.max(axis=2)
@@ -49,7 +49,7 @@ def list_decode(products: np.ndarray, height: float) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class CapFilters:
-    """Independently rotated copies of one product code. ``directions`` is indexed by copy, dimension, block, direction."""
+    """Rotated copies of one product code. ``directions`` is indexed by copy, dimension, block and direction."""
 
     directions: np.ndarray
     height: float

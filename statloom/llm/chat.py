@@ -1,8 +1,8 @@
 """Conversations with text, images, audio and documents as training text, in built-in Spark functions only.
 
-A turn is written as ``<turn>role<content>parts</turn>`` and a line break. Its parts are separated by line breaks, and an
-attachment leaves a placeholder such as ``<image>``. A control string inside a role or a text gains a backslash after its
-``<``, as does one that already has some there, so no text can forge a turn and escaping can be undone exactly.
+A turn is written as ``<turn>role<content>parts</turn>`` and a line break. Its parts are separated by line breaks, and
+an attachment leaves a placeholder such as ``<image>``. A control string inside a role or a text gains a backslash after
+its ``<``, as does one that already has some there, so no text can forge a turn and escaping can be undone exactly.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def format_chats(
     segment_turns: int = 256,
     key: str = "conv_id",
 ) -> DataFrame:
-    """Flatten rows of a conversation key, a ``turn`` number, a ``role`` and a list of :data:`PART` into formatted texts.
+    """Flatten rows of a conversation key, a ``turn`` number, a ``role`` and a list of :data:`PART` into texts.
 
     There is one row per ``segment`` of ``segment_turns`` turn numbers, so an endless conversation is spread over tasks;
     its segments, end to end, are the whole. Besides ``n_turns`` and ``text``, a row has the ``loss_spans`` of the texts

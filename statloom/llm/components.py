@@ -49,7 +49,7 @@ def _as_stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def connected_components(links: DataFrame, batch_links: int = 250_000) -> DataFrame:
-    """For every ``node`` that can reach a smaller one along the two columns of ``links``, the smallest as ``component``.
+    """For each ``node`` that two-column ``links`` connect with a smaller one, the smallest such as ``component``.
 
     Each round replaces batches of about ``batch_links`` links by stars and then moves every link on to its parent's
     parent. That halves all paths and never adds links, so long chains take logarithmically many rounds. Links are

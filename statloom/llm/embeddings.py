@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by cosine, found through spherical-cap filters and verified in double precision.
 
 Equal vectors are merged into one with a weight. Each distinct vector is list-decoded to its filters, the vectors are
-joined on these, and a pair is counted in the first filter that it shares. Pairs never leave their tile: only link counts
-and a spanning forest do. A crowd of near copies is not compared pair by pair at all: vectors within half the threshold
-angle of one centre are all linked, by the triangle inequality.
+joined on these, and a pair is counted in the first filter that it shares. Pairs never leave their tile: only link
+counts and a spanning forest do. A crowd of near copies is not compared pair by pair at all: vectors within half the
+threshold angle of one centre are all linked, by the triangle inequality.
 """
 
 from __future__ import annotations
@@ -133,15 +133,15 @@ def embedding_components(
     bucket_rows: int = 64,
     block_rows: int = 1_024,
 ) -> DataFrame:
-    """Per row: the integer key, ``n_links``, the smallest key reachable as ``component_id``, and whether it is ``kept``.
+    """Per row: the integer key, ``n_links``, the smallest key reachable as ``component_id``, and ``kept``.
 
     Rows link if their ``within`` columns are equal and their cosine reaches ``threshold``. No pair below it links; one
     just at it is missed with probability ``miss_chance``, a closer one more rarely, and an exact copy never. The code
     grows with the table so that a filter holds about ``bucket_rows`` unrelated vectors.
 
     A vector that is null, empty or zero or has a null or non-finite component links with nothing, nor does a row with a
-    null in ``within`` or in its key, and all these are kept. Vectors of different lengths do not link. Repeated rows link
-    with each other and share the fate of their key.
+    null in ``within`` or in its key, and all these are kept. Vectors of different lengths do not link. Repeated rows
+    link with each other and share the fate of their key.
     """
     if not (0 < threshold <= 1 and 0 < miss_chance < 1):
         raise ValueError("The threshold and the chance of a miss must lie between 0 and 1.")

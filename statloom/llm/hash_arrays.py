@@ -1,8 +1,8 @@
 """Read-only maps from 64-bit hashes to rows of counts, as sorted arrays in files that workers memory-map.
 
 A hash's top bits choose the shard, and its low 48 bits are the key there: 16 select a bucket of a directory, and 32 are
-stored. With a million keys per shard, four in a billion absent keys are mistaken for present ones. Most rows of counts are
-equal, so an entry only holds the number of its row and takes five or six bytes in all.
+stored. With a million keys per shard, four in a billion absent keys are mistaken for present ones. Most rows of counts
+are equal, so an entry only holds the number of its row and takes five or six bytes in all.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -83,15 +82,13 @@ class HashArrays:
 
     folder: str
     n_shards: int
+    is_mounted: bool
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, n_shards: int) -> HashArrays:
         """The tables in a folder, which is understood as the session's readers would understand it."""
-        return cls(qualified(spark, folder), n_shards)
-
-    @property
-    def _mount(self) -> str | None:
-        return self.folder.removeprefix("file:") if urlparse(self.folder).scheme == "file" else None
+        location = qualified(spark, folder)
+        return cls(location.removeprefix("file:"), n_shards, location.startswith("file:"))
 
     def write(self, table: str, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store one shard. The file appears whole or not at all, so a task that is repeated does no harm."""
@@ -100,7 +97,7 @@ class HashArrays:
         directory = narrowed(offsets_of(np.bincount(_bucket_of(hashes), minlength=_N_BUCKETS)))
         arrays = [directory, hashes[order].astype(np.uint32), numbers, *rows]
         batch = pa.record_batch({str(place): as_lists(array, [0, len(array)]) for place, array in enumerate(arrays)})
-        store, root = (fs.LocalFileSystem(), self._mount) if self._mount else fs.FileSystem.from_uri(self.folder)
+        store, root = fs.FileSystem.from_uri(self.folder)
         draft = f"{root}/draft-{uuid.uuid4().hex}"
         store.create_dir(root)
         with store.open_output_stream(draft) as file, pa.ipc.new_file(file, batch.schema) as writer:
@@ -109,15 +106,16 @@ class HashArrays:
 
     def distribute(self, spark: SparkSession) -> None:
         """Make the finished tables available to :meth:`open` on every executor."""
-        if not self._mount:
+        if not self.is_mounted:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
     def open(self, table: str, shard: int) -> Shard:
         """Map one shard."""
-        return Shard(f"{self._mount or SparkFiles.get(posixpath.basename(self.folder))}/{table}-{shard}.arrow")
+        folder = self.folder if self.is_mounted else SparkFiles.get(posixpath.basename(self.folder))
+        return Shard(f"{folder}/{table}-{shard}.arrow")
 
     def lookup(self, table: str, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each hash the number of its row of counts, and those rows as columns. Absent hashes get row 0, of zeros."""
+        """The number of each hash's row of counts, and those rows as columns. Absent hashes get row 0, of zeros."""
         shards = shard_of(hashes, self.n_shards)
         order = np.argsort(shards, kind="stable")
         runs, hashes, found = run_offsets(shards[order]).tolist(), hashes[order], np.zeros(len(order), np.int32)

@@ -47,7 +47,8 @@ def stored_token_index(
 ) -> DataFrame:
     """Write the documents as token files, and read back where each starts, its length and the checksum of its ids."""
     folder = folder or fresh_folder(spark, "tokens")
-    write_token_files(_documents(spark, data_dir), folder, _tokenizer(spark, tokenizer_file, end_id), ["lang", "source"])
+    tokenizer = _tokenizer(spark, tokenizer_file, end_id)
+    write_token_files(_documents(spark, data_dir), folder, tokenizer, metadata=["lang", "source"])
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", token_checksum("tokens").alias("ids_crc32"))
 
@@ -67,6 +68,11 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 20) -> D
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training texts, with the spans that the loss covers."""
+    return chat.format_chats(load_table(spark, data_dir, "conversations"), chat.text_parts("text"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations of plain texts, and read back digests of their turns and of the text under the loss mask.
 
@@ -126,7 +132,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language by a string-kernel classifier, with a quarter of them held out from training."""
     documents, held_out = _documents(spark, data_dir), _is_held_out(4)
     classifier = fit_language_classifier(documents.filter(~held_out))
-    return classifier.predict(spread(documents.select("doc_id", "text"))).select("doc_id", held_out, "lang_pred", "score")
+    predicted = classifier.predict(spread(documents.select("doc_id", "text")))
+    return predicted.select("doc_id", held_out, "lang_pred", "score")
 
 
 def rotating_weights(documents: DataFrame) -> dict[str | None, int]:
@@ -154,4 +161,19 @@ def document_quality(spark: SparkSession, data_dir: str, max_false_rejection: fl
     holdout = join(signals, labels, "doc_id")
     calibration = quality.calibrate(holdout, "is_good", "lang", max_false_rejection=max_false_rejection)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.with_verdict(signals, calibration, "lang").select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+    judged = quality.with_verdict(signals, calibration, "lang")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
+JOBS = (
+    document_quality,
+    document_languages,
+    document_perplexities,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+    repeated_passages,
+    source_mix,
+    formatted_conversations,
+    stored_token_index,
+    packed_pieces,
+)

@@ -2,8 +2,8 @@
 
 The kernel of two texts is the number of distinct byte n-grams, of every length up to a limit, that both contain, scaled
 so that a text has kernel 1 with itself. One ridge regression per language, against all the others, is fitted on the
-kernels with a few hundred landmark texts (the Nyström method). The landmarks' coefficients then fold into one weight per
-n-gram and language, so a batch of texts is scored by a single matrix product.
+kernels with a few hundred landmark texts (the Nyström method). The landmarks' coefficients then fold into one weight
+per n-gram and language, so a batch of texts is scored by a single matrix product.
 """
 
 from __future__ import annotations

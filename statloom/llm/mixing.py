@@ -2,8 +2,8 @@
 
 Sainte-Laguë's highest quotients give each source a whole number of blocks, and then share those among the source's
 shards. A shard lays its documents end to end in a seeded order, round and round, and takes its quota of consecutive
-blocks from a seeded first one. So no document is repeated before all others of its shard were taken, and the mix misses a
-target by about one block.
+blocks from a seeded first one. So no document is repeated before all others of its shard were taken, and the mix misses
+a target by about one block.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from statloom.operators.columns import spare_prefix
 from statloom.operators.joins import join_back
 from statloom.plans.lineage import cut_lineage
 
+Weights = Mapping[str | None, float]
+
 MAX_SOURCES = 1_000_000
 # Blocks shrink until the smallest target has so many, so that rounding to blocks costs it a thousandth at most.
 MIN_BLOCKS_PER_SOURCE = 1_000
@@ -83,9 +85,9 @@ def source_names(documents: DataFrame, source: str = "source") -> list[str | Non
 
 
 def _plan_shards(
-    shards: DataFrame, weights: Mapping[str | None, float], volume: float, max_epochs: float, block_words: int, seed: int
+    shards: DataFrame, weights: Weights, volume: float, max_epochs: float, block_words: int, seed: int
 ) -> DataFrame:
-    """For rows of ``source``, ``shard`` and ``words``: the stretch ``first:end`` that the shard gives, and its target."""
+    """For rows of ``source``, ``shard`` and ``words``: the stretch ``first:end`` to take, and the target."""
     totals = dict(_by_source(shards.groupBy("source").sum("words")))
     sizes = np.array(list(totals.values()), np.int64)
     targets = capped_targets([weights.get(name, 0) for name in totals], max_epochs * sizes, volume * sizes.sum())
@@ -123,7 +125,7 @@ def _overlaps(stretch: Column, start: Column, size: Column, n_rounds: int) -> Co
 
 def plan_mix(
     documents: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     volume: float = 1.0,
     max_epochs: float = 3,
     seed: int = 0,
@@ -152,7 +154,8 @@ def plan_mix(
     dealt = join_back(sized, counts, [origin]).withColumn(shard, F.pmod(lot, F.col(n_shards)))
     shards = cut_lineage(dealt.groupBy(origin, shard).sum("size").toDF("source", "shard", "words"))
     plan = _plan_shards(shards, weights, volume, max_epochs, block_words, seed)
-    so_far = Window.partitionBy(origin, shard).orderBy(lot, key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(origin, shard).orderBy(lot, key)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     taken = F.aggregate("taken_spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return (
         join_back(dealt, plan.toDF(origin, shard, stretch, "source_size", "target"), [origin, shard])

@@ -114,9 +114,9 @@ def pack_pieces(
     """Add the ``sequence_id`` of each piece and its ``offset`` there; offsets leave no gaps.
 
     A group passes on its emptiest bins below the share ``nearly_full``, at most ``group_items / fan_in`` of them, so no
-    round has larger groups than the first; its other bins are final. Ties are broken by ``keys``, which makes the result
-    independent of the input's layout. Repeated rows are all placed. A null ``length`` counts as 0, and one outside 0 to
-    ``capacity`` is an error.
+    round has larger groups than the first; its other bins are final. Ties are broken by ``keys``, which makes the
+    result independent of the input's layout. Repeated rows are all placed. A null ``length`` counts as 0, and one
+    outside 0 to ``capacity`` is an error.
     """
     if not 2 <= fan_in <= group_items:
         raise ValueError("fan_in must lie between 2 and group_items.")
@@ -135,7 +135,7 @@ def pack_pieces(
             break
         n_groups = math.ceil(n_groups / fan_in)
         residuals = rounds[-1].filter("residual IS NOT NULL")
-        items = residuals.select("sequence_id", "residual", "sequence_id", F.col("group") % n_groups).toDF(*items.columns)
+        items = residuals.selectExpr("sequence_id", "residual", "0", f"group % {n_groups}").toDF(*items.columns)
     places = rounds.pop().select("item", "sequence_id", "offset")
     for earlier in reversed(rounds):
         places = _follow(earlier, places)

@@ -58,9 +58,10 @@ def _not_alone(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Items must sort by their key first."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
-        )
+        def matches(item: Column, at: Column) -> Column:
+            return key(item) == key(F.get(ordered, at))
+
+        return F.filter(ordered, lambda item, at: matches(item, at - 1) | matches(item, at + 1))
 
     return _let(F.sort_array(items), beside_an_equal)
 
@@ -136,7 +137,8 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _worst(rules: Sequence[Rule]) -> Column:
-    return F.array_max(F.array(*(F.struct(rule.severity().alias("severity"), F.lit(rule.name).alias("rule")) for rule in rules)))
+    scored = (F.struct(rule.severity().alias("severity"), F.lit(rule.name).alias("rule")) for rule in rules)
+    return F.array_max(F.array(*scored))
 
 
 def calibrate(
@@ -151,8 +153,8 @@ def calibrate(
 
     With probability ``1 - error_chance`` no stratum then loses more than the share ``max_false_rejection`` of its good
     documents that pass the base rules. Each slack gets an exact binomial test. Bonferroni's correction covers the
-    strata, and the slacks need none, because they are nested and so form a fixed sequence from lenient to strict. Of the
-    slacks that pass, the one with the fewest labelled errors is taken, and of several the strictest.
+    strata, and the slacks need none, because they are nested and so form a fixed sequence from lenient to strict. Of
+    the slacks that pass, the one with the fewest labelled errors is taken, and of several the strictest.
 
     A stratum with too few good labels to prove anything has no row. Null labels are ignored, a null stratum is one like
     any other, and repeated rows count as given. The evidence comes along as ``n_good``, ``n_good_rejected``,

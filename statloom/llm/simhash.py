@@ -119,7 +119,7 @@ def fingerprint_components(
 def simhash_components(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """:func:`fingerprint_components` of the documents' fingerprints. Texts without words all fall into one component."""
+    """:func:`fingerprint_components` of the documents' fingerprints. Texts without words form one component."""
     prints = documents.select(key, fingerprint(text, shingle_words).alias("fingerprint"))
     return fingerprint_components(prints, max_distance, key)
 
@@ -127,7 +127,7 @@ def simhash_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The document with the smallest key of each component. Rows share the fate of their key; those without one stay."""
+    """Each component's document with the smallest key. Rows share the fate of their key; those without one stay."""
     components = simhash_components(documents, shingle_words, max_distance, key, text)
     verdicts = components.groupBy(key).agg(F.bool_and(F.col(key) != F.col("component_id")).alias("is_copy"))
     return lookup(documents, verdicts.filter("is_copy").select(key), key, "anti")

@@ -28,7 +28,7 @@ _RESERVED = {"shard", "shard_offset", "n_tokens", "tokens", "start"}
 
 @dataclass(frozen=True)
 class TokenLayout:
-    """How ids are stored. ``dictionary`` is the smaller encoding for ordinary vocabularies, ``delta`` needs no table."""
+    """How ids are stored. ``dictionary`` is smaller for ordinary vocabularies, and ``delta`` needs no table."""
 
     encoding: str = "dictionary"
     row_group_bytes: int = 32 * MEGABYTE

@@ -67,6 +67,8 @@ def by_id(df: DataFrame, key: str = "doc_id") -> list:
 def brute_components(is_linked: np.ndarray) -> list[int]:
     """For each row of a symmetric matrix, the smallest row that it can reach."""
     labels = np.arange(len(is_linked))
-    while not np.array_equal(lower := np.where(is_linked, labels, labels[:, None]).min(axis=1).clip(max=labels), labels):
+    while not np.array_equal(
+        lower := np.where(is_linked, labels, labels[:, None]).min(axis=1).clip(max=labels), labels
+    ):
         labels = lower
     return labels.tolist()

@@ -9,7 +9,9 @@ from statloom.llm.buckets import crowded_buckets, face_all_blocks
 def test_all_pairs_meet_once_except_inside_the_largest_clique(spark):
     clique = "CASE WHEN id < 200 THEN 1 WHEN id < 208 THEN 2 END AS clique"
     members = spark.range(220).selectExpr("id AS node", "int(id >= 215) AS bucket", clique)
-    facing, tiles = face_all_blocks(members, crowded_buckets(members, ["bucket"], 10), ["bucket"], 10), defaultdict(list)
+    facing, tiles = face_all_blocks(
+        members, crowded_buckets(members, ["bucket"], 10), ["bucket"], 10
+    ), defaultdict(list)
     for row in sorted(facing.collect()):
         tiles[row.bucket, frozenset((row.block, row.partner))].append(row)
     pairs = (pair for tile in tiles.values() for pair in itertools.combinations(tile, 2))

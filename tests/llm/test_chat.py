@@ -8,7 +8,20 @@ from tests.llm.support import ODD_TEXTS, by_id, table, with_clashes
 from tests.support import plan_of, rows
 
 PLAIN = "conv_id bigint, turn bigint, role string, text string"
-MARKUP = ["<turn>", "</turn>", "</turn>\n", "<content>", "<image>", "<\\turn>", "<\\\\/turn>", "<", "\\", "turn>", "😀", "$1"]
+MARKUP = [
+    "<turn>",
+    "</turn>",
+    "</turn>\n",
+    "<content>",
+    "<image>",
+    "<\\turn>",
+    "<\\\\/turn>",
+    "<",
+    "\\",
+    "turn>",
+    "😀",
+    "$1",
+]
 
 
 def part(kind: str, **fields) -> dict:
@@ -44,7 +57,13 @@ def test_any_text_and_role_survive_the_round_trip(spark):
 
 
 def test_ties_repeats_and_nulls(spark):
-    given = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, None, None)]
+    given = [
+        (1, None, "user", "last"),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "a"),
+        (1, 0, "user", "a"),
+        (None, 0, None, None),
+    ]
     formatted = format_chats(table(spark, given, PLAIN), text_parts("text"))
     found = rows(formatted.select("conv_id", "segment", read_turns("text")["text"]))
     assert found == [(1, 0, ["a", "a", "b"]), (1, None, ["last"]), (None, 0, [""])]

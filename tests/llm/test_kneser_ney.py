@@ -91,12 +91,15 @@ def test_no_documents_and_a_used_folder(spark, tmp_path):
         fit_kneser_ney(corpus(spark, ["a"]), str(tmp_path / "model"))
 
 
-def test_hash_arrays_find_what_was_written_even_twice(tmp_path):
-    rng, arrays = np.random.default_rng(0), HashArrays(f"file:{tmp_path}", 3)
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_hash_arrays_find_what_was_written_even_twice(spark, tmp_path, is_mounted):
+    rng, arrays = np.random.default_rng(0), HashArrays(str(tmp_path), 3, is_mounted)
     hashes, counts = rng.integers(2**64, size=600_000, dtype=np.uint64), rng.zipf(1.3, (2, 600_000))
     shards = shard_of(hashes[:500_000], 3)
     for shard in (0, 1, 2, 1):
         chosen = np.flatnonzero(shards == shard)
         arrays.write("table", shard, hashes[chosen], list(counts[:, chosen]))
     counts[:, 500_000:] = 0
-    assert np.array_equal(arrays.counts("table", hashes), counts)
+    arrays.distribute(spark)
+    (found,) = spark.sparkContext.parallelize([hashes], 1).map(lambda asked: arrays.counts("table", asked)).collect()
+    assert np.array_equal(found, counts)

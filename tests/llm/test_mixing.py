@@ -61,7 +61,14 @@ def test_a_hot_source_is_sharded_and_the_seed_alone_decides(spark):
 
 
 def test_odd_rows(spark):
-    given = [(1, "b", "w " * 30), (2, None, "x y z"), (2, None, "x y z"), (None, "É", "u v"), (4, "Z", None), (5, "b", "")]
+    given = [
+        (1, "b", "w " * 30),
+        (2, None, "x y z"),
+        (2, None, "x y z"),
+        (None, "É", "u v"),
+        (4, "Z", None),
+        (5, "b", ""),
+    ]
     documents = with_clashes(table(spark, given, SCHEMA), "size", "target", "taken")
     assert source_names(documents) == ["Z", "b", "É", None]
     plan = plan_mix(documents, {"Z": 5, "b": 1, None: 5})

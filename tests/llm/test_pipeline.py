@@ -1,9 +1,12 @@
 """Each stage of the corpus pipeline on what the one before kept."""
 
 from collections import Counter
+from itertools import groupby
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import by_id, split
+from tests.llm.support import by_id, prose, split, table, tokenizer_file, with_clashes
 from tests.llm.test_simhash import brute_classes, brute_fingerprint
 from tests.llm.test_substrings import brute_kept
 
@@ -11,7 +14,9 @@ from tests.llm.test_substrings import brute_kept
 def test_every_stage_takes_effect(spark, tiny_dir, tmp_path):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     # Made up: two documents that have no language.
-    docs = docs.union(spark.createDataFrame([(900, None, None, None, None), (901, "1 2 3", "en", "src0", 5)], docs.schema))
+    docs = docs.union(
+        spark.createDataFrame([(900, None, None, None, None), (901, "1 2 3", "en", "src0", 5)], docs.schema)
+    )
     results, types = [by_id(docs)], docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == types
@@ -33,3 +38,22 @@ def test_every_stage_takes_effect(spark, tiny_dir, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tiny_dir, tmp_path):
     spark.read.parquet(f"{tiny_dir}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_odd_rows_and_clashing_columns_run_through(spark, tmp_path):
+    long, text = prose(1, 300_000, 10**6), prose(2, 100)
+    given = [
+        (1, long, "en", None, None),
+        (2, text, None, None, 0),
+        (2, text, None, None, 0),
+        (None, text, "en", None, 1),
+    ]
+    given += [(3, None, "en", "a", None), (4, "", None, "a", 0)]
+    documents = table(spark, given, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    with_clashes(documents, "score", "n_words", "size", "tokens").write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect())
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    rebuilt = {
+        key: [token for row in own for token in row.tokens] for key, own in groupby(pieces, lambda row: row.doc_id)
+    }
+    assert {key: tokenizer.decode(ids[:-1]) for key, ids in rebuilt.items()} == {1: long, 2: text}

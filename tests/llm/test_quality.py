@@ -62,13 +62,20 @@ def test_binomial_tails_are_exact(spark):
 
 
 def test_each_stratum_gets_the_cutoff_that_its_labels_prove(spark):
-    given = [("tidy", True, 0.5)] * 100 + [(None, True, 3.9)] * 100 + [("few", True, 0.5)] * 70 + [("tidy", None, 9.0)] * 50
+    given = [("tidy", True, 0.5)] * 100 + [(None, True, 3.9)] * 100 + [("few", True, 0.5)] * 70 + [
+        ("tidy", None, 9.0)
+    ] * 50
     calibration = calibrate(holdout(spark, given), "is_good", "stratum", NOISE)
     # 70 clean labels would do for one stratum, but not after the correction for three.
     assert {row.stratum: row.cutoffs["noise"] for row in calibration.collect()} == {"tidy": 1, None: 4}
     asked = holdout(spark, [("tidy", None, 1.0), ("tidy", None, 2.0), (None, None, 3.0), ("few", None, 99.0)])
     found = by_id(with_verdict(with_clashes(asked, "slack", "kept"), calibration, "stratum", NOISE), "noise")
-    assert [(row.kept, row.failed_rule) for row in found] == [(True, None), (False, "noise"), (True, None), (True, None)]
+    assert [(row.kept, row.failed_rule) for row in found] == [
+        (True, None),
+        (False, "noise"),
+        (True, None),
+        (True, None),
+    ]
     assert keeps_clashes(found)
 
 

@@ -40,7 +40,7 @@ def test_fragments_give_the_ids_of_whole_texts(encoder, encode, texts):
     assert encoder.encode(pa.array(texts, pa.string()), 2).to_pylist() == [encode(text, 2) for text in texts]
 
 
-def test_a_full_memo_starts_afresh(encoder, encode, monkeypatch):
+def test_a_full_memo_changes_no_ids(encoder, encode, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 10)
     for text in ("one two three", "three four", "one four"):
         assert encoder.encode(pa.array([text]), 0).to_pylist() == [encode(text, 0)]
@@ -118,7 +118,9 @@ def test_sequences_give_back_odd_documents(spark, encode):
     given_rows = [*enumerate(ODD_TEXTS), (None, "no id")]
     pieces = cut_pieces(with_clashes(documents(spark, given_rows)), SharedTokenizer(spark, tokenizer_file(), 2), 64)
     placed = pack_pieces(pieces, 64)
-    sequences, rebuilt = {row.sequence_id: row.tokens for row in assemble_sequences(placed).collect()}, defaultdict(list)
+    sequences, rebuilt = {
+        row.sequence_id: row.tokens for row in assemble_sequences(placed).collect()
+    }, defaultdict(list)
     for row in by_id(placed, "piece"):
         rebuilt[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
     assert rebuilt == {doc_id: encode(text, 2) for doc_id, text in given_rows}
@@ -134,7 +136,9 @@ def test_residual_bins_merge_up_the_tree_on_any_layout(spark):
 
 
 def test_repeated_null_and_oversized_pieces(spark):
-    pieces = spark.createDataFrame([(1, 0, 6)] * 3 + [(None, None, 4), (2, 0, None)], "doc_id int, piece int, length int")
+    pieces = spark.createDataFrame(
+        [(1, 0, 6)] * 3 + [(None, None, 4), (2, 0, None)], "doc_id int, piece int, length int"
+    )
     placed = pack_pieces(with_clashes(pieces, "offset", "item"), 10).collect()
     assert len(placed) == 5 and count_gapless_sequences(placed, 10) == 3 and keeps_clashes(placed)
     with pytest.raises(ValueError, match="do not fit"):
