@@ -1,22 +1,30 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return the
-columns of ``documents``. :func:`run` stores every result as Parquet in the shared folder, so a lost executor never costs
-more than the stage at hand.
+columns of ``documents``. :func:`run` stores every result as Parquet in the shared folder, so a lost executor never
+costs more than the stage at hand.
+
+Null and empty texts go in the first stage, as do all texts of a corpus without any ``lang`` to learn from. A null
+``lang`` only keeps a text out of training, a null ``source`` is a source of its own, and further columns are dropped.
+Rows that repeat an id or have none pass the second stage, and lose their repeated passages in the third.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.jobs import pack_documents, rotating_weights
 from statloom.llm.language import UNDETERMINED, fit_language_classifier
 from statloom.llm.mixing import mixed_documents, plan_mix
+from statloom.llm.packing import assemble_sequences
 from statloom.llm.simhash import drop_near_duplicates
 from statloom.llm.substrings import remove_repeats
-from statloom.plans.lineage import fresh_folder
+from statloom.plans.lineage import store_table
 from statloom.plans.placement import spread
+from statloom.session import build_session
 from statloom.sources.catalog import load_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -26,7 +34,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those for which no learned language has half of the evidence."""
     predicted = fit_language_classifier(docs).predict(spread(docs.select(COLUMNS)))
-    return predicted.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(COLUMNS)
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return predicted.filter(is_known).select(COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +50,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample whole documents to the sources' weights. One that is used several times appears as often, with its id."""
+    """Resample whole documents to the sources' weights. One that is used twice appears twice, with its id."""
     return mixed_documents(plan_mix(docs.select(COLUMNS), rotating_weights(docs))).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of at most 1,024 tokens."""
+    """Tokenize every row, and give each piece with its tokens a place in a sequence of at most 1,024."""
     return pack_documents(docs)
 
 
@@ -61,8 +70,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the ``documents`` of a data folder."""
-    docs, folder = load_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+    docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = store_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a data folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds the documents table")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
