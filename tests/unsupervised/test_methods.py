@@ -11,7 +11,7 @@ from statloom.unsupervised import kmeans, tsne
 from statloom.unsupervised.cells import vector_cells
 from statloom.unsupervised.dissimilarities import dissimilarity_map
 from statloom.unsupervised.distances import estimated_silhouettes, pairwise_distances, silhouettes
-from statloom.unsupervised.neighbours import nearest_neighbours
+from statloom.unsupervised.nearest import nearest_neighbours
 from statloom.unsupervised.points import PointSet
 from statloom.unsupervised.scaling import map_fit, metric_map
 from tests.support import all_distances, brute_divergence, brute_silhouettes, frame, rows
