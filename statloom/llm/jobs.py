@@ -18,7 +18,7 @@ from statloom.llm.simhash import simhash_components
 from statloom.llm.substrings import remove_repeats
 from statloom.llm.token_files import read_token_files, write_token_files
 from statloom.llm.tokens import SharedTokenizer, token_checksum
-from statloom.llm.words import words_of
+from statloom.llm.words import prefer_small_batches, words_of
 from statloom.operators.joins import join
 from statloom.plans.lineage import cut_lineage, fresh_folder
 from statloom.plans.placement import spread
@@ -35,6 +35,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokenizer(spark: SparkSession, tokenizer_file: str | None, end_id: int) -> SharedTokenizer:
+    prefer_small_batches(spark)
     return SharedTokenizer(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id)
 
 

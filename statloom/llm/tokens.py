@@ -19,8 +19,8 @@ from statloom.functions.values import ColumnLike
 from statloom.llm.ragged import as_lists, offsets_of
 from statloom.llm.words import MEGABYTE, as_texts, is_space, text_bytes, text_portions
 
-BATCH_BYTES = 4 * MEGABYTE
-MEMO_BYTES = 48 * MEGABYTE
+BATCH_BYTES = 3 * MEGABYTE
+MEMO_BYTES = 28 * MEGABYTE
 
 _FRAGMENTS_PER_CALL = 128
 _IDS = pa.list_(pa.int32())
@@ -64,7 +64,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
 class FragmentEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but sends each distinct fragment through it only once.
 
-    Most of a corpus is a few common words, so this is several times as fast. The memo of fragments starts afresh when
+    Most of a corpus is a few common words, so this is several times as fast. The memo of fragments is halved when
     it outgrows ``MEMO_BYTES``. With tokenizers other than plain byte-level BPE a fragment is a whole text.
     """
 
@@ -114,7 +114,9 @@ class FragmentEncoder:
         self._known_ids = pa.concat_arrays([self._known_ids, self._tokenize(new)])
         ids = self._known_ids.take(rows)
         if self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
-            self._known, self._known_ids = distinct, ids
+            # Common fragments were met first.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         return ids
 
 

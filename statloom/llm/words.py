@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.values import ColumnLike, as_column
@@ -18,6 +18,7 @@ MEGABYTE = 1 << 20
 
 # What a row weighs besides its text, so that floods of empty texts are divided too.
 _ROW_BYTES = 32
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words_of(text: ColumnLike) -> Column:
@@ -25,6 +26,12 @@ def words_of(text: ColumnLike) -> Column:
     return F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(WORD), 0)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send rows to Python 8 MB at a time. Both sides keep buffers of that size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 * MEGABYTE)
+
+
 def count_blocks(documents: DataFrame, text: ColumnLike, block_bytes: int) -> int:
     """Into how many blocks the texts must be dealt for each to hold about ``block_bytes``."""
     total = documents.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0]
