@@ -15,6 +15,7 @@ import numpy as np
 MIN_DIMENSIONS = 16
 MAX_BLOCK_DIRECTIONS = 128
 TRIAL_PAIRS = 4_000
+SKETCH_BITS = 192
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -94,3 +95,28 @@ def design_filters(dimensions: int, n_filters: int, cosine: float, miss_chance:
         raise ValueError(f"Caps this small cannot find pairs at a cosine of {cosine}; use larger buckets.")
     n_copies = math.ceil(math.log(miss_chance) / math.log1p(-chance))
     return CapFilters(np.stack([rotated_copy() for _ in range(n_copies)]), height)
+
+
+@dataclass(frozen=True)
+class Sketcher:
+    """On which side of some random planes a vector lies. The share of sides that differ estimates an angle."""
+
+    planes: np.ndarray
+    max_differences: int
+
+    @classmethod
+    def design(cls, dimensions: int, cosine: float, miss_chance: float, seed: int) -> Sketcher:
+        """Two vectors at the cosine differ on more than ``max_differences`` sides with at most that chance."""
+        chance, n = math.acos(cosine) / math.pi, SKETCH_BITS
+        tails = np.cumsum([math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n, 0, -1)])
+        planes = np.random.default_rng([seed, n]).normal(size=(dimensions, n))
+        return cls(planes, int((tails > miss_chance).sum()))
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """The sides of each row, packed into 64-bit words."""
+        return np.packbits(units @ self.planes[: units.shape[1]] > 0, axis=1).view(np.int64)
+
+    def may_be_near(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """For two sets of sketches, which pairs are worth verifying."""
+        words = zip(ours.view(np.uint64).T, theirs.view(np.uint64).T)
+        return sum((np.bitwise_count(a[:, None] ^ b) for a, b in words), np.int16(0)) <= self.max_differences

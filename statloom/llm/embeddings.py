@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by cosine, found through spherical-cap filters and verified in double precision.
 
-Equal vectors are merged into one with a weight. Each distinct vector is list-decoded to its filters, the vectors are
-joined on these, and a pair is counted in the first filter that it shares. Pairs never leave their tile: only link
-counts and a spanning forest do. A crowd of near copies is not compared pair by pair at all: vectors within half the
-threshold angle of one centre are all linked, by the triangle inequality.
+Equal vectors are merged into one with a weight, and each distinct vector is list-decoded to its filters. The join on
+the filters runs twice: with short sketches, which shows that most vectors have no partner at all, and then with the
+full vectors of the others. A pair is counted in the first filter that it shares, and never leaves its tile: only link
+counts and a spanning forest do. A crowd of near copies is not compared pair by pair: vectors within half the threshold
+angle of one centre are all linked, by the triangle inequality.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.values import all_of
 from statloom.llm.buckets import compare_tiles, crowded_buckets, face_all_blocks
-from statloom.llm.cap_filters import design_filters, unit_rows
+from statloom.llm.cap_filters import Sketcher, design_filters, unit_rows
 from statloom.llm.components import Forest, connected_components
 from statloom.llm.ragged import as_lists, owners, ranges
 from statloom.operators.joins import lookup
@@ -87,6 +88,22 @@ def _memberships(decoded: DataFrame) -> DataFrame:
     return members.withColumn("earlier", F.slice("filters", 1, F.col("place"))).drop("filters", "place")
 
 
+def _screen_tiles(rows: pa.RecordBatch, offsets: np.ndarray, sketcher: Sketcher) -> pa.RecordBatch:
+    sketches, has_partner = rows["sketch"].flatten().to_numpy().reshape(len(rows), -1), np.zeros(len(rows), bool)
+    for tile, _ in _facing_blocks(rows, offsets):
+        has_partner[tile] = sketcher.may_be_near(sketches[tile], sketches[tile]).sum(axis=1) > 1
+    return rows.select(["node"]).filter(has_partner)
+
+
+def _suspects(decoded: DataFrame, crowded: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The nodes that are in a crowded filter, or share a filter with a similar sketch."""
+    members = decoded.select("node", "scope", "sketch", F.explode("filters").alias("filter"))
+    in_crowds, others = (lookup(members, crowded, _BUCKET, how, is_scan=True) for how in ("semi", "anti"))
+    whole_buckets = others.withColumns({"block": F.lit(0), "partner": F.lit(0)})
+    screened = compare_tiles(whole_buckets, _BUCKET, partial(_screen_tiles, sketcher=sketcher), "node bigint")
+    return screened.union(in_crowds.select("node")).distinct()
+
+
 def _with_cliques(decoded: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
     """Add ``clique``, the number of a set of vectors that are all linked with each other, or null.
 
@@ -122,6 +139,32 @@ def _links_within_cliques(decoded: DataFrame) -> DataFrame:
     return lookup(inside, totals, "clique").selectExpr("mark", "node", "parent", "total - weight AS n_links")
 
 
+def _find_links(
+    distinct: DataFrame, threshold: float, miss_chance: float, seed: int, bucket_rows: int, block_rows: int
+) -> DataFrame:
+    """Rows of :data:`_FOUND`: shares of each vector's link count, and links that join the same components."""
+    scopes = distinct.groupBy("scope").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("dimensions"))
+    largest, dimensions = (value or 0 for value in scopes.agg(F.max("n"), F.max("dimensions")).first())
+    filters = design_filters(dimensions, max(largest // bucket_rows, MIN_FILTERS), threshold, 0.9 * miss_chance, seed)
+    sketcher = Sketcher.design(dimensions, threshold, 0.1 * miss_chance, seed)
+
+    def decode(vectors: pa.Array) -> pa.Array:
+        units, places = _units(vectors), np.arange(len(vectors) + 1)
+        (owner, found), sketches = filters.decode(units), sketcher.sketches(units)
+        lists = as_lists(found, np.searchsorted(owner, places)), as_lists(sketches.ravel(), places * sketches.shape[1])
+        return pa.StructArray.from_arrays(lists, ["filters", "sketch"])
+
+    codes = F.arrow_udf(decode, "filters array<bigint>, sketch array<bigint>")("vector").alias("codes")
+    decoded = cut_lineage(distinct.select(*_VECTOR, "scope", codes).select(*_VECTOR, "scope", "codes.*"))
+    crowded = crowded_buckets(_memberships(decoded), _BUCKET, block_rows)
+    suspects = decoded.join(_suspects(decoded, crowded, sketcher), "node").select(*_VECTOR, "filters")
+    vectors = lookup(distinct.drop("check"), suspects, _VECTOR, "inner", row_weight=len(filters.directions))
+    vectors = _with_cliques(vectors, crowded, threshold)
+    facing = face_all_blocks(_memberships(vectors), crowded, _BUCKET, block_rows)
+    verified = compare_tiles(facing, _BUCKET, partial(_verify_tiles, threshold=threshold), _FOUND)
+    return cut_lineage(verified.union(_links_within_cliques(vectors)))
+
+
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -156,20 +199,7 @@ def embedding_components(
     rows = embeddings.select(key, scope, vector, *marks).toDF("id", "scope", "vector", "mark", "check")
     merged = rows.filter("mark IS NOT NULL").groupBy("scope", "vector", "mark", "check")
     distinct = cut_lineage(merged.agg(F.min("id").cast("bigint").alias("node"), F.count("*").alias("weight")))
-    scopes = distinct.groupBy("scope").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("dimensions"))
-    largest, dimensions = (value or 0 for value in scopes.agg(F.max("n"), F.max("dimensions")).first())
-    filters = design_filters(dimensions, max(largest // bucket_rows, MIN_FILTERS), threshold, miss_chance, seed)
-
-    def decode(vectors: pa.Array) -> pa.Array:
-        owner, found = filters.decode(_units(vectors))
-        return as_lists(found, np.searchsorted(owner, np.arange(len(vectors) + 1)))
-
-    decoded = cut_lineage(distinct.drop("check").withColumn("filters", F.arrow_udf(decode, "array<bigint>")("vector")))
-    crowded = crowded_buckets(_memberships(decoded), _BUCKET, block_rows)
-    decoded = _with_cliques(decoded, crowded, threshold)
-    facing = face_all_blocks(_memberships(decoded), crowded, _BUCKET, block_rows)
-    verified = compare_tiles(facing, _BUCKET, partial(_verify_tiles, threshold=threshold), _FOUND)
-    found = cut_lineage(verified.union(_links_within_cliques(decoded)))
+    found = _find_links(distinct, threshold, miss_chance, seed, bucket_rows, block_rows)
     results = (
         distinct.join(found.groupBy(*_VECTOR).agg(F.sum("n_links").alias("n")), _VECTOR, "left")
         .join(connected_components(found.select("node", "parent")), "node", "left")

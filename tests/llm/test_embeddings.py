@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from statloom.llm import jobs
-from statloom.llm.cap_filters import design_filters, list_decode, unit_rows
+from statloom.llm.cap_filters import Sketcher, design_filters, list_decode, unit_rows
 from statloom.llm.embeddings import embedding_components
 from tests.llm.support import brute_components, table, with_clashes
 from tests.support import read_table, rows, settings
@@ -34,6 +34,8 @@ def test_pairs_at_the_threshold_share_a_filter(dimensions, n_filters):
     filters = design_filters(dimensions, n_filters, 0.93, 0.001, seed=0)
     ours, theirs = (set(zip(*filters.decode(side))) for side in (points, 0.93 * points + 0.3675 * sideways))
     assert len({row for row, _ in ours & theirs}) >= 995
+    sketcher = Sketcher.design(dimensions, 0.93, 0.0001, seed=0)
+    assert sketcher.may_be_near(*map(sketcher.sketches, (points, 0.93 * points + 0.3675 * sideways))).trace() >= 998
 
 
 def test_the_sample_matches_all_pairs(spark, data_dir):
