@@ -22,6 +22,7 @@ from statloom.llm.mixing import mixed_documents, plan_mix
 from statloom.llm.packing import assemble_sequences
 from statloom.llm.simhash import drop_near_duplicates
 from statloom.llm.substrings import remove_repeats
+from statloom.llm.words import prefer_small_batches
 from statloom.plans.lineage import store_table
 from statloom.plans.placement import spread
 from statloom.session import build_session
@@ -31,27 +32,32 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(COLUMNS)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those for which no learned language has half of the evidence."""
-    predicted = fit_language_classifier(docs).predict(spread(docs.select(COLUMNS)))
+    predicted = fit_language_classifier(docs).predict(spread(_prepared(docs)))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return predicted.filter(is_known).select(COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints are linked by at most four bits."""
-    return drop_near_duplicates(docs.select(COLUMNS), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(_prepared(docs), shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 20 words or more that occurred before. A document that loses all its words goes."""
-    cleaned = remove_repeats(docs.select(COLUMNS), window=20).filter("n_removed = 0 OR n_removed < n_words")
+    cleaned = remove_repeats(_prepared(docs), window=20).filter("n_removed = 0 OR n_removed < n_words")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample whole documents to the sources' weights. One that is used twice appears twice, with its id."""
-    return mixed_documents(plan_mix(docs.select(COLUMNS), rotating_weights(docs))).select(COLUMNS)
+    return mixed_documents(plan_mix(_prepared(docs), rotating_weights(docs))).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
