@@ -1,8 +1,9 @@
 """Summing counts by key over a whole corpus, where there are about as many keys as words.
 
 A Spark row per key would take several times the bytes of the text. Tasks therefore sum what they hold, and shuffle it
-as one compressed packet of columns per destination. No task writes to more than ``fan_out`` destinations, which keeps the
-packets large: with more shards than that, the counts are summed along a tree, which also spreads the commonest keys.
+as one compressed packet of columns per destination. No task writes to more than ``fan_out`` destinations, which keeps
+the packets large: with more shards than that, the counts are summed along a tree, which also spreads the commonest
+keys.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.llm.hash_arrays import narrowed, shard_of
 from statloom.llm.ragged import GOLDEN, run_offsets, scramble
+from statloom.plans.placement import group_evenly
 
-PACKETS = "destination bigint, n_rows bigint, widths binary, planes binary"
+_PACKET = pa.schema({"destination": pa.int32(), "n_rows": pa.int64(), "widths": pa.binary(), "planes": pa.binary()})
+PACKETS = from_arrow_schema(_PACKET)
 MERGE_ROWS = 2_000_000
 
 
@@ -57,7 +61,7 @@ def _merged(tallies: list[Tally]) -> Tally:
 
 
 def _pack(destination: int, keys: list[np.ndarray], counts: list[np.ndarray]) -> dict:
-    """Like bytes of all values lie together, and the sorted first key is stored as steps, so most planes shrink away."""
+    """Like bytes of all values lie together and the sorted first key is stored as steps, so most planes shrink."""
     columns = [np.diff(keys[0], prepend=keys[0].dtype.type(0)), *keys[1:], *counts]
     planes = pa.BufferOutputStream()
     with pa.CompressedOutputStream(planes, "zstd") as stream:
@@ -126,7 +130,7 @@ class TallyExchange:
             )
             for start, end in zip(runs, runs[1:])
         ]
-        yield pa.RecordBatch.from_pylist(packets)
+        yield pa.RecordBatch.from_pylist(packets, _PACKET)
 
     def receive(self, packets: DataFrame, n_keys: int, n_counts: int, use: Handler, schema: str = PACKETS) -> DataFrame:
         """The rows that ``use`` makes of the number and the summed tally of every shard, empty ones too."""
@@ -135,9 +139,9 @@ class TallyExchange:
             def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from handle(key[0].as_py(), _received(batches, n_keys, n_counts))
 
-            return sent.groupBy("destination").applyInArrow(apply, returns)
+            return group_evenly(sent, "destination", self.n_shards).applyInArrow(apply, returns)
 
         for hop in range(1, len(self._spans())):
             packets = gather(packets, partial(self.send, hop=hop), PACKETS)
-        all_shards = packets.sparkSession.range(self.n_shards, numPartitions=1).toDF("destination")
+        all_shards = packets.sparkSession.range(self.n_shards, numPartitions=1).selectExpr("int(id) AS destination")
         return gather(packets.unionByName(all_shards, allowMissingColumns=True), use, schema)
