@@ -116,3 +116,8 @@ def test_the_forest_leans_on_bmi(spark, large_dir):
 
 def test_every_net_of_the_sweep_reaches_its_floor(spark, large_dir):
     assert frame(health.diabetes_net_sweep(spark, large_dir)).test_auc.between(0.76, 0.85).all()
+
+
+def test_the_best_bmi_net_beats_the_mean(spark, large_dir):
+    best = frame(health.bmi_net_regression(spark, large_dir)).test_rmse.min()
+    assert 0.85 <= best / read_table(large_dir, "health_survey").bmi.std() <= 0.96
