@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.llm.crowds import dealt_apart, number_crowds
 from statloom.llm.words import words_of
 from statloom.operators.columns import spare_prefix
 from statloom.operators.joins import join_back
@@ -140,18 +141,19 @@ def plan_mix(
     Adds ``size`` in words, ``source_size``, the source's ``target``, ``taken_spans`` (ranges of word numbers, one per
     use), their total ``taken``, and ``copies``, which rounds that to whole documents. At most two documents of a shard
     are taken in part. Null is a source like any other, a source without a weight or without words gives nothing, and
-    neither does a text without words. Repeated rows and null keys are ordinary documents. The result depends on the
-    seed but not on the input's layout.
+    neither does a text without words. Repeated rows and null keys are ordinary documents, and a flood of them is spread
+    over the shards. The result depends on the seed but not on the input's layout.
     """
     if min(volume, max_epochs, *weights.values()) < 0:
         raise ValueError("Weights, volume and epochs cannot be negative.")
-    own = [spare_prefix(documents) + name for name in ("source", "n_shards", "shard", "stretch", "start")]
-    origin, n_shards, shard, stretch, start = own
+    own = [spare_prefix(documents) + name for name in ("source", "number", "n_shards", "shard", "stretch", "start")]
+    origin, number, n_shards, shard, stretch, start = own
     added = {origin: F.col(source).cast("string"), "size": F.size(words_of(text)).cast("bigint")}
     sized = documents.withColumns(added).drop("source_size", "target")
     counts = sized.groupBy(origin).agg(F.ceil(F.count("*") / shard_rows).alias(n_shards))
-    lot = F.xxhash64(F.lit(seed), key, "size")
-    dealt = join_back(sized, counts, [origin]).withColumn(shard, F.pmod(lot, F.col(n_shards)))
+    numbered = number_crowds(sized, key, [origin, F.xxhash64(text)], number)
+    lot = dealt_apart(F.xxhash64(F.lit(seed), key, "size"), number)
+    dealt = join_back(numbered, counts, [origin]).withColumn(shard, F.pmod(lot, F.col(n_shards)))
     shards = cut_lineage(dealt.groupBy(origin, shard).sum("size").toDF("source", "shard", "words"))
     plan = _plan_shards(shards, weights, volume, max_epochs, block_words, seed)
     in_order = Window.partitionBy(origin, shard).orderBy(lot, key)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statloom.llm.crowds import dealt_apart, number_crowds
 from statloom.llm.ragged import as_lists, offsets_of, owners, ranges
 from statloom.llm.tokens import SharedTokenizer, checksums
 from statloom.operators.columns import spare_prefix
@@ -115,8 +116,8 @@ def pack_pieces(
 
     A group passes on its emptiest bins below the share ``nearly_full``, at most ``group_items / fan_in`` of them, so no
     round has larger groups than the first; its other bins are final. Ties are broken by ``keys``, which makes the
-    result independent of the input's layout. Repeated rows are all placed. A null ``length`` counts as 0, and one
-    outside 0 to ``capacity`` is an error.
+    result independent of the input's layout. Repeated rows are all placed, and a flood of them is spread over the
+    groups. A null ``length`` counts as 0, and one outside 0 to ``capacity`` is an error.
     """
     if not 2 <= fan_in <= group_items:
         raise ValueError("fan_in must lie between 2 and group_items.")
@@ -126,8 +127,10 @@ def pack_pieces(
     n_items, n_misfits = stored.agg(F.count("*"), F.count_if(~size.between(0, capacity))).first()
     if n_misfits:
         raise ValueError(f"{n_misfits} pieces do not fit into {capacity} tokens.")
-    n_groups, rank = max(math.ceil(n_items / group_items), 1), F.xxhash64(*keys, size)
-    items = stored.select(item, size, rank, F.pmod(rank, F.lit(n_groups))).toDF("item", "size", "rank", "group")
+    n_groups, rank = max(math.ceil(n_items / group_items), 1), dealt_apart(F.col("lot"), "number")
+    lots = stored.select(item, size, F.xxhash64(*keys, size)).toDF("item", "size", "lot")
+    dealt = number_crowds(lots, "lot", ["item"], "number")
+    items = dealt.select("item", "size", rank.alias("rank"), F.pmod(rank, F.lit(n_groups)).alias("group"))
     rounds = []
     while True:
         rounds.append(_pack_round(items, len(rounds), capacity, nearly_full * capacity, group_items // fan_in))

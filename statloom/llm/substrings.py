@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from statloom.llm.crowds import dealt_apart, number_crowds
 from statloom.llm.fm_index import FMIndex
 from statloom.llm.ragged import as_lists, offsets_of, owners, ranges, run_offsets, scramble, sliding_hashes
 from statloom.llm.words import MEGABYTE, Words, count_blocks, text_portions
@@ -165,7 +166,8 @@ def remove_repeats(
     Windows are judged on the input. A removed word takes the white space after it along, and all else stays, so clean
     texts and null texts come back unchanged. Adds ``n_words`` (before), ``n_removed`` and ``removed_spans``, ranges of
     word numbers. Rows that share a key count as separate documents in a repeatable order, so one of several repeated
-    rows keeps its text. Null keys come last. An anchor is dealt to one shard for every ``crowd`` passages.
+    rows keeps its text, and a flood of them is spread over the blocks. Null keys come last. An anchor is dealt to one
+    shard for every ``crowd`` passages.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -176,7 +178,8 @@ def remove_repeats(
     key, text = (str(documents.columns.index(name)) for name in (key, text))
     n_blocks = count_blocks(numbered, text, block_bytes)
     by_block = partial(group_evenly, number="block", n_groups=n_blocks)
-    blocks = by_block(numbered.withColumn("block", F.pmod(F.xxhash64(key, text), F.lit(n_blocks)).cast("int")))
+    block = F.pmod(dealt_apart(F.xxhash64(key, text), "number"), F.lit(n_blocks)).cast("int").alias("block")
+    blocks = by_block(number_crowds(numbered, key, [F.xxhash64(text)], "number").select(*numbered.columns, block))
     result = StructType([*numbered.schema, *added])
 
     def in_order(rows: pa.Table) -> tuple[pa.Table, pa.Array]:

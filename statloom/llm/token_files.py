@@ -63,15 +63,19 @@ def write_token_files(
 ) -> None:
     """Tokenize every document and write the corpus to a new folder, one file per shuffle partition.
 
-    A null or empty text is just the end id. Rows that share a key are all written, in the order of their texts, and
-    null keys come last. ``metadata`` columns are stored too, except those named like a column of the format.
+    A null or empty text is just the end id. Rows that share a key are all written, in the order of their texts'
+    hashes and over several files if they are many, and null keys come last. ``metadata`` columns are stored too, except
+    those named like a column of the format.
     """
     kept = [key, *(name for name in metadata if name != key and name.lower() not in _RESERVED)]
+    order = F.asc_nulls_last("key"), "mark"
     in_order = (
         documents.select(*map(quoted, kept), F.col(text).cast("string"))
         .toDF("key", *map(str, range(1, len(kept))), "text")
-        .repartitionByRange(F.asc_nulls_last("key"))
-        .sortWithinPartitions(F.asc_nulls_last("key"), "text")
+        .withColumns({"mark": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        # The origin breaks remaining ties, so even a flood of identical rows is cut into several ranges.
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
     )
     schema = StructType([*in_order.schema.fields[: len(kept)], *StructType.fromDDL(_STORED)])
