@@ -18,11 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.values import ColumnLike
+from statloom.functions.values import ColumnLike, quoted
 from statloom.llm.buckets import compare_tiles, crowded_buckets, face_all_blocks, face_own_block
 from statloom.llm.components import LINKS, Forest, connected_components
 from statloom.llm.ragged import owners, ranges
 from statloom.llm.words import MEGABYTE, Words, map_texts
+from statloom.operators.columns import spare_prefix
 from statloom.operators.joins import lookup
 from statloom.plans.lineage import cut_lineage
 from statloom.plans.placement import task_count
@@ -64,7 +65,7 @@ def variant_masks(max_distance: int) -> list[int]:
 
 def _link_tiles(rows: pa.RecordBatch, offsets: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Verify the pairs of all tiles side by side, nearest rows first, and keep only a spanning forest of the links."""
-    prints, forest = rows["fingerprint"].to_numpy().view(np.uint64), Forest(rows["node"].to_numpy())
+    prints, forest = rows["node"].to_numpy().view(np.uint64), Forest(rows["node"].to_numpy())
     tile_ends = np.repeat(offsets[1:], np.diff(offsets))
     active, gap = np.arange(len(rows)), 1
     while len(active := active[active + gap < tile_ends[active]]):
@@ -75,7 +76,7 @@ def _link_tiles(rows: pa.RecordBatch, offsets: np.ndarray, max_distance: int) ->
 
 
 def _components(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """The components of distinct fingerprints.
+    """The components of distinct fingerprints, each of which is its own ``node``.
 
     A crowded variant is first searched only within its blocks. That joins up the group which crowds it, so that the
     search between blocks can skip all pairs inside that group.
@@ -85,7 +86,7 @@ def _components(distinct: DataFrame, max_distance: int, block_rows: int) -> Data
 
     def variants(nodes: DataFrame) -> DataFrame:
         expanded = nodes.select("*", F.posexplode(masks).alias("wildcard", "mask"))
-        return expanded.selectExpr(*nodes.columns, "xxhash64(wildcard, fingerprint & mask) AS variant")
+        return expanded.selectExpr(*nodes.columns, "xxhash64(wildcard, node & mask) AS variant")
 
     crowded = crowded_buckets(variants(distinct), ["variant"], block_rows)
     within = face_own_block(variants(distinct), crowded, ["variant"], block_rows)
@@ -103,17 +104,21 @@ def fingerprint_components(
 ) -> DataFrame:
     """For rows of an integer key and a ``fingerprint``: both, and the smallest key reachable as ``component_id``.
 
-    Equal fingerprints enter the join once. Every row is returned, repeats too. A row without a key links nothing and
-    has no component.
+    ``is_first`` marks the rows with the component's smallest key and, among those, its smallest fingerprint. Equal
+    fingerprints enter the join once, and every row is returned, repeats too. Only fingerprints link: a shared key joins
+    nothing, and a null key counts as the largest.
     """
     prints = cut_lineage(prints.select(key, "fingerprint"))
-    keyed = prints.filter(F.col(key).isNotNull())
-    firsts = keyed.groupBy("fingerprint").agg(F.min(key).cast("bigint").alias("node"))
+    firsts = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(key).cast("bigint").alias("key"))
     # These narrow rows are about to grow 64-fold, so adaptive execution must not merge their partitions.
     distinct = cut_lineage(firsts.repartition(task_count(prints.sparkSession), "node"))
-    classes = distinct.join(_components(distinct, max_distance, block_rows), "node", "left")
-    labelled = lookup(prints, classes.selectExpr("fingerprint", "coalesce(component, node) AS component_id"))
-    return labelled.withColumn("component_id", F.when(F.col(key).isNotNull(), F.col("component_id")))
+    linked = distinct.join(_components(distinct.select("node"), max_distance, block_rows), "node", "left")
+    classes = linked.withColumn("component", F.coalesce("component", "node"))
+    leaders = classes.groupBy("component").agg(F.min(F.struct(F.isnull("key"), "key", "node")).alias("leader"))
+    leader = spare_prefix(prints) + "leader"
+    led = lookup(classes, leaders, "component").select("node", "leader").toDF("fingerprint", leader)
+    is_first = F.col(key).eqNullSafe(F.col(leader)["key"]) & (F.col("fingerprint") == F.col(leader)["node"])
+    return lookup(prints, led).withColumns({"component_id": F.col(leader)["key"], "is_first": is_first}).drop(leader)
 
 
 def simhash_components(
@@ -127,7 +132,19 @@ def simhash_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Each component's document with the smallest key. Rows share the fate of their key; those without one stay."""
+    """Exactly one row of each component: that with the smallest key, null last, and then fingerprint and text.
+
+    Only rows that share the key of such a row have their texts read again and shuffled, to tell them apart.
+    """
     components = simhash_components(documents, shingle_words, max_distance, key, text)
-    verdicts = components.groupBy(key).agg(F.bool_and(F.col(key) != F.col("component_id")).alias("is_copy"))
-    return lookup(documents, verdicts.filter("is_copy").select(key), key, "anti")
+    components = components.select(key, "fingerprint", "is_first").toDF("key", "fingerprint", "is_first")
+    tallies = components.groupBy("key").agg(F.count("*").alias("n_rows"), F.bool_or("is_first").alias("leads"))
+    doubtful = cut_lineage(tallies.filter("n_rows > 1 OR NOT leads"))
+    plain = lookup(documents, doubtful, {key: "key"}, "anti", match_nulls=True, is_scan=True)
+    if doubtful.filter("leads").isEmpty():
+        return plain
+    sharing = lookup(documents, doubtful.filter("leads"), {key: "key"}, "semi", match_nulls=True, is_scan=True)
+    rivals = sharing.select(key, fingerprint(text, shingle_words), F.struct("*")).toDF("key", "fingerprint", "row")
+    firsts = lookup(rivals, components.filter("is_first").distinct(), ["key", "fingerprint"], "semi", match_nulls=True)
+    chosen = firsts.groupBy("fingerprint").agg(F.min_by("row", F.struct(f"row.{quoted(text)}")).alias("row"))
+    return plain.union(chosen.select("row.*"))

@@ -70,10 +70,18 @@ def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 2_000), prose(2, 100)
     given = [(5, text), (3, f"{text} more"), (9, text), (9, text), (None, text), (7, other), (7, other)]
     kept = by_id(drop_near_duplicates(with_clashes(documents(spark, given))))
-    assert [row.doc_id for row in kept] == [3, 7, 7, None] and keeps_clashes(kept)
+    assert [row.doc_id for row in kept] == [3, 7] and keeps_clashes(kept)
     assert drop_near_duplicates(corpus(spark, [])).count() == 0
 
 
+def test_shared_and_missing_keys_neither_join_nor_lose_different_texts(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    given = documents(spark, [(1, a), (2, a), (2, b), (3, b), (2, c), (None, c), (None, d), (None, d), (None, None)])
+    assert rows(simhash_components(given).filter("doc_id = 3").select("component_id")) == [(2,)]
+    kept = drop_near_duplicates(given).collect()
+    assert len(kept) == 5 and set(kept) == {(1, a), (2, b), (2, c), (None, d), (None, None)}
+
+
 def test_components_of_chains_and_stars_in_tiny_batches(spark):
     chain = np.random.default_rng(2).permutation(60).tolist()
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 140)), (300, 300), (None, 400)]
