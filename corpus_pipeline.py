@@ -6,7 +6,7 @@ costs more than the stage at hand.
 
 Null and empty texts go in the first stage, as do all texts of a corpus without any ``lang`` to learn from. A null
 ``lang`` only keeps a text out of training, a null ``source`` is a source of its own, and further columns are dropped.
-Rows that repeat an id or have none pass the second stage, and lose their repeated passages in the third.
+Rows that repeat an id or have none are judged by their texts, so the second stage leaves one of each group of copies.
 """
 
 from __future__ import annotations
