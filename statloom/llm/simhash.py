@@ -23,7 +23,6 @@ from statloom.llm.buckets import compare_tiles, crowded_buckets, face_all_blocks
 from statloom.llm.components import LINKS, Forest, connected_components
 from statloom.llm.ragged import owners, ranges
 from statloom.llm.words import MEGABYTE, Words, map_texts
-from statloom.operators.columns import spare_prefix
 from statloom.operators.joins import lookup
 from statloom.plans.lineage import cut_lineage
 from statloom.plans.placement import task_count
@@ -99,6 +98,21 @@ def _components(distinct: DataFrame, max_distance: int, block_rows: int) -> Data
     return connected_components(components.union(compare_tiles(between, ["variant"], verify, LINKS)))
 
 
+def _precedence() -> Column:
+    return F.expr("struct(key IS NULL AS lacks_key, bigint(key) AS key, node)")
+
+
+def _leaders(prints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """For each fingerprint in a component of several rows, the first of those rows as ``leader``."""
+    firsts = prints.groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("n_rows"))
+    # These narrow rows are about to grow 64-fold, so adaptive execution must not merge their partitions.
+    distinct = cut_lineage(firsts.repartition(task_count(prints.sparkSession), "node"))
+    linked = distinct.join(_components(distinct.select("node"), max_distance, block_rows), "node", "left")
+    classes = linked.withColumn("component", F.coalesce("component", "node"))
+    leaders = classes.groupBy("component").agg(F.min(_precedence()).alias("leader"), F.sum("n_rows").alias("size"))
+    return lookup(classes, leaders.filter("size > 1").drop("size"), "component", "inner").select("node", "leader")
+
+
 def fingerprint_components(
     prints: DataFrame, max_distance: int = 4, key: str = "doc_id", block_rows: int = 2_048
 ) -> DataFrame:
@@ -108,17 +122,12 @@ def fingerprint_components(
     fingerprints enter the join once, and every row is returned, repeats too. Only fingerprints link: a shared key joins
     nothing, and a null key counts as the largest.
     """
-    prints = cut_lineage(prints.select(key, "fingerprint"))
-    firsts = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(key).cast("bigint").alias("key"))
-    # These narrow rows are about to grow 64-fold, so adaptive execution must not merge their partitions.
-    distinct = cut_lineage(firsts.repartition(task_count(prints.sparkSession), "node"))
-    linked = distinct.join(_components(distinct.select("node"), max_distance, block_rows), "node", "left")
-    classes = linked.withColumn("component", F.coalesce("component", "node"))
-    leaders = classes.groupBy("component").agg(F.min(F.struct(F.isnull("key"), "key", "node")).alias("leader"))
-    leader = spare_prefix(prints) + "leader"
-    led = lookup(classes, leaders, "component").select("node", "leader").toDF("fingerprint", leader)
-    is_first = F.col(key).eqNullSafe(F.col(leader)["key"]) & (F.col("fingerprint") == F.col(leader)["node"])
-    return lookup(prints, led).withColumns({"component_id": F.col(leader)["key"], "is_first": is_first}).drop(leader)
+    prints = cut_lineage(prints.select(key, "fingerprint").toDF("key", "node"))
+    led = lookup(prints, _leaders(prints, max_distance, block_rows), "node")
+    leader = F.coalesce("leader", _precedence())
+    return led.select("key", "node", leader["key"], leader == _precedence()).toDF(
+        key, "fingerprint", "component_id", "is_first"
+    )
 
 
 def simhash_components(
