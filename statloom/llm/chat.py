@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.values import ColumnLike, as_column
+from statloom.llm.crowds import number_crowds
 
 PART = "struct<kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 ATTACHMENT_KINDS = ("image", "audio", "document")
@@ -106,26 +107,31 @@ def format_chats(
 ) -> DataFrame:
     """Flatten rows of a conversation key, a ``turn`` number, a ``role`` and a list of :data:`PART` into texts.
 
-    There is one row per ``segment`` of ``segment_turns`` turn numbers, so an endless conversation is spread over tasks;
-    its segments, end to end, are the whole. Besides ``n_turns`` and ``text``, a row has the ``loss_spans`` of the texts
-    that ``loss_roles`` wrote, the ``attachments`` in order with their references, ``attachment_tokens``, and
-    ``expanded_tokens`` for everything. Starts count code points from 0.
+    There is one row per ``segment`` of at most ``segment_turns`` turns, however they are numbered, so an endless
+    conversation is spread over tasks. Its segments, end to end, are the whole; ``is_whole`` marks an only segment.
+    Besides ``n_turns`` and ``text``, a row has the ``loss_spans`` of the texts that ``loss_roles`` wrote, the
+    ``attachments`` in order with their references, ``attachment_tokens``, and ``expanded_tokens`` for everything.
+    Segments and starts, which count code points, begin at 0.
 
     A null role or text is empty, and null parts are none. Rows with the same turn number are all kept, in order of role
-    and text. Turns without a number come last, in a null segment. A null key is a conversation like any other.
+    and text, and turns without a number come last. A null key is a conversation like any other.
     """
     rendered = turns.select(
         F.col(key).alias("conversation"),
-        F.floor(F.col("turn") / segment_turns).alias("segment"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.transform(F.coalesce(as_column(parts), F.array()), lambda part: visitor.visit(part)).alias("parts"),
     )
     header, body = F.concat(F.lit(OPEN), escape("role"), F.lit(CONTENT)), F.array_join("parts.text", "\n")
-    so_far = Window.partitionBy("conversation", "segment").orderBy("turn", "role", body, "parts")
+    order = [F.isnull("turn"), "turn", "role", body, "parts"]
+    # One key, because Spark would fold constant parts of several out of the grouping and then shuffle again.
+    segment = f"struct(conversation, coalesce(number, 0) div {segment_turns} AS segment, number IS NULL AS is_whole)"
+    so_far = Window.partitionBy("group").orderBy(*order)
     end = F.sum(F.length("text")).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (
-        rendered.repartition("conversation", "segment")
+        number_crowds(rendered, "conversation", order, "number", segment_turns)
+        .selectExpr(f"{segment} AS group", "turn", "role", "parts")
+        .repartition("group")
         .withColumn("text", F.concat(header, body, F.lit(CLOSE)))
         .withColumn("start", end - F.length("text"))
         .withColumn("parts", _placed(F.col("parts"), F.col("start") + F.length(header)))
@@ -135,14 +141,15 @@ def format_chats(
     attached = F.filter("parts", lambda part: part["kind"] != "text")
     markup_tokens = visitor.text_tokens(F.col("role")) + len((OPEN, CONTENT, CLOSE))
     turn = F.struct("start", "text", spans.alias("spans"), attached.alias("attached"))
-    segments = placed.groupBy("conversation", "segment").agg(
+    segments = placed.groupBy("group").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.sum(_total_tokens(attached)).alias("attachment_tokens"),
         F.sum(_total_tokens(F.col("parts")) + markup_tokens).alias("expanded_tokens"),
     )
     return segments.select(
-        F.col("conversation").alias(key),
-        "segment",
+        F.col("group.conversation").alias(key),
+        "group.segment",
+        "group.is_whole",
         F.size("turns").alias("n_turns"),
         F.array_join("turns.text", "").alias("text"),
         F.flatten("turns.spans").alias("loss_spans"),

@@ -77,21 +77,16 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations of plain texts, and read back digests of their turns and of the text under the loss mask.
 
-    Unlike the formatting, a digest needs a whole conversation in one cell.
+    Unlike the formatting, a digest needs a whole conversation in one cell, so those of several segments are gathered.
     """
     segments = chat.format_chats(conversations, chat.text_parts("text"))
     lines = F.transform(chat.read_turns("text"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read_back = F.struct(
-        F.col("segment").isNull(),
-        "segment",
-        lines.alias("lines"),
-        F.array_join(chat.read_spans("text", "loss_spans"), "").alias("loss"),
-    )
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum("expanded_tokens").alias("expanded_tokens"),
-    )
+    learned = F.array_join(chat.read_spans("text", "loss_spans"), "")
+    read_back, n_chars = F.struct("segment", lines.alias("lines"), learned.alias("loss")), F.length("text")
+    alone = segments.filter("is_whole").select("conv_id", F.array(read_back), n_chars, "expanded_tokens")
+    several = segments.filter("NOT is_whole").groupBy("conv_id")
+    gathered = several.agg(F.sort_array(F.collect_list(read_back)), F.sum(n_chars), F.sum("expanded_tokens"))
+    whole = alone.union(gathered).toDF("conv_id", "segments", "formatted_chars", "expanded_tokens")
     turns, loss = F.flatten("segments.lines"), F.array_join("segments.loss", "")
     return whole.select(
         "conv_id",

@@ -1,5 +1,6 @@
 """Chat formatting. All conversations here are made up for the tests."""
 
+import hashlib
 import random
 
 from statloom.llm.chat import PART, format_chats, read_spans, read_turns, text_parts
@@ -66,10 +67,37 @@ def test_ties_repeats_and_nulls(spark):
     ]
     formatted = format_chats(table(spark, given, PLAIN), text_parts("text"))
     found = rows(formatted.select("conv_id", "segment", read_turns("text")["text"]))
-    assert found == [(1, 0, ["a", "a", "b"]), (1, None, ["last"]), (None, 0, [""])]
+    assert found == [(1, 0, ["a", "a", "b", "last"]), (None, 0, [""])]
     assert chat_digests(table(spark, [], PLAIN)).count() == 0
 
 
+def test_segments_are_bounded_however_turns_are_numbered(spark):
+    tied = [(None, 0 if n < 20 else None, "user", f"{n:02}") for n in range(35)]
+    sparse = [(2, 10**9 * n, "user", str(n)) for n in range(-1, 9)]
+    formatted = format_chats(table(spark, (tied + sparse)[::-1], PLAIN), text_parts("text"), segment_turns=10)
+    found = rows(formatted.select("conv_id", "segment", "is_whole", read_turns("text")["text"]))
+    cut = [(None, n, False, [row[3] for row in tied[10 * n : 10 * n + 10]]) for n in range(4)]
+    assert found == [(2, 0, True, [row[3] for row in sparse]), *cut]
+    assert "Python" not in plan_of(formatted) and "Arrow" not in plan_of(formatted)
+
+
+def test_digests_cover_conversations_of_one_segment_and_of_several(spark):
+    def digest(texts) -> str:
+        return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+    given, expected = [], []
+    for length in (3, 256, 600):
+        turns = [(("user", "assistant")[n % 2], f"é{n}</turn>") for n in range(length)]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        given += [(length, n, *turn) for n, turn in enumerate(turns)]
+        expected.append((length, length, digest(f"{role}\n{text}\n" for role, text in turns), len(loss), digest(loss)))
+    assert [row[:5] for row in rows(chat_digests(table(spark, given[::-1], PLAIN)))] == expected
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, data_dir):
     plan = plan_of(format_chats(spark.read.parquet(f"{data_dir}/conversations.parquet"), text_parts("text")))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_digests_of_short_conversations_add_no_shuffle(spark, data_dir):
+    assert plan_of(chat_digests(spark.read.parquet(f"{data_dir}/conversations.parquet"))).count("Exchange") == 1
