@@ -11,6 +11,8 @@ from statloom.models.newton import sigmoid
 
 _NORM_EPSILON = 1e-3
 _NORM_MOMENTUM = 0.9
+# So many rows keep the signals of a layer within a core's cache.
+_ROWS_AT_ONCE = 256
 
 # Each activation, and its derivative in terms of its own output.
 ACTIVATIONS = {
@@ -49,12 +51,21 @@ class Architecture:
 
     def output(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
         """The value of the output unit, before any link function, with the stored normalisation statistics."""
-        activate, _ = ACTIVATIONS[self.activation]
+        starts = range(0, max(len(inputs), 1), _ROWS_AT_ONCE)
+        return np.concatenate([self._forward(weights, inputs[at : at + _ROWS_AT_ONCE]) for at in starts])
+
+    def _activated(self, weights: Weights, layer: int, inputs: np.ndarray) -> np.ndarray:
+        summed = inputs @ weights[layer, "matrix"]
+        summed += weights[layer, "bias"]
+        return ACTIVATIONS[self.activation][0](summed)
+
+    def _forward(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
         for layer in range(len(self.hidden)):
-            inputs = activate(inputs @ weights[layer, "matrix"] + weights[layer, "bias"])
+            inputs = self._activated(weights, layer, inputs)
             if self.batch_norm:
-                gain = weights[layer, "gain"] / np.sqrt(weights[layer, "variance"] + _NORM_EPSILON)
-                inputs = (inputs - weights[layer, "mean"]) * gain + weights[layer, "shift"]
+                inputs -= weights[layer, "mean"]
+                inputs *= weights[layer, "gain"] / np.sqrt(weights[layer, "variance"] + _NORM_EPSILON)
+                inputs += weights[layer, "shift"]
         return (inputs @ weights[len(self.hidden), "matrix"] + weights[len(self.hidden), "bias"])[:, 0]
 
     def gradient(
@@ -64,36 +75,40 @@ class Architecture:
 
         ``loss`` maps the outputs to the summed loss and its derivative in each output.
         """
-        activate, derivative = ACTIVATIONS[self.activation]
+        _, derivative = ACTIVATIONS[self.activation]
         last, trail = len(self.hidden), []
         for layer in range(last):
-            signal = activated = activate(inputs @ weights[layer, "matrix"] + weights[layer, "bias"])
+            signal = activated = self._activated(weights, layer, inputs)
             normal = spread = None
             if self.batch_norm:
-                mean = activated.mean(axis=0)
+                mean = activated.sum(axis=0) / len(inputs)
                 centred = activated - mean
-                variance = np.square(centred).mean(axis=0)
+                variance = np.square(centred).sum(axis=0) / len(inputs)
                 spread = np.sqrt(variance + _NORM_EPSILON)
                 normal = centred / spread
                 signal = normal * weights[layer, "gain"] + weights[layer, "shift"]
                 for role, seen in (("mean", mean), ("variance", variance)):
                     weights[layer, role] += (1 - _NORM_MOMENTUM) * (seen - weights[layer, role])
-            kept = 1
+            kept = None
             if self.dropout:
                 kept = (rng.random(signal.shape, np.float32) >= self.dropout) / signal.dtype.type(1 - self.dropout)
             trail.append((inputs, activated, normal, spread, kept))
-            inputs = signal * kept
+            inputs = signal * kept if self.dropout else signal
 
         total, slopes = loss((inputs @ weights[last, "matrix"] + weights[last, "bias"])[:, 0])
         back = slopes[:, None]
         gradient = {(last, "matrix"): inputs.T @ back, (last, "bias"): back.sum(axis=0)}
         for layer in reversed(range(last)):
             inputs, activated, normal, spread, kept = trail[layer]
-            back = back @ weights[layer + 1, "matrix"].T * kept
+            above = weights[layer + 1, "matrix"].T
+            back = back @ above if len(above) > 1 else back * above
+            if self.dropout:
+                back *= kept
             if self.batch_norm:
                 gain, shift = (back * normal).sum(axis=0), back.sum(axis=0)
                 gradient[layer, "gain"], gradient[layer, "shift"] = gain, shift
-                back = (back - (shift + normal * gain) / len(back)) * (weights[layer, "gain"] / spread)
-            back = back * derivative(activated)
+                back -= (shift + normal * gain) / len(back)
+                back *= weights[layer, "gain"] / spread
+            back *= derivative(activated)
             gradient[layer, "matrix"], gradient[layer, "bias"] = inputs.T @ back, back.sum(axis=0)
         return total, gradient

@@ -24,11 +24,19 @@ from statloom.models.linear import ratio
 from statloom.models.newton import sigmoid
 from statloom.models.ranking import SCORES_PER_RANGE, TALLIES, tally_scores, variant_aucs
 from statloom.operators.splits import plan_split
-from statloom.plans.passes import RowBlocks
+from statloom.plans.compact import Compact, compacted, expanded
+from statloom.plans.passes import Blocks
 
 _ADAM_DECAYS = (0.9, 0.999)
+# The moments of a unit that never fires decay into subnormal numbers, on which processors are many times slower. They
+# are set to zero before that, when they have long been too small to move a weight.
+_NEGLIGIBLE, _STEPS_PER_FLUSH = 1e-30, 32
+_BORDER_ROWS = 512
 _MONITORS = {"classification": ("loss", "auc"), "regression": ("loss",)}
 
+# A block's held-out rows and its training rows, each of target, features and weight.
+_Sides = tuple[Compact, Compact]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -133,7 +141,10 @@ class _Learner:
         slope = np.zeros_like(flat)
         weights, slopes = self.named(flat), self.named(slope)
         steps, total, (fast, slow) = self.steps, 0.0, _ADAM_DECAYS
-        for batch in np.array_split(rows, math.ceil(len(rows) / self.training.batch_size)) if len(rows) else ():
+        batches = np.array_split(rows, math.ceil(len(rows) / self.training.batch_size)) if len(rows) else ()
+        for number, batch in enumerate(batches):
+            if number % _STEPS_PER_FLUSH == 0:
+                state[np.abs(state) < _NEGLIGIBLE] = 0
 
             def loss(outputs: np.ndarray, batch: np.ndarray = batch) -> tuple[float, np.ndarray]:
                 values, derivatives = self.training.losses(outputs, batch[:, 0])
@@ -154,22 +165,24 @@ class _Learner:
         return _Learner(self.architecture, self.training, self.shapes, states / n_rows, steps / n_rows, loss / n_rows)
 
 
-def _validation_aucs(blocks: RowBlocks, candidates: Sequence[tuple[Architecture, Weights]]) -> list[float]:
-    """The exact AUC of each candidate on the held-out rows of blocks of label, features, weight and that flag."""
+def _validation_aucs(blocks: Blocks, n_rows: int, candidates: Sequence[tuple[Architecture, Weights]]) -> list[float]:
+    """The exact AUC of each candidate on the ``n_rows`` held-out rows of blocks of :data:`_Sides`."""
+
+    def outputs(rows: np.ndarray) -> np.ndarray:
+        return np.round([design.output(weights, rows[:, 1:-1]) for design, weights in candidates], SCORE_DIGITS)
 
-    def outputs(block: np.ndarray) -> np.ndarray:
-        rows = block[block[:, -1] == 1, 1:-2]
-        return np.round([architecture.output(weights, rows) for architecture, weights in candidates], SCORE_DIGITS)
+    def quantiles(sides: _Sides) -> tuple:
+        rows = expanded(sides[0], slice(None, None, sides[0].n_rows // _BORDER_ROWS + 1))
+        return (np.quantile(outputs(rows), shares, axis=1).T, 1) if len(rows) else (0, 0)
 
-    # Blocks are random shares of the rows, so the mean of their quantiles cuts the scores into even ranges.
-    shares = np.linspace(0, 1, math.ceil(blocks.n_rows / SCORES_PER_RANGE) + 1)[1:-1]
-    borders = np.zeros((len(candidates), 0))
-    if len(shares):
-        borders = blocks.summarise(lambda block: np.quantile(outputs(block), shares, axis=1).T) / blocks.n_blocks
+    # Blocks are random shares of the rows, so the mean of their rough quantiles cuts the scores into even ranges.
+    shares = np.linspace(0, 1, math.ceil(n_rows / SCORES_PER_RANGE) + 1)[1:-1]
+    borders = np.divide(*blocks.summarise(quantiles)) if len(shares) else np.zeros((len(candidates), 0))
 
-    def tally(block: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for number, scores in enumerate(outputs(block)):
-            yield tally_scores(number, scores, block[block[:, -1] == 1, 0] == 1, borders[number])
+    def tally(sides: _Sides) -> Iterator[pa.RecordBatch]:
+        rows = expanded(sides[0])
+        for number, scores in enumerate(outputs(rows)):
+            yield tally_scores(number, scores, rows[:, 0] == 1, borders[number])
 
     areas = variant_aucs(blocks.transform(tally, from_arrow_schema(TALLIES))).collect()
     return [math.nan if area is None else area for _, area in sorted(areas)]
@@ -197,16 +210,22 @@ def fit_networks(
         for design in architectures
     ]
 
-    def run_epoch(block: np.ndarray, learners: Sequence[_Learner], number: int) -> tuple:
+    def separate(block: np.ndarray) -> _Sides:
         is_held_out = block[:, -1] == 1
         rows = np.column_stack([(block[:, 0] - centre) / scale, block[:, 1:-1]])
-        stream = [training.seed, number, len(block)]
-        shuffled = np.random.default_rng(stream).permutation(np.flatnonzero(~is_held_out))
-        held_out, batches = rows[is_held_out], rows[shuffled].astype(np.float32)
+        return compacted(rows[is_held_out]), compacted(rows[~is_held_out].astype(np.float32))
+
+    def run_epoch(sides: _Sides, learners: Sequence[_Learner], number: int) -> tuple:
+        stream = [training.seed, number, sum(side.n_rows for side in sides)]
+        shuffled = np.random.default_rng(stream).permutation(sides[1].n_rows)
+        held_out, batches = expanded(sides[0]), expanded(sides[1], shuffled)
         return tuple((one.validate(held_out), one.train(batches, np.random.default_rng(stream))) for one in learners)
 
     running, unrecorded = [(net, _Learner.start(net)) for net in nets], []
-    with train.blocks(F.lit(1.0) if weight is None else weight, split.is_test.cast("int")) as blocks:
+    with (
+        train.blocks(F.lit(1.0) if weight is None else weight, split.is_test.cast("int")) as dealt,
+        dealt.converted(separate) as blocks,
+    ):
         for number in range(training.max_epochs + 1):
             learners = [learner for _, learner in running]
             results = blocks.summarise(lambda block, now=learners, n=number: run_epoch(block, now, n))
@@ -216,7 +235,8 @@ def fit_networks(
             if any(number == net.last_due_epoch for net, _ in running):
                 areas = [math.nan] * len(unrecorded)
                 if training.monitor == "auc":
-                    areas = _validation_aucs(blocks, [(net.architecture, weights) for net, _, weights in unrecorded])
+                    candidates = [(net.architecture, weights) for net, _, weights in unrecorded]
+                    areas = _validation_aucs(blocks, split.n_test, candidates)
                 for (net, epoch, weights), area in zip(unrecorded, areas, strict=True):
                     net.record(replace(epoch, val_auc=area), weights)
                 unrecorded = []

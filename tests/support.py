@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -106,6 +107,16 @@ def assert_same_table(df: DataFrame, expected: pa.Table) -> None:
         assert all(map(_close, found_row, expected_row)), f"{found_row} is not {expected_row}"
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold for a call at any one time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
