@@ -2,7 +2,8 @@
 
 Points are sorted along a Z-curve through their principal axes and cut into equal runs. The neighbours in its own run
 bound how far a point has to look. It then descends a tree of boxes around the runs, and reaches only the runs within
-that distance. The more dimensions the data really has, the more of those there are.
+that distance. The more dimensions the data really has, the more of those there are. Runs are long, so that a point
+is shuffled to few of them; within a run, boxes around short leaves rule out most of the comparisons.
 """
 
 from __future__ import annotations
@@ -21,16 +22,22 @@ from statloom.operators.ordering import top_per_group
 from statloom.plans.lineage import cut_lineage
 from statloom.plans.passes import as_matrix, pack, unpack
 from statloom.plans.placement import group_by_task, small_table
-from statloom.unsupervised.cells import vector_cells
+from statloom.unsupervised.cells import lifted, square_terms, vector_cells
 from statloom.unsupervised.neighbours import number_by_proximity, run_of
 from statloom.unsupervised.points import COLUMNS, Points, PointSet, squared_distances
 
-RUN_POINTS = 1_024
+RUN_POINTS = 65_536
+LEAF_POINTS = 512
+_SEEKERS_AT_ONCE = 8_192
+_PENDING_PAIRS = 500_000
 _FAN_OUT = 32
 _CURVE_BITS = 60
 _PARCELS = "box bigint, points binary"
 _FOUND = "point bigint, near bigint, distance double"
 
+# For each pair: the seeker's place in its parcel, the id of the point that it found, and their distance.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _z_order(centre: np.ndarray, variances: np.ndarray, axes: np.ndarray) -> Column:
     """The place of ``vector`` on a curve that halves, again and again, the axis along which its cell is widest."""
@@ -48,16 +55,56 @@ def _z_order(centre: np.ndarray, variances: np.ndarray, axes: np.ndarray) -> Col
     return F.arrow_udf(locate, "bigint")("vector")
 
 
+def _leaves(run: Points, k: int) -> list[Points]:
+    """Equal parts of a run, each of at least ``k`` points if it has that many."""
+    return [run[part] for part in np.array_split(np.arange(len(run)), max(len(run) // max(LEAF_POINTS, k), 1))]
+
+
+def _reaches(turned: np.ndarray, reach: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which points, given along the axes, have a box within their reach."""
+    gaps = turned - turned.clip(low, high)
+    return np.einsum("ij,ij->i", gaps, gaps) <= reach
+
+
+def _first_pairs(pairs: list[_Pairs], k: int) -> _Pairs:
+    """The ``k`` nearest pairs of each seeker, in order."""
+    rows, near, distances = map(np.concatenate, zip(*pairs))
+    order = np.lexsort((near, distances, rows))
+    order = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[order], near[order], distances[order]
+
+
+def _within_reach(own: Points, reach: np.ndarray, run: Points, axes: np.ndarray, k: int) -> Iterator[_Pairs]:
+    """For some seekers at a time, the ``k`` nearest within reach among a run's points, with their exact distances."""
+    leaves = [(leaf, lifted(leaf.vectors).T.copy(), leaf.vectors @ axes) for leaf in _leaves(run, k)]
+    terms, limits = square_terms(own.vectors), reach - np.square(own.vectors).sum(axis=1)
+    for first in range(0, len(own), _SEEKERS_AT_ONCE):
+        seekers = slice(first, first + _SEEKERS_AT_ONCE)
+        turned, pairs, pending = np.asfortranarray(own.vectors[seekers] @ axes), [], 0
+        for leaf, features, box in leaves:
+            arrived = first + np.flatnonzero(_reaches(turned, reach[seekers], box.min(axis=0), box.max(axis=0)))
+            for chosen in (arrived[at : at + 256] for at in range(0, len(arrived), 256)):
+                rows, columns = divmod(np.flatnonzero(terms[chosen] @ features <= limits[chosen, None]), len(leaf))
+                squares = np.square(own.vectors[chosen[rows]] - leaf.vectors[columns])
+                pairs.append((chosen[rows], leaf.ids[columns], np.sqrt(sum(squares.T))))
+                if (pending := pending + len(rows)) > _PENDING_PAIRS:
+                    pairs, pending = [_first_pairs(pairs, k)], 0
+        if pairs:
+            yield _first_pairs(pairs, k)
+
+
 def _pack_runs(nodes: DataFrame, n_points: int, n_runs: int, axes: np.ndarray, k: int) -> DataFrame:
     """Each run's box along the axes, and its points with the squared distance of their ``k``-th nearest as reach."""
 
     def measure(run: pa.Table) -> pa.Table:
         block = as_matrix(*run.select(COLUMNS).columns)
         own = Points.of(block)
-        squares = (squared_distances(chunk.vectors, own.vectors) for chunk in own.chunks(256))
+        squares = (squared_distances(c.vectors, leaf.vectors) for leaf in _leaves(own, k) for c in leaf.chunks(256))
         # The slack is more than the fast formula for a squared distance can be off.
         slack, turned = 1e-9 * (1 + np.square(own.vectors).sum(axis=1)), own.vectors @ axes
         reach = np.concatenate([np.partition(part, k - 1)[:, k - 1] for part in squares]) * (1 + 1e-9) + slack
+        found = [distances[k - 1 :: k] for _, _, distances in _within_reach(own, reach, own, axes, k)]
+        reach = np.square(np.concatenate(found)) * (1 + 1e-9) + slack
         sides = {"low": [turned.min(axis=0)], "high": [turned.max(axis=0)]}
         return pa.table({"box": run["run"][:1].cast(pa.int64()), **sides, "points": [pack((block, reach))]})
 
@@ -84,21 +131,18 @@ def _descend(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for (block, reach), children in zip(unpack(batch["points"]), batch["children"]):
             turned = Points.of(block).vectors @ axes
             for child in children.as_py():
-                reaches = np.square(turned - turned.clip(child["low"], child["high"])).sum(axis=1) <= reach
+                reaches = _reaches(turned, reach, child["low"], child["high"])
                 if reaches.any():
                     yield pa.record_batch({"box": [child["child"]], "points": [pack((block[reaches], reach[reaches]))]})
 
 
-def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(axes: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each point of a parcel, its ``k`` nearest within reach among a run's points, with their exact distances."""
     for batch in batches:
         for (block, reach), (run, _) in zip(unpack(batch["points"]), unpack(batch["run"])):
-            own, far = Points.of(block), Points.of(run)
-            rows, columns = np.nonzero(squared_distances(own.vectors, far.vectors) <= reach[:, None])
-            distances = np.sqrt(sum(np.square(a[rows] - b[columns]) for a, b in zip(own.vectors.T, far.vectors.T)))
-            found = pa.record_batch({"point": own.ids[rows], "near": far.ids[columns], "distance": distances})
-            order = np.lexsort((far.ids[columns], distances, rows))
-            yield found.take(order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k])
+            own = Points.of(block)
+            for rows, near, distances in _within_reach(own, reach, Points.of(run), axes, k):
+                yield pa.record_batch({"point": own.ids[rows], "near": near, "distance": distances})
 
 
 def _nearest_points(points: PointSet, k: int, run_points: int) -> DataFrame:
@@ -109,7 +153,9 @@ def _nearest_points(points: PointSet, k: int, run_points: int) -> DataFrame:
         whole = vector_cells(blocks, points.dimensions, 1)
     variances, axes = np.linalg.eigh(whole.covariances[0])
     nodes = number_by_proximity(points.table, _z_order(whole.means[0], variances, axes))
-    n_runs = math.ceil(points.n_points / max(run_points, 2 * k))
+    per_core = math.ceil(points.n_points / points.spark.sparkContext.defaultParallelism)
+    run_points = max(min(run_points, max(per_core, 2 * LEAF_POINTS)), 2 * k)
+    n_runs = math.ceil(points.n_points / run_points)
     runs = _pack_runs(nodes, points.n_points, n_runs, axes, min(k, points.n_points))
     parcels, span = runs.selectExpr("0L AS box", "points"), _FAN_OUT
     while span < n_runs:
@@ -117,9 +163,11 @@ def _nearest_points(points: PointSet, k: int, run_points: int) -> DataFrame:
     while span := span // _FAN_OUT:
         above = lookup(parcels, _children(runs, span), "box", row_weight=2 * _FAN_OUT * points.dimensions)
         parcels = cut_lineage(above.mapInArrow(partial(_descend, axes), _PARCELS))
-    targets = runs.selectExpr("box", "points AS run")
-    arrived = lookup(parcels, targets, "box", row_weight=run_points * points.dimensions, is_scan=True)
-    return top_per_group(arrived.mapInArrow(partial(_search, k), _FOUND), k, ["distance", "near"], ["point"])
+    # A run gets at most one parcel from each other run, and a partition to itself; hashing would double some up.
+    seekers = parcels.selectExpr("int(box) AS box", "points").repartitionById(n_runs, "box")
+    targets = runs.selectExpr("int(box) AS box", "points AS run").repartitionById(n_runs, "box")
+    found = seekers.join(targets.hint("shuffle_hash"), "box").mapInArrow(partial(_search, axes, k), _FOUND)
+    return cut_lineage(top_per_group(found, k, ["distance", "near"], ["point"]).drop("place"))
 
 
 def nearest_neighbours(points: PointSet, key: str, k: int, run_points: int = RUN_POINTS) -> DataFrame:
