@@ -21,6 +21,7 @@ from statloom.models.explain import Predict
 from statloom.models.features import FEATURES, SCORE_DIGITS, Examples, prediction
 from statloom.models.ranking import SCORES_PER_RANGE, TALLIES, tally_scores, variant_aucs
 from statloom.operators.ordering import report_rank, with_position
+from statloom.plans.binary import pack_rows, unpack_rows
 from statloom.plans.passes import as_matrix
 from statloom.plans.placement import group_by_task, small_table
 
@@ -44,11 +45,14 @@ def permutation_importance(
     variants += [(model, group, repeat) for model in models for group in groups for repeat in range(1, repeats + 1)]
     n_ranges = math.ceil(test.n_rows / scores_per_range)
     borders = {model: _range_borders(test.rows, predict, n_ranges) for model, predict in models.items()}
-    label = test.label
+    label, width = test.label, len(test.names)
+
+    def shrink(vectors: pa.Array) -> pa.Array:
+        return pack_rows(as_matrix(vectors))
 
     def score_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("_repeat", "ascending"), ("position", "ascending")])
-        orders = as_matrix(block[FEATURES]).reshape(repeats + 1, len(block) // (repeats + 1), -1)
+        orders = unpack_rows(block[FEATURES], width).reshape(repeats + 1, len(block) // (repeats + 1), -1)
         own, inputs = orders[0], np.asfortranarray(orders[0].copy())
         is_positive = block[label].to_numpy()[: len(own)] == 1
         tallies = []
@@ -64,10 +68,13 @@ def permutation_importance(
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(test.n_rows * len(variants) / SCORES_PER_BLOCK))
     copies = test.rows.select(test.key, F.explode(steps(repeats + 1)).alias("_repeat"))
     places = with_position(copies, [seeded_draw(seed, "_repeat", test.key), test.key], ["_repeat"])
-    placed = places.join(test.rows.select(test.key, label, FEATURES), test.key)
+    # The features travel once per repeat, so they are packed first.
+    packed = test.rows.select(test.key, label, F.arrow_udf(shrink, "binary")(FEATURES).alias(FEATURES))
+    placed = places.join(packed, test.key)
     blocks = group_by_task(placed.withColumn("_block", F.expr(f"int(position % {n_blocks})")), "_block", n_blocks)
     tallies = blocks.applyInArrow(score_block, from_arrow_schema(TALLIES))
-    areas = {variants[number]: math.nan if auc is None else auc for number, auc in variant_aucs(tallies).collect()}
+    found = variant_aucs(tallies, test.n_rows * len(variants)).collect()
+    areas = {variants[number]: math.nan if auc is None else auc for number, auc in found}
     rows = []
     for model in models:
         baseline = areas.get((model, None, 0), math.nan)

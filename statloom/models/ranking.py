@@ -10,52 +10,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.plans.binary import cut_bytes, joined_bytes
 from statloom.plans.placement import task_count
 
 SCORES_PER_RANGE = 2_000_000
+SCORES_PER_PARTITION = 16_000_000
 
-TALLIES = pa.schema(
-    [
-        ("variant", pa.int32()),
-        ("range", pa.int32()),
-        ("scores", pa.list_(pa.float64())),
-        ("rows", pa.list_(pa.int32())),
-        ("positives", pa.list_(pa.int32())),
-    ]
-)
-
-
-def _pool(scores: np.ndarray, rows: np.ndarray | None, positives: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The different scores in ascending order, each with its number of rows and of positive rows."""
-    distinct, which = np.unique(scores, return_inverse=True)
-    return distinct, np.bincount(which, rows), np.bincount(which, positives)
+# Per class, as the bytes of doubles: the scores that one row has, and those that several have, each with their number.
+_LISTS = ("negative_singles", "negative_repeats", "positive_singles", "positive_repeats")
+TALLIES = pa.schema([("variant", pa.int32()), ("range", pa.int32()), *((name, pa.binary()) for name in _LISTS)])
 
 
 def tally_scores(variant: int, scores: np.ndarray, is_positive: np.ndarray, borders: np.ndarray) -> pa.RecordBatch:
     """Rows of :data:`TALLIES` for one block's scores. The ``borders`` only balance the work."""
-    distinct, rows, positives = _pool(scores, None, is_positive)
-    ranges, starts = np.unique(np.searchsorted(borders, distinct), return_index=True)
-    offsets = np.append(starts, len(distinct)).astype(np.int32)
-    lists = [
-        pa.ListArray.from_arrays(offsets, v) for v in (distinct, rows.astype(np.int32), positives.astype(np.int32))
-    ]
-    return pa.record_batch([np.full(len(ranges), variant, np.int32), ranges.astype(np.int32), *lists], schema=TALLIES)
+    lists, borders = [], np.sort(borders)
+    for in_class in (~is_positive, is_positive):
+        distinct, counts = np.unique(scores[in_class], return_counts=True)
+        is_repeated = counts > 1
+        for entries in (distinct[~is_repeated][:, None], np.column_stack([distinct[is_repeated], counts[is_repeated]])):
+            ends = np.append(np.searchsorted(entries[:, 0], borders, "right"), len(entries))
+            lists.append(cut_bytes(entries.astype(np.float64, copy=False), ends * 8 * entries.shape[1]))
+    ranges = np.arange(len(borders) + 1, dtype=np.int32)
+    return pa.record_batch([np.full_like(ranges, variant), ranges, *lists], schema=TALLIES)
 
 
 def _count_pairs(tallies: pa.Table) -> pa.Table:
-    lists = (tallies[name].combine_chunks().flatten().to_numpy() for name in ("scores", "rows", "positives"))
-    _, rows, positives = _pool(*lists)
-    negatives = rows - positives
-    won = positives @ (negatives.cumsum() - negatives / 2)
+    lists = [joined_bytes(tallies[name])[0].view(np.float64) for name in _LISTS]
+    singles, (repeats, which) = np.sort(lists[0]), np.unique(lists[1][::2], return_inverse=True)
+    repeated_rows = np.append(0.0, np.bincount(which, lists[1][1::2]).cumsum())
+    scores, rows = np.append(np.sort(lists[2]), lists[3][::2]), np.append(np.ones(len(lists[2])), lists[3][1::2])
+    below, through = (
+        np.searchsorted(singles, scores, side) + repeated_rows[np.searchsorted(repeats, scores, side)]
+        for side in ("left", "right")
+    )
+    sums = {"positive": [rows.sum()], "negative": [len(singles) + repeated_rows[-1]]}
     keys = {name: tallies[name][:1] for name in ("variant", "range")}
-    return pa.table(keys | {"positive": [positives.sum()], "negative": [negatives.sum()], "won": [won]})
+    return pa.table(keys | sums | {"won": [rows @ (below + through) / 2]})
+
 
+def variant_aucs(tallies: DataFrame, n_scores: int = 0) -> DataFrame:
+    """Each variant's AUC: the pairs that positives win within their score range, and against all lower ranges.
 
-def variant_aucs(tallies: DataFrame) -> DataFrame:
-    """Each variant's AUC: the pairs that positives win within their score range, and against all lower ranges."""
+    Given ``n_scores``, the number of scores of all variants, partitions are kept small enough not to spill.
+    """
     lower_negatives = F.sum("negative").over(Window.partitionBy("variant").orderBy("range")) - F.col("negative")
     return (
-        tallies.repartition(task_count(tallies.sparkSession), "variant", "range")
+        tallies.repartition(max(task_count(tallies.sparkSession), n_scores // SCORES_PER_PARTITION), "variant", "range")
         .groupBy("variant", "range")
         .applyInArrow(_count_pairs, "variant int, range int, positive double, negative double, won double")
         .withColumn("won", F.col("won") + F.col("positive") * lower_negatives)
