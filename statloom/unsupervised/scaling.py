@@ -40,6 +40,8 @@ TOLERANCE = 3e-3
 _CELL_STEPS, _STEPS_PER_PASS = 150, 3
 # Cells are made this much finer on the map than in the original space.
 _MAP_SCALE = 2.0
+# Points are measured against so many cells at a time that the arithmetic stays within a core's cache.
+_TILE_CELLS = 512
 _PAIR_SUMS = ("n", "original", "mapped", "original_squares", "mapped_squares", "point_stress")
 
 
@@ -47,11 +49,15 @@ def _step(
     places: np.ndarray, distances: np.ndarray, anchors: np.ndarray, blur: np.ndarray, shares: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean of the spots where each anchor would have a place, and the place's mean stress before it moves there."""
-    across, up = places[:, :1] - anchors[:, 0], places[:, 1:] - anchors[:, 1]
-    mapped = np.sqrt(across * across + up * up + blur)
-    stretch = distances / mapped
-    wanted = shares @ anchors + np.column_stack([(stretch * across) @ shares, (stretch * up) @ shares])
-    return wanted, np.square(distances - mapped) @ shares
+    across, up = places[:, :1] - anchors[:, 0].copy(), places[:, 1:] - anchors[:, 1].copy()
+    mapped, spare = np.square(across), np.square(up)
+    mapped += spare
+    mapped += blur
+    stretch = np.divide(distances, np.sqrt(mapped, out=mapped), out=spare)
+    across *= stretch
+    up *= stretch
+    mapped -= distances
+    return shares @ anchors + np.column_stack([across @ shares, up @ shares]), np.square(mapped, out=mapped) @ shares
 
 
 def _lay_out_cells(cells: Cells, start: int, seed: int) -> np.ndarray:
@@ -107,20 +113,33 @@ def _measuring_cells(states: Blocks, dimensions: int, size: int) -> list[Cells]:
     return summarise_cells(states, views, size, [*[1] * dimensions, 0, _MAP_SCALE, _MAP_SCALE])
 
 
-def _pair_sums(points: Points, layout: np.ndarray, cells: Cells) -> np.ndarray:
-    """The :data:`_PAIR_SUMS` of one row of each point. Squares are exact; roots follow from two moments per cell."""
+def _pair_sums(points: Points, layout: np.ndarray, cells: Cells, stress_only: bool = False) -> np.ndarray:
+    """The :data:`_PAIR_SUMS` of one row of each point, or only the first and the last of them.
+
+    Squares are exact; roots follow from two moments per cell.
+    """
     high, low, sums = slice(0, -3), slice(-3, None), []
+    tiles = [Cells(*(part[at : at + _TILE_CELLS] for part in cells)) for at in range(0, len(cells.means), _TILE_CELLS)]
+    corners = (high, high), (low, low), (high, low)
+    moments = [[tile.covariances[:, a, b].reshape(len(tile.means), -1).T.copy() for a, b in corners] for tile in tiles]
     for first in range(0, len(points), 128):
         vectors, places = points.vectors[first : first + 128], layout[first : first + 128].astype(float)
-        original, mapped = cells.mean_squares(vectors, slice(0, -4)), cells.mean_squares(places, slice(-3, -1))
-        ours, theirs = square_terms(vectors), square_terms(places)
-        original_spread = cells.covariances_of(ours, ours, high, high) / (original * original + 1e-200)
-        mapped_spread = cells.covariances_of(theirs, theirs, low, low) / (mapped * mapped + 1e-200)
-        together = cells.covariances_of(ours, theirs, high, low) / (original * mapped + 1e-200)
-        product = np.sqrt(original * mapped) * root_shrinkage(original_spread + mapped_spread - 2 * together)
-        roots = np.sqrt(original) * root_shrinkage(original_spread), np.sqrt(mapped) * root_shrinkage(mapped_spread)
-        terms = (*roots, original, mapped, original + mapped - 2 * product)
-        sums.append(np.column_stack([term @ cells.weights for term in terms]))
+        both, total = np.hstack([square_terms(vectors), square_terms(places)]), 0
+        products = [(both[:, a, None] * both[:, None, b]).reshape(len(both), -1) for a, b in corners]
+        for tile, covariances in zip(tiles, moments):
+            original, mapped = tile.mean_squares(vectors, slice(0, -4)), tile.mean_squares(places, slice(-3, -1))
+            original_spread, mapped_spread, together = map(np.matmul, products, covariances)
+            crossed = original * mapped
+            original_spread /= original * original + 1e-200
+            mapped_spread /= mapped * mapped + 1e-200
+            together /= crossed + 1e-200
+            product = np.sqrt(crossed) * root_shrinkage(original_spread + mapped_spread - 2 * together)
+            terms = [original + mapped - 2 * product]
+            if not stress_only:
+                spaces = (original, original_spread), (mapped, mapped_spread)
+                terms = [*(np.sqrt(mean) * root_shrinkage(spread) for mean, spread in spaces), original, mapped, *terms]
+            total += np.column_stack([term @ tile.weights for term in terms])
+        sums.append(total)
     return np.insert(np.vstack(sums), 0, cells.weights.sum() - 1, axis=1)
 
 
@@ -130,7 +149,8 @@ def metric_maps(points: PointSet, starts: int = 4, seed: int = 0) -> tuple[DataF
 
     def total_stresses(state: tuple) -> np.ndarray:
         own = Points.of(state[0])
-        return np.array([own.weights @ _pair_sums(own, *both)[:, -1] / 2 for both in zip(state[1], measuring)])
+        stresses = (_pair_sums(own, *both, stress_only=True)[:, -1] for both in zip(state[1], measuring))
+        return np.array([own.weights @ stress / 2 for stress in stresses])
 
     def as_rows(state: tuple) -> Iterator[pa.RecordBatch]:
         own, places = Points.of(state[0]), as_lists(np.hstack(state[1], dtype=float))
