@@ -1,4 +1,8 @@
-"""The arithmetic of a small feed-forward net on one mini-batch: forward pass and gradient."""
+"""The arithmetic of a small feed-forward net on mini-batches: forward pass and gradient.
+
+A gradient may be asked for a stack of batches, each with weights of its own along a leading axis. It has the same bits
+as when they are taken one by one, for a fraction of the calls into NumPy.
+"""
 
 from __future__ import annotations
 
@@ -24,6 +28,26 @@ ACTIVATIONS = {
 Weights = dict[tuple[int, str], np.ndarray]
 
 
+def _signals(like: np.ndarray, units: int) -> np.ndarray:
+    """Room for a layer's signals. Stacked batches lie side by side, so that sums over rows run along long lines."""
+    return np.empty((like.shape[-2], *like.shape[:-2], units), like.dtype).swapaxes(0, -2)
+
+
+def _product(signals: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    if signals.ndim == 2 or matrix.shape[-1] == 1:
+        return signals * matrix if matrix.shape[-2] == 1 else signals @ matrix
+    out = _signals(signals, matrix.shape[-1])
+    if matrix.shape[-2] != 1:
+        return np.matmul(signals, matrix, out=out)
+    out[...] = signals
+    out *= matrix
+    return out
+
+
+def _per_row(vector: np.ndarray) -> np.ndarray:
+    return vector if vector.ndim == 1 else vector[..., None, :]
+
+
 @dataclass(frozen=True)
 class Architecture:
     """Dense ``hidden`` layers, each with the activation, then optional batch normalisation and dropout; one output."""
@@ -55,8 +79,8 @@ class Architecture:
         return np.concatenate([self._forward(weights, inputs[at : at + _ROWS_AT_ONCE]) for at in starts])
 
     def _activated(self, weights: Weights, layer: int, inputs: np.ndarray) -> np.ndarray:
-        summed = inputs @ weights[layer, "matrix"]
-        summed += weights[layer, "bias"]
+        summed = _product(inputs, weights[layer, "matrix"])
+        summed += _per_row(weights[layer, "bias"])
         return ACTIVATIONS[self.activation][0](summed)
 
     def _forward(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
@@ -68,47 +92,66 @@ class Architecture:
                 inputs += weights[layer, "shift"]
         return (inputs @ weights[len(self.hidden), "matrix"] + weights[len(self.hidden), "bias"])[:, 0]
 
+    def dropout_factors(
+        self, inputs: np.ndarray, rngs: np.random.Generator | Sequence[np.random.Generator]
+    ) -> list[np.ndarray]:
+        """What dropout, if any, multiplies the signals of each hidden layer by. Every batch has its own generator."""
+        factors = []
+        for units in self.hidden if self.dropout else ():
+            kept = _signals(inputs, units)
+            for own, rng in zip(kept, rngs, strict=True) if kept.ndim > 2 else [(kept, rngs)]:
+                own[...] = rng.random(own.shape, np.float32) >= self.dropout
+            kept *= 1 / inputs.dtype.type(1 - self.dropout)
+            factors.append(kept)
+        return factors
+
     def gradient(
-        self, weights: Weights, inputs: np.ndarray, loss, rng: np.random.Generator
-    ) -> tuple[float, Weights]:
+        self, weights: Weights, inputs: np.ndarray, loss, dropout: np.random.Generator | list[np.ndarray]
+    ) -> tuple[float | np.ndarray, Weights]:
         """The training loss of a batch and its gradient; the stored normalisation statistics are updated in place.
 
-        ``loss`` maps the outputs to the summed loss and its derivative in each output.
+        ``loss`` maps the outputs to the summed loss and its derivative in each output. ``dropout`` gives the
+        :meth:`dropout_factors`, or for a single batch a generator to draw them from.
         """
         _, derivative = ACTIVATIONS[self.activation]
-        last, trail = len(self.hidden), []
+        factors = dropout if isinstance(dropout, list) else self.dropout_factors(inputs, dropout)
+        last, n_rows, trail = len(self.hidden), inputs.shape[-2], []
         for layer in range(last):
             signal = activated = self._activated(weights, layer, inputs)
             normal = spread = None
             if self.batch_norm:
-                mean = activated.sum(axis=0) / len(inputs)
-                centred = activated - mean
-                variance = np.square(centred).sum(axis=0) / len(inputs)
+                mean = activated.sum(axis=-2) / n_rows
+                normal = activated - _per_row(mean)
+                signal = normal * normal
+                variance = signal.sum(axis=-2) / n_rows
                 spread = np.sqrt(variance + _NORM_EPSILON)
-                normal = centred / spread
-                signal = normal * weights[layer, "gain"] + weights[layer, "shift"]
+                normal /= _per_row(spread)
+                np.multiply(normal, _per_row(weights[layer, "gain"]), out=signal)
+                signal += _per_row(weights[layer, "shift"])
                 for role, seen in (("mean", mean), ("variance", variance)):
                     weights[layer, role] += (1 - _NORM_MOMENTUM) * (seen - weights[layer, role])
-            kept = None
+            trail.append((inputs, activated, normal, spread))
             if self.dropout:
-                kept = (rng.random(signal.shape, np.float32) >= self.dropout) / signal.dtype.type(1 - self.dropout)
-            trail.append((inputs, activated, normal, spread, kept))
-            inputs = signal * kept if self.dropout else signal
+                signal = np.multiply(signal, factors[layer], out=signal if self.batch_norm else None)
+            inputs = signal
 
-        total, slopes = loss((inputs @ weights[last, "matrix"] + weights[last, "bias"])[:, 0])
-        back = slopes[:, None]
-        gradient = {(last, "matrix"): inputs.T @ back, (last, "bias"): back.sum(axis=0)}
+        total, slopes = loss((inputs @ weights[last, "matrix"])[..., 0] + weights[last, "bias"])
+        back = slopes[..., None]
+        gradient = {(last, "matrix"): inputs.mT @ back, (last, "bias"): back.sum(axis=-2)}
         for layer in reversed(range(last)):
-            inputs, activated, normal, spread, kept = trail[layer]
-            above = weights[layer + 1, "matrix"].T
-            back = back @ above if len(above) > 1 else back * above
+            inputs, activated, normal, spread = trail.pop()
+            back = _product(back, weights[layer + 1, "matrix"].mT)
             if self.dropout:
-                back *= kept
+                back *= factors[layer]
             if self.batch_norm:
-                gain, shift = (back * normal).sum(axis=0), back.sum(axis=0)
+                gain, shift = (back * normal).sum(axis=-2), back.sum(axis=-2)
                 gradient[layer, "gain"], gradient[layer, "shift"] = gain, shift
-                back -= (shift + normal * gain) / len(back)
-                back *= weights[layer, "gain"] / spread
-            back *= derivative(activated)
-            gradient[layer, "matrix"], gradient[layer, "bias"] = inputs.T @ back, back.sum(axis=0)
+                normal *= _per_row(gain)
+                normal += _per_row(shift)
+                normal /= n_rows
+                back -= normal
+                back *= _per_row(weights[layer, "gain"] / spread)
+            if derivative:
+                back *= derivative(activated)
+            gradient[layer, "matrix"], gradient[layer, "bias"] = inputs.mT @ back, back.sum(axis=-2)
         return total, gradient

@@ -4,13 +4,18 @@ An epoch is one Spark pass. Every block runs Adam over its own mini-batches from
 states are averaged by row count (Zinkevich et al. 2010). The same pass validates the weights of the epoch before, and
 it serves all the nets that are trained together. An exact validation AUC needs a shuffle, so it is found for all epochs
 at once that were bound to run whatever their AUC.
+
+A task takes several blocks through their mini-batches in step. Each block keeps its own state, so the result does not
+depend on which blocks share a task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, field, replace
+from itertools import groupby, pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,9 @@ _ADAM_DECAYS = (0.9, 0.999)
 # are set to zero before that, when they have long been too small to move a weight.
 _NEGLIGIBLE, _STEPS_PER_FLUSH = 1e-30, 32
 _BORDER_ROWS = 512
+_BATCHES_EXPANDED = 16
+# With its usual, longer buffer NumPy copies an operand that is repeated for every row before it computes.
+_BUFFER_VALUES = 128
 _MONITORS = {"classification": ("loss", "auc"), "regression": ("loss",)}
 
 # A block's held-out rows and its training rows, each of target, features and weight.
@@ -136,35 +144,113 @@ class _Learner:
 
     def train(self, rows: np.ndarray, rng: np.random.Generator) -> tuple:
         """Run over shuffled rows once. Gives their count, state and steps times that count, and the summed loss."""
-        state = self.state.astype(np.float32)
-        flat, momentum, energy = state
-        slope = np.zeros_like(flat)
-        weights, slopes = self.named(flat), self.named(slope)
-        steps, total, (fast, slow) = self.steps, 0.0, _ADAM_DECAYS
-        batches = np.array_split(rows, math.ceil(len(rows) / self.training.batch_size)) if len(rows) else ()
-        for number, batch in enumerate(batches):
-            if number % _STEPS_PER_FLUSH == 0:
-                state[np.abs(state) < _NEGLIGIBLE] = 0
-
-            def loss(outputs: np.ndarray, batch: np.ndarray = batch) -> tuple[float, np.ndarray]:
-                values, derivatives = self.training.losses(outputs, batch[:, 0])
-                return float(batch[:, -1] @ values), batch[:, -1] * derivatives / len(batch)
-
-            summed, gradient = self.architecture.gradient(weights, batch[:, 1:-1], loss, rng)
-            for name, values in gradient.items():
-                slopes[name][...] = values
-            steps, total = steps + 1, total + summed
-            momentum += (1 - fast) * (slope - momentum)
-            energy += (1 - slow) * (slope * slope - energy)
-            rate = self.training.learning_rate * math.sqrt(1 - slow**steps) / (1 - fast**steps)
-            flat -= rate * momentum / (np.sqrt(energy) + 1e-7)
-        return len(rows), state.astype(np.float64) * len(rows), steps * len(rows), total
+        return _train_in_step([self], [(compacted(rows), np.arange(len(rows)), rng)])[0][0]
 
     def averaged(self, n_rows: int, states: np.ndarray, steps: float, loss: float) -> _Learner:
         """The learner after an epoch, from the summed results of :meth:`train`."""
         return _Learner(self.architecture, self.training, self.shapes, states / n_rows, steps / n_rows, loss / n_rows)
 
 
+class _Descent:
+    """One learner's run of Adam on each of several blocks. Every weight holds the blocks along a leading axis."""
+
+    def __init__(self, learner: _Learner, n_blocks: int) -> None:
+        self.learner, self.steps, self.losses = learner, learner.steps, np.zeros(n_blocks)
+        sizes = [math.prod(shape) for shape in learner.shapes.values()]
+        self._borders = n_blocks * np.cumsum(sizes)[:-1]
+        parts = np.split(learner.state.astype(np.float32), self._borders // n_blocks, axis=1)
+        self.state = np.hstack([np.tile(part, n_blocks) for part in parts])
+        self._slope, self._change, self._root = np.zeros_like(self.state)
+        self._weights, self._slopes = self._named(self.state[0]), self._named(self._slope)
+
+    def _named(self, flat: np.ndarray) -> Weights:
+        parts = zip(self.learner.shapes.items(), np.split(flat, self._borders))
+        return {name: part.reshape(len(self.losses), *shape) for (name, shape), part in parts}
+
+    def measure(self, blocks: slice | int, batches: np.ndarray, dropout: list[np.ndarray]) -> None:
+        """Note the losses and gradients of some blocks on their stacked batches, or of one on its batch."""
+        targets, row_weights = batches[..., 0], batches[..., -1]
+
+        def loss(outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            values, derivatives = self.learner.training.losses(outputs, targets)
+            return np.vecdot(row_weights, values), row_weights * derivatives / batches.shape[-2]
+
+        weights = {name: values[blocks] for name, values in self._weights.items()}
+        summed, gradient = self.learner.architecture.gradient(weights, batches[..., 1:-1], loss, dropout)
+        self.losses[blocks] += summed
+        for name, values in gradient.items():
+            self._slopes[name][blocks] = values
+
+    def step(self) -> None:
+        """Move all blocks along their noted gradients."""
+        (flat, momentum, energy), (fast, slow) = self.state, _ADAM_DECAYS
+        slope, change, root = self._slope, self._change, self._root
+        self.steps += 1
+        momentum += np.multiply(np.subtract(slope, momentum, out=change), 1 - fast, out=change)
+        np.multiply(slope, slope, out=change)
+        energy += np.multiply(np.subtract(change, energy, out=change), 1 - slow, out=change)
+        rate = self.learner.training.learning_rate * math.sqrt(1 - slow**self.steps) / (1 - fast**self.steps)
+        np.add(np.sqrt(energy, out=root), 1e-7, out=root)
+        flat -= np.divide(np.multiply(momentum, rate, out=change), root, out=change)
+
+    def result(self, block: int, n_rows: int) -> tuple:
+        """What :meth:`_Learner.train` gives for a block whose rows end here."""
+        parts = np.split(self.state, self._borders, axis=1)
+        state = np.hstack([np.hsplit(part, len(self.losses))[block] for part in parts], dtype=np.float64)
+        return n_rows, state * n_rows, self.steps * n_rows, float(self.losses[block])
+
+
+def _batch_sizes(n_rows: int, limit: int) -> list[int]:
+    """The sizes of as few and as even batches as possible, the larger ones first."""
+    n_batches = math.ceil(n_rows / limit)
+    return [(n_rows + n_batches - 1 - number) // n_batches for number in range(n_batches)]
+
+
+def _batches(rows: Compact, order: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    borders = np.cumsum([0, *sizes])
+    for first in range(0, len(sizes), _BATCHES_EXPANDED):
+        near = borders[first : first + _BATCHES_EXPANDED + 1]
+        matrix = expanded(rows, order[near[0] : near[-1]])
+        yield from (matrix[start:end] for start, end in pairwise((near - near[0]).tolist()))
+
+
+def _train_in_step(
+    learners: Sequence[_Learner], blocks: Sequence[tuple[Compact, np.ndarray, np.random.Generator]]
+) -> list[list[tuple]]:
+    """:meth:`_Learner.train` per block and learner. A block is its rows, their order and its generator for dropout."""
+    sizes = [_batch_sizes(rows.n_rows, learners[0].training.batch_size) for rows, _, _ in blocks]
+    # Only batches of one size can be stacked, and in this order they are neighbours at nearly every step.
+    places = sorted(range(len(blocks)), key=sizes.__getitem__)
+    feeds = [_batches(*blocks[place][:2], sizes[place]) for place in places]
+    descents = [_Descent(learner, len(blocks)) for learner in learners]
+    rngs = [[deepcopy(blocks[place][2]) for place in places] for _ in learners]
+    results = [[descent.result(0, 0) for descent in descents]] * len(blocks)
+    with np.errstate():
+        np.setbufsize(_BUFFER_VALUES if len(blocks) > 2 else np.getbufsize())
+        for number, batches in enumerate(zip_longest(*feeds, fillvalue=())):
+            for descent in descents if number % _STEPS_PER_FLUSH == 0 else ():
+                descent.state[np.abs(descent.state) < _NEGLIGIBLE] = 0
+            for run, stacked in _stacks(batches):
+                for descent, own in zip(descents, rngs):
+                    descent.measure(run, stacked, descent.learner.architecture.dropout_factors(stacked, own[run]))
+            for descent in descents:
+                descent.step()
+            for block, place in enumerate(places):
+                if len(sizes[place]) == number + 1:
+                    results[place] = [descent.result(block, sum(sizes[place])) for descent in descents]
+    return results
+
+
+def _stacks(batches: Sequence[np.ndarray]) -> Iterator[tuple[slice | int, np.ndarray]]:
+    """Each run of equally long batches that have any rows, as its place and as one array."""
+    end = 0
+    for n_rows, run in groupby(batches, len):
+        members = list(run)
+        end += len(members)
+        if n_rows:
+            yield (slice(end - len(members), end), np.array(members)) if len(members) > 1 else (end - 1, members[0])
+
+
 def _validation_aucs(blocks: Blocks, n_rows: int, candidates: Sequence[tuple[Architecture, Weights]]) -> list[float]:
     """The exact AUC of each candidate on the ``n_rows`` held-out rows of blocks of :data:`_Sides`."""
 
@@ -215,20 +301,24 @@ def fit_networks(
         rows = np.column_stack([(block[:, 0] - centre) / scale, block[:, 1:-1]])
         return compacted(rows[is_held_out]), compacted(rows[~is_held_out].astype(np.float32))
 
-    def run_epoch(sides: _Sides, learners: Sequence[_Learner], number: int) -> tuple:
-        stream = [training.seed, number, sum(side.n_rows for side in sides)]
-        shuffled = np.random.default_rng(stream).permutation(sides[1].n_rows)
-        held_out, batches = expanded(sides[0]), expanded(sides[1], shuffled)
-        return tuple((one.validate(held_out), one.train(batches, np.random.default_rng(stream))) for one in learners)
+    def run_epoch(bundle: Sequence[_Sides], learners: Sequence[_Learner], number: int) -> Iterator[tuple]:
+        shuffled = []
+        for held_out, rows in bundle:
+            stream = [training.seed, number, held_out.n_rows + rows.n_rows]
+            order = np.random.default_rng(stream).permutation(rows.n_rows)
+            shuffled.append((rows, order, np.random.default_rng(stream)))
+        for sides, trained in zip(bundle, _train_in_step(learners, shuffled)):
+            held_out = expanded(sides[0])
+            yield tuple((one.validate(held_out), result) for one, result in zip(learners, trained))
 
     running, unrecorded = [(net, _Learner.start(net)) for net in nets], []
     with (
         train.blocks(F.lit(1.0) if weight is None else weight, split.is_test.cast("int")) as dealt,
-        dealt.converted(separate) as blocks,
+        dealt.bundled(separate) as blocks,
     ):
         for number in range(training.max_epochs + 1):
             learners = [learner for _, learner in running]
-            results = blocks.summarise(lambda block, now=learners, n=number: run_epoch(block, now, n))
+            results = blocks.summarise_together(lambda bundle, now=learners, n=number: run_epoch(bundle, now, n))
             for (net, learner), (validated, _) in zip(running, results) if number else ():
                 epoch = Epoch(number, learner.train_loss * scale**2, ratio(*validated) * scale**2, math.nan)
                 unrecorded.append((net, epoch, learner.named(learner.state[0])))
