@@ -223,7 +223,9 @@ def _train_in_step(
     places = sorted(range(len(blocks)), key=sizes.__getitem__)
     feeds = [_batches(*blocks[place][:2], sizes[place]) for place in places]
     descents = [_Descent(learner, len(blocks)) for learner in learners]
-    rngs = [[deepcopy(blocks[place][2]) for place in places] for _ in learners]
+    # Nets that differ only in their activation would draw the same dropout, so it is drawn once for them.
+    layouts = [Architecture(tuple(one.architecture.hidden), dropout=one.architecture.dropout) for one in learners]
+    rngs = {layout: [deepcopy(blocks[place][2]) for place in places] for layout in layouts}
     results = [[descent.result(0, 0) for descent in descents]] * len(blocks)
     with np.errstate():
         np.setbufsize(_BUFFER_VALUES if len(blocks) > 2 else np.getbufsize())
@@ -231,8 +233,9 @@ def _train_in_step(
             for descent in descents if number % _STEPS_PER_FLUSH == 0 else ():
                 descent.state[np.abs(descent.state) < _NEGLIGIBLE] = 0
             for run, stacked in _stacks(batches):
-                for descent, own in zip(descents, rngs):
-                    descent.measure(run, stacked, descent.learner.architecture.dropout_factors(stacked, own[run]))
+                dropouts = {layout: layout.dropout_factors(stacked, own[run]) for layout, own in rngs.items()}
+                for descent, layout in zip(descents, layouts):
+                    descent.measure(run, stacked, dropouts[layout])
             for descent in descents:
                 descent.step()
             for block, place in enumerate(places):

@@ -39,3 +39,16 @@ def test_blocks_share_tasks_without_changing_the_net(spark, examples, monkeypatc
         (net,) = fit_networks(examples, [Architecture((4,), "relu", True, 0.1)], Training(monitor="auc", max_epochs=2))
         histories.append(net.history)
     assert histories[0] == histories[1]
+
+
+def test_nets_that_differ_only_in_activation_draw_their_dropout_once(monkeypatch):
+    draw, drawn = Architecture.dropout_factors, []
+
+    def counted(design, *arguments):
+        drawn.append(design.hidden)
+        return draw(design, *arguments)
+
+    monkeypatch.setattr(Architecture, "dropout_factors", counted)
+    designs = [Architecture(hidden, name, True, 0.2) for hidden in ((6,), (4,)) for name in ACTIVATIONS]
+    in_step(learners_of(*designs), [np.ones((100, 5), np.float32)] * 2)
+    assert drawn == [(6,), (4,)]
