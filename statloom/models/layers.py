@@ -11,18 +11,30 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from statloom.models.newton import sigmoid
-
 _NORM_EPSILON = 1e-3
 _NORM_MOMENTUM = 0.9
 # So many rows keep the signals of a layer within a core's cache.
 _ROWS_AT_ONCE = 256
 
-# Each activation, and its derivative in terms of its own output.
+
+def _relu(summed: np.ndarray) -> np.ndarray:
+    # NumPy has vector instructions for the maximum with an array, but not with a number.
+    return np.maximum(summed, np.zeros((*summed.shape[:-2], 1, summed.shape[-1]), summed.dtype), out=summed)
+
+
+def _sigmoid(summed: np.ndarray) -> np.ndarray:
+    summed *= 0.5
+    np.tanh(summed, out=summed)
+    summed *= 0.5
+    summed += 0.5
+    return summed
+
+
+# Each activation, which overwrites its argument, and its derivative in terms of its own output unless that is 1.
 ACTIVATIONS = {
-    "relu": (lambda z: np.maximum(z, 0), lambda out: out > 0),
-    "sigmoid": (sigmoid, lambda out: out * (1 - out)),
-    "linear": (lambda z: z, lambda out: 1),
+    "relu": (_relu, lambda out: (out > 0).astype(out.dtype)),
+    "sigmoid": (_sigmoid, lambda out: out * (1 - out)),
+    "linear": (lambda summed: summed, None),
 }
 
 Weights = dict[tuple[int, str], np.ndarray]

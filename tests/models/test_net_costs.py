@@ -1,9 +1,11 @@
 """What keeps an epoch's cost per row from rising with the rows."""
 
 import numpy as np
+import pytest
 
-from statloom.models.layers import Architecture
+from statloom.models.layers import ACTIVATIONS, Architecture
 from statloom.models.neural import Network, Training, _Learner
+from statloom.models.newton import sigmoid
 from tests.support import peak_bytes
 
 
@@ -20,3 +22,11 @@ def test_outputs_need_less_memory_than_the_inputs():
     weights, inputs = design.initial_weights(10, rng), rng.normal(size=(20_000, 10))
     assert peak_bytes(lambda: design.output(weights, inputs)) < inputs.nbytes
     np.testing.assert_allclose(design.output(weights, inputs)[-3:], design.output(weights, inputs[-3:]))
+
+
+@pytest.mark.parametrize("name, plain", [("relu", lambda summed: np.maximum(summed, 0)), ("sigmoid", sigmoid)])
+def test_activations_make_no_copy_of_the_signals(name, plain):
+    signals = np.random.default_rng(0).normal(size=(8, 128, 64)).astype(np.float32)
+    expected = plain(signals)
+    assert peak_bytes(lambda: ACTIVATIONS[name][0](signals)) < signals.nbytes / 2
+    np.testing.assert_array_equal(signals, expected)
